@@ -116,7 +116,7 @@ def feature_shares(readings: DataFrame, scaler: Scaler, forest: Forest) -> DataF
             visits = forest.visit_counts(scaler.apply(to_matrix(batch, METRICS)))
             yield pa.record_batch([[count] for count in visits], names=METRICS)
 
-    splits = forest.split_counts(len(METRICS))
+    splits = forest.split_counts()
     ranks = np.argsort(np.argsort(-splits, kind="stable")) + 1
     per_metric = (
         f"struct('{name}' AS feature, {count}L AS split_count, {ratio(str(count), str(splits.sum()))} AS split_share, "

@@ -6,6 +6,7 @@ turns its output at step t into the reconstruction of reading t. Series have the
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ import numpy as np
 
 # Windows are scored in chunks whose working arrays stay in the processor's cache.
 _CHUNK_WINDOWS = 64
+_CACHE_LINE = 64
 
 State = tuple[np.ndarray, np.ndarray]
 
@@ -25,49 +27,66 @@ class Layer(NamedTuple):
     biases: np.ndarray
 
 
-def _run_layer(layer: Layer, inputs: np.ndarray, state: State, tape: list | None) -> tuple[np.ndarray, State]:
-    hidden, cell = state
-    # The logistic function is (tanh(x / 2) + 1) / 2, so one tanh serves all four gates.
-    slope = np.repeat(np.array([0.5, 0.5, 1, 0.5], hidden.dtype), len(hidden))[:, None]
-    weights = np.hstack([layer.input_weights, layer.state_weights, layer.biases[:, None]]) * slope
-    ones = np.ones((1, hidden.shape[1]), hidden.dtype)
-    outputs = np.empty((len(inputs), *hidden.shape), hidden.dtype)
-    for step, reading in enumerate(inputs):
-        stacked = np.concatenate([reading, hidden, ones])
-        gates = np.tanh(weights @ stacked).reshape(4, *hidden.shape)
-        for logistic in (gates[:2], gates[3]):
-            logistic *= 0.5
-            logistic += 0.5
-        write, keep, candidate, show = gates
-        earlier_cell, cell = cell, keep * cell + write * candidate
-        squashed = np.tanh(cell)
-        hidden = np.multiply(show, squashed, out=outputs[step])
-        if tape is not None:
-            tape.append((stacked, gates, earlier_cell, squashed))
-    return outputs, (hidden, cell)
-
-
-def _rewind_layer(layer: Layer, by_outputs: np.ndarray, by_state: State, tape: list) -> tuple[Layer, np.ndarray, State]:
-    """From the loss's derivatives by a layer's outputs and final state, those by its weights, inputs and start."""
-    by_hidden, by_cell = by_state
-    by_gates, inputs = [], []
-    for by_output in by_outputs[::-1]:
-        stacked, gates, earlier_cell, squashed = tape.pop()
-        write, keep, candidate, show = gates
-        by_hidden = by_hidden + by_output
-        by_cell = by_cell + by_hidden * show * (1 - squashed * squashed)
-        slopes = gates * (1 - gates)
-        slopes[0] *= candidate
-        slopes[1] *= earlier_cell
-        slopes[2] = write * (1 - candidate * candidate)
-        slopes[:3] *= by_cell
-        slopes[3] *= by_hidden * squashed
-        by_gates.append(slopes.reshape(len(layer.biases), -1))
-        inputs.append(stacked)
-        by_hidden, by_cell = layer.state_weights.T @ by_gates[-1], by_cell * keep
-    by_weights, input_size = np.hstack(by_gates) @ np.hstack(inputs).T, layer.input_weights.shape[1]
-    by_layer = Layer(by_weights[:, :input_size], by_weights[:, input_size:-1], by_weights[:, -1])
-    return by_layer, layer.input_weights.T @ np.stack(by_gates[::-1]), (by_hidden, by_cell)
+def _aligned(shape: tuple[int, ...], kind: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, where vector instructions run at full speed."""
+    memory = np.empty(math.prod(shape) * kind.itemsize + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, kind, memory, -memory.ctypes.data % _CACHE_LINE)
+
+
+class _Unrolled:
+    """A recurrent layer over all steps of a batch. It keeps what the backward pass needs, in reusable arrays."""
+
+    def __init__(self, layer: Layer, steps: int, batch: int, for_training: bool) -> None:
+        self._layer, self._input_size = layer, layer.input_weights.shape[1]
+        units, kind = layer.state_weights.shape[1], layer.biases.dtype
+        # One matrix per gate, applied to input, state and 1. The logistic function is (tanh(x / 2) + 1) / 2, so
+        # with halved weights one tanh serves all four gates.
+        self._weights = np.column_stack(layer).reshape(4, units, -1)
+        self._weights *= np.array([0.5, 0.5, 1, 0.5], kind)[:, None, None]
+        self._operands = _aligned((steps + 1, self._weights.shape[2], batch), kind)
+        self._operands[:, -1] = 1
+        self._hidden = self._operands[:, self._input_size : -1]
+        work = _aligned((steps + 1 if for_training else 1, 6, units, batch), kind)
+        if not for_training:
+            # Without a backward pass, every step may overwrite the last one's gates and cells.
+            work = np.lib.stride_tricks.as_strided(work, (steps + 1, *work.shape[1:]), (0, *work.strides[1:]))
+        self._gates, self._cells, self._squashed = work[:-1, :4], work[:, 4], work[:, 5]
+
+    def forward(self, inputs: np.ndarray | float, state: State) -> tuple[np.ndarray, State]:
+        """The layer's outputs and its final state."""
+        self._operands[:-1, : self._input_size] = inputs
+        self._hidden[0], self._cells[0] = state
+        for step, gates in enumerate(self._gates):
+            np.tanh(np.matmul(self._weights, self._operands[step], out=gates), out=gates)
+            for logistic in (gates[:2], gates[3]):
+                logistic *= 0.5
+                logistic += 0.5
+            write, keep, candidate, show = gates
+            cell = np.add(keep * self._cells[step], write * candidate, out=self._cells[step + 1])
+            np.multiply(show, np.tanh(cell, out=self._squashed[step]), out=self._hidden[step + 1])
+        return self._hidden[1:], (self._hidden[-1], self._cells[-1])
+
+    def backward(self, by_outputs: np.ndarray, by_state: State) -> tuple[Layer, np.ndarray, State]:
+        """From the loss's derivatives by the outputs and the final state, those by the weights, inputs and start."""
+        (by_hidden, by_cell), size = by_state, self._input_size
+        write, keep, candidate, show = self._gates.swapaxes(0, 1)
+        squashed = self._squashed[:-1]
+        by_gates = self._gates * (1 - self._gates)
+        by_gates[:, 0] *= candidate
+        by_gates[:, 1] *= self._cells[:-1]
+        by_gates[:, 2] = write * (1 - candidate * candidate)
+        by_gates[:, 3] *= squashed
+        through_output = show * (1 - squashed * squashed)
+        stacked = by_gates.reshape(len(by_gates), len(self._layer.biases), -1)
+        for step in reversed(range(len(by_gates))):
+            by_hidden = by_hidden + by_outputs[step]
+            by_cell = by_cell + by_hidden * through_output[step]
+            by_gates[step, :3] *= by_cell
+            by_gates[step, 3] *= by_hidden
+            by_hidden, by_cell = self._layer.state_weights.T @ stacked[step], by_cell * keep[step]
+        by_weights = np.tensordot(stacked, self._operands[:-1], axes=([0, 2], [0, 2]))
+        by_layer = Layer(by_weights[:, :size], by_weights[:, size:-1], by_weights[:, -1])
+        return by_layer, self._layer.input_weights.T @ stacked, (by_hidden, by_cell)
 
 
 @dataclass(frozen=True, eq=False)
@@ -98,15 +117,15 @@ class RecurrentAutoencoder:
             tuple(Layer(*(next(pieces).reshape(part.shape) for part in layer)) for layer in self.layers)
         )
 
-    def _rebuild(self, series: np.ndarray, masks: np.ndarray | None = None, tape: list | None = None) -> State:
+    def _unroll(self, steps: int, batch: int, for_training: bool) -> list[_Unrolled]:
+        return [_Unrolled(layer, steps, batch, for_training) for layer in self.layers[:-1]]
+
+    def _rebuild(self, series: np.ndarray, unrolled: list[_Unrolled], masks: np.ndarray | None = None) -> State:
         """The reconstruction and what went into the output layer. Dropout ``masks`` apply to each layer's output."""
-        *recurrent, output = self.layers
-        depth = len(recurrent) // 2
-        blank = np.zeros((output.input_weights.shape[1], series.shape[2]), series.dtype)
-        states, flow = [(blank, blank)] * depth, series
-        for number, layer in enumerate(recurrent):
-            flow = np.zeros_like(series) if number == depth else flow
-            flow, states[number % depth] = _run_layer(layer, flow, states[number % depth], tape)
+        depth, output = len(unrolled) // 2, self.layers[-1]
+        states, flow = [(0, 0)] * depth, series
+        for number, layer in enumerate(unrolled):
+            flow, states[number % depth] = layer.forward(0 if number == depth else flow, states[number % depth])
             if masks is not None:
                 flow = flow * masks[number]
         return output.input_weights @ flow + output.biases[:, None], flow
@@ -115,30 +134,30 @@ class RecurrentAutoencoder:
         """The mean squared reconstruction error of each scaled window."""
         # Padding to whole chunks gives every window the same arithmetic, wherever it lies in a batch.
         padded = np.concatenate([windows, np.zeros((-len(windows) % _CHUNK_WINDOWS, *windows.shape[1:]))])
-        errors = np.empty(len(padded))
-        for start in range(0, len(padded), _CHUNK_WINDOWS):
-            series = np.ascontiguousarray(padded[start : start + _CHUNK_WINDOWS].transpose(1, 2, 0))
-            errors[start : start + _CHUNK_WINDOWS] = np.square(self._rebuild(series)[0] - series).mean(axis=(0, 1))
-        return errors[: len(windows)]
+        chunks = padded.reshape(-1, _CHUNK_WINDOWS, *windows.shape[1:]).transpose(0, 2, 3, 1)
+        unrolled = self._unroll(windows.shape[1], _CHUNK_WINDOWS, for_training=False)
+        errors = [np.square(self._rebuild(series, unrolled)[0] - series).mean(axis=(0, 1)) for series in chunks]
+        return np.ravel(errors)[: len(windows)]
 
     def loss_and_gradient(
         self, windows: np.ndarray, dropout: float, random: np.random.Generator
     ) -> tuple[float, np.ndarray]:
         """The batch's mean squared error under dropout, and its derivative by :meth:`parameters`."""
-        *recurrent, output = self.layers
-        depth, series, tape = len(recurrent) // 2, np.ascontiguousarray(windows.transpose(1, 2, 0)), []
-        mask_shape = (len(recurrent), len(series), output.input_weights.shape[1], len(windows))
+        series, output = windows.transpose(1, 2, 0), self.layers[-1]
+        unrolled = self._unroll(len(series), len(windows), for_training=True)
+        mask_shape = (len(unrolled), len(series), output.input_weights.shape[1], len(windows))
         masks = (random.random(mask_shape, np.float32) >= dropout) * series.dtype.type(1 / (1 - dropout))
-        rebuilt, top = self._rebuild(series, masks, tape)
+        rebuilt, top = self._rebuild(series, unrolled, masks)
         by_rebuilt = (rebuilt - series) * (2 / series.size)
         by_top_weights = np.tensordot(by_rebuilt, top, axes=([0, 2], [0, 2]))
         by_layers = [Layer(by_top_weights, output.state_weights, by_rebuilt.sum(axis=(0, 2)))]
+        depth = len(unrolled) // 2
         by_flow, by_states = output.input_weights.T @ by_rebuilt, [(0, 0)] * depth
-        for number in reversed(range(len(recurrent))):
+        for number in reversed(range(len(unrolled))):
+            # Of the encoder's top layer, only the final state is used.
             by_outputs = np.zeros_like(top) if number == depth - 1 else by_flow * masks[number]
-            by_layer, by_flow, by_states[number % depth] = _rewind_layer(
-                recurrent[number], by_outputs, by_states[number % depth], tape
-            )
+            place = number % depth
+            by_layer, by_flow, by_states[place] = unrolled[number].backward(by_outputs, by_states[place])
             by_layers.append(by_layer)
         gradient = RecurrentAutoencoder(tuple(reversed(by_layers))).parameters()
         return float(np.square(rebuilt - series).mean()), gradient

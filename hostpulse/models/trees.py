@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator, Sequence
+from functools import cached_property, reduce
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from hostpulse.schemas import METRICS
+
 LEAF = -1
 EULER_GAMMA = 0.5772156649
 
-# Readings pass the trees in chunks whose working arrays stay in the processor's cache.
-_CHUNK_CELLS = 16_384
+_WORD_BITS = 64
+# Both keep the working arrays of a look-up in the processor's cache.
+_TREES_PER_INDEX = 34
+_CHUNK_READINGS = 320
 
 
 class Tree(NamedTuple):
@@ -40,94 +47,146 @@ def expected_depth(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 2, 2 * (np.log(many - 1) + EULER_GAMMA) - 2 * (many - 1) / many, sizes == 2)
 
 
+def _choose_features(
+    cells: np.ndarray, starts: np.ndarray, node: np.ndarray, preferences: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node, the first of its preferred features that varies among its rows, and that feature's range there."""
+    node_count = len(preferences)
+    chosen, low, high = np.zeros(node_count, dtype=int), np.zeros(node_count), np.zeros(node_count)
+    for candidates in preferences.T:
+        undecided = low == high
+        if not undecided.all():
+            starts, node = starts[undecided[node]], node[undecided[node]]
+        if not len(node):
+            break
+        chosen[undecided], low[undecided], high[undecided] = candidates[undecided], np.inf, -np.inf
+        values = cells.take(starts + chosen.take(node))
+        np.minimum.at(low, node, values)
+        np.maximum.at(high, node, values)
+    return chosen, low, high
+
+
 def grow_trees(samples: np.ndarray, random: np.random.Generator) -> list[Tree]:
     """Grow one tree per sample of ``samples`` (trees, rows, features), all of them a level at a time."""
     tree_count, rows, feature_count = samples.shape
-    depth_limit = (rows - 1).bit_length()
-    # While growing, node k of a tree has the children 2k + 1 and 2k + 2, and the trees lie side by side.
-    width = 2 ** (depth_limit + 1) - 1
-    features, splits = np.full(tree_count * width, LEAF), np.zeros(tree_count * width)
-    points = np.ascontiguousarray(samples.reshape(-1, feature_count).T)
-    node = np.repeat(np.arange(tree_count) * width, rows)
-    sizes = level_sizes = np.bincount(node, minlength=len(features))
-    for _ in range(depth_limit):
-        level = np.flatnonzero(level_sizes)
-        slot = (np.cumsum(level_sizes > 0) - 1)[node]
-        lows, highs = np.full((feature_count, len(level)), np.inf), np.full((feature_count, len(level)), -np.inf)
-        for values, low, high in zip(points, lows, highs, strict=True):
-            np.minimum.at(low, slot, values)
-            np.maximum.at(high, slot, values)
-        chosen = np.where(highs > lows, random.random(lows.shape), -1).argmax(axis=0)
-        low, high = lows[chosen, np.arange(len(level))], highs[chosen, np.arange(len(level))]
-        cut = np.minimum(low + (high - low) * random.random(len(level)), np.nextafter(high, -np.inf))
-        divides = high > low
-        features[level[divides]], splits[level[divides]] = chosen[divides], cut[divides]
-        goes_right = points[chosen[slot], np.arange(len(node))] > cut[slot]
-        moving = np.flatnonzero(divides[slot])
-        node, points = ((level + level % width + 1)[slot] + goes_right)[moving], points.take(moving, axis=1)
-        level_sizes = np.bincount(node, minlength=len(features))
-        sizes = sizes + level_sizes
-    return list(map(_compact, *(values.reshape(tree_count, width) for values in (features, splits, sizes))))
-
-
-def _compact(features: np.ndarray, splits: np.ndarray, sizes: np.ndarray) -> Tree:
-    used = np.flatnonzero(sizes)
-    is_leaf = features[used] == LEAF
-    left = np.searchsorted(used, 2 * used + 1)
-    return Tree(features[used], splits[used], np.where(is_leaf, LEAF, left), np.where(is_leaf, LEAF, left + 1), sizes[used])
+    cells, starts = samples.ravel(), np.arange(tree_count * rows) * feature_count
+    # Nodes are numbered within their level, across trees; the k-th node that splits has the children 2k and 2k + 1.
+    tree_of, node, levels = np.arange(tree_count), np.repeat(np.arange(tree_count), rows), []
+    for splits_left in reversed(range((rows - 1).bit_length() + 1)):
+        sizes = np.bincount(node, minlength=len(tree_of))
+        busy = np.flatnonzero(((sizes > 1) & (splits_left > 0)).take(node))
+        starts, node = starts.take(busy), node.take(busy)
+        feature, low, high = _choose_features(cells, starts, node, random.random((len(sizes), feature_count)).argsort())
+        divides, cut = high > low, np.zeros(len(sizes))
+        low, high = low[divides], high[divides]
+        cut[divides] = np.minimum(low + (high - low) * random.random(len(low)), np.nextafter(high, -np.inf))
+        levels.append((tree_of, np.where(divides, feature, LEAF), cut, sizes))
+        if not (moving := divides.take(node)).all():
+            starts, node = starts[moving], node[moving]
+        node = (2 * np.cumsum(divides) - 2).take(node) + (cells.take(starts + feature.take(node)) > cut.take(node))
+        tree_of = np.repeat(tree_of[divides], 2)
+    return _separate(*map(np.concatenate, zip(*levels, strict=True)))
+
+
+def _separate(tree_of: np.ndarray, features: np.ndarray, splits: np.ndarray, sizes: np.ndarray) -> list[Tree]:
+    """From all trees' nodes level by level to each tree's own nodes, which keep that order."""
+    order = np.argsort(tree_of, kind="stable")
+    tree_of, features, splits, sizes = tree_of[order], features[order], splits[order], sizes[order]
+    bounds, is_leaf = np.searchsorted(tree_of, np.arange(tree_of[-1] + 2)), features == LEAF
+    earlier_splits = np.cumsum(~is_leaf) - ~is_leaf
+    left = 2 * (earlier_splits - earlier_splits[bounds[tree_of]]) + 1
+    columns = features, splits, np.where(is_leaf, LEAF, left), np.where(is_leaf, LEAF, left + 1), sizes
+    return [Tree(*(column[start:stop] for column in columns)) for start, stop in pairwise(bounds.tolist())]
+
+
+class _LeafIndex:
+    """Finds the leaves of many readings in several trees by table look-ups (after Lucchese et al., 2015).
+
+    A leaf is a box, and has one bit in its tree's 64-bit words. For each feature and each interval between that
+    feature's split values, a table row marks the leaves whose box includes the interval. Intersecting a reading's
+    rows leaves exactly one bit per tree, which is an order of magnitude faster than walking down the trees.
+    """
+
+    def __init__(self, trees: Sequence[Tree], feature_count: int) -> None:
+        features, splits, left, right, sizes = map(np.concatenate, zip(*trees, strict=True))
+        tree_of = np.repeat(np.arange(len(trees)), [len(tree.node_sizes) for tree in trees])
+        roots = np.searchsorted(tree_of, np.arange(len(trees)))
+        self._edges = [np.unique(splits[features == feature]) for feature in range(feature_count)]
+        edge_no = np.zeros(len(sizes), dtype=int)
+        for feature, edges in enumerate(self._edges):
+            edge_no[features == feature] = np.searchsorted(edges, splits[features == feature])
+
+        # Per node and feature: the intervals [first, stop) that reach the node, and the splits passed on the way.
+        paths = np.zeros((len(sizes), 3, feature_count), dtype=np.int32)
+        first, stop, passed = paths.swapaxes(0, 1)
+        stop[roots], parents = [len(edges) + 1 for edges in self._edges], roots
+        while len(parents := parents[features[parents] != LEAF]):
+            feature, boundary, root = features[parents], edge_no[parents] + 1, roots[tree_of[parents]]
+            lower, upper = left[parents] + root, right[parents] + root
+            passed[parents, feature] += 1
+            paths[lower] = paths[upper] = paths[parents]
+            stop[lower, feature] = np.minimum(stop[lower, feature], boundary)
+            first[upper, feature] = np.maximum(first[upper, feature], boundary)
+            parents = np.concatenate([lower, upper])
+
+        leaves = np.flatnonzero((features == LEAF) & (first < stop).all(axis=1))
+        bits = (np.arange(len(leaves)) - np.searchsorted(tree_of[leaves], tree_of[leaves])) % _WORD_BITS
+        words = np.cumsum(bits == 0) - 1
+        self._tables = []
+        for feature, edges in enumerate(self._edges):
+            toggles = np.zeros((len(edges) + 2, words[-1] + 1), dtype=np.uint64)
+            for bound in (first, stop):
+                np.bitwise_xor.at(toggles, (bound[leaves, feature], words), np.uint64(1) << bits.astype(np.uint64))
+            self._tables.append(np.bitwise_xor.accumulate(toggles))
+
+        # A word has a slot per bit and a last one, worth nothing, for when none of its bits is set.
+        self._first_slots = np.arange(words[-1] + 1) * (_WORD_BITS + 1)
+        slots, slot_count = self._first_slots[words] + bits, len(self._first_slots) * (_WORD_BITS + 1)
+        self.splits_passed, self.path_lengths = np.zeros((slot_count, feature_count), np.int32), np.zeros(slot_count)
+        self.splits_passed[slots] = passed[leaves]
+        self.path_lengths[slots] = passed[leaves].sum(axis=1) + expected_depth(sizes[leaves])
+
+    def slots(self, readings: np.ndarray) -> Iterator[np.ndarray]:
+        """For successive chunks of the readings, each reading's slot in every word."""
+        intervals = [np.searchsorted(edges, values) for edges, values in zip(self._edges, readings.T, strict=True)]
+        for start in range(0, max(len(readings), 1), _CHUNK_READINGS):
+            chunk = slice(start, start + _CHUNK_READINGS)
+            marks = (table.take(rows[chunk], axis=0) for table, rows in zip(self._tables, intervals, strict=True))
+            yield self._first_slots + np.bitwise_count(reduce(operator.iand, marks) - np.uint64(1))
 
 
 class Forest:
-    """Trees laid end to end, so that one array operation moves many readings one level down all of them."""
-
-    def __init__(self, trees: Sequence[Tree]) -> None:
-        self.trees = list(trees)
-        features, splits, left, right, sizes = map(np.concatenate, zip(*self.trees, strict=True))
-        depths = np.concatenate([tree.depths() for tree in self.trees])
-        node_counts = [len(tree.node_sizes) for tree in self.trees]
-        self._roots = np.cumsum([0, *node_counts[:-1]])
-        self._is_split = features != LEAF
-        children = np.column_stack([left, right]) + np.repeat(self._roots, node_counts)[:, None]
-        # A leaf is its own child, so readings that arrive early wait there.
-        self._children = np.where(self._is_split[:, None], children, np.arange(len(sizes))[:, None]).ravel()
-        self._features, self._splits = np.maximum(features, 0).astype(np.intp), splits
-        self._path_lengths = depths + expected_depth(sizes)
-        self._height = depths.max()
-        self.usual_path_length = max(float(expected_depth(sizes[0])), 1.0)
-
-    def _descend(self, readings: np.ndarray) -> Iterator[np.ndarray]:
-        """The node of each reading in each tree, level by level."""
-        cells, row_starts = readings.ravel(), np.arange(len(readings))[:, None] * readings.shape[1]
-        nodes = np.tile(self._roots, (len(readings), 1))
-        yield nodes
-        for _ in range(self._height):
-            goes_right = cells.take(self._features.take(nodes) + row_starts) > self._splits.take(nodes)
-            nodes = self._children.take(2 * nodes + goes_right)
-            yield nodes
-
-    def _chunks(self, readings: np.ndarray) -> list[np.ndarray]:
-        return np.array_split(readings, len(readings) * len(self.trees) // _CHUNK_CELLS + 1)
+    """Isolation trees that score together. Only the trees travel to a task; it builds its own look-up tables."""
+
+    def __init__(self, trees: Sequence[Tree], feature_count: int = len(METRICS)) -> None:
+        self.trees, self._feature_count = list(trees), feature_count
+        self.usual_path_length = max(float(expected_depth(self.trees[0].node_sizes[0])), 1.0)
+
+    @cached_property
+    def _indexes(self) -> list[_LeafIndex]:
+        return [_LeafIndex(trees, self._feature_count) for trees in batched(self.trees, _TREES_PER_INDEX)]
 
     def mean_path_lengths(self, readings: np.ndarray) -> np.ndarray:
         """Per scaled reading, the splits passed plus the leaf's expected depth, averaged over the trees."""
-        means = []
-        for chunk in self._chunks(readings):
-            *_, leaves = self._descend(chunk)
-            means.append(self._path_lengths.take(leaves).mean(axis=1))
-        return np.concatenate(means)
+        totals = (
+            np.concatenate([index.path_lengths.take(slots).sum(axis=1) for slots in index.slots(readings)])
+            for index in self._indexes
+        )
+        return sum(totals) / len(self.trees)
 
     def scores(self, readings: np.ndarray) -> np.ndarray:
         """Isolation scores in (0, 1]; the sooner a reading is isolated, the larger."""
         return np.exp2(-self.mean_path_lengths(readings) / self.usual_path_length)
 
-    def split_counts(self, feature_count: int) -> np.ndarray:
+    def split_counts(self) -> np.ndarray:
         """Per feature, the nodes that split on it."""
-        return np.bincount(self._features[self._is_split], minlength=feature_count)
+        features = np.concatenate([tree.split_features for tree in self.trees])
+        return np.bincount(features[features != LEAF], minlength=self._feature_count)
 
     def visit_counts(self, readings: np.ndarray) -> np.ndarray:
         """Per feature, how often the scaled ``readings`` pass a split on it."""
-        visits = np.zeros(len(self._features), dtype=np.int64)
-        for chunk in self._chunks(readings):
-            for nodes in self._descend(chunk):
-                visits += np.bincount(nodes.ravel(), minlength=len(visits))
-        return np.bincount(self._features, visits * self._is_split, readings.shape[1]).astype(np.int64)
+        visits = np.zeros(self._feature_count, dtype=int)
+        for index in self._indexes:
+            arrivals = sum(np.bincount(slots.ravel(), minlength=len(index.path_lengths)) for slots in index.slots(readings))
+            visits += arrivals @ index.splits_passed
+        return visits
