@@ -173,15 +173,13 @@ def stream_processing_stats(spark: SparkSession, data_dir: str, output_dir: str
 def train_then_stream_detection(spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS) -> DataFrame:
     """Train and calibrate a detector on the whole archive, store it, and let the streaming job score the topic with it."""
     folder, readings = job_folder(spark, output_dir), archived_readings(spark, data_dir)
-    store = DetectorStore(spark, workflow.detector_folder(folder))
 
     def train() -> None:
         row_count = readings.count()
-        detector = fit_detector(readings, config, row_count)
-        store.save(detector.calibrate(detector.windows(readings, row_count), config.detection.percentile))
+        workflow.calibrate(readings, fit_detector(readings, config, row_count), folder, config, row_count)
 
     _, replay = concurrently(spark, train, lambda: _replay_topic(spark, data_dir, folder, segments=2))
-    job = StreamScorer(replay.stream(), folder, store.load())
+    job = StreamScorer(replay.stream(), folder, workflow.trained_detector(spark, folder))
     replay.through(job.run)
     return job.scores.read().selectExpr(*MESSAGE_ID, "source", "is_anomaly", "ensemble_score", "threshold", "prediction")
 

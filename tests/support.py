@@ -1,12 +1,16 @@
 """Comparing results, and building small inputs."""
 
+import json
 import math
+from collections import defaultdict
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from hostpulse.schemas import METRICS, TABLE_SCHEMAS
@@ -29,6 +33,90 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema(TABLE_SCHEMAS.get(schema, schema))))
 
 
+def table_folder(folder, **tables):
+    """Write dictionaries as the tables of a data folder."""
+    for name, rows in tables.items():
+        table = pa.Table.from_pylist(list(rows), arrow_schema(TABLE_SCHEMAS[name]))
+        pq.write_table(table, f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def fleet_logs(lengths, seed=0):
+    """Made-up logs, in no order: smooth series with labelled spikes, tied times and the usual dirt."""
+    random, rows = np.random.default_rng(seed), []
+    for source, length in lengths.items():
+        for step in range(length):
+            is_spike = random.random() < 0.06
+            load = np.sin(step / 9) + random.normal(0, 0.15, 5) + is_spike * random.uniform(2, 5, 5)
+            values = (np.array([40, 55, 35, 25, 300]) + load * [10, 8, 7, 6, 90]).tolist()
+            time = at(30 * (step * 600 // length))
+            rows.append({"source": source, "log_timestamp": time, **metrics(*values), "is_anomaly": int(is_spike)})
+    dirt = [{"cpu_usage": math.nan}, {"disk_io": math.inf}, {"network_io": None}, {"log_timestamp": None}]
+    dirt += [{"is_anomaly": None}, {}]
+    rows += [rows[place] | dirt[place // 29 % len(dirt)] for place in range(0, len(rows), 29)]
+    numbered = [row | {"row_id": 7 * place - 1000} for place, row in enumerate(rows)]
+    return [numbered[place] for place in random.permutation(len(rows))]
+
+
+def usable(logs):
+    """The rows with a time and five finite metrics, in time order."""
+    kept = (r for r in logs if r["log_timestamp"] and all(r[m] is not None and math.isfinite(r[m]) for m in METRICS))
+    return sorted(kept, key=lambda row: (row["log_timestamp"], row["row_id"]))
+
+
+def train_and_test(logs):
+    rows = usable(logs)
+    return rows[: len(rows) * 7 // 10], rows[len(rows) * 7 // 10 :]
+
+
+def matrix(rows):
+    return np.array([[row[name] for name in METRICS] for row in rows])
+
+
+def grouped(rows, key="source"):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[key]].append(row)
+    return groups
+
+
+def runs(rows, length=10):
+    """Every run of consecutive rows of a source."""
+    return [series[end - length : end] for series in grouped(rows).values() for end in range(length, len(series) + 1)]
+
+
+def message(offset, body, partition=0, arrival=None, key=None):
+    """A delivery of the log topic. ``body`` is a dictionary, or the raw value."""
+    value = json.dumps(body).encode() if isinstance(body, dict) else body
+    arrived = at(offset if arrival is None else arrival)
+    position = {"topic_partition": partition, "topic_offset": offset, "broker_timestamp": arrived}
+    return {**position, "message_key": key, "message_value": value}
+
+
+def body(seconds, source, *values, label=0):
+    """A log message in the nested shape."""
+    time = None if seconds is None else at(seconds).isoformat()
+    return {"timestamp": time, "metrics": metrics(*values), "metadata": {"is_anomaly": label, "source": source}}
+
+
+def roc_area(labels, scores):
+    """The share of pairs of an anomaly and a normal sample that the scores order rightly."""
+    positives, negatives = (np.array([s for y, s in zip(labels, scores, strict=True) if y == kind]) for kind in (1, 0))
+    if not len(positives) or not len(negatives):
+        return 0.0
+    return float(np.mean((np.sign(positives[:, None] - negatives) + 1) / 2))
+
+
+def column(rows, name):
+    return [row[name] for row in rows]
+
+
+def assert_top_share_flagged(rows, score, level=95):
+    threshold = np.percentile(column(rows, score), level)
+    assert all(math.isclose(row["threshold"], threshold) for row in rows)
+    assert all(row["prediction"] == (row[score] > row["threshold"]) for row in rows)
+
+
 def records(result):
     """The rows of a DataFrame or an Arrow table as dictionaries, with times in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
