@@ -27,17 +27,18 @@ def fault_recall(readings: DataFrame, plan: DataFrame, scaler: Scaler, forest: F
     scores = with_isolation_score(spread(readings.select(*METRICS)), scaler, forest).select("isolation_score")
     scores, extent = materialize_with(scores, **extent_of("isolation_score"))
     cutoff = exact_percentile(scores, "isolation_score", cutoff_percentile, Extent(**extent))
-    targets = plan.where(IS_POINT_FAULT).join(readings, "row_id")
-    before = with_isolation_score(targets, scaler, forest).selectExpr("fault_type", *METRICS, "isolation_score AS before")
-    after = flag_above(with_isolation_score(apply_point_fault(before), scaler, forest), "isolation_score", cutoff)
+    targets = plan.where(IS_POINT_FAULT).groupBy("row_id", "fault_type").agg(*named(faults="count(*)"))
+    before = with_isolation_score(targets.join(readings, "row_id"), scaler, forest)
+    faulty = apply_point_fault(before.selectExpr("fault_type", "faults", *METRICS, "isolation_score AS before"))
+    after = flag_above(with_isolation_score(faulty, scaler, forest), "isolation_score", cutoff)
     return after.groupBy("fault_type").agg(
         *named(
-            fault_count="count(*)",
+            fault_count="sum(faults)",
             cutoff="max(threshold)",
-            avg_score_before="avg(before)",
-            avg_score_after="avg(isolation_score)",
-            detected_count="sum(prediction)",
-            recall_rate="sum(prediction) / count(*)",
+            avg_score_before="sum(faults * before) / sum(faults)",
+            avg_score_after="sum(faults * isolation_score) / sum(faults)",
+            detected_count="sum(faults * prediction)",
+            recall_rate="sum(faults * prediction) / sum(faults)",
         )
     )
 

@@ -18,7 +18,7 @@ from hostpulse.models.recurrent import fit_recurrent_autoencoder
 from hostpulse.models.scaler import Scaler, fit_scaler
 from hostpulse.models.trees import Forest
 from hostpulse.operators import ensemble
-from hostpulse.operators.readings import SOURCE_SERIES
+from hostpulse.operators.readings import source_windows
 from hostpulse.operators.running import Running
 from hostpulse.operators.selection import flag_above
 from hostpulse.operators.sequences import Windows
@@ -71,9 +71,9 @@ class Detector:
         """The same scaler and forest with another autoencoder. What was learned about the old one is dropped."""
         return replace(self, autoencoder=autoencoder, calibration=None, training_losses=())
 
-    def windows(self, readings: DataFrame, row_count: int | None = None) -> Windows:
-        """Usable log rows as this detector's windows, per source and in time order."""
-        return Windows.of(readings, SOURCE_SERIES, self.window_length, row_count)
+    def windows(self, logs: DataFrame, row_count: int | None = None) -> Windows:
+        """The usable log rows as this detector's windows, per source and in time order."""
+        return source_windows(logs, self.window_length, row_count)
 
     def score_array(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For unscaled windows, the reconstruction error and the last reading's isolation score."""
@@ -103,14 +103,14 @@ class Detector:
         scaled = calibration.ranges.scale(self.raw_scores(windows, keep, keep_unscored))
         return flag_above(ensemble.with_ensemble_score(scaled, self.weights), "ensemble_score", calibration.threshold)
 
-    def replay(self, readings: DataFrame, batch_size: int, percentile: float, row_count: int | None = None) -> DataFrame:
+    def replay(self, logs: DataFrame, batch_size: int, percentile: float) -> DataFrame:
         """Backtest on each source's rows in batches that are scaled and thresholded alone: one row per batch.
 
         No window crosses a batch edge, so a batch shorter than one window gives no row.
         """
         lead_in = self.window_length - 1
         windows = (
-            Windows.of(readings, SOURCE_SERIES, self.window_length, row_count, rows_so_far=Running("sum", "1"))
+            source_windows(logs, self.window_length, rows_so_far=Running("sum", "1"))
             .with_columns(batch_no=f"(rows_so_far - 1) div {batch_size}")
             .ending_where(f"(rows_so_far - 1) - batch_no * {batch_size} >= {lead_in}")
         )
@@ -133,7 +133,7 @@ def prepare_training(readings: DataFrame, row_count: int, config: Config = DEFAU
     scaler, windows = concurrently(
         readings.sparkSession,
         lambda: fit_scaler(readings),
-        lambda: Windows.of(readings, SOURCE_SERIES, config.model.window_length, row_count),
+        lambda: source_windows(readings, config.model.window_length, row_count),
     )
     return scaler, windows
 

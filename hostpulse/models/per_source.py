@@ -121,13 +121,13 @@ def score_with_own_detectors(
     if min(int(min_rows * share), min_rows - int(min_rows * share)) < model.window_length:
         raise ValueError(f"{min_rows} rows do not give a source one training window and one test window")
     readings = readings.select("row_id", "source", "log_timestamp", *METRICS, "is_anomaly")
-    sizes = GroupStats.of(readings.groupBy("source").agg(*named(source_rows="count(*)")), ["source"], "source_rows")
+    counts = named(source_rows="count(*)", train_count=f"count(*) * {share.numerator}BD div {share.denominator}")
+    sizes = GroupStats.of(readings.groupBy("source").agg(*counts), ["source"], weight="source_rows")
     # The trees draw from a pool that is about as large as all their samples together.
     pool_size = max(model.trees, 4) * max(model.rows_per_tree, 64)
     rows = (
         sizes.join(readings)
         .where(f"source_rows >= {min_rows}")
-        .selectExpr("*", f"source_rows * {share.numerator}BD div {share.denominator} AS train_count")
         .selectExpr("*", f"{uniform(model.seed, 'pool', 'row_id')} * train_count < {pool_size} AS in_pool")
     )
     tasks = slice_count(readings.sparkSession, sizes.total_weight, _MIN_ROWS_PER_TASK)

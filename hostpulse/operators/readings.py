@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from hostpulse.functions.numeric import finite, is_finite
 from hostpulse.functions.sql import by_name
+from hostpulse.operators.running import Running
 from hostpulse.operators.selection import leading_share
+from hostpulse.operators.sequences import Windows
 from hostpulse.operators.slicing import Ordering
 from hostpulse.schemas import METRICS
 
@@ -31,6 +33,12 @@ def usable_readings(logs: DataFrame) -> DataFrame:
     return logs.where(f"log_timestamp IS NOT NULL AND {IS_COMPLETE}")
 
 
+def source_windows(logs: DataFrame, length: int, row_count: int | None = None, **aggregates: Running) -> Windows:
+    """The windows of each source's usable rows, in time order."""
+    row_count = logs.count() if row_count is None else row_count
+    return Windows.of(usable_readings(logs), SOURCE_SERIES, length, row_count, **aggregates)
+
+
 @dataclass(frozen=True, eq=False)
 class TimeSplit:
     """Readings with an ``is_train`` column. It is a plain filter on the scan, so nothing is shuffled or stored."""
@@ -50,5 +58,5 @@ class TimeSplit:
 
 def split_by_time(readings: DataFrame, train_ratio: float) -> TimeSplit:
     """Mark the earliest ``floor(train_ratio * n)`` readings, across sources, for training; ties go by ``row_id``."""
-    cut = leading_share(readings, ("unix_micros(log_timestamp)", "row_id"), train_ratio)
+    cut = leading_share(readings, TIME_ORDER, train_ratio)
     return TimeSplit(readings.withColumn("is_train", F.expr(cut.condition)), cut.count, cut.total - cut.count)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,8 +36,14 @@ class Total:
     value: str
 
 
-def accumulate(rows: DataFrame, slicing: Slicing, **aggregates: Running | Total) -> DataFrame:
-    """Shuffle ``rows`` into their slices and add one column per aggregate. The slice columns stay."""
+def accumulate(
+    rows: DataFrame, slicing: Slicing, aggregates: Mapping[str, Running | Total], unmerged: DataFrame | None = None
+) -> DataFrame:
+    """Shuffle ``rows`` into their slices and add one column per aggregate. The slice columns stay.
+
+    What other slices contribute comes from a second scan. If ``rows`` are sums of ``unmerged`` rows, it scans
+    those, which spares it their shuffle.
+    """
     assigned = slicing.assign(rows)
     sliced = slicing.shuffle(assigned)
     if not aggregates:
@@ -57,7 +63,7 @@ def accumulate(rows: DataFrame, slicing: Slicing, **aggregates: Running | Total)
         return sliced
     # At most two rows per slice, hence 2 * MAX_SLICES in all: small enough for one window and a broadcast.
     carried = (
-        slicing.straddling(assigned)
+        slicing.straddling(assigned if unmerged is None else slicing.assign(unmerged))
         .where(" OR ".join(f"({aggregate.value}) IS NOT NULL" for aggregate in aggregates.values()))
         .groupBy(SLICE, *groups)
         .agg(*named(**partial))
@@ -70,7 +76,7 @@ def accumulate(rows: DataFrame, slicing: Slicing, **aggregates: Running | Total)
 def with_running(rows: DataFrame, order: Ordering | Slicing, **aggregates: Running | Total) -> DataFrame:
     """Add running aggregates and series totals. Pass a :class:`Slicing` if its cuts can be had more cheaply."""
     slicing = order if isinstance(order, Slicing) else Slicing.plan(rows, order)
-    return accumulate(rows, slicing, **aggregates).drop(SLICE, BORROWED)
+    return accumulate(rows, slicing, aggregates).drop(SLICE, BORROWED)
 
 
 def with_row_index(

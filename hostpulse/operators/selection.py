@@ -1,7 +1,7 @@
 """Exact percentiles and rank cuts of a whole table, without sorting it.
 
 Spark's ``percentile`` gathers every distinct value in one task. Here each pass counts the values of a
-range into a fixed number of cells and goes on with the cell that holds the wanted rank, until that cell is
+range into a bounded number of cells and goes on with the cell that holds the wanted rank, until that cell is
 small enough to sort. Only cell counts are shuffled, and a trillion values take two or three such passes.
 """
 
@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 from hostpulse.functions.sql import array, by_name, double, named
 from hostpulse.storage import materialize_with
 
-# Cells per pass, and also the number of values that is small enough to sort in one task.
-CELLS = 16_384
-MIN_CELLS_PER_SERIES = 512
+# This many values are few enough to sort in one task.
+SORTABLE = 16_384
+# A pass uses at most MAX_CELLS cells for all series together, but at least MIN_CELLS for each.
+MAX_CELLS = 65_536
+MIN_CELLS = 128
 
 
 @dataclass(frozen=True)
@@ -60,27 +62,30 @@ def _inside(values: DataFrame, brackets: Mapping[int, _Bracket]) -> DataFrame:
 
 def _narrow(values: DataFrame, brackets: Mapping[int, _Bracket]) -> dict[int, list[_Bracket]]:
     """One pass over (series, value): per series, the cell with the wanted rank and, if another, that of the next."""
-    cells = max(CELLS // len(brackets), MIN_CELLS_PER_SERIES)
-    low, high, rank = (_lookup(brackets, field) for field in ("low", "high", "rank"))
+    ample = 32 * max(bracket.count for bracket in brackets.values()) // SORTABLE
+    cell_count = max(min(ample, MAX_CELLS // len(brackets)), MIN_CELLS)
+    low, high = _lookup(brackets, "low"), _lookup(brackets, "high")
     half = " / 2" if any(bracket.high - bracket.low > 2**62 for bracket in brackets.values()) else ""
     share = f"try_divide(value{half} - {low}{half}, {high}{half} - {low}{half})"
-    picked = (
-        values.groupBy("series", *named(cell=f"int(least(greatest({share}, 0D), 1D) * {cells})"))
-        .agg(*named(size="count(*)", low="min(value)", high="max(value)"))
-        .selectExpr("*", f"{rank} + size - sum(size) OVER (PARTITION BY series ORDER BY cell) AS rank")
-        .where("rank BETWEEN -1 AND size - 1")
-        .collect()
+    cells = (
+        values.groupBy("series", *named(cell=f"int(least(greatest({share}, 0D), 1D) * {cell_count})"))
+        .agg(*named(low="min(value)", high="max(value)", count="count(*)"))
+        .toArrow()
+        .to_pandas()
+        .sort_values(["series", "cell"])
     )
+    wanted = cells["series"].map({series: bracket.rank for series, bracket in brackets.items()})
+    cells["rank"] = wanted + cells["count"] - cells.groupby("series")["count"].cumsum()
     narrowed = defaultdict(list)
-    for row in sorted(picked, key=lambda row: row.cell):
-        narrowed[row.series].append(_Bracket(row.low, row.high, row.size, row.rank))
+    for cell in cells[cells["rank"].between(-1, cells["count"] - 1)].to_dict("records"):
+        narrowed[cell["series"]].append(_Bracket(cell["low"], cell["high"], cell["count"], cell["rank"]))
     return narrowed
 
 
 def _neighbours(values: DataFrame, brackets: Mapping[int, _Bracket]) -> dict[int, tuple[float, float]]:
     """Per series, the value of the wanted rank and the one after it (the same again if there is none)."""
     found = {}
-    while brackets and max(bracket.count for bracket in brackets.values()) > CELLS:
+    while brackets and max(bracket.count for bracket in brackets.values()) > SORTABLE:
         narrowed, brackets = _narrow(values, brackets), {}
         for series, (cell, *following) in narrowed.items():
             if following or cell.low == cell.high:
@@ -152,21 +157,29 @@ class Cut:
 
 
 def leading_share(rows: DataFrame, order: Sequence[str], share: float) -> Cut:
-    """Find the first ``floor(share * n)`` of n rows in an order of whole numbers that has no nulls and no ties."""
-    total, *ranges = rows.selectExpr("count(*)", *(f"array(min({term}), max({term}))" for term in order)).first()
+    """Find the first ``floor(share * n)`` of n rows in an order of times and whole numbers, without nulls or ties.
+
+    Conditions compare the terms themselves with constants, so scans can skip the files on the other side.
+    """
+    times = {term for term, (_, kind) in zip(order, rows.selectExpr(*order).dtypes, strict=True) if kind == "timestamp"}
+    numbers = {term: f"unix_micros({term})" if term in times else term for term in order}
+
+    def compared(term: str, operator: str, value: int) -> str:
+        return f"{term} {operator} {f'timestamp_micros({value})' if term in times else _literal(value)}"
+
+    total, *ranges = rows.selectExpr("count(*)", *(f"array(min({n}), max({n}))" for n in numbers.values())).first()
     count = math.floor(total * Fraction(str(share)))
     if not 0 < count < total:
         return Cut("true" if count > 0 else "false", max(min(count, total), 0), total)
     candidates, rank = total, count - 1
     for term, (low, high) in zip(order, ranges, strict=True):
         bracket = _Bracket(low, high, candidates, rank)
-        while bracket.count > CELLS and bracket.low < bracket.high:
-            bracket = _narrow(rows.selectExpr("0 AS series", f"{term} AS value"), {0: bracket})[0][0]
-            rows = rows.where(f"{term} >= {_literal(bracket.low)} AND {term} <= {_literal(bracket.high)}")
+        while bracket.count > SORTABLE and bracket.low < bracket.high:
+            bracket = _narrow(rows.selectExpr("0 AS series", f"{numbers[term]} AS value"), {0: bracket})[0][0]
+            rows = rows.where(f"{compared(term, '>=', bracket.low)} AND {compared(term, '<=', bracket.high)}")
         candidates, rank = bracket.count, bracket.rank
-    keys = rows.selectExpr(*(f"{term} AS k{place}" for place, term in enumerate(order)))
-    last = keys.orderBy(*keys.columns).offset(rank).first()
+    keys = rows.selectExpr(*(f"{number} AS k{place}" for place, number in enumerate(numbers.values())))
     condition = "true"
-    for term, value in reversed(list(zip(order, last, strict=True))):
-        condition = f"({term} < {_literal(value)} OR {term} = {_literal(value)} AND {condition})"
+    for term, value in reversed(list(zip(order, keys.orderBy(*keys.columns).offset(rank).first(), strict=True))):
+        condition = f"({compared(term, '<', value)} OR {compared(term, '=', value)} AND {condition})"
     return Cut(condition, count, total)

@@ -56,7 +56,7 @@ class Windows:
         """Lay out ``rows``, whose ``ordering`` has no ties. Any ``aggregates`` are added in the same pass."""
         slicing = Slicing.plan(rows, ordering, length - 1, row_count)
         ends_window = f"{BORROWED} = 0 AND row_number() {slicing.over()} >= {length}"
-        return cls(accumulate(rows, slicing, **aggregates).withColumn(_ENDS_WINDOW, F.expr(ends_window)), slicing, length)
+        return cls(accumulate(rows, slicing, aggregates).withColumn(_ENDS_WINDOW, F.expr(ends_window)), slicing, length)
 
     def rows(self) -> DataFrame:
         """Every input row once, with the added columns."""
@@ -128,7 +128,7 @@ class Windows:
 
     def _sorted(self, columns: Sequence[str]) -> DataFrame:
         # The window functions have sorted the rows already; asking again costs nothing and makes it a guarantee.
-        order = [F.expr(term) for term in (SLICE, *self.slicing.ordering.terms)]
+        order = [F.expr(term) for term in (*self.slicing.piece, *self.slicing.ordering.by)]
         return self.laid_out.sortWithinPartitions(*order).selectExpr(*dict.fromkeys(columns), _ENDS_WINDOW)
 
 

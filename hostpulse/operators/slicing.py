@@ -43,9 +43,9 @@ class Ordering:
 
 
 def slice_count(spark: SparkSession, row_count: int, min_rows: int = MIN_SLICE_ROWS) -> int:
-    """Enough slices to keep each within ``spark.hostpulse.sliceRows``, and up to one per core if they get ``min_rows``."""
+    """Enough slices to keep each within ``spark.hostpulse.sliceRows``, and one per core if each gets ``min_rows``."""
     needed = math.ceil(row_count / int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / min_rows))
+    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // min_rows)
     return min(max(needed, worthwhile, 1), MAX_SLICES)
 
 
@@ -89,7 +89,7 @@ class Slicing:
 
         With a ``lookback``, for which the ordering must be free of ties, each cut also notes the sampled key
         that many places earlier. Sampled rows are real rows, so at least ``lookback`` rows lie in between.
-        ``row_count`` saves a scan; an estimate will do.
+        A ``row_count`` saves a scan. An upper bound will do, such as the count in a Parquet table's footers.
         """
         row_count = rows.count() if row_count is None else row_count
         wanted = slice_count(rows.sparkSession, row_count)
@@ -129,16 +129,17 @@ class Slicing:
         return assigned.withColumn("_cuts", self.cuts).where(touches_cut).drop("_cuts")
 
     def shuffle(self, assigned: DataFrame) -> DataFrame:
-        """Give every slice a partition of its own."""
-        return assigned.repartitionById(self.count, SLICE)
+        """Give every slice a partition of its own. An input too small to cut is left to the window functions."""
+        return assigned.repartitionById(self.count, SLICE) if self.count > 1 else assigned
 
     def over(self, frame: str = "") -> str:
         """The ``OVER`` clause for a group's rows inside one slice, in order."""
-        return f"OVER (PARTITION BY {self._piece} ORDER BY {', '.join(self.ordering.by)} {frame})"
+        return f"OVER (PARTITION BY {', '.join(self.piece)} ORDER BY {', '.join(self.ordering.by)} {frame})"
 
     @property
-    def _piece(self) -> str:
-        return ", ".join((SLICE, *self.ordering.groups))
+    def piece(self) -> tuple[str, ...]:
+        """The columns that identify a group's part of one slice."""
+        return (*self.ordering.groups, SLICE)
 
     def _in_group_of_cut(self, cut_no: str) -> str:
         same = [f"{name} <=> get(_cuts, {cut_no}).at.k{place}" for place, name in enumerate(self.ordering.groups)]

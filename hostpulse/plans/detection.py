@@ -16,10 +16,10 @@ from hostpulse.functions.times import utc_date
 from hostpulse.models.detector import Detector
 from hostpulse.models.forest import feature_shares, with_isolation_score
 from hostpulse.models.store import DetectorStore
-from hostpulse.operators.readings import IS_COMPLETE, SOURCE_SERIES
+from hostpulse.operators.readings import IS_COMPLETE, source_windows
 from hostpulse.operators.selection import flag_top_scores
-from hostpulse.operators.sequences import Windows, with_window_variance
-from hostpulse.plans.inputs import archive, archived_readings
+from hostpulse.operators.sequences import with_window_variance
+from hostpulse.plans.inputs import archive
 from hostpulse.schemas import METRICS
 from hostpulse.session import spread
 from hostpulse.sources.tables import read_table
@@ -29,13 +29,13 @@ _VERDICT = ("sequence_score", "isolation_score", "ensemble_score", "threshold",
 
 
 def _detect(spark: SparkSession, data_dir: str, detector: Detector, config: Config) -> DataFrame:
-    judged = detector.detect(detector.windows(archived_readings(spark, data_dir)), _ROW, config.detection.percentile)
+    judged = detector.detect(detector.windows(archive(spark, data_dir)), _ROW, config.detection.percentile)
     return judged.selectExpr(*_ROW, *_VERDICT)
 
 
 def _detect_calibrated(spark: SparkSession, data_dir: str, keep: Sequence[str]) -> DataFrame:
     detector = DetectorStore(spark, data_dir).load()
-    return detector.detect_calibrated(detector.windows(archived_readings(spark, data_dir)), keep)
+    return detector.detect_calibrated(detector.windows(archive(spark, data_dir)), keep)
 
 
 def detect_with_saved_model(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
@@ -100,7 +100,7 @@ def saved_sequence_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         per_metric = autoencoder.squared_errors(scaler.apply(windows)).mean(axis=1)
         return per_metric.mean(axis=1), per_metric.argmax(axis=1)
 
-    windows = Windows.of(archived_readings(spark, data_dir), SOURCE_SERIES, store.window_length())
+    windows = source_windows(archive(spark, data_dir), store.window_length())
     errors = windows.score(METRICS, explain, "sequence_error double, worst bigint", keep=("row_id", "source"))
     return errors.selectExpr("row_id", "source", "sequence_error", f"{array(map(text, METRICS))}[worst] AS worst_feature")
 
@@ -109,7 +109,7 @@ def saved_network_detection(spark: SparkSession, data_dir: str, config: Config =
     """Rebuild every window with the stored LSTM autoencoder and flag those that it rebuilds worst."""
     store = DetectorStore(spark, data_dir)
     scaler, network = store.scaler(), store.network()
-    windows = Windows.of(archived_readings(spark, data_dir), SOURCE_SERIES, store.window_length())
+    windows = source_windows(archive(spark, data_dir), store.window_length())
     errors = windows.score(
         METRICS, lambda batch: [network.errors(scaler.apply(batch))], "network_error double", keep=("row_id", "source")
     )
@@ -118,6 +118,6 @@ def saved_network_detection(spark: SparkSession, data_dir: str, config: Config =
 
 def window_variance_residual(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """A detector without training: flag the windows that stray most from their own per-metric means."""
-    windows = Windows.of(archived_readings(spark, data_dir), SOURCE_SERIES, config.model.window_length)
+    windows = source_windows(archive(spark, data_dir), config.model.window_length)
     residuals = with_window_variance(windows, METRICS).selectExpr("row_id", "source", "residual")
     return flag_top_scores(residuals, "residual", config.detection.percentile)

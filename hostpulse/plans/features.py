@@ -10,12 +10,11 @@ from hostpulse.functions.times import utc_minute_of_day
 from hostpulse.models.scaler import fit_scaler, scaler_drift
 from hostpulse.operators.faults import draw_faults, overlay_faults
 from hostpulse.operators.incidents import with_incident_labels
-from hostpulse.operators.readings import SOURCE_SERIES, TIME_ORDER_NULLS_LAST
+from hostpulse.operators.readings import SOURCE_SERIES, TIME_ORDER_NULLS_LAST, source_windows
 from hostpulse.operators.running import with_batches, with_row_index
 from hostpulse.operators.seasonality import CYCLE_STEPS, add_load_cycle, remove_load_cycle
-from hostpulse.operators.sequences import Windows
 from hostpulse.operators.slicing import Ordering
-from hostpulse.plans.inputs import archive, archive_split, archived_readings, empty_if_nothing_to_fit
+from hostpulse.plans.inputs import archive, archive_split, empty_if_nothing_to_fit
 from hostpulse.schemas import METRICS
 from hostpulse.sources.tables import read_table
 
@@ -46,7 +45,7 @@ def scaled_feature_vectors(spark: SparkSession, data_dir: str, config: Config =
 
 def build_sequences(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Every window of consecutive readings of a source as one flat array, labelled by its last row."""
-    windows = Windows.of(archived_readings(spark, data_dir), SOURCE_SERIES, config.model.window_length)
+    windows = source_windows(archive(spark, data_dir), config.model.window_length)
     columns = {"first_row_id": windows.earlier("row_id", windows.length - 1), "sequence_values": windows.flattened(METRICS)}
     sequences = windows.with_columns(**columns).last_rows()
     return sequences.selectExpr("row_id", "source", "log_timestamp", "first_row_id", "is_anomaly", "sequence_values")

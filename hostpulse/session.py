@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hostpulse.storage import file_bytes
+
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def build_session(app_name: str = "hostpulse") -> SparkSession:
     """The session of the command line. Master, resources and ``spark.checkpoint.dir`` come from the cluster."""
@@ -37,9 +41,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores; larger scans stay as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    """Give every core a share of a scan of files too small for Spark to split that far. Larger scans stay as they are."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = 0 < len(files) < cores and sum(file_bytes(spark, file) for file in files) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

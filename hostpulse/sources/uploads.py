@@ -16,10 +16,9 @@ from hostpulse.sources.json_objects import json_text, with_json_objects
 
 log = logging.getLogger(__name__)
 
-IS_SUPPORTED = "lower(file_format) IN ('csv', 'json')"
 RECORD_FIELDS = ("timestamp", *METRICS, "is_anomaly", "source")
 
-_LINE_BREAK = text(r"\r?\n|\r\z|\A﻿")
+_LINE_BREAK = text(r"\r?\n|\r\z|\A\ufeff")
 _NOT_BLANK = text(r"\S")
 _QUOTED = r'"((?:[^"]++|"")*+)'
 # Each field with the comma before it. A quote that a cut-off line leaves open runs to the end of the line.
@@ -27,6 +26,13 @@ _CSV_FIELD = text(rf",((?:{_QUOTED})?[^,]*)")
 _DECIMAL_NUMBER = text(r"^[-+.\deE\s]+$")
 
 
+def _has_format(*names: str) -> str:
+    return "file_format RLIKE " + text(rf"(?i)\A({'|'.join(names)})\z")
+
+
+IS_SUPPORTED = _has_format("csv", "json")
+
+
 def supported_files(files: DataFrame) -> DataFrame:
     """The CSV and JSON files."""
     return files.where(IS_SUPPORTED)
@@ -100,7 +106,7 @@ def file_records(files: DataFrame) -> DataFrame:
     """
     keep = [name for name in files.columns if name not in ("file_format", "file_text")]
     lines = f"filter(split(file_text, {_LINE_BREAK}), line -> line RLIKE {_NOT_BLANK}) AS lines"
-    csv, json = (files.where(f"lower(file_format) = '{name}'").selectExpr(*keep, lines) for name in ("csv", "json"))
+    csv, json = (files.where(_has_format(name)).selectExpr(*keep, lines) for name in ("csv", "json"))
     return (
         _csv_records(csv, keep)
         .unionByName(_json_records(json, keep))

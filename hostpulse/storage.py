@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -56,6 +57,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of a file, named as ``DataFrame.inputFiles`` names it."""
+    file_system, location = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder``; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

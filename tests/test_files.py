@@ -14,7 +14,7 @@ from hostpulse.sources.files import FORMATS, read_folder, read_logs, summarize_l
 from hostpulse.sources.uploads import file_records, number_files, rejected_files, supported_files
 from tests.support import assert_same_rows, at, column, frame, records
 
-AWKWARD_TEXTS = [None, "", " ", '""', '"', "a,b", "a\r\nb\n", "\r", "\\", '\\"', "#a", "null", " узел ", "\0", "﻿"]
+AWKWARD_TEXTS = [None, "", " ", '""', '"', "a,b", "a\r\nb\n", "\r", "\\", '\\"', "#a", "null", " узел ", "\0", "\ufeff"]
 
 
 @settings(max_examples=2, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
@@ -75,7 +75,7 @@ def contents(spark, kind, text):
 
 
 def test_csv_uploads(spark):
-    lines = ['﻿source,extra,"cpu_usage",is_anomaly', '"a, ""b""",x,1.5,1', "", ",,n/a,0.5", ' b ,"",inf,0,surplus', '"",,"2",', "c,,3d", '"cut, of']
+    lines = ['\ufeffsource,extra,"cpu_usage",is_anomaly', '"a, ""b""",x,1.5,1', "", ",,n/a,0.5", ' b ,"",inf,0,surplus', '"",,"2",', "c,,3d", '"cut, of']
     expected = [('a, "b"', 1.5, 1), (None, None, None), (" b ", None, 0), (None, 2, None), ("c", None, None), ("cut, of", None, None)]
     assert contents(spark, "CSV", "\r\n".join(lines)) == expected
 

@@ -24,8 +24,8 @@ SERIES = {
 
 @pytest.fixture
 def several_passes(monkeypatch):
-    monkeypatch.setattr(selection, "CELLS", 16)
-    monkeypatch.setattr(selection, "MIN_CELLS_PER_SERIES", 16)
+    for limit in ("SORTABLE", "MAX_CELLS", "MIN_CELLS"):
+        monkeypatch.setattr(selection, limit, 16)
 
 
 @pytest.mark.parametrize("level", [0, 95, 100])
