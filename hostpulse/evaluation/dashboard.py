@@ -19,13 +19,19 @@ HISTOGRAM_BINS = 30
 def histogram(samples: DataFrame, groups: Sequence[str] = BY_MODEL, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal bins over each group's own score range, empty ones included. A constant score gets a range of width 1."""
     widen = "if(min(score) = max(score), 0.5D, 0D)"
-    ranged = with_group_stats(samples.where(HAS_SCORE), groups, low=f"min(score) - {widen}", high=f"max(score) + {widen}")
+    ranged = with_group_stats(
+        samples.where(HAS_SCORE), groups, low=f"min(score) - {widen}", high=f"max(score) + {widen}"
+    )
     bin_no = f"int(least({bins - 1}, try_divide(score - low, high - low) * {bins}))"
     return (
         ranged.groupBy(*groups, "low", "high", *named(bin_no=bin_no))
         .agg(*named(samples="count(*)", flagged="count_if(y_pred = 1)"))
         .groupBy(*groups, "low", "high")
-        .agg(*named(total="sum(samples)", filled="map_from_entries(collect_list(struct(bin_no, struct(samples, flagged))))"))
+        .agg(
+            *named(
+                total="sum(samples)", filled="map_from_entries(collect_list(struct(bin_no, struct(samples, flagged))))"
+            )
+        )
         .selectExpr("*", f"(high - low) / {bins} AS width", f"explode(sequence(0, {bins - 1})) AS bin_no")
         .selectExpr(
             *groups,
@@ -40,13 +46,15 @@ def histogram(samples: DataFrame, groups: Sequence[str] = BY_MODEL, bins: int =
 
 
 def running_flag_count(samples: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataFrame:
-    """Number each group's verdicts in time order (``row_index``) and add the flags so far (``cumulative_anomalies``)."""
+    """Each group's verdicts in time order, with ``row_index`` and the flags so far (``cumulative_anomalies``)."""
     verdicts = samples.where(f"{HAS_TIME} AND {HAS_VERDICT}")
     ordering = Ordering(tuple(groups), ("log_timestamp", "sample_id"))
     return with_row_index(verdicts, ordering, cumulative_anomalies=Running("sum", "y_pred"))
 
 
-def flag_rate_by_count(samples: DataFrame, size: int = 100, stride: int = 25, groups: Sequence[str] = BY_MODEL) -> DataFrame:
+def flag_rate_by_count(
+    samples: DataFrame, size: int = 100, stride: int = 25, groups: Sequence[str] = BY_MODEL
+) -> DataFrame:
     """The percentage of flags in every complete window of ``size`` verdicts, starting every ``stride`` verdicts.
 
     Verdicts are first added up in panes that no window edge cuts, so panes are repeated per window, not rows.
@@ -56,7 +64,9 @@ def flag_rate_by_count(samples: DataFrame, size: int = 100, stride: int = 25, gr
     return (
         running_flag_count(samples, groups)
         .groupBy(*groups, *named(pane_start=f"row_index div {pane} * {pane}"))
-        .agg(*named(verdicts="count(*)", flags="sum(y_pred)", earliest="min(log_timestamp)", latest="max(log_timestamp)"))
+        .agg(
+            *named(verdicts="count(*)", flags="sum(y_pred)", earliest="min(log_timestamp)", latest="max(log_timestamp)")
+        )
         .selectExpr("*", f"explode(sequence({newest_start}, {newest_start} - {size}, -{stride})) AS start_index")
         .where(f"start_index >= 0 AND pane_start < start_index + {size}")
         .groupBy(*groups, "start_index")

@@ -19,7 +19,9 @@ from hostpulse.session import spread
 from hostpulse.storage import materialize_with
 
 
-def fault_recall(readings: DataFrame, plan: DataFrame, scaler: Scaler, forest: Forest, cutoff_percentile: float) -> DataFrame:
+def fault_recall(
+    readings: DataFrame, plan: DataFrame, scaler: Scaler, forest: Forest, cutoff_percentile: float
+) -> DataFrame:
     """Per point-fault type, how often the forest flags a reading once that fault alone is applied to it.
 
     The cut-off is a percentile of the scores of the unchanged ``readings``.
@@ -46,7 +48,9 @@ def fault_recall(readings: DataFrame, plan: DataFrame, scaler: Scaler, forest: F
 def quality_by_source(raw_scores: DataFrame, config: Config = DEFAULTS) -> DataFrame:
     """Scale, blend, threshold and evaluate the raw scores of per-source detectors, each source on its own."""
     stored, measured = materialize_with(raw_scores.drop("row_id"), row_count="count(*)")
-    blended = with_ensemble_score(scale_by_group(stored, ["source"]), config.weights).withColumnRenamed("is_anomaly", "y_true")
+    blended = with_ensemble_score(
+        scale_by_group(stored, ["source"]), config.weights
+    ).withColumnRenamed("is_anomaly", "y_true")
     groups, top = ("source", "train_count"), RankedPercentile(config.detection.percentile)
     return (
         rank_scores(blended, groups, "ensemble_score", measured["row_count"], samples="true", **CLASS_TALLIES)

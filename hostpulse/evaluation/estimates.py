@@ -42,24 +42,33 @@ def estimate_areas(samples: DataFrame, groups: Sequence[str] = BY_MODEL) -> Data
     levels = f"from_json('{[step / (EDGE_COUNT - 1) for step in range(EDGE_COUNT)]}', 'array<double>')"
     edges = f"array_distinct(percentile_approx(if(y_true = 1, score, NULL), {levels}, {SKETCH_ACCURACY}))"
     placed = with_sorted_position(
-        with_group_stats(usable, groups, edges=edges), "edges_passed", EDGE_COUNT, lambda place: f"get(edges, {place}) <= score"
+        with_group_stats(usable, groups, edges=edges),
+        "edges_passed",
+        EDGE_COUNT,
+        lambda place: f"get(edges, {place}) <= score"
     )
     higher = f"OVER (PARTITION BY {', '.join(groups)} ORDER BY edges_passed DESC, is_gap DESC ROWS UNBOUNDED PRECEDING)"
     # In a gap, the middle anomaly has half of the gap's other samples above it. Its mean precision lies between
     # those of all normal samples ranking below it and all ranking above.
     hits = "(higher_positives + if(is_gap, (positives + 1) / 2, positives))"
-    worst, best = (f"{hits} / ({hits} + higher_negatives + {above})" for above in ("negatives", "if(is_gap, 0, negatives)"))
+    worst, best = (
+        f"{hits} / ({hits} + higher_negatives + {above})" for above in ("negatives", "if(is_gap, 0, negatives)")
+    )
     mean_precision = ratio(f"sum(if(positives > 0, positives * ({worst} + {best}) / 2, 0))", "sum(positives)")
     return (
         placed.groupBy(*groups, "edges_passed", *named(is_gap="NOT (get(edges, edges_passed - 1) <=> score)"))
         .agg(*named(positives="count_if(y_true = 1)", negatives="count_if(y_true = 0)"))
-        .selectExpr("*", *(f"sum({tally}) {higher} - {tally} AS higher_{tally}" for tally in ("positives", "negatives")))
+        .selectExpr(
+            "*", *(f"sum({tally}) {higher} - {tally} AS higher_{tally}" for tally in ("positives", "negatives"))
+        )
         .groupBy(*groups)
         .agg(
             *named(
                 positive_count="sum(positives)",
                 negative_count="sum(negatives)",
-                auc_roc=ratio("sum(negatives * (higher_positives + positives / 2))", "double(sum(positives)) * sum(negatives)"),
+                auc_roc=ratio(
+                    "sum(negatives * (higher_positives + positives / 2))", "double(sum(positives)) * sum(negatives)"
+                ),
                 auc_pr=f"if(sum(negatives) > 0, {mean_precision}, 0D)",
             )
         )

@@ -66,11 +66,14 @@ def best_thresholds(
         raise ValueError(f"unknown objective {unknown[0]!r}; choose from {', '.join(OBJECTIVES)}")
 
     def choice(objective: str) -> str:
-        best = f"max(struct({OBJECTIVES[objective]} AS value, -threshold_no, threshold)) FILTER (WHERE {_HAS_BOTH_CLASSES})"
+        candidate = f"struct({OBJECTIVES[objective]} AS value, -threshold_no, threshold)"
+        best = f"max({candidate}) FILTER (WHERE {_HAS_BOTH_CLASSES})"
         threshold = f"coalesce(({best}).threshold, {double(NEUTRAL_THRESHOLD)})"
         return f"struct('{objective}' AS objective, {threshold} AS threshold, ({best}).value AS objective_value)"
 
-    chosen = _sweep(samples, groups, THRESHOLD_COUNT).groupBy(*groups).agg(*named(choices=array(map(choice, objectives))))
+    chosen = (
+        _sweep(samples, groups, THRESHOLD_COUNT).groupBy(*groups).agg(*named(choices=array(map(choice, objectives))))
+    )
     return chosen.selectExpr(*groups, "inline(choices)")
 
 

@@ -65,7 +65,9 @@ def _propose(f1_by_point: dict[int, float], count: int) -> list[int]:
     proposed = []
     for _ in range(count):
         gaps = [(a, b) for a, b in pairwise(sorted(known)) if b - a > 1]
-        a, b = max(gaps, key=lambda gap: (known[gap[0]] + known[gap[1]] + 4 * slope * (gap[1] - gap[0]), gap[1] - gap[0]))
+        a, b = max(
+            gaps, key=lambda gap: (known[gap[0]] + known[gap[1]] + 4 * slope * (gap[1] - gap[0]), gap[1] - gap[0])
+        )
         proposed.append((a + b) // 2)
         known[proposed[-1]] = (known[a] + known[b]) / 2
     return proposed
@@ -76,7 +78,9 @@ class WeightTuner:
 
     def __init__(self, samples: DataFrame, percentile: float = DEFAULTS.detection.percentile) -> None:
         usable = samples.where(f"{HAS_BOTH_SCORES} AND {HAS_LABEL}").select("sequence_raw", "isolation_raw", "y_true")
-        stored, measured = materialize_with(usable, count="count(*)", positives="count_if(y_true = 1)", **RANGE_AGGREGATES)
+        stored, measured = materialize_with(
+            usable, count="count(*)", positives="count_if(y_true = 1)", **RANGE_AGGREGATES
+        )
         self._scaled = ScoreRanges.measured(measured).scale(stored)
         self._count, self._positives, self._percentile = measured["count"], measured["positives"], percentile
 
@@ -91,7 +95,9 @@ class WeightTuner:
         def per_series(values: Sequence[float]) -> str:
             return f"{array(map(double, values))}[series]"
 
-        sequence, isolation = per_series([w.sequence for w in candidates]), per_series([w.isolation for w in candidates])
+        sequence, isolation = per_series([w.sequence for w in candidates]), per_series(
+            [w.isolation for w in candidates]
+        )
         scores = self._scaled.selectExpr("*", f"explode(sequence(0, {len(candidates) - 1})) AS series").selectExpr(
             "series", "y_true", f"{sequence} * sequence_score + {isolation} * isolation_score AS value"
         )

@@ -115,7 +115,9 @@ class Detector:
             .ending_where(f"(rows_so_far - 1) - batch_no * {batch_size} >= {lead_in}")
         )
         batch = ("source", "batch_no")
-        judged = ensemble.judge_batches(self.raw_scores(windows, [*batch, "is_anomaly"]), batch, self.weights, percentile)
+        judged = ensemble.judge_batches(
+            self.raw_scores(windows, [*batch, "is_anomaly"]), batch, self.weights, percentile
+        )
         return judged.groupBy(*batch).agg(
             *named(
                 record_count=f"count(*) + {lead_in}",
@@ -138,7 +140,9 @@ def prepare_training(readings: DataFrame, row_count: int, config: Config = DEFAU
     return scaler, windows
 
 
-def fit_autoencoder(windows: Windows, scaler: Scaler, config: Config = DEFAULTS) -> tuple[Autoencoder, tuple[float, ...]]:
+def fit_autoencoder(
+    windows: Windows, scaler: Scaler, config: Config = DEFAULTS
+) -> tuple[Autoencoder, tuple[float, ...]]:
     """The configured kind of autoencoder and its loss curve: per epoch, or per component if it is linear."""
     if config.model.autoencoder == "recurrent":
         recurrent = fit_recurrent_autoencoder(windows, scaler, config.model, config.training)

@@ -46,9 +46,13 @@ class DetectorStore:
         self._write("saved_trees", [(number, *tree) for number, tree in enumerate(detector.forest.trees)])
         self._write_all_but_forest(detector)
 
-    def save_autoencoder(self, scaler: Scaler, autoencoder: Autoencoder, window_length: int, losses: Sequence[float]) -> None:
+    def save_autoencoder(
+        self, scaler: Scaler, autoencoder: Autoencoder, window_length: int, losses: Sequence[float]
+    ) -> None:
         """Keep an autoencoder that was trained alone, with its scaler and loss curve, in a folder of its own."""
-        parts = Detector(scaler, None, autoencoder, window_length=window_length, training_losses=tuple(losses), name="autoencoder")
+        parts = Detector(
+            scaler, None, autoencoder, window_length=window_length, training_losses=tuple(losses), name="autoencoder"
+        )
         self._write_all_but_forest(parts)
 
     def load(self) -> Detector:

@@ -187,6 +187,8 @@ class Forest:
         """Per feature, how often the scaled ``readings`` pass a split on it."""
         visits = np.zeros(self._feature_count, dtype=int)
         for index in self._indexes:
-            arrivals = sum(np.bincount(slots.ravel(), minlength=len(index.path_lengths)) for slots in index.slots(readings))
+            arrivals = sum(
+                np.bincount(slots.ravel(), minlength=len(index.path_lengths)) for slots in index.slots(readings)
+            )
             visits += arrivals @ index.splits_passed
         return visits

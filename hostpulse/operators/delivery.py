@@ -35,7 +35,9 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     missing = " + ".join(f"int({name} IS NULL)" for name in METRICS)
     described = (
         parse_messages(messages)
-        .selectExpr("*", f"{missing} AS missing_metrics", "bigint(coalesce(octet_length(message_value), 0)) AS value_bytes")
+        .selectExpr(
+            "*", f"{missing} AS missing_metrics", "bigint(coalesce(octet_length(message_value), 0)) AS value_bytes"
+        )
         .selectExpr("*", f"{first_rule(REJECTIONS)} AS reason")
         .selectExpr("*", "if(reason IS NULL, NULL, message_value) AS raw_value")
     )
@@ -70,9 +72,17 @@ def lateness_by_source(messages: DataFrame) -> DataFrame:
     distinct, measured = materialize_with(
         timed.selectExpr(*ARRIVAL, "source", "unix_micros(log_timestamp) AS logged").distinct(), row_count="count(*)"
     )
-    beyond = {name: f"count_if(newest - logged > {seconds * MICROS_PER_SECOND})" for name, seconds in ALLOWANCES.items()}
+    beyond = {
+        name: f"count_if(newest - logged > {seconds * MICROS_PER_SECOND})" for name, seconds in ALLOWANCES.items()
+    }
     return (
-        with_running(distinct, Slicing.plan(distinct, Ordering((), ARRIVAL), **measured), newest=Running("max", "logged"))
+        with_running(
+            distinct, Slicing.plan(distinct, Ordering((), ARRIVAL), **measured), newest=Running("max", "logged")
+        )
         .groupBy("source")
-        .agg(*named(message_count="count(*)", **beyond, max_lateness_seconds=f"max(newest - logged) / {MICROS_PER_SECOND}"))
+        .agg(
+            *named(
+                message_count="count(*)", **beyond, max_lateness_seconds=f"max(newest - logged) / {MICROS_PER_SECOND}"
+            )
+        )
     )

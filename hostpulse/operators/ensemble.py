@@ -25,7 +25,9 @@ RANGE_AGGREGATES = {
 }
 
 
-def _scaled(rows: DataFrame, sequence_low: str, sequence_high: str, isolation_low: str, isolation_high: str) -> DataFrame:
+def _scaled(
+    rows: DataFrame, sequence_low: str, sequence_high: str, isolation_low: str, isolation_high: str
+) -> DataFrame:
     return rows.withColumns(
         by_name(
             sequence_score=min_max("sequence_raw", sequence_low, sequence_high),

@@ -65,7 +65,9 @@ def _factor(metric: str, progress: str) -> str:
 
 def _cap(metric: str) -> str:
     cases = (
-        f"WHEN '{name}' THEN {double(effects[metric].cap)}" for name, effects in FAULT_EFFECTS.items() if metric in effects
+        f"WHEN '{name}' THEN {double(effects[metric].cap)}"
+        for name, effects in FAULT_EFFECTS.items()
+        if metric in effects
     )
     return f"CASE fault_type {' '.join(cases)} ELSE double('inf') END"
 
@@ -94,7 +96,9 @@ def _leak_touches(logs: DataFrame, plan: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, last_step, {RUN_ROWS})) AS run")
         .repartition("fault_id", "run")
         .selectExpr("*", f"explode(sequence(run, least(run + {RUN_ROWS - 1}, last_step))) AS step")
-        .selectExpr("fault_id", "fault_type", "source", "row_index + step AS row_index", "step / duration_rows AS progress")
+        .selectExpr(
+            "fault_id", "fault_type", "source", "row_index + step AS row_index", "step / duration_rows AS progress"
+        )
     )
     return join_groups(steps, places, ("source", "row_index")).select("row_id", "fault_id", "fault_type", "progress")
 
@@ -122,7 +126,9 @@ def overlay_faults(logs: DataFrame, plan: DataFrame) -> DataFrame:
         f"cast(struct(fault_id, {array(_factor(name, 'progress') for name in METRICS)}, {array(map(_cap, METRICS))}) "
         "AS struct<fault_id: bigint, factors: array<double>, caps: array<double>>) AS effect"
     )
-    touches = points.unionByName(_leak_touches(logs, plan)).selectExpr("row_id", "fault_id", "1L AS fault_count", effect)
+    touches = points.unionByName(_leak_touches(logs, plan)).selectExpr(
+        "row_id", "fault_id", "1L AS fault_count", effect
+    )
     # A row that very many faults name is first composed within slices of the plan, then across them.
     by_slice = Slicing.plan(plan, Ordering((), ("fault_id",))).assign(touches)
     effects = _compose(_compose(by_slice, "row_id", SLICE), "row_id")

@@ -23,7 +23,9 @@ from hostpulse.storage import job_folder
 
 def sliding_window_summary(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Backfill the monitor: statistics and anomaly rate per source in one-minute windows every 30 seconds."""
-    return rounded(window_summary(archive(spark, data_dir), config.monitor.window_seconds, config.monitor.slide_seconds))
+    return rounded(
+        window_summary(archive(spark, data_dir), config.monitor.window_seconds, config.monitor.slide_seconds)
+    )
 
 
 def tumbling_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,9 @@ def incident_alert_coverage(spark: SparkSession, data_dir: str, config: Config =
 
 def historical_source_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise the archive per source, store the summary and return what was stored."""
-    return files.summarize_log_files(spark, table_path(data_dir, "metric_logs"), f"{job_folder(spark, output_dir)}/summary")
+    return files.summarize_log_files(
+        spark, table_path(data_dir, "metric_logs"), f"{job_folder(spark, output_dir)}/summary"
+    )
 
 
 def export_log_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

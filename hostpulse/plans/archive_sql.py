@@ -53,7 +53,9 @@ FROM delays GROUP BY ALL
 
 HISTORICAL_SOURCE_SUMMARY = f"WITH {shared.CLEAN_LOGS} SELECT {shared.SOURCE_COLUMNS} FROM clean_logs GROUP BY source"
 
-EXPORT_LOG_TABLE = f"WITH {shared.CLEAN_LOGS} SELECT unnest(['csv', 'json', 'parquet']) AS file_format, * FROM clean_logs"
+EXPORT_LOG_TABLE = (
+    f"WITH {shared.CLEAN_LOGS} SELECT unnest(['csv', 'json', 'parquet']) AS file_format, * FROM clean_logs"
+)
 
 
 def _csv_fields(line: str) -> str:
@@ -67,14 +69,19 @@ def _csv_field(name: str) -> str:
     return f"nullif(fields[list_position(header, '{name}')], '')"
 
 
-_CSV_METRICS = ", ".join(f"{shared.finite(f'try_cast({_csv_field(name)} AS DOUBLE)')} AS {name}" for name in shared.METRICS)
+_CSV_METRICS = ", ".join(
+    f"{shared.finite(f'try_cast({_csv_field(name)} AS DOUBLE)')} AS {name}" for name in shared.METRICS
+)
 
 _UPLOADED_RECORDS = rf"""files AS (
     SELECT file_id, lower(file_format) AS kind, row_number() OVER (ORDER BY file_id) - 1 AS batch_id,
         list_filter(regexp_split_to_array(file_text, '\r?\n'), lambda line: regexp_matches(line, '\S')) AS lines
     FROM export_files WHERE lower(file_format) IN ('csv', 'json')
 ),
-file_lines AS (SELECT * EXCLUDE (lines), lines[1] AS first_line, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line FROM files),
+file_lines AS (
+    SELECT * EXCLUDE (lines), lines[1] AS first_line, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
+    FROM files
+),
 json_lines AS (
     SELECT *, CASE
         WHEN json_type(document) = 'OBJECT' THEN [document]

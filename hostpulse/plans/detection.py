@@ -65,7 +65,9 @@ def rules_versus_detector(spark: SparkSession, data_dir: str, config: Config = D
     case = named(
         log_date=utc_date("log_timestamp"), by_rule=any_rule(limit_rules(config.limits)), by_detector="prediction = 1"
     )
-    counts = named(record_count="count(*)", anomaly_count="count_if(is_anomaly = 1)", normal_count="count_if(is_anomaly = 0)")
+    counts = named(
+        record_count="count(*)", anomaly_count="count_if(is_anomaly = 1)", normal_count="count_if(is_anomaly = 0)"
+    )
     return _detect_calibrated(spark, data_dir, ("log_timestamp", *METRICS, "is_anomaly")).groupBy(*case).agg(*counts)
 
 
@@ -102,7 +104,9 @@ def saved_sequence_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     windows = source_windows(archive(spark, data_dir), store.window_length())
     errors = windows.score(METRICS, explain, "sequence_error double, worst bigint", keep=("row_id", "source"))
-    return errors.selectExpr("row_id", "source", "sequence_error", f"{array(map(text, METRICS))}[worst] AS worst_feature")
+    return errors.selectExpr(
+        "row_id", "source", "sequence_error", f"{array(map(text, METRICS))}[worst] AS worst_feature"
+    )
 
 
 def saved_network_detection(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:

@@ -10,8 +10,8 @@ _ISOLATED = f"RECURSIVE {_COMPLETE}, {shared.with_isolation('complete', 'isolate
 DETECT_WITH_SAVED_MODEL = f"""
 WITH {_SCORED},
 blended AS (
-    SELECT *, {shared.setting("sequence_weight")} * sequence_score + {shared.setting("isolation_weight")} * isolation_score
-        AS ensemble_score
+    SELECT *, {shared.setting("sequence_weight")} * sequence_score
+        + {shared.setting("isolation_weight")} * isolation_score AS ensemble_score
     FROM (
         SELECT row_id, source, log_timestamp, {shared.min_max("sequence_raw")} AS sequence_score,
             {shared.min_max("isolation_raw")} AS isolation_score
@@ -44,13 +44,16 @@ SELECT {shared.utc_date("log_timestamp")} AS log_date, {shared.BREAKS_A_LIMIT} A
 FROM scored GROUP BY ALL
 """
 
-SAVED_FOREST_SCORES = f"WITH {_ISOLATED} SELECT row_id, mean_path_length, isolation_raw AS isolation_score FROM isolated"
+SAVED_FOREST_SCORES = (
+    f"WITH {_ISOLATED} SELECT row_id, mean_path_length, isolation_raw AS isolation_score FROM isolated"
+)
 
 FOREST_FEATURE_SHARE = f"""
 WITH {_ISOLATED},
 counted AS (
     SELECT feature_no, (SELECT count(*) FROM isolated_nodes WHERE feature = feature_no) AS split_count,
-        (SELECT count(*) FROM isolated_walk JOIN isolated_nodes USING (tree_id, node) WHERE feature = feature_no) AS visit_count
+        (SELECT count(*) FROM isolated_walk JOIN isolated_nodes USING (tree_id, node) WHERE feature = feature_no)
+            AS visit_count
     FROM range(5) AS features(feature_no)
 )
 SELECT {list(shared.METRICS)}[feature_no + 1] AS feature,
@@ -70,7 +73,8 @@ faulty AS (
     )
 ),
 {shared.with_isolation("faulty", "rescored")}
-SELECT fault_type, count(*) AS fault_count, cutoff, avg(before) AS avg_score_before, avg(isolation_raw) AS avg_score_after,
+SELECT fault_type, count(*) AS fault_count, cutoff, avg(before) AS avg_score_before,
+    avg(isolation_raw) AS avg_score_after,
     count(*) FILTER (isolation_raw > cutoff) AS detected_count, detected_count / fault_count AS recall_rate
 FROM (SELECT *, {shared.overall_percentile("isolated", "isolation_raw", "90")} AS cutoff FROM rescored)
 GROUP BY fault_type, cutoff
@@ -86,7 +90,8 @@ FROM (SELECT *, [{", ".join(f"list_sum(squares[{place}:50:5])" for place in rang
 WINDOW_VARIANCE_RESIDUAL = f"""
 WITH {shared.READINGS},
 residuals AS (
-    SELECT row_id, source, ({" + ".join(f"list_var_pop(list({name}) OVER run)" for name in shared.METRICS)}) / 5 AS residual
+    SELECT row_id, source,
+        ({" + ".join(f"list_var_pop(list({name}) OVER run)" for name in shared.METRICS)}) / 5 AS residual
     FROM readings WINDOW run AS (PARTITION BY source ORDER BY place ROWS 9 PRECEDING) QUALIFY place >= 9
 )
 SELECT *, (residual > threshold)::INTEGER AS prediction

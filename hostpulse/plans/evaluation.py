@@ -29,7 +29,9 @@ def evaluate_and_record_metrics(spark: SparkSession, data_dir: str, output_dir:
     """Evaluate every detector day by day, append the records to the metrics history and return them."""
     key = ("model", "log_date")
     dated = _samples(spark, data_dir).selectExpr("*", f"{utc_date('log_timestamp')} AS log_date")
-    return history.append_to_history(quality.evaluate(dated, key), key, workflow.history_folder(job_folder(spark, output_dir)))
+    return history.append_to_history(
+        quality.evaluate(dated, key), key, workflow.history_folder(job_folder(spark, output_dir))
+    )
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,9 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's score density for normal and for anomalous samples, which shows how well they separate."""
     groups = ("model", "y_true")
-    return dashboard.histogram(_samples(spark, data_dir).where(HAS_LABEL), groups).selectExpr(*groups, *_BINS, "density")
+    return dashboard.histogram(_samples(spark, data_dir).where(HAS_LABEL), groups).selectExpr(
+        *groups, *_BINS, "density"
+    )
 
 
 def count_window_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,13 @@ def export_metrics_history(spark: SparkSession, data_dir: str, output_dir: str |
     def export(file_format: str) -> DataFrame:
         path = f"{folder}/{file_format}"
         is_written = history.export_history(records, path, file_format)
-        copy = read_folder(spark, path, file_format, HISTORY_SCHEMA) if is_written else small_frame(spark, [], HISTORY_SCHEMA)
+        copy = (
+            read_folder(spark, path, file_format, HISTORY_SCHEMA)
+            if is_written
+            else small_frame(spark, [], HISTORY_SCHEMA)
+        )
         return copy.selectExpr(f"'{file_format}' AS file_format", "*")
 
-    return reduce(DataFrame.unionByName, concurrently(spark, *(partial(export, name) for name in history.EXPORT_FORMATS)))
+    return reduce(
+        DataFrame.unionByName, concurrently(spark, *(partial(export, name) for name in history.EXPORT_FORMATS))
+    )

@@ -2,7 +2,9 @@
 
 from hostpulse.plans import inputs_sql as shared
 
-_LABELLED = "labelled AS (SELECT * REPLACE (score + 0 AS score) FROM eval_samples WHERE y_true IN (0, 1) AND isfinite(score))"
+_LABELLED = (
+    "labelled AS (SELECT * REPLACE (score + 0 AS score) FROM eval_samples WHERE y_true IN (0, 1) AND isfinite(score))"
+)
 
 
 def _evaluated(groups: str) -> str:
@@ -82,7 +84,8 @@ _SWEEP = f"""{_LABELLED},
 sweep AS (
     SELECT *, {shared.PRECISION}, {shared.RECALL}, {shared.F1}, tp + fn > 0 AND fp + tn > 0 AS has_both
     FROM (
-        SELECT model, threshold_no, threshold_no / 99 AS threshold, {shared.confusion("y_true", "score >= threshold_no / 99")}
+        SELECT model, threshold_no, threshold_no / 99 AS threshold,
+            {shared.confusion("y_true", "score >= threshold_no / 99")}
         FROM (SELECT *, unnest(range(100))::INTEGER AS threshold_no FROM labelled) GROUP BY ALL
     )
 )"""
@@ -124,7 +127,8 @@ def _bins(groups: str, condition: str) -> str:
     bins AS (
         SELECT {groups}, bin_no, low + bin_no * width AS bin_start, low + (bin_no + 1) * width AS bin_end,
             count(*) FILTER (own_bin = bin_no) AS sample_count,
-            count(*) FILTER (own_bin = bin_no AND y_pred = 1) AS flagged_count, sample_count / (count(*) * width) AS density
+            count(*) FILTER (own_bin = bin_no AND y_pred = 1) AS flagged_count,
+            sample_count / (count(*) * width) AS density
         FROM (
             SELECT *, (high - low) / 30 AS width, least(29, floor((score - low) / (high - low) * 30)) AS own_bin,
                 unnest(range(30))::INTEGER AS bin_no
@@ -136,7 +140,9 @@ def _bins(groups: str, condition: str) -> str:
 
 SCORE_HISTOGRAM = f"WITH {_bins('model', 'true')} SELECT * EXCLUDE (density) FROM bins"
 
-SCORE_HISTOGRAM_BY_CLASS = f"WITH {_bins('model, y_true', 'y_true IN (0, 1)')} SELECT * EXCLUDE (flagged_count) FROM bins"
+SCORE_HISTOGRAM_BY_CLASS = (
+    f"WITH {_bins('model, y_true', 'y_true IN (0, 1)')} SELECT * EXCLUDE (flagged_count) FROM bins"
+)
 
 _VERDICTS = """verdicts AS (
     SELECT *, row_number() OVER (PARTITION BY model ORDER BY log_timestamp, sample_id) - 1 AS row_index
@@ -153,11 +159,23 @@ QUALIFY row_index % 25 = 0 AND count(*) OVER ahead = 100
 
 CUMULATIVE_ANOMALY_COUNT = f"""
 WITH {_VERDICTS}
-SELECT sample_id, model, row_index, (sum(y_pred) OVER (PARTITION BY model ORDER BY row_index))::BIGINT AS cumulative_anomalies
+SELECT sample_id, model, row_index,
+    (sum(y_pred) OVER (PARTITION BY model ORDER BY row_index))::BIGINT AS cumulative_anomalies
 FROM verdicts
 """
 
-_MEASURES = ("threshold", "precision_rate", "recall_rate", "f1_score", "auc_roc", "auc_pr", "accuracy", "specificity", "npv", "fpr")
+_MEASURES = (
+    "threshold",
+    "precision_rate",
+    "recall_rate",
+    "f1_score",
+    "auc_roc",
+    "auc_pr",
+    "accuracy",
+    "specificity",
+    "npv",
+    "fpr",
+)
 _RUNS = f"""runs AS (
     SELECT DISTINCT * REPLACE ({", ".join(f"{shared.finite(name)} AS {name}" for name in _MEASURES)}) FROM eval_history
 )"""

@@ -21,7 +21,9 @@ from hostpulse.sources.tables import read_table
 
 def assign_row_batches(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Number all rows in time order, across sources, and cut them into batches for replay or publishing."""
-    batches = with_batches(archive(spark, data_dir), Ordering((), TIME_ORDER_NULLS_LAST), config.detection.replay_batch_size)
+    batches = with_batches(
+        archive(spark, data_dir), Ordering((), TIME_ORDER_NULLS_LAST), config.detection.replay_batch_size
+    )
     return batches.selectExpr("row_id", "row_index", "batch_no", "batch_size")
 
 
@@ -46,7 +48,10 @@ def scaled_feature_vectors(spark: SparkSession, data_dir: str, config: Config =
 def build_sequences(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Every window of consecutive readings of a source as one flat array, labelled by its last row."""
     windows = source_windows(archive(spark, data_dir), config.model.window_length)
-    columns = {"first_row_id": windows.earlier("row_id", windows.length - 1), "sequence_values": windows.flattened(METRICS)}
+    columns = {
+        "first_row_id": windows.earlier("row_id", windows.length - 1),
+        "sequence_values": windows.flattened(METRICS),
+    }
     sequences = windows.with_columns(**columns).last_rows()
     return sequences.selectExpr("row_id", "source", "log_timestamp", "first_row_id", "is_anomaly", "sequence_values")
 

@@ -49,7 +49,8 @@ steps AS (
     SELECT *, row_number() OVER (PARTITION BY source ORDER BY log_timestamp, row_id) - 1 AS step_no
     FROM clean_logs WHERE log_timestamp IS NOT NULL
 )
-SELECT row_id, source, step_no, cpu_usage * (0.7 + 0.6 * h) AS cpu_usage, memory_usage * (0.8 + 0.4 * h) AS memory_usage,
+SELECT row_id, source, step_no,
+    cpu_usage * (0.7 + 0.6 * h) AS cpu_usage, memory_usage * (0.8 + 0.4 * h) AS memory_usage,
     network_io * (0.7 + 0.6 * h) AS network_io, disk_io, response_time * (0.7 + 0.6 * h) AS response_time
 FROM (SELECT *, 0.5 + 0.5 * sin(2 * pi() * step_no / 480) AS h FROM steps)
 """
@@ -95,7 +96,9 @@ POINT_FAULTS = "('cpu_spike', 'network_drop', 'disk_thrashing', 'response_degrad
 
 OVERLAY_PLANNED_FAULTS = f"""
 WITH RECURSIVE {shared.CLEAN_LOGS},
-placed AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY log_timestamp NULLS LAST, row_id) AS place FROM clean_logs),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY source ORDER BY log_timestamp NULLS LAST, row_id) AS place FROM clean_logs
+),
 touches AS (
     SELECT touched.row_id, fault_type, (touched.place - start.place) / duration_rows AS progress,
         row_number() OVER (PARTITION BY touched.row_id ORDER BY fault_id) - 1 AS fault_count

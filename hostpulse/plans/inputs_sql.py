@@ -49,7 +49,8 @@ def alert_type(is_anomalous: str = "is_anomaly = 1") -> str:
 
 def confusion(label: str, flagged: str) -> str:
     return f"""count(*) FILTER ({label} = 1 AND {flagged}) AS tp, count(*) FILTER ({label} = 0 AND {flagged}) AS fp,
-        count(*) FILTER ({label} = 1 AND NOT ({flagged})) AS fn, count(*) FILTER ({label} = 0 AND NOT ({flagged})) AS tn"""
+        count(*) FILTER ({label} = 1 AND NOT ({flagged})) AS fn,
+        count(*) FILTER ({label} = 0 AND NOT ({flagged})) AS tn"""
 
 
 PRECISION = f"{ratio('tp', 'tp + fp')} AS precision_rate"
@@ -128,7 +129,8 @@ WINDOW_COLUMNS = f"""window_start, window_end, source, count(*) AS record_count,
     sum(is_anomaly)::BIGINT AS anomaly_count, {_two_decimals("100 * sum(is_anomaly) / count(*)")} AS anomaly_rate"""
 
 SOURCE_COLUMNS = """source, count(*) AS total_records, avg(cpu_usage) AS avg_cpu, max(cpu_usage) AS max_cpu,
-    avg(memory_usage) AS avg_memory, avg(response_time) AS avg_response_time, sum(is_anomaly)::BIGINT AS total_anomalies"""
+    avg(memory_usage) AS avg_memory, avg(response_time) AS avg_response_time,
+    sum(is_anomaly)::BIGINT AS total_anomalies"""
 
 
 def setting(name: str) -> str:
@@ -144,7 +146,9 @@ SCALED_METRICS = "[{}]".format(
 
 
 def _expected_depth(size: str) -> str:
-    return f"CASE WHEN {size} > 2 THEN 2 * (ln({size} - 1) + 0.5772156649) - 2 * ({size} - 1) / {size} ELSE {size} - 1 END"
+    return (
+        f"CASE WHEN {size} > 2 THEN 2 * (ln({size} - 1) + 0.5772156649) - 2 * ({size} - 1) / {size} ELSE {size} - 1 END"
+    )
 
 
 def with_isolation(table: str, name: str) -> str:
@@ -161,7 +165,8 @@ def with_isolation(table: str, name: str) -> str:
             0 AS node, 0 AS depth
         FROM {name}_rows
         UNION ALL
-        SELECT reading_no, scaled, tree_id, CASE WHEN scaled[feature + 1] <= split THEN left_node ELSE right_node END, depth + 1
+        SELECT reading_no, scaled, tree_id,
+            CASE WHEN scaled[feature + 1] <= split THEN left_node ELSE right_node END, depth + 1
         FROM {name}_walk JOIN {name}_nodes USING (tree_id, node) WHERE feature >= 0
     ),
     {name} AS (
@@ -174,7 +179,7 @@ def with_isolation(table: str, name: str) -> str:
 
 
 def with_sequence_error(table: str, name: str) -> str:
-    """``name``: the rows of ``table`` (a ``place`` per source) that end a window, with the stored linear model's error."""
+    """``name``: the rows of ``table`` (a ``place`` per source) that end a window, with their sequence error."""
     parts = [f"basis[{50 * number + 1}:{50 * number + 50}]" for number in range(8)]
     rebuilt = " + ".join(f"loads[{number + 1}] * basis[{50 * number} + i]" for number in range(8))
     return f"""{name}_windows AS (
@@ -195,7 +200,8 @@ def with_sequence_error(table: str, name: str) -> str:
 def with_saved_scores(table: str) -> str:
     """``scored``: the rows of ``table`` that end a window, with both raw scores and the calibrated one."""
     calibrated = " + ".join(
-        f"{setting(f'{part}_weight')} * ({part}_raw - {setting(f'{part}_low')}) / {setting(f'{part}_high - {part}_low')}"
+        f"{setting(f'{part}_weight')} * ({part}_raw - {setting(f'{part}_low')})"
+        f" / {setting(f'{part}_high - {part}_low')}"
         for part in ("sequence", "isolation")
     )
     return f"""{with_isolation(table, "isolated")}, {with_sequence_error("isolated", "rebuilt")},

@@ -55,7 +55,9 @@ def consume_topic_bounded(
     )
 
 
-def publish_logs_to_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS) -> DataFrame:
+def publish_logs_to_topic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
     """Publish every archived row, keyed by source, and return the topic's messages with what they decode to.
 
     A row without a time is sent with the time of sending, and is shown here without one.

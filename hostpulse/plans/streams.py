@@ -38,7 +38,9 @@ def _replay_topic(spark: SparkSession, data_dir: str, folder: str, segments: int
 
 
 def _detector_and_replay(spark: SparkSession, data_dir: str, folder: str, segments: int) -> list:
-    return concurrently(spark, DetectorStore(spark, data_dir).load, lambda: _replay_topic(spark, data_dir, folder, segments))
+    return concurrently(
+        spark, DetectorStore(spark, data_dir).load, lambda: _replay_topic(spark, data_dir, folder, segments)
+    )
 
 
 def _monitor_backlog(spark: SparkSession, data_dir: str, output_dir: str | None, config: Config) -> Monitor:
@@ -47,7 +49,9 @@ def _monitor_backlog(spark: SparkSession, data_dir: str, output_dir: str | None,
     return monitor
 
 
-def stream_monitor_and_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS) -> DataFrame:
+def stream_monitor_and_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
     """Run the monitor and the alerts over the topic. Returns the final windows with the alerts written for each."""
     monitor = _monitor_backlog(spark, data_dir, output_dir, config)
     length, slide = config.monitor.window_seconds, config.monitor.slide_seconds
@@ -55,7 +59,9 @@ def stream_monitor_and_alerts(spark: SparkSession, data_dir: str, output_dir: st
     return join_groups(rounded(monitor.windows()), alerts, WINDOW_KEY, "left").fillna({"alert_count": 0})
 
 
-def stream_progress_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS) -> DataFrame:
+def stream_progress_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
     """Run the monitor and the alerts, and report for each what it took in, what it gave out and whether it failed."""
     monitor = _monitor_backlog(spark, data_dir, output_dir, config)
     facts = monitor.progress.read().selectExpr("query_name", "input_rows", "0L AS result_rows", "error")
@@ -65,7 +71,9 @@ def stream_progress_report(spark: SparkSession, data_dir: str, output_dir: str |
     return facts.groupBy("query_name").agg(*report)
 
 
-def stream_alerts_to_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS) -> DataFrame:
+def stream_alerts_to_topic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
     """Raise rule alerts across a restart. Returns the alert topic's content, in which every alert stands once."""
     folder = job_folder(spark, output_dir)
     replay = _replay_topic(spark, data_dir, folder, segments=2)
@@ -74,7 +82,9 @@ def stream_alerts_to_topic(spark: SparkSession, data_dir: str, output_dir: str |
     return monitor.alerts().drop("processing_time")
 
 
-def stream_restart_late_data(spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS) -> DataFrame:
+def stream_restart_late_data(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
     """Restart the monitor halfway through the topic: open windows go on, and messages for closed ones are dropped."""
     folder = job_folder(spark, output_dir)
     replay = _replay_topic(spark, data_dir, folder, segments=2)
@@ -84,14 +94,18 @@ def stream_restart_late_data(spark: SparkSession, data_dir: str, output_dir: str
     return monitor.windows().selectExpr("window_start", "window_end", "source", *statistics)
 
 
-def stream_closed_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS) -> DataFrame:
+def stream_closed_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
     """Append each source's one-minute summaries to a table as they become final, and return that table."""
     job = WindowArchive(stream_table(spark, data_dir, "log_messages"), job_folder(spark, output_dir), config)
     job.run()
     return job.read()
 
 
-def publish_then_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS) -> DataFrame:
+def publish_then_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
     """Publish the archive, consume it with monitor and alerts, and set the three counts side by side per source."""
     folder, logs = job_folder(spark, output_dir), archive(spark, data_dir)
     topic = open_topic(spark, config.topics, config.topics.logs, folder, starting_offsets="earliest")
@@ -119,7 +133,9 @@ def stream_ingest_log_table(spark: SparkSession, data_dir: str, output_dir: str
     return job.table().selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
 
 
-def stream_sequences_across_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS) -> DataFrame:
+def stream_sequences_across_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
     """Feature sequences of consecutive messages, none of them cut by a micro-batch edge or a restart."""
     folder = job_folder(spark, output_dir)
     replay = _replay_topic(spark, data_dir, folder, segments=3)
@@ -134,12 +150,18 @@ def stream_score_fixed_threshold(spark: SparkSession, data_dir: str, output_dir:
     detector, replay = _detector_and_replay(spark, data_dir, folder, segments=3)
     job = StreamScorer(replay.stream(), folder, detector)
     replay.through(job.run)
-    scores = ("sequence_raw AS sequence_error", "isolation_raw AS isolation_score", "ensemble_score AS calibrated_score")
+    scores = (
+        "sequence_raw AS sequence_error",
+        "isolation_raw AS isolation_score",
+        "ensemble_score AS calibrated_score",
+    )
     return job.scores.read().selectExpr(*MESSAGE_ID, "source", "log_timestamp", *scores, "prediction")
 
 
-def stream_model_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS) -> DataFrame:
-    """Raise rule alerts, and the stored detector's alerts for what the rules miss. Returns the alert topic's content."""
+def stream_model_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
+    """Raise rule alerts, and the stored detector's alerts for what the rules miss. Returns the alert topic."""
     folder = job_folder(spark, output_dir)
     detector, replay = _detector_and_replay(spark, data_dir, folder, segments=2)
     job = ModelAlerter(replay.stream(), folder, detector, config)
@@ -156,12 +178,16 @@ def _detect_in_buffers(spark: SparkSession, data_dir: str, output_dir: str | Non
     return job
 
 
-def stream_buffered_detection(spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS) -> DataFrame:
+def stream_buffered_detection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
     """Score each source's messages fifty at a time with the stored detector, and return the anomaly events."""
     return _detect_in_buffers(spark, data_dir, output_dir, config).events.read()
 
 
-def stream_processing_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS) -> DataFrame:
+def stream_processing_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
     """The closing statistics of buffered detection per source: messages processed, anomalies and errors."""
     return _detect_in_buffers(spark, data_dir, output_dir, config).statistics()
 
@@ -170,8 +196,10 @@ def stream_processing_stats(spark: SparkSession, data_dir: str, output_dir: str
     "topic_partition int, topic_offset bigint, source string, is_anomaly int, "
     "ensemble_score double, threshold double, prediction int"
 )
-def train_then_stream_detection(spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS) -> DataFrame:
-    """Train and calibrate a detector on the whole archive, store it, and let the streaming job score the topic with it."""
+def train_then_stream_detection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
+    """Train and calibrate a detector on the whole archive, store it, and score the topic with the stored copy."""
     folder, readings = job_folder(spark, output_dir), archived_readings(spark, data_dir)
 
     def train() -> None:
@@ -181,11 +209,17 @@ def train_then_stream_detection(spark: SparkSession, data_dir: str, output_dir:
     _, replay = concurrently(spark, train, lambda: _replay_topic(spark, data_dir, folder, segments=2))
     job = StreamScorer(replay.stream(), folder, workflow.trained_detector(spark, folder))
     replay.through(job.run)
-    return job.scores.read().selectExpr(*MESSAGE_ID, "source", "is_anomaly", "ensemble_score", "threshold", "prediction")
+    return job.scores.read().selectExpr(
+        *MESSAGE_ID, "source", "is_anomaly", "ensemble_score", "threshold", "prediction"
+    )
 
 
 def _keep_current(
-    rows: DataFrame, row_id: str, aggregate: Callable[[DataFrame], DataFrame], keys: Sequence[str], output_dir: str | None
+    rows: DataFrame,
+    row_id: str,
+    aggregate: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    output_dir: str | None
 ) -> DataFrame:
     """Land ``rows`` in three deliveries, update a stored aggregate after each, and return its final state."""
     folder = job_folder(rows.sparkSession, output_dir)
@@ -212,7 +246,9 @@ def stream_confusion_metrics(spark: SparkSession, data_dir: str, output_dir: str
     return _keep_current(samples, "sample_id", verdicts.hourly_confusion, ["model", "window_start"], output_dir)
 
 
-def stream_running_threshold(spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS) -> DataFrame:
+def stream_running_threshold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
     """Keep an estimate of each detector's alert threshold current."""
     estimate = partial(verdicts.running_threshold, percentile=config.detection.percentile)
     return _keep_current(read_table(spark, data_dir, "eval_samples"), "sample_id", estimate, ["model"], output_dir)

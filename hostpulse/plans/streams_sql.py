@@ -21,7 +21,8 @@ UNION ALL SELECT 'alerts', count(*), count(*) FILTER ({_IS_ALERT}), false FROM d
 
 STREAM_ALERTS_TO_TOPIC = f"""
 WITH {shared.DELIVERIES}
-SELECT source AS message_key, log_timestamp, {shared.METRIC_LIST}, is_anomaly, source, {shared.alert_type()} AS alert_type
+SELECT source AS message_key, log_timestamp, {shared.METRIC_LIST}, is_anomaly, source,
+    {shared.alert_type()} AS alert_type
 FROM deliveries WHERE alert_type IS NOT NULL
 """
 
@@ -35,7 +36,8 @@ first_run AS (
 SELECT window_start, window_end, source, count(*) AS record_count, max(cpu_usage) AS max_cpu_usage,
     avg(response_time) AS avg_response_time, sum(is_anomaly)::BIGINT AS anomaly_count
 FROM windowed
-WHERE (broker_timestamp > (SELECT last_arrival FROM first_run) AND window_end <= (SELECT watermark FROM first_run)) IS NOT TRUE
+WHERE (broker_timestamp > (SELECT last_arrival FROM first_run)
+    AND window_end <= (SELECT watermark FROM first_run)) IS NOT TRUE
 GROUP BY ALL
 """
 
@@ -87,7 +89,8 @@ FROM scored
 
 STREAM_MODEL_ALERTS = f"""
 WITH {_SCORED}
-SELECT topic_partition, topic_offset, source, log_timestamp, calibrated_score, {shared.alert_type("is_alert")} AS alert_type
+SELECT topic_partition, topic_offset, source, log_timestamp, calibrated_score,
+    {shared.alert_type("is_alert")} AS alert_type
 FROM messages LEFT JOIN (SELECT topic_partition, topic_offset, calibrated_score, is_alert FROM scored)
     USING (topic_partition, topic_offset)
 WHERE alert_type IS NOT NULL

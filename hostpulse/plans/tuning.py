@@ -36,7 +36,10 @@ def _trial_table(spark: SparkSession, trials: list[Trial]) -> DataFrame:
         (place, trial.weights.sequence, trial.threshold, trial.tp, trial.fp, trial.fn, trial.tn, trial is best)
         for place, trial in enumerate(trials)
     ]
-    schema = "place int, sequence_weight double, threshold double, tp bigint, fp bigint, fn bigint, tn bigint, is_best boolean"
+    schema = (
+        "place int, sequence_weight double, threshold double, "
+        "tp bigint, fp bigint, fn bigint, tn bigint, is_best boolean"
+    )
     return small_frame(spark, rows, schema)
 
 
@@ -76,7 +79,9 @@ def batch_percentile_thresholds(spark: SparkSession, data_dir: str, config: Conf
 def ensemble_weight_sweep(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Try every sequence weight from 0 to 1 in steps of 0.01, and mark the best."""
     trials = _trial_table(spark, _tuner(spark, data_dir, config).sweep())
-    return trials.selectExpr("place AS weight_no", "sequence_weight", "threshold", *_COUNTS, *rates("f1_score", "fpr"), "is_best")
+    return trials.selectExpr(
+        "place AS weight_no", "sequence_weight", "threshold", *_COUNTS, *rates("f1_score", "fpr"), "is_best"
+    )
 
 
 def ensemble_weight_search(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:

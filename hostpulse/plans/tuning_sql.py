@@ -24,7 +24,8 @@ def _trials(weight_numbers: str) -> str:
         FROM (SELECT weight_no, list_sort(list(score)) AS sorted FROM blended GROUP BY weight_no)
     ),
     trials AS (
-        SELECT weight_no, weight_no / 100 AS sequence_weight, threshold, {shared.confusion("y_true", "score > threshold")}
+        SELECT weight_no, weight_no / 100 AS sequence_weight, threshold,
+            {shared.confusion("y_true", "score > threshold")}
         FROM blended JOIN thresholds USING (weight_no) GROUP BY ALL
     )"""
 

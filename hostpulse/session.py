@@ -41,7 +41,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan of files too small for Spark to split that far. Larger scans stay as they are."""
+    """Give every core a share of files that are too small for Spark to split that far. Other scans are unchanged."""
     spark, files = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     is_small = 0 < len(files) < cores and sum(file_bytes(spark, file) for file in files) < cores * _SMALLEST_SPLIT_BYTES

@@ -77,7 +77,9 @@ def read_logs(spark: SparkSession, path: str, file_format: str = "parquet") -> D
         is_time_as_text = (kind, types[column]) == ("timestamp", "string")
         return parse_iso_time(f"`{column}`", "T ") if is_time_as_text else f"try_cast(`{column}` AS {kind})"
 
-    columns = {field.name: converted(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(LOG_SCHEMA)}
+    columns = {
+        field.name: converted(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(LOG_SCHEMA)
+    }
     columns["log_timestamp"] = f"coalesce({columns['log_timestamp']}, {converted('timestamp', 'timestamp')})"
     return found.selectExpr(*(f"{value} AS {column}" for column, value in columns.items()))
 
@@ -88,6 +90,8 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def summarize_log_files(spark: SparkSession, input_path: str, output_path: str, file_format: str = "parquet") -> DataFrame:
+def summarize_log_files(
+    spark: SparkSession, input_path: str, output_path: str, file_format: str = "parquet"
+) -> DataFrame:
     """The historical job: read log files, store their summary per source and return it."""
     return store_table(source_summary(read_logs(spark, input_path, file_format)), output_path)

@@ -23,7 +23,7 @@ def with_json_objects(rows: DataFrame, json_array: str, fields: str) -> DataFram
     wrapped = f"""concat('{{"items":', {json_array}, ',"reached_end":true}}')"""
     schema = f"items array<struct<{fields}>>, reached_end boolean, skipped string"
     options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'skipped')"
-    strictly = f"try_parse_json(regexp_replace(skipped, '[+-]?(NaN|Infinity)', '0'))"
+    strictly = "try_parse_json(regexp_replace(skipped, '[+-]?(NaN|Infinity)', '0'))"
     item_count = f"size(try_variant_get({strictly}, '$.items', 'array<variant>'))"
     is_whole = f"reached_end AND size(array_compact(items)) = if(skipped IS NULL, size(items), {item_count})"
     # Behind a generator, the text is parsed once however many filters and columns use the result.

@@ -31,7 +31,8 @@ def parse_messages(messages: DataFrame, batch_id_type: str = "int") -> DataFrame
     unreadable and has only null fields; in a readable one, each absent or invalid field is null on its own.
     """
     envelope = [
-        "make_valid_utf8(string(message_key)) AS message_key" if name == "message_key" else name for name in messages.columns
+        "make_valid_utf8(string(message_key)) AS message_key" if name == "message_key" else name
+        for name in messages.columns
     ]
     parsed = with_json_objects(messages, "concat('[', try_validate_utf8(string(message_value)), ']')", MESSAGE_SCHEMA)
     return parsed.selectExpr(*envelope, "explode(array(if(size(objects) = 1, objects[0], NULL))) AS body").selectExpr(
@@ -53,7 +54,8 @@ def encode_logs(logs: DataFrame, key_column: str | None = "source") -> DataFrame
     """
     metrics = ", ".join(f"coalesce({finite(name)}, 0D) AS {name}" for name in METRICS)
     metadata = f"coalesce(is_anomaly, 0) AS is_anomaly, coalesce(source, '{DEFAULT_SOURCE}') AS source, batch_id"
-    body = f"struct(coalesce(log_timestamp, now()) AS timestamp, struct({metrics}) AS metrics, struct({metadata}) AS metadata)"
+    time = "coalesce(log_timestamp, now())"
+    body = f"struct({time} AS timestamp, struct({metrics}) AS metrics, struct({metadata}) AS metadata)"
     return logs.select(
         F.expr("row_id AS message_id"),
         F.expr(f"binary(nullif(string({key_column or 'NULL'}), '')) AS message_key"),

@@ -66,7 +66,10 @@ class FolderTopic:
         first_offset = 0
         if child_names(self.spark, self.path):
             first_offset = self.read().selectExpr("coalesce(max(topic_offset) + 1, 0)").first()[0]
-        position = ("spark_partition_id() AS topic_partition", f"{first_offset} + monotonically_increasing_id() AS topic_offset")
+        position = (
+            "spark_partition_id() AS topic_partition",
+            f"{first_offset} + monotonically_increasing_id() AS topic_offset",
+        )
         self._stamped(messages).selectExpr(*position, "*").write.parquet(self.path, mode="append")
 
     def publish_micro_batch(self, messages: DataFrame, batch_id: int) -> None:
@@ -98,7 +101,9 @@ class KafkaTopic:
         return from_kafka(self.spark.read.format("kafka").options(**self.consumer_options("earliest")).load())
 
     def stream(self) -> DataFrame:
-        return from_kafka(self.spark.readStream.format("kafka").options(**self.consumer_options(self.starting_offsets)).load())
+        return from_kafka(
+            self.spark.readStream.format("kafka").options(**self.consumer_options(self.starting_offsets)).load()
+        )
 
     def publish(self, messages: DataFrame) -> None:
         to_kafka(messages).write.format("kafka").options(**self.producer_options()).save()
@@ -153,7 +158,9 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     return messages.selectExpr(*columns)
 
 
-def open_topic(spark: SparkSession, topics: TopicConfig, name: str, folder: str, starting_offsets: str = "latest") -> Topic:
+def open_topic(
+    spark: SparkSession, topics: TopicConfig, name: str, folder: str, starting_offsets: str = "latest"
+) -> Topic:
     """The topic ``name`` on the configured brokers or, if there are none, in ``folder``."""
     if topics.bootstrap_servers:
         return KafkaTopic(spark, topics.bootstrap_servers, name, starting_offsets)
@@ -176,5 +183,10 @@ def publish_logs(logs: DataFrame, topic: Topic, key_column: str | None = "source
     counters = named(produced=f"count_if({fits})", failed=f"count_if(NOT {fits})")
     topic.publish(encode_logs(logs, key_column).observe(counts, *counters).where(fits))
     report = PublishReport(**counts.get)
-    log.log(logging.WARNING if report.failed else logging.INFO, "produced %d messages, %d failed", report.produced, report.failed)
+    log.log(
+        logging.WARNING if report.failed else logging.INFO,
+        "produced %d messages, %d failed",
+        report.produced,
+        report.failed,
+    )
     return report

@@ -62,7 +62,9 @@ def _csv_records(files: DataFrame, keep: list[str]) -> DataFrame:
         unquoted = f"""if(startswith(f, '"'), replace(regexp_extract(f, {text(_QUOTED)}, 1), '""', '"'), f)"""
         return f"transform(regexp_extract_all(concat(',', {line}), {_CSV_FIELD}, 1), f -> {unquoted})"
 
-    by_header = (f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '') AS {name}" for name in RECORD_FIELDS)
+    by_header = (
+        f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '') AS {name}" for name in RECORD_FIELDS
+    )
     return (
         files.selectExpr("*", f"{fields('get(lines, 0)')} AS header")
         .selectExpr(*keep, "header", "posexplode(slice(lines, 2, size(lines))) AS (line_no, line)")

@@ -63,7 +63,9 @@ class Ingest:
             arrival_date="collect_set(string(arrival_date))",
         )
         # Copies agree in every column, so only files of the batch's dates and arrival times can hold one.
-        same_arrival = f"broker_timestamp BETWEEN timestamp_micros({span['first']}) AND timestamp_micros({span['last']})"
+        same_arrival = (
+            f"broker_timestamp BETWEEN timestamp_micros({span['first']}) AND timestamp_micros({span['last']})"
+        )
 
         def add_missing(name: str, schema: str, date: str) -> None:
             if not span[date]:

@@ -19,7 +19,9 @@ TARGET_LATENCY_SECONDS = 1.0
 TARGET_EVENTS_PER_HOUR = 50_000_000
 
 
-def measure_monitor(messages: DataFrame, folder: str, run_seconds: float, segments: int, config: Config = DEFAULTS) -> DataFrame:
+def measure_monitor(
+    messages: DataFrame, folder: str, run_seconds: float, segments: int, config: Config = DEFAULTS
+) -> DataFrame:
     """Release all ``messages`` in ``segments`` over ``run_seconds``, or as fast as they are consumed if that is slower.
 
     One row per output. A segment's latency runs from its release to the commit of its micro-batch, which is when
@@ -41,7 +43,9 @@ def measure_monitor(messages: DataFrame, folder: str, run_seconds: float, segmen
     return (
         monitor.progress.read()
         .where("input_rows > 0")
-        .selectExpr("*", f"{committed} - get(cast({array(map(double, released))} AS array<double>), {segment}) AS latency")
+        .selectExpr(
+            "*", f"{committed} - get(cast({array(map(double, released))} AS array<double>), {segment}) AS latency"
+        )
         .groupBy("query_name")
         .agg(
             *named(

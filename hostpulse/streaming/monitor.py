@@ -21,7 +21,8 @@ from hostpulse.streaming.sinks import UpsertTable, console_writer
 MONITOR, ALERTS, CONSOLE = "monitor", "alerts", "console"
 
 ALERT_SCHEMA = (
-    f"log_timestamp timestamp, {METRIC_FIELDS}, is_anomaly int, source string, alert_type string, processing_time timestamp"
+    f"log_timestamp timestamp, {METRIC_FIELDS}, is_anomaly int, source string, "
+    "alert_type string, processing_time timestamp"
 )
 
 _ALERT_COUNTS = {
@@ -70,9 +71,13 @@ class Monitor:
 
     def reconcile(self, published: DataFrame) -> DataFrame:
         """Per source, the ``published`` log rows next to what the windows and the alerts made of them."""
-        produced = published.groupBy(*named(source=f"coalesce(source, '{DEFAULT_SOURCE}')")).agg(*named(produced_count="count(*)"))
+        produced = published.groupBy(*named(source=f"coalesce(source, '{DEFAULT_SOURCE}')")).agg(
+            *named(produced_count="count(*)")
+        )
         in_windows = named(
-            window_records="sum(record_count)", window_anomalies="sum(anomaly_count)", max_response_time="max(max_response_time)"
+            window_records="sum(record_count)",
+            window_anomalies="sum(anomaly_count)",
+            max_response_time="max(max_response_time)"
         )
         by_type = {column: f"count_if(alert_type = '{alert_type}')" for alert_type, column in _ALERT_COUNTS.items()}
         windows = self.windows().groupBy("source").agg(*in_windows)

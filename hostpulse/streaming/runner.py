@@ -74,14 +74,18 @@ class ProgressLog:
                 rows, rate = progress.numInputRows, progress.processedRowsPerSecond
                 log.info("%s: micro-batch %d took in %d rows at %.0f rows/s", name, progress.batchId, rows, rate)
                 seconds = progress.durationMs["triggerExecution"] / 1000
-                yield ProgressRecord(name, progress.batchId, datetime.fromisoformat(progress.timestamp), seconds, rows, rate)
+                yield ProgressRecord(
+                    name, progress.batchId, datetime.fromisoformat(progress.timestamp), seconds, rows, rate
+                )
         if failure := query.exception():
             log.error("%s is no longer active: %s", name, failure)
             yield ProgressRecord(name, error=str(failure))
 
 
 @contextmanager
-def started(spark: SparkSession, folder: str, outputs: Mapping[str, Output], live: bool) -> Iterator[dict[str, StreamingQuery]]:
+def started(
+    spark: SparkSession, folder: str, outputs: Mapping[str, Output], live: bool
+) -> Iterator[dict[str, StreamingQuery]]:
     """Run the outputs, each with a checkpoint of its own in ``folder``, and stop them all when the block ends.
 
     Unless they are ``live``, they take what is available now and then end by themselves.
@@ -96,7 +100,11 @@ def started(spark: SparkSession, folder: str, outputs: Mapping[str, Output], liv
         queries = {}
         with session_defaults(spark, defaults):
             for name, output in outputs.items():
-                pace = {"processingTime": f"{int(output.trigger_seconds * 1000)} milliseconds"} if live else {"availableNow": True}
+                pace = (
+                    {"processingTime": f"{int(output.trigger_seconds * 1000)} milliseconds"}
+                    if live
+                    else {"availableNow": True}
+                )
                 queries[name] = output.writer.trigger(**pace).start(checkpointLocation=f"{folder}/checkpoints/{name}")
                 stops.callback(queries[name].stop)
         yield queries

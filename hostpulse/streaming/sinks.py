@@ -40,7 +40,12 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_interval: int = SNAPSHOT_INTERVAL
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_interval: int = SNAPSHOT_INTERVAL
     ) -> None:
         self._spark, self._path, self._schema, self._keys = spark, path, schema, keys
         self._snapshot_interval = snapshot_interval
@@ -75,7 +80,9 @@ class UpsertTable:
         return sorted(map(int, child_names(self._spark, f"{self._path}/{kind}")), reverse=True)
 
     def _last_snapshot(self) -> int:
-        finished = (n for n in self._versions("snapshots") if exists(self._spark, f"{self._version('snapshots', n)}/_SUCCESS"))
+        finished = (
+            n for n in self._versions("snapshots") if exists(self._spark, f"{self._version('snapshots', n)}/_SUCCESS")
+        )
         return next(finished, -1)
 
 
@@ -84,7 +91,9 @@ class LiveTable:
 
     def __init__(self, aggregation: DataFrame, keys: Sequence[str], folder: str) -> None:
         self._aggregation, self._folder = aggregation, folder
-        self._table = UpsertTable(aggregation.sparkSession, f"{folder}/table", aggregation.schema.toNullable().toDDL(), keys)
+        self._table = UpsertTable(
+            aggregation.sparkSession, f"{folder}/table", aggregation.schema.toNullable().toDDL(), keys
+        )
 
     def run(self, run_seconds: float | None = None) -> None:
         """Resume, and consume the backlog or run for ``run_seconds``."""

@@ -34,7 +34,9 @@ def hourly_confusion(samples: DataFrame, lateness_seconds: int | None = None) ->
     return (
         usable.groupBy("model", F.window("log_timestamp", "1 hour"))
         .agg(*named(**counts))
-        .selectExpr("model", "window.start AS window_start", *counts, *rates("precision_rate", "recall_rate", "f1_score", "fpr"))
+        .selectExpr(
+            "model", "window.start AS window_start", *counts, *rates("precision_rate", "recall_rate", "f1_score", "fpr")
+        )
     )
 
 

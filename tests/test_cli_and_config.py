@@ -15,7 +15,14 @@ def test_the_example_file_states_the_defaults():
 
 
 @pytest.mark.parametrize(
-    "text", ["modle: {}", "model: {tres: 5}", "weights: {sequence: 0.7}", "model: {autoencoder: deep}", "training: {train_ratio: 0}"]
+    "text",
+    [
+        "modle: {}",
+        "model: {tres: 5}",
+        "weights: {sequence: 0.7}",
+        "model: {autoencoder: deep}",
+        "training: {train_ratio: 0}",
+    ]
 )
 def test_mistaken_settings_are_refused(tmp_path, text):
     (tmp_path / "config.yaml").write_text(text)
@@ -39,7 +46,9 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 def test_from_csv_files_to_live_scores(spark, tmp_path, capsys):
     rows = fleet_logs({"a": 200})
-    unnumbered = frame(spark, "metric_logs", rows).drop("row_id", "source").withColumnRenamed("log_timestamp", "timestamp")
+    unnumbered = (
+        frame(spark, "metric_logs", rows).drop("row_id", "source").withColumnRenamed("log_timestamp", "timestamp")
+    )
     write_folder(unnumbered, f"{tmp_path}/logs", "csv")
     (tmp_path / "config.yaml").write_text("model: {window_length: 5, trees: 10}\ndetection: {replay_batch_size: 50}")
     common = ["--output", f"{tmp_path}/out", "--config", f"{tmp_path}/config.yaml"]

@@ -19,7 +19,12 @@ from tests.support import at, column, frame, grouped, records, roc_area, table_f
 def sample_rows(**models):
     """Each model is given as its labels and scores; its verdict is a score above one half."""
     rows = [
-        {"model": None if model == "unnamed" else model, "y_true": int(label), "y_pred": int(score > 0.5), "score": float(score)}
+        {
+            "model": None if model == "unnamed" else model,
+            "y_true": int(label),
+            "y_pred": int(score > 0.5),
+            "score": float(score),
+        }
         for model, (labels, scores) in models.items()
         for label, score in zip(labels, scores, strict=True)
     ]
@@ -32,7 +37,11 @@ def samples(spark, **models):
 
 def average_precision(labels, scores):
     labels, scores = np.array(labels), np.array(scores)
-    return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])) if len(set(labels)) == 2 else 0.0
+    return (
+        float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
+        if len(set(labels)) == 2
+        else 0.0
+    )
 
 
 def awkward_models(size):
@@ -52,7 +61,9 @@ def awkward_models(size):
     }
 
 
-UNUSABLE = [{"sample_id": -id_, "y_true": 1, "y_pred": 1, "score": x} for id_, x in enumerate([None, math.nan, math.inf], 1)]
+UNUSABLE = [
+    {"sample_id": -id_, "y_true": 1, "y_pred": 1, "score": x} for id_, x in enumerate([None, math.nan, math.inf], 1)
+]
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +103,9 @@ def assert_rank_error_within(result, scores, error):
 
 def test_estimated_thresholds_per_day_and_overall(spark, large_samples):
     rows, data = large_samples
-    groups = grouped([row | {"key": (row["model"], day)} for row in rows for day in (row["log_timestamp"].date(), None)], "key")
+    groups = grouped(
+        [row | {"key": (row["model"], day)} for row in rows for day in (row["log_timestamp"].date(), None)], "key"
+    )
     results = records(approx_percentile_threshold(spark, data))
     assert len(results) == len(groups)
     for result in results:
@@ -118,7 +131,9 @@ def test_curves_have_one_point_per_distinct_score(spark):
 def test_scores_on_and_next_to_every_threshold(spark):
     steps = np.arange(100) / 99
     scores = np.concatenate([steps, np.nextafter(steps, -1), np.nextafter(steps, 2), [-1e300, 1e300]])
-    sweep = records(sweep_thresholds(samples(spark, a=([1] * len(scores) + [0], [*scores, 0.5]))).orderBy("threshold_no"))
+    sweep = records(
+        sweep_thresholds(samples(spark, a=([1] * len(scores) + [0], [*scores, 0.5]))).orderBy("threshold_no")
+    )
     assert column(sweep, "tp") == [(scores >= step).sum() for step in steps]
 
 
@@ -137,7 +152,12 @@ def test_budgets_break_ties_by_id_and_skip_what_cannot_be_filled(spark):
 
 def test_a_constant_score_falls_in_the_middle_bin(spark):
     bins = records(histogram(samples(spark, a=([0, 1], [2, 2])), bins=4).orderBy("bin_no"))
-    assert [(row["bin_start"], row["sample_count"], row["density"]) for row in bins] == [(1.5, 0, 0), (1.75, 0, 0), (2, 2, 4), (2.25, 0, 0)]
+    assert [(row["bin_start"], row["sample_count"], row["density"]) for row in bins] == [
+        (1.5, 0, 0),
+        (1.75, 0, 0),
+        (2, 2, 4),
+        (2.25, 0, 0),
+    ]
 
 
 def test_count_windows_whose_stride_does_not_divide_their_size(spark, many_slices):
@@ -161,14 +181,19 @@ def test_the_weight_search_against_brute_force(spark, folder):
     random = np.random.default_rng(4)
     labels = random.random(3000) < 0.06
     sequence, isolation = np.exp(random.normal(size=3000) / 2 + labels), random.normal(size=3000) + 1.5 * labels - 4
-    rows = [{"sequence_raw": s, "isolation_raw": i, "y_true": int(y)} for s, i, y in zip(sequence, isolation, labels, strict=True)]
+    rows = [
+        {"sequence_raw": s, "isolation_raw": i, "y_true": int(y)}
+        for s, i, y in zip(sequence, isolation, labels, strict=True)
+    ]
     rows += [{"sequence_raw": 1e6, "isolation_raw": math.nan, "y_true": 1}, {"sequence_raw": 1e6, "isolation_raw": 9.0}]
     data = table_folder(folder, tuning_samples=[row | {"tuning_id": id_} for id_, row in enumerate(rows)])
 
     def outcome(weight):
         scores = weight * naive.min_max(sequence) + (1 - weight) * naive.min_max(isolation)
         flags = scores > np.percentile(scores, 95)
-        return np.percentile(scores, 95), 2 * (flags & labels).sum() / (flags.sum() + labels.sum()), flags[~labels].mean()
+        return np.percentile(scores, 95), 2 * (flags & labels).sum() / (
+            flags.sum() + labels.sum()
+        ), flags[~labels].mean()
 
     trials = records(ensemble_weight_search(spark, data).orderBy("trial_no"))
     assert column(trials, "trial_no") == list(range(1, 101))

@@ -21,7 +21,9 @@ AWKWARD_TEXTS = [None, "", " ", '""', '"', "a,b", "a\r\nb\n", "\r", "\\", '\\"',
 @given(st.lists(st.tuples(st.text(), st.floats(allow_nan=False, allow_infinity=False)), min_size=40))
 @example([(text, 0.1 + 0.2) for text in AWKWARD_TEXTS])
 def test_exports_read_back_without_loss(spark, tmp_path_factory, cells):
-    rows = [{"row_id": n, "source": text, "cpu_usage": x, "log_timestamp": at(n / 7)} for n, (text, x) in enumerate(cells)]
+    rows = [
+        {"row_id": n, "source": text, "cpu_usage": x, "log_timestamp": at(n / 7)} for n, (text, x) in enumerate(cells)
+    ]
     logs, folder = frame(spark, "metric_logs", rows), tmp_path_factory.mktemp("export")
     for name in FORMATS:
         write_folder(logs.coalesce(2), f"{folder}/{name}", name.upper())
@@ -30,11 +32,18 @@ def test_exports_read_back_without_loss(spark, tmp_path_factory, cells):
 
 @pytest.mark.parametrize("name", FORMATS)
 def test_the_historical_job_reads_exports_and_replaces_its_output(spark, folder, name):
-    rows = [{"row_id": 1, "source": "", "cpu_usage": 3.0}, {"row_id": 2, "source": "", "cpu_usage": math.inf}, {"row_id": 3}]
+    rows = [
+        {"row_id": 1, "source": "", "cpu_usage": 3.0},
+        {"row_id": 2, "source": "", "cpu_usage": math.inf},
+        {"row_id": 3},
+    ]
     for logs in (rows[:1], rows):
         write_folder(frame(spark, "metric_logs", logs), f"{folder}/logs", name)
         summary = summarize_log_files(spark, f"{folder}/logs", f"{folder}/summary", name.title())
-    expected = [{"source": "", "total_records": 2, "max_cpu": 3.0}, {"source": None, "total_records": 1, "max_cpu": None}]
+    expected = [
+        {"source": "", "total_records": 2, "max_cpu": 3.0},
+        {"source": None, "total_records": 1, "max_cpu": None},
+    ]
     assert_same_rows(summary.select(*expected[0]), expected)
 
 
@@ -64,7 +73,9 @@ def test_an_empty_history_writes_nothing(spark, folder):
 
 
 def uploads(spark, *files):
-    rows = [{"file_id": 10 * number, "file_format": kind, "file_text": text} for number, (kind, text) in enumerate(files)]
+    rows = [
+        {"file_id": 10 * number, "file_format": kind, "file_text": text} for number, (kind, text) in enumerate(files)
+    ]
     return frame(spark, "export_files", rows)
 
 
@@ -75,19 +86,51 @@ def contents(spark, kind, text):
 
 
 def test_csv_uploads(spark):
-    lines = ['\ufeffsource,extra,"cpu_usage",is_anomaly', '"a, ""b""",x,1.5,1', "", ",,n/a,0.5", ' b ,"",inf,0,surplus', '"",,"2",', "c,,3d", '"cut, of']
-    expected = [('a, "b"', 1.5, 1), (None, None, None), (" b ", None, 0), (None, 2, None), ("c", None, None), ("cut, of", None, None)]
+    lines = [
+        '\ufeffsource,extra,"cpu_usage",is_anomaly',
+        '"a, ""b""",x,1.5,1',
+        "",
+        ",,n/a,0.5",
+        ' b ,"",inf,0,surplus',
+        '"",,"2",',
+        "c,,3d",
+        '"cut, of',
+    ]
+    expected = [
+        ('a, "b"', 1.5, 1),
+        (None, None, None),
+        (" b ", None, 0),
+        (None, 2, None),
+        ("c", None, None),
+        ("cut, of", None, None),
+    ]
     assert contents(spark, "CSV", "\r\n".join(lines)) == expected
 
 
 def test_json_uploads(spark):
-    readable = ['{"source": "a", "cpu_usage": NaN, "is_anomaly": 1}', " ", "[]", ' [{"cpu_usage": "n/a", "source": "b"}, {"cpu_usage": 2, "source": 5}]']
-    unreadable = ['[{"source": "a"}, 1]', '[{"source": "a"}, null]', '[[{"source": "a"}]]', '{"source": "a"},{}', "12", '[{"source": "a"}, {"sou']
+    readable = [
+        '{"source": "a", "cpu_usage": NaN, "is_anomaly": 1}',
+        " ",
+        "[]",
+        ' [{"cpu_usage": "n/a", "source": "b"}, {"cpu_usage": 2, "source": 5}]',
+    ]
+    unreadable = [
+        '[{"source": "a"}, 1]',
+        '[{"source": "a"}, null]',
+        '[[{"source": "a"}]]',
+        '{"source": "a"},{}',
+        "12",
+        '[{"source": "a"}, {"sou',
+    ]
     expected = [("a", None, 1), ("b", None, None), (None, 2, None)] + [(None, None, None)] * len(unreadable)
     assert contents(spark, "Json", "\n".join(readable + unreadable)) == expected
 
 
 def test_files_without_records_use_up_a_number_and_other_formats_are_rejected(spark):
-    files = uploads(spark, ("csv", None), ("xml", "<logs/>"), ("csv", "source\n"), (None, "{}"), ("json", ""), ("json", "{}"))
-    assert [(row["file_id"], row["batch_id"]) for row in records(file_records(number_files(supported_files(files))))] == [(50, 3)]
+    files = uploads(
+        spark, ("csv", None), ("xml", "<logs/>"), ("csv", "source\n"), (None, "{}"), ("json", ""), ("json", "{}")
+    )
+    assert [
+        (row["file_id"], row["batch_id"]) for row in records(file_records(number_files(supported_files(files))))
+    ] == [(50, 3)]
     assert sorted(column(records(rejected_files(files)), "file_id")) == [10, 30]

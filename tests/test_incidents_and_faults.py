@@ -22,22 +22,38 @@ def ticket(id_, source, start, minutes):
 def covers(incident, row):
     if None in (*incident.values(), row["log_timestamp"]) or incident["source"] != row["source"]:
         return False
-    return timedelta(0) <= row["log_timestamp"] - incident["start_timestamp"] < timedelta(minutes=incident["duration_minutes"])
+    return timedelta(0) <= row["log_timestamp"] - incident["start_timestamp"] < timedelta(
+        minutes=incident["duration_minutes"]
+    )
 
 
 @pytest.mark.parametrize("top_level", [2, incidents.TOP_LEVEL])
 def test_labels_under_heavily_overlapping_tickets(spark, many_slices, monkeypatch, top_level):
     monkeypatch.setattr(incidents, "TOP_LEVEL", top_level)
     draw, logs = random.Random(5), fleet_logs({"hot": 150, "calm": 20, "other": 20, None: 10})
-    sources, starts, minutes = ["hot"] * 5 + ["other", "Hot", None], range(-300, 18_000, 60), [None, -5, 0, 1, 2, 30, 200]
+    sources, starts, minutes = ["hot"] * 5 + ["other", "Hot", None], range(-300, 18_000, 60), [
+        None,
+        -5,
+        0,
+        1,
+        2,
+        30,
+        200,
+    ]
     tickets = [ticket(id_, *map(draw.choice, (sources, starts, minutes))) for id_ in range(120)]
     tickets += [ticket(500, "hot", 17_000, 2**31 - 1), ticket(501, "hot", None, 10)]
     expected = []
     for row in logs:
         ids = [incident["incident_id"] for incident in tickets if covers(incident, row)]
-        found = {"incident_label": int(bool(ids)), "incident_count": len(ids), "first_incident_id": min(ids, default=None)}
+        found = {
+            "incident_label": int(bool(ids)),
+            "incident_count": len(ids),
+            "first_incident_id": min(ids, default=None),
+        }
         expected.append({"row_id": row["row_id"], **found})
-    labelled = with_incident_labels(frame(spark, "metric_logs", logs), frame(spark, "incidents", tickets + tickets[:30]))
+    labelled = with_incident_labels(
+        frame(spark, "metric_logs", logs), frame(spark, "incidents", tickets + tickets[:30])
+    )
     assert_same_rows(labelled.select(*expected[0]), expected)
 
 
@@ -60,9 +76,16 @@ def overlaid(spark, logs, plan):
 def test_faults_compound_in_order_and_leaks_end_with_their_source(spark, monkeypatch):
     monkeypatch.setattr(faults, "RUN_ROWS", 2)
     times = {1: at(0), 2: at(1), 3: at(2), 0: None}
-    logs = [{"row_id": id_, "log_timestamp": time, **metrics(50.0, 60.0, 10.0, 4.0, 100.0)} for id_, time in times.items()]
+    logs = [
+        {"row_id": id_, "log_timestamp": time, **metrics(50.0, 60.0, 10.0, 4.0, 100.0)} for id_, time in times.items()
+    ]
     logs += [{"row_id": 8, "source": "z", **metrics(math.nan, None)}, {"row_id": 9, "source": "z", **metrics(99.5)}]
-    plan = [fault(2, 1, "disk_thrashing"), fault(1, 1, "cpu_spike"), fault(3, 2, "memory_leak", 4), fault(4, 8, "cascade_failure")]
+    plan = [
+        fault(2, 1, "disk_thrashing"),
+        fault(1, 1, "cpu_spike"),
+        fault(3, 2, "memory_leak", 4),
+        fault(4, 8, "cascade_failure"),
+    ]
     plan += [fault(5, 9, "memory_leak", 0), fault(6, 9, "CPU_SPIKE"), fault(7, 9, None), fault(8, 77, "cpu_spike")]
     rows = overlaid(spark, logs, plan)
     assert [rows[1][name] for name in (*METRICS, "fault_count")] == [90, 60, 10, 20, 500, 2]

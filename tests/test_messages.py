@@ -11,7 +11,9 @@ from hostpulse.operators.delivery import lateness_by_source, quarantine_messages
 from hostpulse.plans.messages import publish_logs_to_topic
 from hostpulse.sources.consumer import BoundedConsumer
 from hostpulse.sources.messages import LOG_FIELDS, encode_logs, parse_messages
-from hostpulse.sources.topics import FolderTopic, KafkaTopic, PublishReport, from_kafka, open_topic, publish_logs, to_kafka
+from hostpulse.sources.topics import (
+    FolderTopic, KafkaTopic, PublishReport, from_kafka, open_topic, publish_logs, to_kafka,
+)
 from tests.support import at, body, column, frame, grouped, message, metrics, records, table_folder
 
 
@@ -32,8 +34,24 @@ def test_anything_but_one_whole_object_is_unreadable(spark):
 
 
 def test_a_bad_field_leaves_the_others_intact(spark):
-    template = b'{"metrics": {"cpu_usage": %s, "disk_io": 2}, "metadata": {"is_anomaly": %s, "source": " A "}, "is_anomaly": 1}'
-    bad = [b"NaN", b"Infinity", b"-Infinity", b"1e999", b'"n/a"', b'"12"', b'"NaN"', b'""', b"true", b"null", b"[1]", b'{"disk_io": 7}']
+    template = (
+        b'{"metrics": {"cpu_usage": %s, "disk_io": 2}, '
+        b'"metadata": {"is_anomaly": %s, "source": " A "}, "is_anomaly": 1}'
+    )
+    bad = [
+        b"NaN",
+        b"Infinity",
+        b"-Infinity",
+        b"1e999",
+        b'"n/a"',
+        b'"12"',
+        b'"NaN"',
+        b'""',
+        b"true",
+        b"null",
+        b"[1]",
+        b'{"disk_io": 7}',
+    ]
     values = [template % (first, second) for first in bad for second in bad]
     for value, row in zip(values, parsed(spark, values), strict=True):
         assert (row["cpu_usage"], row["disk_io"], row["is_anomaly"], row["source"]) == (None, 2, 1, " A "), value
@@ -63,23 +81,56 @@ def test_times(spark):
         "2026-03-02T01:01+01": at(60),
         "1969-12-31T23:59:59": datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC),
     }
-    invalid = ["", "NaT", "2026", "2026-03-02", "09/03/2026 10:15", "2026-02-30T00:00:00", "2026-03-02T25:00:00", "now", 1772409600]
+    invalid = [
+        "",
+        "NaT",
+        "2026",
+        "2026-03-02",
+        "09/03/2026 10:15",
+        "2026-02-30T00:00:00",
+        "2026-03-02T25:00:00",
+        "now",
+        1772409600,
+    ]
     rows = parsed(spark, [{"timestamp": time} for time in [*valid, *invalid]])
     assert column(rows, "log_timestamp") == [*valid.values(), *[None] * len(invalid)]
 
 
 def test_published_rows_decode_to_themselves_or_to_the_defaults(spark, folder):
-    full = {"log_timestamp": at(0.000001), "source": 'kö, "b"\n', "is_anomaly": 1, "batch_id": 2**40, **metrics(0.1 + 0.2, 1e-300)}
-    logs = [{"row_id": 1, **full}, {"row_id": 2, **metrics(math.nan, math.inf, None)}, {"row_id": 3, **full, "source": ""}]
+    full = {
+        "log_timestamp": at(0.000001),
+        "source": 'kö, "b"\n',
+        "is_anomaly": 1,
+        "batch_id": 2**40,
+        **metrics(0.1 + 0.2, 1e-300),
+    }
+    logs = [
+        {"row_id": 1, **full},
+        {"row_id": 2, **metrics(math.nan, math.inf, None)},
+        {"row_id": 3, **full, "source": ""},
+    ]
     before = datetime.now(UTC)
-    first, second, third = records(publish_logs_to_topic(spark, table_folder(folder, metric_logs=logs)).orderBy("row_id"))
+    first, second, third = records(
+        publish_logs_to_topic(spark, table_folder(folder, metric_logs=logs)).orderBy("row_id")
+    )
     assert {name: first[name] for name in full} == full and first["message_key"] == full["source"]
     assert json.loads(first["message_value"]) == {
         "timestamp": "2026-03-02T00:00:00.000001",
         "metrics": metrics(0.1 + 0.2, 1e-300),
         "metadata": {"is_anomaly": 1, "source": full["source"], "batch_id": 2**40},
     }
-    assert [second[name] for name in ("message_key", *LOG_FIELDS)] == [None, None, 0, 0, 0, 1, 1, 0, "log_generator", None]
+    assert [second[name] for name in ("message_key", *LOG_FIELDS)] == [
+        None,
+        None,
+        0,
+        0,
+        0,
+        1,
+        1,
+        0,
+        "log_generator",
+        None,
+    ]
     assert before <= datetime.fromisoformat(json.loads(second["message_value"])["timestamp"] + "Z") <= datetime.now(UTC)
     assert (third["message_key"], third["source"]) == (None, "")
 
@@ -87,7 +138,9 @@ def test_published_rows_decode_to_themselves_or_to_the_defaults(spark, folder):
 def test_publishing_appends_counts_and_can_leave_out_keys(spark, folder):
     logs = frame(spark, "metric_logs", [{"row_id": 1, "source": "a"}, {"row_id": 2, "source": "b" * 999}])
     topic = FolderTopic(spark, folder, max_message_bytes=900)
-    assert publish_logs(logs, topic) == publish_logs(logs, topic, key_column=None) == PublishReport(produced=1, failed=1)
+    assert publish_logs(logs, topic) == publish_logs(
+        logs, topic, key_column=None
+    ) == PublishReport(produced=1, failed=1)
     earlier, later = records(topic.read().orderBy("broker_timestamp"))
     assert (earlier["message_key"], later["message_key"]) == (b"a", None)
     assert earlier["topic_offset"] < later["topic_offset"]
@@ -101,7 +154,9 @@ def test_kafka_options_and_columns(spark, folder):
     sent = to_kafka(encode_logs(frame(spark, "metric_logs", [{"row_id": 7, "source": "a"}])))
     received = sent.selectExpr("*", "3 AS partition", "9L AS offset", "now() AS timestamp")
     [row] = records(parse_messages(from_kafka(received)))
-    assert [row[name] for name in ("topic_partition", "topic_offset", "message_id", "message_key", "source")] == [3, 9, 7, "a", "a"]
+    assert [
+        row[name] for name in ("topic_partition", "topic_offset", "message_id", "message_key", "source")
+    ] == [3, 9, 7, "a", "a"]
 
 
 def test_every_distinct_message_is_good_or_quarantined(spark, folder):
@@ -118,8 +173,13 @@ def test_every_distinct_message_is_good_or_quarantined(spark, folder):
 
 def test_lateness_limits_are_strict(spark):
     times = [("a", 200), ("b", 170), ("b", 169.5), ("b", 80), ("b", 79), ("b", None)]
-    messages = frame(spark, "log_messages", [message(n, body(time, source)) for n, (source, time) in enumerate(times)] * 2)
-    assert [tuple(row) for row in lateness_by_source(messages).orderBy("source").collect()] == [("a", 1, 0, 0, 0), ("b", 4, 3, 1, 121)]
+    messages = frame(
+        spark, "log_messages", [message(n, body(time, source)) for n, (source, time) in enumerate(times)] * 2
+    )
+    assert [tuple(row) for row in lateness_by_source(messages).orderBy("source").collect()] == [
+        ("a", 1, 0, 0, 0),
+        ("b", 4, 3, 1, 121),
+    ]
 
 
 @pytest.mark.parametrize("copies", [1, 40])

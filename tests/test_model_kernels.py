@@ -38,7 +38,9 @@ def test_trees_split_until_rows_are_equal_or_the_depth_is_reached(random, rows,
 
 def test_features_and_split_values_are_drawn_uniformly(random):
     trees = grow_trees(np.tile([[0.0, 7, 0, 0, 7], [1, 7, 1, 1, 7]], (3000, 1, 1)), random)
-    assert np.bincount([tree.split_features[0] for tree in trees], minlength=5) == pytest.approx([1000, 0, 1000, 1000, 0], rel=0.1)
+    assert np.bincount([tree.split_features[0] for tree in trees], minlength=5) == pytest.approx(
+        [1000, 0, 1000, 1000, 0], rel=0.1
+    )
     assert np.histogram([tree.split_values[0] for tree in trees], 3, (0, 1))[0] == pytest.approx([1000] * 3, rel=0.1)
 
 
@@ -49,7 +51,9 @@ def test_look_ups_find_the_leaves_that_walking_finds(random):
     trees.append(Tree(*map(np.array, odd)))
     readings = np.vstack([random.normal(size=(400, 5)), np.full((1, 5), trees[0].split_values[0]), np.zeros((1, 5))])
     forest = Forest(trees)
-    assert forest.scores(readings) == pytest.approx([naive.isolation_score(trees, reading) for reading in readings], rel=1e-12)
+    assert forest.scores(readings) == pytest.approx(
+        [naive.isolation_score(trees, reading) for reading in readings], rel=1e-12
+    )
     passed = [feature for reading in readings for tree in trees for feature in naive.walk(tree, reading)[0]]
     assert forest.visit_counts(readings).tolist() == np.bincount(passed).tolist()
     assert forest.scores(readings[:0]).shape == (0,)
@@ -71,14 +75,22 @@ def test_equal_windows_get_the_same_bits_wherever_they_lie(random):
     windows = random.normal(size=(700, 10, 5))
     forest = Forest(grow_trees(random.normal(size=(100, 256, 5)), random))
     linear = solve_linear_autoencoder(window_moments(windows), 8).model
-    for score in (linear.errors, RecurrentAutoencoder.random(5, 64, 2, random).errors, lambda batch: forest.scores(batch[:, -1])):
-        assert np.concatenate([score(part) for part in np.split(windows, [0, 1, 4, 71])]).tolist() == score(windows).tolist()
+    for score in (
+        linear.errors,
+        RecurrentAutoencoder.random(5, 64, 2, random).errors,
+        lambda batch: forest.scores(batch[:, -1]),
+    ):
+        assert np.concatenate(
+            [score(part) for part in np.split(windows, [0, 1, 4, 71])]
+        ).tolist() == score(windows).tolist()
 
 
 @pytest.mark.parametrize("depth", [1, 2, 3])
 def test_the_network_follows_the_lstm_equations(random, depth):
     network, windows = RecurrentAutoencoder.random(5, 6, depth, random), random.normal(size=(70, 4, 5))
-    assert network.errors(windows) == pytest.approx([naive.network_error(network.layers, window) for window in windows], rel=1e-12)
+    assert network.errors(windows) == pytest.approx(
+        [naive.network_error(network.layers, window) for window in windows], rel=1e-12
+    )
 
 
 @pytest.mark.parametrize("dropout", [0, 0.3])

@@ -36,8 +36,12 @@ def test_running_aggregates_cross_slices(spark, many_slices):
     rows, expected = events(), []
     for series in grouped(in_order(rows)).values():
         values = column(series, "value")
-        for index, (row, so_far, peak) in enumerate(zip(series, accumulate(values), accumulate(values, max), strict=True)):
-            expected.append(row | {"row_index": index, "so_far": so_far, "peak": peak, "whole": sum(values), "least": min(values)})
+        for index, (row, so_far, peak) in enumerate(
+            zip(series, accumulate(values), accumulate(values, max), strict=True)
+        ):
+            expected.append(
+                row | {"row_index": index, "so_far": so_far, "peak": peak, "whole": sum(values), "least": min(values)}
+            )
     result = with_row_index(
         frame(spark, SCHEMA, rows),
         Ordering(("source",), ("moment", "id")),
@@ -72,17 +76,27 @@ def test_a_hot_source_at_one_instant_is_spread_evenly(spark):
 @pytest.mark.parametrize("length", [1, 10, 40])
 def test_windows_are_whole_across_slices_and_arrow_batches(spark, many_slices, length):
     windows = Windows.of(usable_readings(frame(spark, "metric_logs", LOGS)), SOURCE_SERIES, length)
-    expected = [{"row_id": run[-1]["row_id"], "cells": matrix(run).ravel().tolist()} for run in runs(usable(LOGS), length)]
+    expected = [
+        {"row_id": run[-1]["row_id"], "cells": matrix(run).ravel().tolist()} for run in runs(usable(LOGS), length)
+    ]
     assert windows.slicing.count > 5
-    assert_same_rows(windows.with_columns(cells=windows.flattened(METRICS)).last_rows().select("row_id", "cells"), expected)
+    assert_same_rows(
+        windows.with_columns(cells=windows.flattened(METRICS)).last_rows().select("row_id", "cells"), expected
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        ends = windows.score(METRICS, lambda batch: (batch[:, 0, 0], batch[:, -1, -1]), "first double, last double", ["row_id"])
-        assert_same_rows(ends, [{"row_id": r["row_id"], "first": r["cells"][0], "last": r["cells"][-1]} for r in expected])
+        ends = windows.score(
+            METRICS, lambda batch: (batch[:, 0, 0], batch[:, -1, -1]), "first double, last double", ["row_id"]
+        )
+        assert_same_rows(
+            ends, [{"row_id": r["row_id"], "first": r["cells"][0], "last": r["cells"][-1]} for r in expected]
+        )
 
 
 def test_rows_that_end_no_window_can_be_kept(spark, many_slices):
     windows = Windows.of(usable_readings(frame(spark, "metric_logs", LOGS)), SOURCE_SERIES, 10)
-    result = windows.score(METRICS, lambda batch: [batch.sum(axis=(1, 2))], "total double", ["row_id"], keep_unscored=True)
+    result = windows.score(
+        METRICS, lambda batch: [batch.sum(axis=(1, 2))], "total double", ["row_id"], keep_unscored=True
+    )
     totals = {run[-1]["row_id"]: float(matrix(run).sum()) for run in runs(usable(LOGS))}
     assert_same_rows(result, [{"row_id": row["row_id"], "total": totals.get(row["row_id"])} for row in usable(LOGS)])
 

@@ -10,7 +10,9 @@ from hostpulse.models.detector import Detector
 from hostpulse.models.store import DetectorStore
 from hostpulse.plans import detection
 from tests import naive
-from tests.support import assert_same_rows, assert_top_share_flagged, fleet_logs, frame, matrix, records, runs, table_folder, usable
+from tests.support import (
+    assert_same_rows, assert_top_share_flagged, fleet_logs, frame, matrix, records, runs, table_folder, usable,
+)
 
 LOGS = fleet_logs({"hot": 90, None: 25, "": 9})
 
@@ -29,11 +31,20 @@ def naive_scores(spark, data):
     settings = spark.read.parquet(f"{data}/saved_detector.parquet").first()
     trees = spark.read.parquet(f"{data}/saved_trees.parquet").collect()
     layers = [
-        (np.reshape(row.input_weights, (len(row.biases), -1)), np.reshape(row.state_weights, (len(row.biases), -1)), row.biases)
+        (
+            np.reshape(row.input_weights, (len(row.biases), -1)),
+            np.reshape(row.state_weights, (len(row.biases), -1)),
+            row.biases,
+        )
         for row in spark.read.parquet(f"{data}/saved_network.parquet").orderBy("layer_no").collect()
     ]
-    windows = {run[-1]["row_id"]: (matrix(run) - settings.feature_means) / settings.feature_stds for run in runs(usable(LOGS))}
-    return {id_: (naive.network_error(layers, window), naive.isolation_score(trees, window[-1])) for id_, window in windows.items()}
+    windows = {
+        run[-1]["row_id"]: (matrix(run) - settings.feature_means) / settings.feature_stds for run in runs(usable(LOGS))
+    }
+    return {
+        id_: (naive.network_error(layers, window), naive.isolation_score(trees, window[-1]))
+        for id_, window in windows.items()
+    }
 
 
 def test_detection_with_the_stored_network(spark, data, naive_scores, many_slices):
@@ -47,17 +58,25 @@ def test_the_ensemble_of_the_stored_network_and_forest(spark, data, naive_scores
     result = detection.detect_with_recurrent_ensemble(spark, data)
     sequence, isolation = map(naive.min_max, zip(*naive_scores.values(), strict=True))
     scores = zip(naive_scores, (0.6 * sequence + 0.4 * isolation).tolist(), strict=True)
-    assert_same_rows(result.select("row_id", "ensemble_score"), [{"row_id": id_, "ensemble_score": score} for id_, score in scores])
+    assert_same_rows(
+        result.select("row_id", "ensemble_score"), [{"row_id": id_, "ensemble_score": score} for id_, score in scores]
+    )
     assert_top_share_flagged(records(result), "ensemble_score")
 
 
 def test_saving_keeps_every_part_and_replaces_the_last_detector(spark, data, folder):
-    detector, store = replace(DetectorStore(spark, data).load(), training_losses=(0.9, 0.5)), DetectorStore(spark, folder)
+    detector, store = replace(
+        DetectorStore(spark, data).load(), training_losses=(0.9, 0.5)
+    ), DetectorStore(spark, folder)
     windows = np.array([matrix(run) for run in runs(usable(LOGS))])
     store.save(detector)
     loaded = store.load()
     assert np.array_equal(loaded.score_array(windows), detector.score_array(windows))
-    assert (loaded.calibration, loaded.training_losses, loaded.name) == (detector.calibration, (0.9, 0.5), detector.name)
+    assert (loaded.calibration, loaded.training_losses, loaded.name) == (
+        detector.calibration,
+        (0.9, 0.5),
+        detector.name,
+    )
     store.save(detector.with_weights(Weights(0.3, 0.7)))
     assert store.load().weights == Weights(0.3, 0.7)
     with pytest.raises(NotFittedError, match="calibrate"):
@@ -80,6 +99,8 @@ def test_a_missing_detector_is_an_error(spark, folder):
 def test_stored_weights_must_add_up_to_one(spark, data, folder):
     shutil.copyfile(f"{data}/saved_trees.parquet", f"{folder}/saved_trees.parquet")
     settings = spark.read.parquet(f"{data}/saved_detector.parquet")
-    settings.selectExpr("* EXCEPT (sequence_weight)", "0.61D AS sequence_weight").write.parquet(f"{folder}/saved_detector.parquet")
+    settings.selectExpr("* EXCEPT (sequence_weight)", "0.61D AS sequence_weight").write.parquet(
+        f"{folder}/saved_detector.parquet"
+    )
     with pytest.raises(ValueError, match="add up to 1"):
         DetectorStore(spark, folder).load()

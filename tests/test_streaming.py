@@ -72,21 +72,38 @@ def window_counts(windows):
 
 def test_the_monitor_continues_open_windows_and_drops_late_messages(topic, folder):
     before_1970 = (datetime(1969, 12, 31, 22, tzinfo=UTC) - START).total_seconds()
-    deliver(topic, [message(0, body(10, "a")), message(1, body(180, "a", 90.0, 85.0)), message(2, body(before_1970, "a"))])
+    deliver(
+        topic, [message(0, body(10, "a")), message(1, body(180, "a", 90.0, 85.0)), message(2, body(before_1970, "a"))]
+    )
     Monitor(topic.stream(), folder).run()
-    deliver(topic, [message(3, body(5, "a", 91.0, 99.0)), message(4, body(45, "a")), message(5, body(185, "a", label=1))])
+    deliver(
+        topic, [message(3, body(5, "a", 91.0, 99.0)), message(4, body(45, "a")), message(5, body(185, "a", label=1))]
+    )
     monitor = Monitor(topic.stream(), folder)
     monitor.run()
-    assert window_counts(monitor.windows()) == {before_1970 - 30: 1, before_1970: 1, -30: 1, 0: 1, 30: 1, 150: 2, 180: 2}
+    assert window_counts(monitor.windows()) == {
+        before_1970 - 30: 1,
+        before_1970: 1,
+        -30: 1,
+        0: 1,
+        30: 1,
+        150: 2,
+        180: 2,
+    }
     alerts = records(monitor.alerts().orderBy("log_timestamp"))
-    assert [(row["message_key"], row["alert_type"]) for row in alerts] == [("a", "HIGH_CPU"), ("a", "ML_DETECTED_ANOMALY")]
+    assert [(row["message_key"], row["alert_type"]) for row in alerts] == [
+        ("a", "HIGH_CPU"),
+        ("a", "ML_DETECTED_ANOMALY"),
+    ]
     assert all(column(alerts, "processing_time"))
     progress = grouped(records(monitor.progress.read()), "query_name")
     assert {name: sum(column(rows, "input_rows")) for name, rows in progress.items()} == {"monitor": 6, "alerts": 6}
 
 
 def test_a_timed_run_stops_all_outputs(spark, topic, folder):
-    monitor, start = Monitor(topic.stream(), folder, Config(monitor=MonitorConfig(trigger_seconds=0.5))), time.monotonic()
+    monitor, start = Monitor(
+        topic.stream(), folder, Config(monitor=MonitorConfig(trigger_seconds=0.5))
+    ), time.monotonic()
     monitor.run([ALERTS, CONSOLE], run_seconds=1.5)
     assert time.monotonic() - start >= 1.5 and not spark.streams.active
 
@@ -116,7 +133,13 @@ def test_open_windows_are_appended_by_a_later_run(topic, folder):
 
 
 def test_ingest_recognises_redeliveries_in_any_order(topic, folder):
-    messages = [message(0, body(0, "a")), message(1, b"\xff"), message(2, body(86_400, "a")), message(3, body(0, "a")), message(4, body(None, "a"))]
+    messages = [
+        message(0, body(0, "a")),
+        message(1, b"\xff"),
+        message(2, body(86_400, "a")),
+        message(3, body(0, "a")),
+        message(4, body(None, "a")),
+    ]
     for delivery in (messages[2:] * 2, messages):
         deliver(topic, delivery)
         job = Ingest(topic.stream(), folder)
@@ -157,7 +180,11 @@ def test_sequences_survive_a_crash_redeliveries_and_idle_sources(topic, folder,
     job = SequenceBuilder(topic.stream(), folder)
     job.run()
     expected = [
-        {"topic_offset": run[-1]["topic_offset"], "sequence_no": number, "sequence_values": matrix(run).ravel().tolist()}
+        {
+            "topic_offset": run[-1]["topic_offset"],
+            "sequence_no": number,
+            "sequence_values": matrix(run).ravel().tolist(),
+        }
         for series in grouped(rows).values()
         for number, run in enumerate(runs(series))
     ]
@@ -186,9 +213,13 @@ def test_buffers_go_on_filling_after_an_early_finish(spark, topic, folder, tiny_
         buffers = [series[start : start + 20] for start in range(0, len(series) - 9, 20)]
         processed[source] = sum(map(len, buffers))
         for buffer in buffers:
-            sequence, isolation = map(naive.min_max, detector.score_array(np.array([matrix(run) for run in runs(buffer)])))
+            sequence, isolation = map(
+                naive.min_max, detector.score_array(np.array([matrix(run) for run in runs(buffer)]))
+            )
             scores = 0.6 * sequence + 0.4 * isolation
-            events += [buffer[9 + place]["topic_offset"] for place in np.flatnonzero(scores > np.percentile(scores, 95))]
+            events += [
+                buffer[9 + place]["topic_offset"] for place in np.flatnonzero(scores > np.percentile(scores, 95))
+            ]
     assert sorted(column(records(job.events.read()), "topic_offset")) == sorted(events)
     errors = {source: len(series) - processed[source] + (source is None) for source, series in grouped(rows).items()}
     counters = {row["source"]: (row["total_processed"], row["processing_errors"]) for row in records(job.statistics())}
@@ -197,15 +228,24 @@ def test_buffers_go_on_filling_after_an_early_finish(spark, topic, folder, tiny_
 
 def test_a_detector_trained_on_the_archive_scores_the_topic(spark, folder):
     archive, live = fleet_logs({"a": 500, None: 300}), readings({"a": 150, "new": 100}, seed=9)
-    data = table_folder(folder, metric_logs=archive, log_messages=as_messages(live) * 2 + [message(999, None, arrival=3)])
+    data = table_folder(
+        folder, metric_logs=archive, log_messages=as_messages(live) * 2 + [message(999, None, arrival=3)]
+    )
     rows = {row["topic_offset"]: row for row in records(train_then_stream_detection(spark, data, f"{folder}/job"))}
     detector = workflow.trained_detector(spark, f"{folder}/job")
-    training, streamed = (np.array(detector.score_array(np.array([matrix(run) for run in runs(part)]))) for part in (usable(archive), live))
+    training, streamed = (
+        np.array(detector.score_array(np.array([matrix(run) for run in runs(part)])))
+        for part in (usable(archive), live)
+    )
     low, width = training.min(axis=1, keepdims=True), np.ptp(training, axis=1, keepdims=True)
-    scores, threshold = [0.6, 0.4] @ ((streamed - low) / width), np.percentile([0.6, 0.4] @ ((training - low) / width), 95)
+    scores, threshold = [0.6, 0.4] @ ((streamed - low) / width), np.percentile(
+        [0.6, 0.4] @ ((training - low) / width), 95
+    )
     found = [rows.pop(run[-1]["topic_offset"]) for run in runs(live)]
     assert not rows and column(found, "ensemble_score") == pytest.approx(scores)
-    assert found[0]["threshold"] == pytest.approx(threshold) and column(found, "prediction") == (scores > threshold).tolist()
+    assert found[0]["threshold"] == pytest.approx(threshold) and column(
+        found, "prediction"
+    ) == (scores > threshold).tolist()
     assert roc_area(column(found, "is_anomaly"), scores) > 0.85
 
 
@@ -222,4 +262,6 @@ def test_the_load_test_accounts_for_every_message(spark, folder):
     for row in report:
         assert (row["micro_batches"], row["input_rows"]) == (2, len(messages))
         assert 0 < row["avg_latency_seconds"] <= row["max_latency_seconds"] < time.monotonic() - start
-        assert row["events_per_hour"] == pytest.approx(3600 * row["events_per_second"]) and not row["meets_volume_target"]
+        assert row["events_per_hour"] == pytest.approx(
+            3600 * row["events_per_second"]
+        ) and not row["meets_volume_target"]

@@ -37,7 +37,9 @@ TRAIN, TEST = train_and_test(LOGS)
 
 
 def scaled_windows(rows, fitted_on=TRAIN):
-    return (np.array([matrix(run) for run in runs(rows)]) - matrix(fitted_on).mean(axis=0)) / matrix(fitted_on).std(axis=0)
+    return (
+        np.array([matrix(run) for run in runs(rows)]) - matrix(fitted_on).mean(axis=0)
+    ) / matrix(fitted_on).std(axis=0)
 
 
 def by_window(rows, **values):
@@ -80,7 +82,10 @@ def test_held_out_quality_on_the_sample_archive(spark, small_data):
 def test_labels_and_test_rows_do_not_influence_the_fit(spark, data, folder):
     held_out = set(column(TEST, "row_id"))
     altered = [row | {"is_anomaly": 1} | (metrics() if row["row_id"] in held_out else {}) for row in reversed(LOGS)]
-    assert_same_rows(training.fit_isolation_forest(spark, table_folder(folder, metric_logs=altered)), training.fit_isolation_forest(spark, data))
+    assert_same_rows(
+        training.fit_isolation_forest(spark, table_folder(folder, metric_logs=altered)),
+        training.fit_isolation_forest(spark, data),
+    )
 
 
 def test_the_node_table_describes_whole_trees(spark, data):
@@ -119,7 +124,9 @@ def test_outliers_at_the_training_cutoff(spark, data):
 def test_the_linear_model_is_reported_and_kept(spark, data, folder):
     rows = records(training.fit_linear_sequence_model(spark, data, folder).orderBy("component_no"))
     windows = scaled_windows(TRAIN)
-    assert column(rows, "train_error") == pytest.approx([naive.linear_errors(windows, windows, k).mean() for k in range(1, 9)])
+    assert column(rows, "train_error") == pytest.approx(
+        [naive.linear_errors(windows, windows, k).mean() for k in range(1, 9)]
+    )
     covariance = np.cov(windows.reshape(-1, 50).T, bias=True)
     for row in rows:
         assert covariance @ row["component"] == pytest.approx(row["explained_variance"] * np.array(row["component"]))
@@ -146,7 +153,9 @@ def test_the_network_learns_across_shards_and_is_kept(spark, data, folder):
 
 def test_a_recurrent_detector_follows_its_settings(spark, folder):
     model = ModelConfig(window_length=4, autoencoder="recurrent", hidden_units=8, layers=1, trees=13)
-    config = Config(model=model, training=TrainingConfig(train_ratio=0.5, epochs=2, learning_rate=0.01, stop_loss_share=0))
+    config = Config(
+        model=model, training=TrainingConfig(train_ratio=0.5, epochs=2, learning_rate=0.01, stop_loss_share=0)
+    )
     run = workflow.train(frame(spark, "metric_logs", LOGS), folder, config)
     loaded, windows = workflow.trained_detector(spark, folder), np.array([matrix(rows) for rows in runs(TEST, 4)])
     assert run.held_out.count() == len(runs(usable(LOGS)[len(usable(LOGS)) // 2 :], 4))
@@ -180,12 +189,16 @@ def test_large_sources_get_the_same_own_detector_in_blocks(spark):
     assert_same_rows(score_with_own_detectors(readings, block_rows=120), whole)
     for source, scores in grouped(whole).items():
         train, test = train_and_test(grouped(LOGS)[source])
-        expected = by_window(test, sequence_raw=naive.linear_errors(scaled_windows(train, train), scaled_windows(test, train)))
+        expected = by_window(
+            test, sequence_raw=naive.linear_errors(scaled_windows(train, train), scaled_windows(test, train))
+        )
         assert_same_rows([{name: row[name] for name in expected[0]} for row in scores], expected)
 
 
 def test_quality_of_own_detectors(spark, folder):
-    logs = LOGS + [row | metrics() | {"source": "stuck", "row_id": row["row_id"] + 1, "is_anomaly": None} for row in TRAIN[:100]]
+    logs = LOGS + [
+        row | metrics() | {"source": "stuck", "row_id": row["row_id"] + 1, "is_anomaly": None} for row in TRAIN[:100]
+    ]
     expected = []
     for source, rows in grouped(records(score_with_own_detectors(frame(spark, "metric_logs", usable(logs))))).items():
         scores = 0.6 * naive.min_max(column(rows, "sequence_raw")) + 0.4 * naive.min_max(column(rows, "isolation_raw"))
@@ -203,15 +216,24 @@ def test_quality_of_own_detectors(spark, folder):
             }
         )
     assert_same_rows(training.per_source_detectors(spark, table_folder(folder, metric_logs=logs)), expected)
-    assert {row["source"]: row["auc_roc"] > 0.8 for row in expected} == {"hot": True, None: True, "": True, "stuck": False}
+    assert {row["source"]: row["auc_roc"] > 0.8 for row in expected} == {
+        "hot": True,
+        None: True,
+        "": True,
+        "stuck": False,
+    }
 
 
 def test_own_detectors_need_room_for_windows(spark):
     with pytest.raises(ValueError, match="window"):
-        score_with_own_detectors(frame(spark, "metric_logs", []), replace(Config(), model=ModelConfig(window_length=31)))
+        score_with_own_detectors(
+            frame(spark, "metric_logs", []), replace(Config(), model=ModelConfig(window_length=31))
+        )
 
 
-@pytest.mark.parametrize("job", [features.scaled_feature_vectors, features.fit_feature_scaler, training.fit_linear_sequence_model])
+@pytest.mark.parametrize(
+    "job", [features.scaled_feature_vectors, features.fit_feature_scaler, training.fit_linear_sequence_model]
+)
 def test_nothing_to_fit_on_gives_no_rows_in_the_usual_columns(spark, data, folder, job):
     result = job(spark, table_folder(folder, metric_logs=TRAIN[:1]))
     assert result.isEmpty() and result.dtypes == job(spark, data).dtypes
