@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from hostpulse.evaluation.quality import AREAS
 from hostpulse.evaluation.samples import BY_MODEL, HAS_LABEL, HAS_SCORE, HAS_TIME
 from hostpulse.functions.numeric import ratio
-from hostpulse.functions.sql import double, named
+from hostpulse.functions.sql import by_name, double, named
 from hostpulse.functions.times import utc_date
 from hostpulse.operators.joins import with_group_stats
 from hostpulse.operators.slicing import with_sorted_position
@@ -25,51 +26,49 @@ def sketched_percentile(value: str, level: float) -> str:
 
 def estimate_daily_thresholds(samples: DataFrame, level: float, groups: Sequence[str] = BY_MODEL) -> DataFrame:
     """The estimated score percentile per group and UTC day, and over all days (``log_date`` null), in one scan."""
-    dated = samples.where(f"{HAS_SCORE} AND {HAS_TIME}").selectExpr("*", f"{utc_date('log_timestamp')} AS log_date")
-    return dated.groupingSets([[*groups, "log_date"], list(groups)], *groups, "log_date").agg(
-        *named(sample_count="count(*)", threshold=sketched_percentile("score", level))
+    return (
+        samples.where(f"{HAS_SCORE} AND {HAS_TIME}")
+        .selectExpr("*", f"{utc_date('log_timestamp')} AS log_date")
+        .groupingSets([[*groups, "log_date"], list(groups)], *groups, "log_date")
+        .agg(*named(sample_count="count(*)", threshold=sketched_percentile("score", level)))
     )
 
 
-def estimate_areas(samples: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataFrame:
-    """ROC area and average precision per group from two scans that shuffle only counts.
-
-    Quantiles of the anomalies' scores cut the score axis into cells: each edge itself, and the gaps between
-    edges. Ties on an edge are exact, and a gap holds less than 0.07% of the anomalies whatever the scores' range.
-    Only the order inside gaps is unknown, which leaves the ROC area within 0.0004 and the precision within 0.01.
-    """
-    usable = samples.where(f"{HAS_LABEL} AND {HAS_SCORE}").select(*groups, "score", "y_true")
+def _count_cells(samples: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Both classes counted per cell, where the cells are the quantile edges themselves and the gaps between them."""
     levels = f"from_json('{[step / (EDGE_COUNT - 1) for step in range(EDGE_COUNT)]}', 'array<double>')"
     edges = f"array_distinct(percentile_approx(if(y_true = 1, score, NULL), {levels}, {SKETCH_ACCURACY}))"
-    placed = with_sorted_position(
-        with_group_stats(usable, groups, edges=edges),
-        "edges_passed",
-        EDGE_COUNT,
-        lambda place: f"get(edges, {place}) <= score"
-    )
-    higher = f"OVER (PARTITION BY {', '.join(groups)} ORDER BY edges_passed DESC, is_gap DESC ROWS UNBOUNDED PRECEDING)"
-    # In a gap, the middle anomaly has half of the gap's other samples above it. Its mean precision lies between
-    # those of all normal samples ranking below it and all ranking above.
-    hits = "(higher_positives + if(is_gap, (positives + 1) / 2, positives))"
-    worst, best = (
-        f"{hits} / ({hits} + higher_negatives + {above})" for above in ("negatives", "if(is_gap, 0, negatives)")
-    )
-    mean_precision = ratio(f"sum(if(positives > 0, positives * ({worst} + {best}) / 2, 0))", "sum(positives)")
+
+    def passes(position: str, step: int) -> str:
+        return f"get(edges, {position} + {step - 1}) <= score"
+
     return (
-        placed.groupBy(*groups, "edges_passed", *named(is_gap="NOT (get(edges, edges_passed - 1) <=> score)"))
+        with_sorted_position(with_group_stats(samples, groups, edges=edges), "edges_passed", EDGE_COUNT, passes)
+        .groupBy(*groups, "edges_passed", *named(is_gap="NOT (get(edges, edges_passed - 1) <=> score)"))
         .agg(*named(positives="count_if(y_true = 1)", negatives="count_if(y_true = 0)"))
-        .selectExpr(
-            "*", *(f"sum({tally}) {higher} - {tally} AS higher_{tally}" for tally in ("positives", "negatives"))
-        )
-        .groupBy(*groups)
-        .agg(
-            *named(
-                positive_count="sum(positives)",
-                negative_count="sum(negatives)",
-                auc_roc=ratio(
-                    "sum(negatives * (higher_positives + positives / 2))", "double(sum(positives)) * sum(negatives)"
-                ),
-                auc_pr=f"if(sum(negatives) > 0, {mean_precision}, 0D)",
-            )
-        )
     )
+
+
+def estimate_areas(samples: DataFrame, groups: Sequence[str] = BY_MODEL) -> DataFrame:
+    """ROC area and average precision per group, from two scans that shuffle only sketches and counts.
+
+    Quantiles of the anomalies' scores cut the score axis into cells. Ties on an edge are exact, and a gap between
+    edges holds less than 0.07% of the anomalies, whatever the scores' range. Only the order inside gaps is
+    unknown, which leaves the ROC area within 0.0004 and the average precision within 0.01.
+    """
+    usable = samples.where(f"{HAS_LABEL} AND {HAS_SCORE}").select(*groups, "score", "y_true")
+    from_top = f"OVER (PARTITION BY {', '.join(groups)} ORDER BY edges_passed DESC, is_gap DESC)"
+    reached = by_name(positives_reached=f"sum(positives) {from_top}", negatives_reached=f"sum(negatives) {from_top}")
+    # A gap's anomalies get the precision of the middle one, halfway between all and none of the gap's normal
+    # samples ranking above it.
+    hits = "(positives_reached - if(is_gap, (positives - 1) / 2, 0))"
+    worst = ratio(hits, f"{hits} + negatives_reached")
+    best = ratio(hits, f"{hits} + negatives_reached - if(is_gap, negatives, 0)")
+    mean_precision = ratio(f"sum(positives * ({worst} + {best}) / 2)", "sum(positives)")
+    areas = named(
+        positive_count="sum(positives)",
+        negative_count="sum(negatives)",
+        auc_roc=AREAS["auc_roc"],
+        auc_pr=f"if(sum(negatives) > 0, {mean_precision}, 0D)",
+    )
+    return _count_cells(usable, groups).withColumns(reached).groupBy(*groups).agg(*areas)

@@ -11,12 +11,12 @@ The cuts are fixed in the plan, so a task that runs again puts every row where i
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 SLICE = "_slice"
 # 1 on the second copy of a row, which only precedes the next slice's own rows; otherwise 0.
@@ -29,6 +29,8 @@ MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 256
 MAX_SAMPLES = 32 * MAX_SLICES
 
+Key = dict[str, object]
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -49,98 +51,130 @@ def slice_count(spark: SparkSession, row_count: int, min_rows: int = MIN_SLICE_R
     return min(max(needed, worthwhile, 1), MAX_SLICES)
 
 
-def with_sorted_position(rows: DataFrame, name: str, size: int, has_passed: Callable[[str], str]) -> DataFrame:
+def with_sorted_position(rows: DataFrame, name: str, size: int, passes: Callable[[str, int], str]) -> DataFrame:
     """Add how many of up to ``size`` sorted entries a row has passed, by a binary search in generated code.
 
-    ``has_passed`` turns SQL for an entry's place into a condition, which may be null beyond the last entry.
+    ``passes(position, step)`` is the condition that a row which has passed ``position`` entries passes ``step``
+    more. It may be null if there are not that many.
     """
     columns, position = rows.columns, "0"
     for bit in reversed(range(size.bit_length())):
         step = 1 << bit
-        advanced = f"if({has_passed(f'{position} + {step - 1}')}, {position} + {step}, {position})"
+        advanced = f"if({passes(position, step)}, {position} + {step}, {position})"
         position = f"_position{bit}"
         rows = rows.selectExpr("*", f"{advanced} AS {position}")
     return rows.selectExpr(*columns, f"{position} AS {name}")
 
 
-def _sort_key(terms: Sequence[str], types: Sequence[str]) -> tuple[str, str]:
-    """A struct that sorts like ``terms`` and survives a trip through JSON, and its type."""
-    values, fields = [], []
-    for position, (term, kind) in enumerate(zip(terms, types, strict=True)):
-        is_time = kind == "timestamp"
-        values.append(f"'k{position}', {f'unix_micros({term})' if is_time else term}")
-        fields.append(f"k{position}: {'bigint' if is_time else kind}")
-    return f"named_struct({', '.join(values)})", f"struct<{', '.join(fields)}>"
+@dataclass(frozen=True)
+class _SortKey:
+    """Sort terms as one struct. Outside Spark, a key is a dictionary of its non-null fields k0, k1 and so on."""
+
+    terms: tuple[str, ...]
+    types: tuple[str, ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame, terms: Sequence[str]) -> _SortKey:
+        kinds = [kind for _, kind in rows.selectExpr(*terms).dtypes]
+        typed = [
+            (f"unix_micros({term})", "bigint") if kind == "timestamp" else (term, kind)
+            for term, kind in zip(terms, kinds, strict=True)
+        ]
+        return cls(*zip(*typed, strict=True))
+
+    @property
+    def fields(self) -> list[str]:
+        return [f"k{place}" for place in range(len(self.terms))]
+
+    @property
+    def sql(self) -> str:
+        return f"struct({', '.join(map('{} AS {}'.format, self.terms, self.fields))})"
+
+    def prefix(self, length: int) -> _SortKey:
+        return _SortKey(self.terms[:length], self.types[:length])
+
+    def project(self, key: Key) -> Key:
+        return {field: key[field] for field in self.fields if field in key}
+
+    def look_up(self, keys: Sequence[Key], place: str) -> str:
+        """SQL for the entry of ``keys`` at ``place``, or null. Spark folds the array into one constant."""
+        encoded = json.dumps([self.project(key) for key in keys]).encode().hex()
+        struct = f"struct<{', '.join(map('{}: {}'.format, self.fields, self.types))}>"
+        return f"get(from_json(string(X'{encoded}'), 'array<{struct}>'), {place})"
 
 
 @dataclass(frozen=True, eq=False)
 class Slicing:
-    """The cut points of one ordering. Slice ``s`` starts at ``cuts[s - 1].at``."""
+    """The cuts of one ordering. Slice ``s + 1`` starts at ``cuts[s]`` and borrows the rows from ``leads[s]`` on."""
 
     ordering: Ordering
-    count: int = 1
-    lookback: int = 0
-    key: str | None = None
-    cuts: Column | None = None
+    key: _SortKey | None = None
+    cuts: Sequence[Key] = ()
+    leads: Sequence[Key] = ()
 
     @classmethod
     def plan(cls, rows: DataFrame, ordering: Ordering, lookback: int = 0, row_count: int | None = None) -> Slicing:
-        """Choose cuts from a sample of at most about ``MAX_SAMPLES`` sort keys.
+        """Choose cuts from a sample of at most about ``MAX_SAMPLES`` sort keys. Only the cuts are collected.
 
-        With a ``lookback``, for which the ordering must be free of ties, each cut also notes the sampled key
-        that many places earlier. Sampled rows are real rows, so at least ``lookback`` rows lie in between.
+        With a ``lookback``, for which the ordering must be free of ties, a cut's lead is the sampled key that many
+        places earlier. Sampled rows are real rows, so at least ``lookback`` rows lie in between.
         A ``row_count`` saves a scan. An upper bound will do, such as the count in a Parquet table's footers.
         """
         row_count = rows.count() if row_count is None else row_count
         wanted = slice_count(rows.sparkSession, row_count)
         if wanted == 1:
             return cls(ordering)
-        key, key_type = _sort_key(ordering.terms, [kind for _, kind in rows.selectExpr(*ordering.terms).dtypes])
-        fraction = min(wanted * SAMPLES_PER_SLICE, MAX_SAMPLES, row_count) / row_count
-        stride = f"greatest(int(ceil(size(keys) / {wanted})), {max(lookback, 1)})"
-        places = f"filter(transform(sequence(1, {wanted - 1}), n -> n * {stride}), i -> i < size(keys))"
-        cut_count, cuts = (
-            rows.sample(fraction=fraction, seed=0)
-            .selectExpr(f"sort_array(collect_list({key})) AS keys")
-            .selectExpr(f"transform({places}, i -> named_struct('at', keys[i], 'lead', keys[i - {lookback}])) AS cuts")
-            .selectExpr("size(cuts)", "to_json(cuts)")
+        key = _SortKey.of(rows, ordering.terms)
+        stride = f"greatest(size(keys) / {wanted}, {lookback + 1})"
+        places = f"filter(transform(sequence(1, {wanted - 1}), n -> int(n * {stride})), i -> i < size(keys))"
+        [chosen] = (
+            rows.sample(fraction=min(wanted * SAMPLES_PER_SLICE, MAX_SAMPLES, row_count) / row_count, seed=0)
+            .selectExpr(f"sort_array(collect_list({key.sql})) AS keys")
+            .selectExpr(f"to_json(transform({places}, i -> array(keys[i - {lookback}], keys[i])))")
             .first()
         )
-        cut_type = f"at: {key_type}, lead: {key_type}" if lookback else f"at: {key_type}"
-        return cls(ordering, cut_count + 1, lookback, key, F.from_json(F.lit(cuts), f"array<struct<{cut_type}>>"))
+        pairs, group_of = json.loads(chosen), key.prefix(len(ordering.groups)).project
+        # Rows of other groups need not be borrowed. A key with only the group's fields sorts before all its rows.
+        leads = [lead if group_of(lead) == group_of(cut) else group_of(cut) for lead, cut in pairs]
+        return cls(ordering, key, [cut for _, cut in pairs], leads if lookback else ())
+
+    @property
+    def count(self) -> int:
+        """The number of slices."""
+        return len(self.cuts) + 1
+
+    @property
+    def piece(self) -> tuple[str, ...]:
+        """The columns that identify a group's part of one slice."""
+        return (*self.ordering.groups, SLICE)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE`` and ``BORROWED`` to every row."""
-        columns = rows.columns
-        if self.count == 1:
-            return rows.selectExpr(*columns, f"posexplode(array(0)) AS ({BORROWED}, {SLICE})")
-        rows = rows.withColumns({"_cuts": self.cuts, "_key": F.expr(self.key)})
-        rows = with_sorted_position(rows, "_home", self.count - 1, lambda place: f"get(_cuts, {place}).at <= _key")
-        slices = "array(_home)"
-        if self.lookback:
-            leads_cut = f"_key >= get(_cuts, _home).lead AND {self._in_group_of_cut('_home')}"
-            slices = f"if({leads_cut}, array(_home, _home + 1), {slices})"
+        columns, slices = rows.columns, "array(0)"
+        if self.cuts:
+            keyed = rows.selectExpr("*", f"{self.key.sql} AS _key")
+            rows, slices = with_sorted_position(keyed, "_home", len(self.cuts), self._passes), "array(_home)"
+        if self.leads:
+            slices = f"if(_key >= {self.key.look_up(self.leads, '_home')}, array(_home, _home + 1), {slices})"
         # The generator also stops later filters on the slice from being expanded into the search's steps.
         return rows.selectExpr(*columns, f"posexplode({slices}) AS ({BORROWED}, {SLICE})")
 
     def straddling(self, assigned: DataFrame) -> DataFrame:
         """The rows whose group may continue in a neighbouring slice: at most two groups per slice."""
-        touches_cut = f"{self._in_group_of_cut(SLICE)} OR {self._in_group_of_cut(f'{SLICE} - 1')}"
-        return assigned.withColumn("_cuts", self.cuts).where(touches_cut).drop("_cuts")
+        if not self.ordering.groups:
+            return assigned
+        group = self.key.prefix(len(self.ordering.groups))
+        before, after = (group.look_up(self.cuts, place) for place in (f"{SLICE} - 1", SLICE))
+        return assigned.where(f"{group.sql} <=> {before} OR {group.sql} <=> {after}")
 
     def shuffle(self, assigned: DataFrame) -> DataFrame:
         """Give every slice a partition of its own. An input too small to cut is left to the window functions."""
-        return assigned.repartitionById(self.count, SLICE) if self.count > 1 else assigned
+        return assigned.repartitionById(self.count, SLICE) if self.cuts else assigned
 
     def over(self, frame: str = "") -> str:
         """The ``OVER`` clause for a group's rows inside one slice, in order."""
         return f"OVER (PARTITION BY {', '.join(self.piece)} ORDER BY {', '.join(self.ordering.by)} {frame})"
 
-    @property
-    def piece(self) -> tuple[str, ...]:
-        """The columns that identify a group's part of one slice."""
-        return (*self.ordering.groups, SLICE)
-
-    def _in_group_of_cut(self, cut_no: str) -> str:
-        same = [f"{name} <=> get(_cuts, {cut_no}).at.k{place}" for place, name in enumerate(self.ordering.groups)]
-        return f"({' AND '.join(same) or 'true'})"
+    def _passes(self, position: str, step: int) -> str:
+        # Each step of the search gets only the cuts that it can meet, so the plan holds every cut once.
+        return f"{self.key.look_up(self.cuts[step - 1 :: 2 * step], f'int({position} div {2 * step})')} <= _key"
