@@ -16,9 +16,10 @@ from hostpulse.plans.catalog import JOBS
 from hostpulse.session import build_session
 from hostpulse.sources.files import FORMATS, read_logs, store_table, summarize_log_files
 from hostpulse.sources.topics import open_topic, publish_logs
+from hostpulse.streaming.buffers import BufferedDetector
 from hostpulse.streaming.ingest import Ingest
 from hostpulse.streaming.monitor import ALERTS, CONSOLE, MONITOR, Monitor, WindowArchive
-from hostpulse.streaming.scoring import BufferedDetector, ModelAlerter, StreamScorer
+from hostpulse.streaming.scoring import ModelAlerter, StreamScorer
 
 CONSUMERS = ("monitor", "closed-windows", "ingest", "scores", "model-alerts", "buffers")
 
@@ -74,7 +75,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace, config: Config) -> No
             job = BufferedDetector(messages, folder, workflow.trained_detector(spark, args.output), config)
             job.run(args.seconds)
             job.finish()
-            job.statistics().show()
+            job.statistics().per_source.show()
 
 
 def _job(spark: SparkSession, args: argparse.Namespace, config: Config) -> None:

@@ -19,19 +19,15 @@ HISTOGRAM_BINS = 30
 def histogram(samples: DataFrame, groups: Sequence[str] = BY_MODEL, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal bins over each group's own score range, empty ones included. A constant score gets a range of width 1."""
     widen = "if(min(score) = max(score), 0.5D, 0D)"
-    ranged = with_group_stats(
-        samples.where(HAS_SCORE), groups, low=f"min(score) - {widen}", high=f"max(score) + {widen}"
-    )
+    extent = {"low": f"min(score) - {widen}", "high": f"max(score) + {widen}"}
     bin_no = f"int(least({bins - 1}, try_divide(score - low, high - low) * {bins}))"
+    filled_bins = "map_from_entries(collect_list(struct(bin_no, struct(samples, flagged))))"
     return (
-        ranged.groupBy(*groups, "low", "high", *named(bin_no=bin_no))
+        with_group_stats(samples.where(HAS_SCORE), groups, **extent)
+        .groupBy(*groups, *extent, *named(bin_no=bin_no))
         .agg(*named(samples="count(*)", flagged="count_if(y_pred = 1)"))
-        .groupBy(*groups, "low", "high")
-        .agg(
-            *named(
-                total="sum(samples)", filled="map_from_entries(collect_list(struct(bin_no, struct(samples, flagged))))"
-            )
-        )
+        .groupBy(*groups, *extent)
+        .agg(*named(total="sum(samples)", filled=filled_bins))
         .selectExpr("*", f"(high - low) / {bins} AS width", f"explode(sequence(0, {bins - 1})) AS bin_no")
         .selectExpr(
             *groups,
@@ -61,23 +57,21 @@ def flag_rate_by_count(
     """
     pane = math.gcd(size, stride)
     newest_start = f"pane_start div {stride} * {stride}"
+    per_pane = named(verdicts="count(*)", flags="sum(y_pred)", first="min(log_timestamp)", last="max(log_timestamp)")
+    per_window = named(
+        first_timestamp="min(first)",
+        last_timestamp="max(last)",
+        anomaly_rate=f"100D * sum(flags) / {size}",
+        verdicts="sum(verdicts)",
+    )
     return (
         running_flag_count(samples, groups)
         .groupBy(*groups, *named(pane_start=f"row_index div {pane} * {pane}"))
-        .agg(
-            *named(verdicts="count(*)", flags="sum(y_pred)", earliest="min(log_timestamp)", latest="max(log_timestamp)")
-        )
+        .agg(*per_pane)
         .selectExpr("*", f"explode(sequence({newest_start}, {newest_start} - {size}, -{stride})) AS start_index")
         .where(f"start_index >= 0 AND pane_start < start_index + {size}")
         .groupBy(*groups, "start_index")
-        .agg(
-            *named(
-                first_timestamp="min(earliest)",
-                last_timestamp="max(latest)",
-                anomaly_rate=f"100D * sum(flags) / {size}",
-                verdicts="sum(verdicts)",
-            )
-        )
+        .agg(*per_window)
         .where(f"verdicts = {size}")
         .drop("verdicts")
     )

@@ -47,22 +47,18 @@ def fault_recall(
 
 def quality_by_source(raw_scores: DataFrame, config: Config = DEFAULTS) -> DataFrame:
     """Scale, blend, threshold and evaluate the raw scores of per-source detectors, each source on its own."""
-    stored, measured = materialize_with(raw_scores.drop("row_id"), row_count="count(*)")
-    blended = with_ensemble_score(
-        scale_by_group(stored, ["source"]), config.weights
-    ).withColumnRenamed("is_anomaly", "y_true")
-    groups, top = ("source", "train_count"), RankedPercentile(config.detection.percentile)
-    return (
-        rank_scores(blended, groups, "ensemble_score", measured["row_count"], samples="true", **CLASS_TALLIES)
-        .groupBy(*groups)
-        .agg(
-            *named(
-                scored_count="sum(samples)",
-                total_anomalies="sum(positives)",
-                threshold=top.threshold,
-                predicted_anomalies=top.above("samples"),
-                tp=top.above("positives"),
-                auc_roc=AREAS["auc_roc"],
-            )
-        )
+    labelled = raw_scores.drop("row_id").withColumnRenamed("is_anomaly", "y_true")
+    stored, measured = materialize_with(labelled, count="count(*)")
+    blended = with_ensemble_score(scale_by_group(stored, ["source"]), config.weights)
+    groups = ("source", "train_count")
+    ranked = rank_scores(blended, groups, "ensemble_score", measured["count"], samples="true", **CLASS_TALLIES)
+    percentile = RankedPercentile(config.detection.percentile)
+    quality = named(
+        scored_count="sum(samples)",
+        total_anomalies="sum(positives)",
+        threshold=percentile.threshold,
+        predicted_anomalies=percentile.above("samples"),
+        tp=percentile.above("positives"),
+        auc_roc=AREAS["auc_roc"],
     )
+    return ranked.groupBy(*groups).agg(*quality)

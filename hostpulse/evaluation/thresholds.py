@@ -71,10 +71,12 @@ def best_thresholds(
         threshold = f"coalesce(({best}).threshold, {double(NEUTRAL_THRESHOLD)})"
         return f"struct('{objective}' AS objective, {threshold} AS threshold, ({best}).value AS objective_value)"
 
-    chosen = (
-        _sweep(samples, groups, THRESHOLD_COUNT).groupBy(*groups).agg(*named(choices=array(map(choice, objectives))))
+    return (
+        _sweep(samples, groups, THRESHOLD_COUNT)
+        .groupBy(*groups)
+        .agg(*named(choices=array(map(choice, objectives))))
+        .selectExpr(*groups, "inline(choices)")
     )
-    return chosen.selectExpr(*groups, "inline(choices)")
 
 
 def budget_efficiency(

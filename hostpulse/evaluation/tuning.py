@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -19,6 +19,8 @@ from hostpulse.storage import materialize_with
 _RESOLUTION = 25 << 16
 _FIRST_STRIDE = 1 << 16
 _TRIALS_PER_WAVE = 37
+# Between the points tried, the curve is assumed to be at most this many times steeper than it has shown itself.
+_SLOPE_MARGIN = 4
 
 
 def _share(part: int, whole: int) -> float:
@@ -62,27 +64,38 @@ def _propose(f1_by_point: dict[int, float], count: int) -> list[int]:
     """
     known = dict(f1_by_point)
     slope = max(abs(known[b] - known[a]) / (b - a) for a, b in pairwise(sorted(known)))
+
+    def promise(gap: tuple[int, int]) -> tuple[float, int]:
+        left, right = gap
+        return (known[left] + known[right] + _SLOPE_MARGIN * slope * (right - left)) / 2, right - left
+
     proposed = []
     for _ in range(count):
-        gaps = [(a, b) for a, b in pairwise(sorted(known)) if b - a > 1]
-        a, b = max(
-            gaps, key=lambda gap: (known[gap[0]] + known[gap[1]] + 4 * slope * (gap[1] - gap[0]), gap[1] - gap[0])
-        )
-        proposed.append((a + b) // 2)
-        known[proposed[-1]] = (known[a] + known[b]) / 2
+        left, right = max((gap for gap in pairwise(sorted(known)) if gap[1] - gap[0] > 1), key=promise)
+        middle = (left + right) // 2
+        known[middle] = (known[left] + known[right]) / 2
+        proposed.append(middle)
     return proposed
 
 
+def _per_series(values: Iterable[float]) -> str:
+    return f"{array(map(double, values))}[series]"
+
+
 class WeightTuner:
     """Scales the usable samples once, and then tries any number of weightings in shared passes over them."""
 
     def __init__(self, samples: DataFrame, percentile: float = DEFAULTS.detection.percentile) -> None:
-        usable = samples.where(f"{HAS_BOTH_SCORES} AND {HAS_LABEL}").select("sequence_raw", "isolation_raw", "y_true")
         stored, measured = materialize_with(
-            usable, count="count(*)", positives="count_if(y_true = 1)", **RANGE_AGGREGATES
+            samples.where(f"{HAS_BOTH_SCORES} AND {HAS_LABEL}").select("sequence_raw", "isolation_raw", "y_true"),
+            count="count(*)",
+            positives="count_if(y_true = 1)",
+            **RANGE_AGGREGATES,
         )
         self._scaled = ScoreRanges.measured(measured).scale(stored)
-        self._count, self._positives, self._percentile = measured["count"], measured["positives"], percentile
+        self._count = measured["count"]
+        self._positives = measured["positives"]
+        self._percentile = percentile
 
     def try_weights(self, candidates: Sequence[Weights]) -> list[Trial]:
         """One trial per candidate, each with its own exact threshold; none without samples.
@@ -91,23 +104,20 @@ class WeightTuner:
         """
         if not self._count:
             return []
-
-        def per_series(values: Sequence[float]) -> str:
-            return f"{array(map(double, values))}[series]"
-
-        sequence, isolation = per_series([w.sequence for w in candidates]), per_series(
-            [w.isolation for w in candidates]
-        )
-        scores = self._scaled.selectExpr("*", f"explode(sequence(0, {len(candidates) - 1})) AS series").selectExpr(
-            "series", "y_true", f"{sequence} * sequence_score + {isolation} * isolation_score AS value"
-        )
+        sequence = _per_series(weights.sequence for weights in candidates)
+        isolation = _per_series(weights.isolation for weights in candidates)
+        repeated = self._scaled.selectExpr("*", f"explode(sequence(0, {len(candidates) - 1})) AS series")
+        scores = repeated.selectExpr("*", f"{sequence} * sequence_score + {isolation} * isolation_score AS value")
         thresholds = exact_percentiles(scores, len(candidates), self._percentile, Extent(self._count, 0, 1))
-        flagged = scores.where(f"value > {per_series(thresholds)}").groupBy("series")
-        counts = flagged.agg(*named(tp="count_if(y_true = 1)", fp="count_if(y_true = 0)")).collect()
-        by_series = {row.series: (row.tp, row.fp) for row in counts}
+        flagged = (
+            scores.where(f"value > {_per_series(thresholds)}")
+            .groupBy("series")
+            .agg(*named(tp="count_if(y_true = 1)", fp="count_if(y_true = 0)"))
+        )
+        counts = {row.series: (row.tp, row.fp) for row in flagged.collect()}
         trials = []
         for series, (weights, threshold) in enumerate(zip(candidates, thresholds, strict=True)):
-            tp, fp = by_series.get(series, (0, 0))
+            tp, fp = counts.get(series, (0, 0))
             trials.append(Trial(weights, threshold, tp, fp, self._positives - tp, self._count - self._positives - fp))
         return trials
 

@@ -85,17 +85,16 @@ class Detector:
         self.require_fitted()
         return windows.score(METRICS, self.score_array, RAW_SCORES, keep, keep_unscored)
 
-    def detect(self, windows: Windows, keep: Sequence[str], percentile: float) -> DataFrame:
+    def detect(self, windows: Windows, keep: Sequence[str], percentile: float) -> ensemble.Verdicts:
         """Score all windows, scale the scores over all of them, and flag those above the ``percentile``."""
         return ensemble.judge_overall(self.raw_scores(windows, keep), self.weights, percentile)
 
     def calibrate(self, windows: Windows, percentile: float) -> Detector:
         """This detector with the score ranges of ``windows`` and their ``percentile`` as its fixed threshold."""
-        scaled = ensemble.scale_overall(self.raw_scores(windows, keep=[]))
-        if not scaled.count:
+        verdicts = self.detect(windows, [], percentile)
+        if not verdicts.count:
             raise NotEnoughDataError("there are no windows to calibrate on")
-        threshold = ensemble.ensemble_threshold(scaled, self.weights, percentile)
-        return replace(self, calibration=Calibration(scaled.ranges, threshold))
+        return replace(self, calibration=Calibration(verdicts.ranges, verdicts.threshold))
 
     def detect_calibrated(self, windows: Windows, keep: Sequence[str], keep_unscored: bool = False) -> DataFrame:
         """Like :meth:`detect`, but by the fixed ranges and threshold, so no window depends on another."""
@@ -115,29 +114,25 @@ class Detector:
             .ending_where(f"(rows_so_far - 1) - batch_no * {batch_size} >= {lead_in}")
         )
         batch = ("source", "batch_no")
-        judged = ensemble.judge_batches(
-            self.raw_scores(windows, [*batch, "is_anomaly"]), batch, self.weights, percentile
-        )
-        return judged.groupBy(*batch).agg(
-            *named(
-                record_count=f"count(*) + {lead_in}",
-                scored_count="count(*)",
-                threshold="max(threshold)",
-                anomaly_count="count_if(prediction = 1)",
-                hit_count="count_if(prediction = 1 AND is_anomaly = 1)",
-                anomaly_rate="100D * count_if(prediction = 1) / count(*)",
-            )
+        raw = self.raw_scores(windows, [*batch, "is_anomaly"])
+        summary = named(
+            record_count=f"count(*) + {lead_in}",
+            scored_count="count(*)",
+            threshold="max(threshold)",
+            anomaly_count="count_if(prediction = 1)",
+            hit_count="count_if(prediction = 1 AND is_anomaly = 1)",
+            anomaly_rate="100D * count_if(prediction = 1) / count(*)",
         )
+        return ensemble.judge_batches(raw, batch, self.weights, percentile).groupBy(*batch).agg(*summary)
 
 
 def prepare_training(readings: DataFrame, row_count: int, config: Config = DEFAULTS) -> tuple[Scaler, Windows]:
     """What an autoencoder is fitted on: the scaler of usable log rows, and their windows."""
-    scaler, windows = concurrently(
+    return concurrently(
         readings.sparkSession,
         lambda: fit_scaler(readings),
         lambda: source_windows(readings, config.model.window_length, row_count),
     )
-    return scaler, windows
 
 
 def fit_autoencoder(

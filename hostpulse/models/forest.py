@@ -105,9 +105,8 @@ def with_isolation_score(readings: DataFrame, scaler: Scaler, forest: Forest) ->
         return pa.array(forest.mean_path_lengths(scaler.apply(values)))
 
     score = f"pow(2, -mean_path_length / {double(forest.usual_path_length)})"
-    return readings.withColumn("mean_path_length", mean_path_length(*METRICS)).withColumn(
-        "isolation_score", F.expr(score)
-    )
+    with_paths = readings.withColumn("mean_path_length", mean_path_length(*METRICS))
+    return with_paths.withColumn("isolation_score", F.expr(score))
 
 
 def feature_shares(readings: DataFrame, scaler: Scaler, forest: Forest) -> DataFrame:

@@ -37,7 +37,8 @@ class _Unrolled:
     """A recurrent layer over all steps of a batch. It keeps what the backward pass needs, in reusable arrays."""
 
     def __init__(self, layer: Layer, steps: int, batch: int, for_training: bool) -> None:
-        self._layer, self._input_size = layer, layer.input_weights.shape[1]
+        self._layer = layer
+        self._input_size = layer.input_weights.shape[1]
         units, kind = layer.state_weights.shape[1], layer.biases.dtype
         # One matrix per gate, applied to input, state and 1. The logistic function is (tanh(x / 2) + 1) / 2, so
         # with halved weights one tanh serves all four gates.
@@ -50,7 +51,9 @@ class _Unrolled:
         if not for_training:
             # Without a backward pass, every step may overwrite the last one's gates and cells.
             work = np.lib.stride_tricks.as_strided(work, (steps + 1, *work.shape[1:]), (0, *work.strides[1:]))
-        self._gates, self._cells, self._squashed = work[:-1, :4], work[:, 4], work[:, 5]
+        self._gates = work[:-1, :4]
+        self._cells = work[:, 4]
+        self._squashed = work[:, 5]
 
     def forward(self, inputs: np.ndarray | float, state: State) -> tuple[np.ndarray, State]:
         """The layer's outputs and its final state."""

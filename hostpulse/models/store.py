@@ -38,7 +38,8 @@ class DetectorStore:
     """Saves a detector in ``folder``, and loads it whole or part by part."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
+        self._spark = spark
+        self._folder = folder
 
     def save(self, detector: Detector) -> None:
         """Replace what the folder holds. The settings go last, so a first save that broke off cannot be loaded."""

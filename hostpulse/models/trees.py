@@ -99,6 +99,42 @@ def _separate(tree_of: np.ndarray, features: np.ndarray, splits: np.ndarray, siz
     return [Tree(*(column[start:stop] for column in columns)) for start, stop in pairwise(bounds.tolist())]
 
 
+class _Leaves(NamedTuple):
+    """Per leaf: its tree and size, and per feature the intervals [first, stop) it covers and the splits above it."""
+
+    tree: np.ndarray
+    sizes: np.ndarray
+    first: np.ndarray
+    stop: np.ndarray
+    splits_passed: np.ndarray
+
+
+def _leaf_boxes(trees: Sequence[Tree], feature_count: int) -> tuple[list[np.ndarray], _Leaves]:
+    """Each feature's sorted split values, and the reachable leaves in terms of the intervals between them."""
+    features, splits, left, right, sizes = map(np.concatenate, zip(*trees, strict=True))
+    tree_of = np.repeat(np.arange(len(trees)), [len(tree.node_sizes) for tree in trees])
+    roots = np.searchsorted(tree_of, np.arange(len(trees)))
+    edges, edge_no = [], np.zeros(len(sizes), dtype=int)
+    for feature in range(feature_count):
+        values, edge_no[features == feature] = np.unique(splits[features == feature], return_inverse=True)
+        edges.append(values)
+
+    paths = np.zeros((len(sizes), 3, feature_count), dtype=np.int32)
+    first, stop, passed = paths.swapaxes(0, 1)
+    stop[roots] = [len(values) + 1 for values in edges]
+    parents = roots
+    while len(parents := parents[features[parents] != LEAF]):
+        feature, boundary, root = features[parents], edge_no[parents] + 1, roots[tree_of[parents]]
+        lower, upper = left[parents] + root, right[parents] + root
+        passed[parents, feature] += 1
+        paths[lower] = paths[upper] = paths[parents]
+        stop[lower, feature] = np.minimum(stop[lower, feature], boundary)
+        first[upper, feature] = np.maximum(first[upper, feature], boundary)
+        parents = np.concatenate([lower, upper])
+    is_leaf = (features == LEAF) & (first < stop).all(axis=1)
+    return edges, _Leaves(tree_of[is_leaf], sizes[is_leaf], *paths[is_leaf].swapaxes(0, 1))
+
+
 class _LeafIndex:
     """Finds the leaves of many readings in several trees by table look-ups (after Lucchese et al., 2015).
 
@@ -108,45 +144,35 @@ class _LeafIndex:
     """
 
     def __init__(self, trees: Sequence[Tree], feature_count: int) -> None:
-        features, splits, left, right, sizes = map(np.concatenate, zip(*trees, strict=True))
-        tree_of = np.repeat(np.arange(len(trees)), [len(tree.node_sizes) for tree in trees])
-        roots = np.searchsorted(tree_of, np.arange(len(trees)))
-        self._edges = [np.unique(splits[features == feature]) for feature in range(feature_count)]
-        edge_no = np.zeros(len(sizes), dtype=int)
-        for feature, edges in enumerate(self._edges):
-            edge_no[features == feature] = np.searchsorted(edges, splits[features == feature])
-
-        # Per node and feature: the intervals [first, stop) that reach the node, and the splits passed on the way.
-        paths = np.zeros((len(sizes), 3, feature_count), dtype=np.int32)
-        first, stop, passed = paths.swapaxes(0, 1)
-        stop[roots], parents = [len(edges) + 1 for edges in self._edges], roots
-        while len(parents := parents[features[parents] != LEAF]):
-            feature, boundary, root = features[parents], edge_no[parents] + 1, roots[tree_of[parents]]
-            lower, upper = left[parents] + root, right[parents] + root
-            passed[parents, feature] += 1
-            paths[lower] = paths[upper] = paths[parents]
-            stop[lower, feature] = np.minimum(stop[lower, feature], boundary)
-            first[upper, feature] = np.maximum(first[upper, feature], boundary)
-            parents = np.concatenate([lower, upper])
-
-        leaves = np.flatnonzero((features == LEAF) & (first < stop).all(axis=1))
-        bits = (np.arange(len(leaves)) - np.searchsorted(tree_of[leaves], tree_of[leaves])) % _WORD_BITS
+        self._edges, leaves = _leaf_boxes(trees, feature_count)
+        place_in_tree = np.arange(len(leaves.tree)) - np.searchsorted(leaves.tree, leaves.tree)
+        bits = place_in_tree % _WORD_BITS
         words = np.cumsum(bits == 0) - 1
+        word_count, masks = words[-1] + 1, np.uint64(1) << bits.astype(np.uint64)
+
         self._tables = []
         for feature, edges in enumerate(self._edges):
-            toggles = np.zeros((len(edges) + 2, words[-1] + 1), dtype=np.uint64)
-            for bound in (first, stop):
-                np.bitwise_xor.at(toggles, (bound[leaves, feature], words), np.uint64(1) << bits.astype(np.uint64))
+            toggles = np.zeros((len(edges) + 2, word_count), dtype=np.uint64)
+            np.bitwise_xor.at(toggles, (leaves.first[:, feature], words), masks)
+            np.bitwise_xor.at(toggles, (leaves.stop[:, feature], words), masks)
             self._tables.append(np.bitwise_xor.accumulate(toggles))
 
         # A word has a slot per bit and a last one, worth nothing, for when none of its bits is set.
-        self._first_slots = np.arange(words[-1] + 1) * (_WORD_BITS + 1)
-        slots, slot_count = self._first_slots[words] + bits, len(self._first_slots) * (_WORD_BITS + 1)
-        self.splits_passed, self.path_lengths = np.zeros((slot_count, feature_count), np.int32), np.zeros(slot_count)
-        self.splits_passed[slots] = passed[leaves]
-        self.path_lengths[slots] = passed[leaves].sum(axis=1) + expected_depth(sizes[leaves])
+        self._first_slots = np.arange(word_count) * (_WORD_BITS + 1)
+        slots = self._first_slots[words] + bits
+        self._path_lengths = np.zeros(word_count * (_WORD_BITS + 1))
+        self._path_lengths[slots] = leaves.splits_passed.sum(axis=1) + expected_depth(leaves.sizes)
+        self._leaf_slots = slots
+        self._splits_passed = leaves.splits_passed
+
+    def total_path_lengths(self, readings: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._path_lengths.take(slots).sum(axis=1) for slots in self._slots(readings)])
+
+    def visit_counts(self, readings: np.ndarray) -> np.ndarray:
+        arrivals = sum(np.bincount(slots.ravel(), minlength=len(self._path_lengths)) for slots in self._slots(readings))
+        return arrivals[self._leaf_slots] @ self._splits_passed
 
-    def slots(self, readings: np.ndarray) -> Iterator[np.ndarray]:
+    def _slots(self, readings: np.ndarray) -> Iterator[np.ndarray]:
         """For successive chunks of the readings, each reading's slot in every word."""
         intervals = [np.searchsorted(edges, values) for edges, values in zip(self._edges, readings.T, strict=True)]
         for start in range(0, max(len(readings), 1), _CHUNK_READINGS):
@@ -159,7 +185,8 @@ class Forest:
     """Isolation trees that score together. Only the trees travel to a task; it builds its own look-up tables."""
 
     def __init__(self, trees: Sequence[Tree], feature_count: int = len(METRICS)) -> None:
-        self.trees, self._feature_count = list(trees), feature_count
+        self.trees = list(trees)
+        self._feature_count = feature_count
         self.usual_path_length = max(float(expected_depth(self.trees[0].node_sizes[0])), 1.0)
 
     @cached_property
@@ -168,11 +195,7 @@ class Forest:
 
     def mean_path_lengths(self, readings: np.ndarray) -> np.ndarray:
         """Per scaled reading, the splits passed plus the leaf's expected depth, averaged over the trees."""
-        totals = (
-            np.concatenate([index.path_lengths.take(slots).sum(axis=1) for slots in index.slots(readings)])
-            for index in self._indexes
-        )
-        return sum(totals) / len(self.trees)
+        return sum(index.total_path_lengths(readings) for index in self._indexes) / len(self.trees)
 
     def scores(self, readings: np.ndarray) -> np.ndarray:
         """Isolation scores in (0, 1]; the sooner a reading is isolated, the larger."""
@@ -185,10 +208,4 @@ class Forest:
 
     def visit_counts(self, readings: np.ndarray) -> np.ndarray:
         """Per feature, how often the scaled ``readings`` pass a split on it."""
-        visits = np.zeros(self._feature_count, dtype=int)
-        for index in self._indexes:
-            arrivals = sum(
-                np.bincount(slots.ravel(), minlength=len(index.path_lengths)) for slots in index.slots(readings)
-            )
-            visits += arrivals @ index.splits_passed
-        return visits
+        return sum(index.visit_counts(readings) for index in self._indexes)

@@ -14,7 +14,7 @@ from hostpulse.operators.running import Running, with_running
 from hostpulse.operators.slicing import Ordering, Slicing
 from hostpulse.schemas import ARRIVAL, METRICS
 from hostpulse.sources.messages import LOG_FIELDS, parse_messages
-from hostpulse.storage import materialize_with
+from hostpulse.storage import materialize_with, require_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -32,17 +32,16 @@ ALLOWANCES = {"over_30_seconds": 30, "over_2_minutes": 120}
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Each distinct message, parsed, with its ``delivery_count``; a bad one has a ``reason`` and its ``raw_value``."""
-    missing = " + ".join(f"int({name} IS NULL)" for name in METRICS)
-    described = (
+    missing_metrics = " + ".join(f"int({name} IS NULL)" for name in METRICS)
+    value_bytes = "bigint(coalesce(octet_length(message_value), 0))"
+    return (
         parse_messages(messages)
-        .selectExpr(
-            "*", f"{missing} AS missing_metrics", "bigint(coalesce(octet_length(message_value), 0)) AS value_bytes"
-        )
+        .selectExpr("*", f"{missing_metrics} AS missing_metrics", f"{value_bytes} AS value_bytes")
         .selectExpr("*", f"{first_rule(REJECTIONS)} AS reason")
         .selectExpr("*", "if(reason IS NULL, NULL, message_value) AS raw_value")
+        .groupBy(*ARRIVAL, "message_key", *LOG_FIELDS, "reason", "missing_metrics", "value_bytes", "raw_value")
+        .agg(*named(delivery_count="count(*)"))
     )
-    columns = (*ARRIVAL, "message_key", *LOG_FIELDS, "reason", "missing_metrics", "value_bytes", "raw_value")
-    return described.groupBy(*columns).agg(*named(delivery_count="count(*)"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,6 +55,7 @@ class SortedMessages:
 
 def quarantine_messages(messages: DataFrame, folder: str) -> SortedMessages:
     """Write the good messages and the quarantine to separate subfolders in one pass, replacing earlier output."""
+    require_replaceable(messages.sparkSession, folder)
     counts = Observation()
     validated = validate_messages(messages).selectExpr("*", "if(reason IS NULL, 'good', 'quarantine') AS outcome")
     counters = named(**{reason: f"count_if(reason = '{reason}')" for reason in REJECTIONS})
@@ -68,21 +68,18 @@ def quarantine_messages(messages: DataFrame, folder: str) -> SortedMessages:
 
 def lateness_by_source(messages: DataFrame) -> DataFrame:
     """How far each source's messages lag behind the newest log time that the topic had delivered by then."""
-    timed = parse_messages(messages).where("log_timestamp IS NOT NULL")
-    distinct, measured = materialize_with(
-        timed.selectExpr(*ARRIVAL, "source", "unix_micros(log_timestamp) AS logged").distinct(), row_count="count(*)"
+    timed, measured = materialize_with(
+        parse_messages(messages)
+        .where("log_timestamp IS NOT NULL")
+        .selectExpr(*ARRIVAL, "source", "unix_micros(log_timestamp) AS logged")
+        .distinct(),
+        count="count(*)",
     )
-    beyond = {
-        name: f"count_if(newest - logged > {seconds * MICROS_PER_SECOND})" for name, seconds in ALLOWANCES.items()
-    }
+    in_arrival_order = Slicing.plan(timed, Ordering((), ARRIVAL), row_count=measured["count"])
+    beyond = {name: f"count_if(lag > {seconds * MICROS_PER_SECOND})" for name, seconds in ALLOWANCES.items()}
     return (
-        with_running(
-            distinct, Slicing.plan(distinct, Ordering((), ARRIVAL), **measured), newest=Running("max", "logged")
-        )
+        with_running(timed, in_arrival_order, newest=Running("max", "logged"))
+        .selectExpr("source", "newest - logged AS lag")
         .groupBy("source")
-        .agg(
-            *named(
-                message_count="count(*)", **beyond, max_lateness_seconds=f"max(newest - logged) / {MICROS_PER_SECOND}"
-            )
-        )
+        .agg(*named(message_count="count(*)", **beyond, max_lateness_seconds=f"max(lag) / {MICROS_PER_SECOND}"))
     )

@@ -59,26 +59,6 @@ class ScoreRanges:
         return _scaled(rows, **{name: double(value) for name, value in asdict(self).items()})
 
 
-@dataclass(frozen=True, eq=False)
-class ScaledScores:
-    """Stored rows whose scores are scaled by their own overall ``ranges``."""
-
-    rows: DataFrame
-    ranges: ScoreRanges
-    count: int
-
-    @property
-    def extent(self) -> Extent:
-        return Extent(self.count, 0.0, 1.0)
-
-
-def scale_overall(raw: DataFrame) -> ScaledScores:
-    """Min-max scale both scores over all rows. The raw scores are computed once."""
-    stored, measured = materialize_with(raw, count="count(*)", **RANGE_AGGREGATES)
-    ranges = ScoreRanges.measured(measured)
-    return ScaledScores(ranges.scale(stored), ranges, measured["count"])
-
-
 def scale_by_group(raw: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Min-max scale both scores within groups of any size."""
     return _scaled_by_range_columns(with_group_stats(raw, groups, **RANGE_AGGREGATES))
@@ -90,16 +70,26 @@ def with_ensemble_score(scaled: DataFrame, weights: Weights) -> DataFrame:
     return scaled.withColumn("ensemble_score", F.expr(blended))
 
 
-def ensemble_threshold(scaled: ScaledScores, weights: Weights, percentile: float) -> float | None:
-    """The exact percentile of the ensemble score; None without rows."""
-    return exact_percentile(with_ensemble_score(scaled.rows, weights), "ensemble_score", percentile, scaled.extent)
+@dataclass(frozen=True, eq=False)
+class Verdicts:
+    """``count`` judged ``rows``, with the ranges and the threshold (None without rows) that they were judged by."""
+
+    rows: DataFrame
+    count: int
+    ranges: ScoreRanges
+    threshold: float | None
+
 
+def judge_overall(raw: DataFrame, weights: Weights, percentile: float) -> Verdicts:
+    """Add the scaled scores, ``ensemble_score``, ``threshold`` and ``prediction``, all relative to the whole table.
 
-def judge_overall(raw: DataFrame, weights: Weights, percentile: float) -> DataFrame:
-    """Add the scaled scores, ``ensemble_score``, ``threshold`` and ``prediction``, all relative to the whole table."""
-    scaled = scale_overall(raw)
-    threshold = ensemble_threshold(scaled, weights, percentile)
-    return flag_above(with_ensemble_score(scaled.rows, weights), "ensemble_score", threshold)
+    The raw scores are computed once and stored; their ranges are taken on the way.
+    """
+    stored, measured = materialize_with(raw, count="count(*)", **RANGE_AGGREGATES)
+    ranges = ScoreRanges.measured(measured)
+    blended = with_ensemble_score(ranges.scale(stored), weights)
+    threshold = exact_percentile(blended, "ensemble_score", percentile, Extent(measured["count"], 0, 1))
+    return Verdicts(flag_above(blended, "ensemble_score", threshold), measured["count"], ranges, threshold)
 
 
 def judge_batches(raw: DataFrame, batch: Sequence[str], weights: Weights, percentile: float) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -53,23 +54,22 @@ SEVERITY_CHANCES = {"low": 0.3, "medium": 0.5, "high": 0.2}
 # A longer leak is expanded in runs of this many rows, by different tasks.
 RUN_ROWS = 65_536
 
+_EFFECT_TYPE = "struct<fault_id: bigint, factors: array<double>, caps: array<double>>"
+
+
+def _by_fault_type(metric: str, part: Callable[[Effect], str]) -> str:
+    """SQL for a ``part`` of the effect that the row's ``fault_type`` has on ``metric``."""
+    effects = {name: effects[metric] for name, effects in FAULT_EFFECTS.items() if metric in effects}
+    cases = " ".join(f"WHEN '{name}' THEN {part(effect)}" for name, effect in effects.items())
+    return f"CASE fault_type {cases} ELSE {part(Effect())} END"
 
-def _factor(metric: str, progress: str) -> str:
-    cases = (
-        f"WHEN '{name}' THEN {double(effects[metric].factor)} + {double(effects[metric].ramp)} * {progress}"
-        for name, effects in FAULT_EFFECTS.items()
-        if metric in effects
-    )
-    return f"CASE fault_type {' '.join(cases)} ELSE 1D END"
+
+def _factor(metric: str, progress: str = "progress") -> str:
+    return _by_fault_type(metric, lambda effect: f"{double(effect.factor)} + {double(effect.ramp)} * {progress}")
 
 
 def _cap(metric: str) -> str:
-    cases = (
-        f"WHEN '{name}' THEN {double(effects[metric].cap)}"
-        for name, effects in FAULT_EFFECTS.items()
-        if metric in effects
-    )
-    return f"CASE fault_type {' '.join(cases)} ELSE double('inf') END"
+    return _by_fault_type(metric, lambda effect: double(effect.cap))
 
 
 def _changed(metric: str, factor: str, cap: str) -> str:
@@ -84,11 +84,8 @@ def apply_point_fault(rows: DataFrame) -> DataFrame:
 def _leak_touches(logs: DataFrame, plan: DataFrame) -> DataFrame:
     """One row per leak and log row that it reaches, with the leak's ``progress`` there."""
     series = Ordering(("source",), TIME_ORDER_NULLS_LAST)
-    places = materialize(
-        with_row_index(logs.select("row_id", "source", "log_timestamp"), series, source_rows=Total("sum", "1")).drop(
-            "log_timestamp"
-        )
-    )
+    numbered = with_row_index(logs, series, source_rows=Total("sum", "1"))
+    places = materialize(numbered.select("row_id", "source", "row_index", "source_rows"))
     steps = (
         plan.where(f"fault_type = '{LEAK}' AND duration_rows > 0")
         .join(places, "row_id")
@@ -96,9 +93,8 @@ def _leak_touches(logs: DataFrame, plan: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, last_step, {RUN_ROWS})) AS run")
         .repartition("fault_id", "run")
         .selectExpr("*", f"explode(sequence(run, least(run + {RUN_ROWS - 1}, last_step))) AS step")
-        .selectExpr(
-            "fault_id", "fault_type", "source", "row_index + step AS row_index", "step / duration_rows AS progress"
-        )
+        .selectExpr("*", "step / duration_rows AS progress")
+        .selectExpr("fault_id", "fault_type", "progress", "source", "row_index + step AS row_index")
     )
     return join_groups(steps, places, ("source", "row_index")).select("row_id", "fault_id", "fault_type", "progress")
 
@@ -122,13 +118,9 @@ def _compose(effects: DataFrame, *keys: str) -> DataFrame:
 def overlay_faults(logs: DataFrame, plan: DataFrame) -> DataFrame:
     """Apply a fault plan in ``fault_id`` order. Effects compound; touched rows get label 1 and a ``fault_count``."""
     points = plan.where(IS_POINT_FAULT).selectExpr("row_id", "fault_id", "fault_type", "0D AS progress")
-    effect = (
-        f"cast(struct(fault_id, {array(_factor(name, 'progress') for name in METRICS)}, {array(map(_cap, METRICS))}) "
-        "AS struct<fault_id: bigint, factors: array<double>, caps: array<double>>) AS effect"
-    )
-    touches = points.unionByName(_leak_touches(logs, plan)).selectExpr(
-        "row_id", "fault_id", "1L AS fault_count", effect
-    )
+    factors, caps = array(map(_factor, METRICS)), array(map(_cap, METRICS))
+    effect = f"cast(struct(fault_id, {factors}, {caps}) AS {_EFFECT_TYPE}) AS effect"
+    touches = points.unionByName(_leak_touches(logs, plan)).selectExpr("*", "1L AS fault_count", effect)
     # A row that very many faults name is first composed within slices of the plan, then across them.
     by_slice = Slicing.plan(plan, Ordering((), ("fault_id",))).assign(touches)
     effects = _compose(_compose(by_slice, "row_id", SLICE), "row_id")

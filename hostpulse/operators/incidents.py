@@ -37,9 +37,8 @@ def open_incidents(incidents: DataFrame) -> DataFrame:
     These moments cut a source's time into numbered stretches. As in a segment tree, a ticket's run of stretches
     is a union of at most two aligned blocks per power of two, and a stretch lies in one block per power of two.
     """
-    boundaries = incident_spans(incidents).selectExpr(
-        "source", "incident_id", "explode(array(opens, closes)) AS moment"
-    )
+    spans = incident_spans(incidents)
+    boundaries = spans.selectExpr("source", "incident_id", "explode(array(opens, closes)) AS moment")
     ordering = Ordering(("source",), ("moment", "incident_id"))
     stretches = materialize(with_row_index(boundaries, ordering, "stretch", stretch_count=Total("sum", "1")))
 

@@ -1,9 +1,10 @@
-"""Joins on grouping columns, where null is a group like any other."""
+"""Combining tables: unions, and joins on grouping columns, where null is a group like any other."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,13 @@ BROADCAST_BYTES_SETTING = "spark.hostpulse.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
+def union_labelled(parts: Mapping[str | int, DataFrame], column: str) -> DataFrame:
+    """Stack tables or streams by column name. A first ``column`` tells the parts apart, by batch number for example."""
+    return reduce(
+        DataFrame.unionByName, (part.select(F.lit(label).alias(column), "*") for label, part in parts.items())
+    )
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match. The keys come back once, from the left side."""
     renamed = {key: f"_right_{key}" for key in keys}

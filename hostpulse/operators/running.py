@@ -110,6 +110,5 @@ def with_latest_fact(rows: DataFrame, facts: DataFrame, groups: Sequence[str], m
         allowMissingColumns=True,
     )
     ordering = Ordering(tuple(groups), ("_moment", "_is_row", "_tie"))
-    return with_running(timeline, ordering, _fact=Running("max", "fact")).where("_is_row").selectExpr(
-        *rows.columns, "_fact AS fact"
-    )
+    merged = with_running(timeline, ordering, _fact=Running("max", "fact"))
+    return merged.where("_is_row").selectExpr(*rows.columns, "_fact AS fact")

@@ -56,7 +56,8 @@ class Windows:
         """Lay out ``rows``, whose ``ordering`` has no ties. Any ``aggregates`` are added in the same pass."""
         slicing = Slicing.plan(rows, ordering, length - 1, row_count)
         ends_window = f"{BORROWED} = 0 AND row_number() {slicing.over()} >= {length}"
-        return cls(accumulate(rows, slicing, aggregates).withColumn(_ENDS_WINDOW, F.expr(ends_window)), slicing, length)
+        sliced = accumulate(rows, slicing, aggregates)
+        return cls(sliced.withColumn(_ENDS_WINDOW, F.expr(ends_window)), slicing, length)
 
     def rows(self) -> DataFrame:
         """Every input row once, with the added columns."""

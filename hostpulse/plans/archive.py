@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from hostpulse.functions.confusion import rates
 from hostpulse.functions.rules import any_rule, limit_rules
 from hostpulse.operators.alerts import ALERT_COLUMNS, raise_alerts
 from hostpulse.operators.incidents import incident_coverage
+from hostpulse.operators.joins import union_labelled
 from hostpulse.operators.summaries import count_labels, rounded, source_summary, window_summary
 from hostpulse.plans.inputs import archive
 from hostpulse.schemas import LOG_SCHEMA, METRICS
@@ -67,29 +68,30 @@ def export_log_table(spark: SparkSession, data_dir: str, output_dir: str | None
     """Export the archive as CSV, JSON and Parquet, and return what each of the three folders reads back as."""
     folder, logs = job_folder(spark, output_dir), archive(spark, data_dir)
     concurrently(spark, *(partial(files.write_folder, logs, f"{folder}/{name}", name) for name in files.FORMATS))
-    copies = (
-        files.read_folder(spark, f"{folder}/{name}", name, LOG_SCHEMA).selectExpr(f"'{name}' AS file_format", "*")
-        for name in files.FORMATS
-    )
-    return reduce(DataFrame.unionByName, copies)
-
-
-def _readable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    uploaded = read_table(spark, data_dir, "export_files")
-    uploads.report_rejected(uploaded)
-    return uploads.supported_files(uploaded)
+    copies = {name: files.read_folder(spark, f"{folder}/{name}", name, LOG_SCHEMA) for name in files.FORMATS}
+    return union_labelled(copies, "file_format")
 
 
-def union_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_export_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of all uploaded CSV and JSON files as one typed table, in which each file is a numbered batch."""
-    records = uploads.file_records(uploads.number_files(_readable_uploads(spark, data_dir)))
+    folder, uploaded = job_folder(spark, output_dir), read_table(spark, data_dir, "export_files")
+    records, _ = concurrently(
+        spark,
+        lambda: uploads.numbered_records(uploaded),
+        lambda: uploads.report_rejected(uploaded, f"{folder}/rejected"),
+    )
     return records.selectExpr("file_id", "record_no", "batch_id", "log_timestamp", *METRICS, "is_anomaly", "source")
 
 
 def export_files_source_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise the records of the uploaded files per source, store the summary and return what was stored."""
-    records = uploads.file_records(_readable_uploads(spark, data_dir))
-    return files.store_table(source_summary(records), f"{job_folder(spark, output_dir)}/summary")
+    folder, uploaded = job_folder(spark, output_dir), read_table(spark, data_dir, "export_files")
+    summary, _ = concurrently(
+        spark,
+        lambda: files.store_table(source_summary(uploads.file_records(uploaded)), f"{folder}/summary"),
+        lambda: uploads.report_rejected(uploaded, f"{folder}/rejected"),
+    )
+    return summary
 
 
 def rejected_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

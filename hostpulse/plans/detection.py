@@ -30,7 +30,7 @@ _VERDICT = ("sequence_score", "isolation_score", "ensemble_score", "threshold",
 
 def _detect(spark: SparkSession, data_dir: str, detector: Detector, config: Config) -> DataFrame:
     judged = detector.detect(detector.windows(archive(spark, data_dir)), _ROW, config.detection.percentile)
-    return judged.selectExpr(*_ROW, *_VERDICT)
+    return judged.rows.selectExpr(*_ROW, *_VERDICT)
 
 
 def _detect_calibrated(spark: SparkSession, data_dir: str, keep: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from hostpulse.config import DEFAULTS, Config
 from hostpulse.evaluation import dashboard, estimates, history, quality, thresholds
 from hostpulse.evaluation.samples import BY_MODEL, HAS_LABEL, HAS_SCORE
 from hostpulse.functions.times import utc_date
+from hostpulse.operators.joins import union_labelled
 from hostpulse.operators.ranks import group_percentiles
 from hostpulse.schemas import HISTORY_SCHEMA
 from hostpulse.session import concurrently, small_frame
@@ -120,14 +121,9 @@ def export_metrics_history(spark: SparkSession, data_dir: str, output_dir: str |
 
     def export(file_format: str) -> DataFrame:
         path = f"{folder}/{file_format}"
-        is_written = history.export_history(records, path, file_format)
-        copy = (
-            read_folder(spark, path, file_format, HISTORY_SCHEMA)
-            if is_written
-            else small_frame(spark, [], HISTORY_SCHEMA)
-        )
-        return copy.selectExpr(f"'{file_format}' AS file_format", "*")
-
-    return reduce(
-        DataFrame.unionByName, concurrently(spark, *(partial(export, name) for name in history.EXPORT_FORMATS))
-    )
+        if history.export_history(records, path, file_format):
+            return read_folder(spark, path, file_format, HISTORY_SCHEMA)
+        return small_frame(spark, [], HISTORY_SCHEMA)
+
+    copies = concurrently(spark, *(partial(export, name) for name in history.EXPORT_FORMATS))
+    return union_labelled(dict(zip(history.EXPORT_FORMATS, copies, strict=True)), "file_format")

@@ -7,29 +7,32 @@ To follow a live topic, give the classes in :mod:`hostpulse.streaming` that topi
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from hostpulse import workflow
 from hostpulse.config import DEFAULTS, Config
-from hostpulse.functions.sql import named
-from hostpulse.models.detector import fit_detector
+from hostpulse.models.detector import Detector, fit_detector
 from hostpulse.models.store import DetectorStore
 from hostpulse.operators.joins import join_groups
+from hostpulse.operators.readings import usable_readings
 from hostpulse.operators.summaries import WINDOW_KEY, aggregate_windows, rounded, source_summary
-from hostpulse.plans.inputs import archive, archived_readings, empty_if_nothing_to_fit
+from hostpulse.plans.inputs import archive, empty_if_nothing_to_fit
 from hostpulse.schemas import MESSAGE_ID
 from hostpulse.session import concurrently, spread
 from hostpulse.sources.tables import read_table, stream_table
 from hostpulse.sources.topics import open_topic, publish_logs
 from hostpulse.storage import job_folder
 from hostpulse.streaming import verdicts
+from hostpulse.streaming.buffers import BufferedDetector
 from hostpulse.streaming.ingest import Ingest
 from hostpulse.streaming.load_test import measure_monitor
 from hostpulse.streaming.monitor import ALERTS, MONITOR, Monitor, WindowArchive
 from hostpulse.streaming.replay import Replay
-from hostpulse.streaming.scoring import BufferedDetector, ModelAlerter, SequenceBuilder, StreamScorer
+from hostpulse.streaming.scoring import ModelAlerter, SequenceBuilder, StreamScorer
 from hostpulse.streaming.sinks import LiveTable
 
 
@@ -37,23 +40,22 @@ def _replay_topic(spark: SparkSession, data_dir: str, folder: str, segments: int
     return Replay.by_time(read_table(spark, data_dir, "log_messages"), "broker_timestamp", segments, f"{folder}/replay")
 
 
-def _detector_and_replay(spark: SparkSession, data_dir: str, folder: str, segments: int) -> list:
+def _detector_and_replay(spark: SparkSession, data_dir: str, folder: str, segments: int) -> tuple[Detector, Replay]:
     return concurrently(
         spark, DetectorStore(spark, data_dir).load, lambda: _replay_topic(spark, data_dir, folder, segments)
     )
 
 
-def _monitor_backlog(spark: SparkSession, data_dir: str, output_dir: str | None, config: Config) -> Monitor:
-    monitor = Monitor(stream_table(spark, data_dir, "log_messages"), job_folder(spark, output_dir), config)
-    monitor.run()
-    return monitor
+def _monitor_of_backlog(spark: SparkSession, data_dir: str, output_dir: str | None, config: Config) -> Monitor:
+    return Monitor(stream_table(spark, data_dir, "log_messages"), job_folder(spark, output_dir), config)
 
 
 def stream_monitor_and_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
     """Run the monitor and the alerts over the topic. Returns the final windows with the alerts written for each."""
-    monitor = _monitor_backlog(spark, data_dir, output_dir, config)
+    monitor = _monitor_of_backlog(spark, data_dir, output_dir, config)
+    monitor.run()
     length, slide = config.monitor.window_seconds, config.monitor.slide_seconds
     alerts = aggregate_windows(monitor.alerts(), length, slide, alert_count="count(*)").drop("window_end")
     return join_groups(rounded(monitor.windows()), alerts, WINDOW_KEY, "left").fillna({"alert_count": 0})
@@ -63,12 +65,11 @@ def stream_progress_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
     """Run the monitor and the alerts, and report for each what it took in, what it gave out and whether it failed."""
-    monitor = _monitor_backlog(spark, data_dir, output_dir, config)
-    facts = monitor.progress.read().selectExpr("query_name", "input_rows", "0L AS result_rows", "error")
-    for name, result in {MONITOR: monitor.windows(), ALERTS: monitor.alert_topic.read()}.items():
-        facts = facts.union(result.selectExpr(f"'{name}'", "0L", "count(*)", "NULL"))
-    report = named(input_rows="sum(input_rows)", result_rows="sum(result_rows)", failed="count(error) > 0")
-    return facts.groupBy("query_name").agg(*report)
+    monitor = _monitor_of_backlog(spark, data_dir, output_dir, config)
+    # A failure is logged and recorded with the progress, and this job's purpose is to show it.
+    with suppress(StreamingQueryException):
+        monitor.run()
+    return monitor.health()
 
 
 def stream_alerts_to_topic(
@@ -189,7 +190,7 @@ def stream_processing_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
     """The closing statistics of buffered detection per source: messages processed, anomalies and errors."""
-    return _detect_in_buffers(spark, data_dir, output_dir, config).statistics()
+    return _detect_in_buffers(spark, data_dir, output_dir, config).statistics().per_source
 
 
 @empty_if_nothing_to_fit(
@@ -200,11 +201,10 @@ def train_then_stream_detection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
     """Train and calibrate a detector on the whole archive, store it, and score the topic with the stored copy."""
-    folder, readings = job_folder(spark, output_dir), archived_readings(spark, data_dir)
+    folder, logs = job_folder(spark, output_dir), archive(spark, data_dir)
 
     def train() -> None:
-        row_count = readings.count()
-        workflow.calibrate(readings, fit_detector(readings, config, row_count), folder, config, row_count)
+        workflow.calibrate(logs, fit_detector(usable_readings(logs), config), folder, config)
 
     _, replay = concurrently(spark, train, lambda: _replay_topic(spark, data_dir, folder, segments=2))
     job = StreamScorer(replay.stream(), folder, workflow.trained_detector(spark, folder))
@@ -219,7 +219,7 @@ def _keep_current(
     row_id: str,
     aggregate: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
-    output_dir: str | None
+    output_dir: str | None,
 ) -> DataFrame:
     """Land ``rows`` in three deliveries, update a stored aggregate after each, and return its final state."""
     folder = job_folder(rows.sparkSession, output_dir)

@@ -53,7 +53,7 @@ def weighted_ensemble_flags(spark: SparkSession, data_dir: str, config: Config =
     """Blend the two scores by the configured weights and flag the samples above the percentile."""
     raw = _samples(spark, data_dir).where(HAS_BOTH_SCORES).selectExpr("tuning_id", "sequence_raw", "isolation_raw")
     judged = judge_overall(raw, config.weights, config.detection.percentile)
-    return judged.selectExpr("tuning_id", "ensemble_score", "threshold", "prediction")
+    return judged.rows.selectExpr("tuning_id", "ensemble_score", "threshold", "prediction")
 
 
 def batch_percentile_thresholds(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -41,19 +42,21 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of files that are too small for Spark to split that far. Other scans are unchanged."""
+    """Deal out files that are too small to occupy even half the cores. Other scans are unchanged."""
     spark, files = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    is_small = 0 < len(files) < cores and sum(file_bytes(spark, file) for file in files) < cores * _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores) if is_small else rows
+    if not 0 < len(files) <= cores / 2:
+        return rows
+    splits = sum(math.ceil(file_bytes(spark, file) / _SMALLEST_SPLIT_BYTES) for file in files)
+    return rows.repartition(cores) if splits <= cores / 2 else rows
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent Spark actions together, in the caller's job group, and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
-        return [future.result() for future in futures]
+        return tuple(future.result() for future in futures)
 
 
 @contextmanager

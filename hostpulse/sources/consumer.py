@@ -47,7 +47,8 @@ class BoundedConsumer:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
+        self._spark = spark
+        self._folder = folder
 
     def run(self, messages: DataFrame, max_records: int = 1000) -> int:
         """Consume up to ``max_records`` distinct messages, from the earliest one at first. Returns the run's number."""

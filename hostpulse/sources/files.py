@@ -12,6 +12,7 @@ from hostpulse.functions.times import ISO_UTC, parse_iso_time
 from hostpulse.operators.readings import with_finite
 from hostpulse.operators.summaries import source_summary
 from hostpulse.schemas import LOG_SCHEMA
+from hostpulse.storage import require_replaceable
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -42,6 +43,7 @@ def _unused_null_marker() -> dict[str, str]:
 def write_folder(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Export ``rows``, replacing an earlier export. NaN and infinite numbers are written as missing."""
     name = check_format(file_format)
+    require_replaceable(rows.sparkSession, path)
     cleaned = with_finite(rows, [column for column, kind in rows.dtypes if kind == "double"])
     cleaned.write.options(**_OWN_FILES[name]).save(path, format=name, mode="overwrite")
 
@@ -52,40 +54,42 @@ def read_folder(spark: SparkSession, path: str, file_format: str, schema: str |
     return spark.read.options(**_OWN_FILES[name], **_unused_null_marker()).load(path, format=name, schema=schema)
 
 
+def _read_as_found(spark: SparkSession, path: str, name: str) -> DataFrame:
+    if name == "csv":
+        return spark.read.options(**_CSV, **_unused_null_marker(), enforceSchema="false").csv(path)
+    if name == "json":
+        times_as_text = LOG_SCHEMA.replace("log_timestamp timestamp", "log_timestamp string, timestamp string")
+        return spark.read.schema(times_as_text).json(path)
+    # Read as instants, times without a zone are UTC; a cast would apply the session's zone.
+    with_instants = spark.read.parquet(path).schema.toDDL().replace(" TIMESTAMP_NTZ", " TIMESTAMP")
+    return spark.read.schema(with_instants).parquet(path)
+
+
 def read_logs(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read log files of any origin into the log schema.
 
     Columns are matched by name, and ``timestamp`` is accepted for ``log_timestamp``. Absent and invalid values
     are null. CSV files need one common header; a JSON line holds a record or an array of records.
     """
-    name = check_format(file_format)
-    if name == "csv":
-        found = spark.read.options(**_CSV, **_unused_null_marker(), enforceSchema="false").csv(path)
-    elif name == "json":
-        fields = LOG_SCHEMA.replace("log_timestamp timestamp", "log_timestamp string, timestamp string")
-        found = spark.read.schema(fields).json(path)
-    else:
-        found = spark.read.parquet(path)
-        if "timestamp_ntz" in dict(found.dtypes).values():
-            as_utc = found.schema.toDDL().replace(" TIMESTAMP_NTZ", " TIMESTAMP")
-            found = spark.read.schema(as_utc).parquet(path)
-    types = dict(found.dtypes)
+    found = _read_as_found(spark, path, check_format(file_format))
+    found_types = dict(found.dtypes)
 
     def converted(column: str, kind: str) -> str:
-        if column not in types:
+        if column not in found_types:
             return f"cast(NULL AS {kind})"
-        is_time_as_text = (kind, types[column]) == ("timestamp", "string")
-        return parse_iso_time(f"`{column}`", "T ") if is_time_as_text else f"try_cast(`{column}` AS {kind})"
+        if kind == "timestamp" and found_types[column] == "string":
+            return parse_iso_time(f"`{column}`", separators="T ")
+        return f"try_cast(`{column}` AS {kind})"
 
-    columns = {
-        field.name: converted(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(LOG_SCHEMA)
-    }
+    wanted = StructType.fromDDL(LOG_SCHEMA)
+    columns = {field.name: converted(field.name, field.dataType.simpleString()) for field in wanted}
     columns["log_timestamp"] = f"coalesce({columns['log_timestamp']}, {converted('timestamp', 'timestamp')})"
     return found.selectExpr(*(f"{value} AS {column}" for column, value in columns.items()))
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet, replacing earlier output, and return the stored table."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -101,9 +101,8 @@ class KafkaTopic:
         return from_kafka(self.spark.read.format("kafka").options(**self.consumer_options("earliest")).load())
 
     def stream(self) -> DataFrame:
-        return from_kafka(
-            self.spark.readStream.format("kafka").options(**self.consumer_options(self.starting_offsets)).load()
-        )
+        options = self.consumer_options(self.starting_offsets)
+        return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
         to_kafka(messages).write.format("kafka").options(**self.producer_options()).save()
@@ -183,10 +182,6 @@ def publish_logs(logs: DataFrame, topic: Topic, key_column: str | None = "source
     counters = named(produced=f"count_if({fits})", failed=f"count_if(NOT {fits})")
     topic.publish(encode_logs(logs, key_column).observe(counts, *counters).where(fits))
     report = PublishReport(**counts.get)
-    log.log(
-        logging.WARNING if report.failed else logging.INFO,
-        "produced %d messages, %d failed",
-        report.produced,
-        report.failed,
-    )
+    level = logging.WARNING if report.failed else logging.INFO
+    log.log(level, "produced %d messages, %d failed", report.produced, report.failed)
     return report

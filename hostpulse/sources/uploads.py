@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from hostpulse.functions.numeric import finite
-from hostpulse.functions.sql import text
+from hostpulse.functions.sql import named, text
 from hostpulse.functions.times import parse_iso_time
 from hostpulse.operators.running import with_row_index
 from hostpulse.operators.slicing import Ordering
 from hostpulse.schemas import METRIC_FIELDS, METRICS
+from hostpulse.session import spread
+from hostpulse.sources.files import store_table
 from hostpulse.sources.json_objects import json_text, with_json_objects
 
 log = logging.getLogger(__name__)
@@ -33,43 +35,37 @@ def _has_format(*names: str) -> str:
 IS_SUPPORTED = _has_format("csv", "json")
 
 
-def supported_files(files: DataFrame) -> DataFrame:
-    """The CSV and JSON files."""
-    return files.where(IS_SUPPORTED)
-
-
 def rejected_files(files: DataFrame) -> DataFrame:
-    """The id, format and size of every other file."""
+    """The id, format and size of every file that is neither CSV nor JSON."""
     size = "bigint(coalesce(octet_length(file_text), 0)) AS file_bytes"
     return files.where(f"({IS_SUPPORTED}) IS NOT TRUE").selectExpr("file_id", "file_format", size)
 
 
-def report_rejected(files: DataFrame) -> int:
-    """Log and return how many files cannot be read; :func:`rejected_files` lists them."""
-    count = rejected_files(files).count()
-    if count:
-        log.warning("rejected %d uploaded files that are neither CSV nor JSON", count)
+def report_rejected(files: DataFrame, path: str) -> int:
+    """Store the list of the files that cannot be read at ``path``, and log and return their number."""
+    counted = Observation()
+    store_table(rejected_files(files).observe(counted, *named(count="count(*)")), path)
+    if count := counted.get["count"]:
+        log.warning("rejected %d uploaded files that are neither CSV nor JSON; they are listed in %s", count, path)
     return count
 
 
-def number_files(files: DataFrame) -> DataFrame:
-    """Add ``batch_id``: the file's place, from 0, by ascending ``file_id``."""
-    return with_row_index(files, Ordering((), ("file_id",)), "batch_id")
+def _csv_fields(line: str) -> str:
+    unquoted = f"""if(startswith(f, '"'), replace(regexp_extract(f, {text(_QUOTED)}, 1), '""', '"'), f)"""
+    return f"transform(regexp_extract_all(concat(',', {line}), {_CSV_FIELD}, 1), f -> {unquoted})"
 
 
 def _csv_records(files: DataFrame, keep: list[str]) -> DataFrame:
-    def fields(line: str) -> str:
-        unquoted = f"""if(startswith(f, '"'), replace(regexp_extract(f, {text(_QUOTED)}, 1), '""', '"'), f)"""
-        return f"transform(regexp_extract_all(concat(',', {line}), {_CSV_FIELD}, 1), f -> {unquoted})"
+    """Every file has a header of its own, which ``from_csv`` with its fixed schema cannot follow."""
+
+    def by_header(name: str) -> str:
+        return f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '') AS {name}"
 
-    by_header = (
-        f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '') AS {name}" for name in RECORD_FIELDS
-    )
     return (
-        files.selectExpr("*", f"{fields('get(lines, 0)')} AS header")
+        files.selectExpr("*", f"{_csv_fields('get(lines, 0)')} AS header")
         .selectExpr(*keep, "header", "posexplode(slice(lines, 2, size(lines))) AS (line_no, line)")
-        .selectExpr("*", f"{fields('line')} AS fields")
-        .selectExpr(*keep, "line_no", *by_header)
+        .selectExpr("*", f"{_csv_fields('line')} AS fields")
+        .selectExpr(*keep, "line_no", *map(by_header, RECORD_FIELDS))
         .selectExpr(
             *keep,
             "line_no",
@@ -108,7 +104,7 @@ def file_records(files: DataFrame) -> DataFrame:
     """
     keep = [name for name in files.columns if name not in ("file_format", "file_text")]
     lines = f"filter(split(file_text, {_LINE_BREAK}), line -> line RLIKE {_NOT_BLANK}) AS lines"
-    csv, json = (files.where(_has_format(name)).selectExpr(*keep, lines) for name in ("csv", "json"))
+    csv, json = (spread(files.where(_has_format(name))).selectExpr(*keep, lines) for name in ("csv", "json"))
     return (
         _csv_records(csv, keep)
         .unionByName(_json_records(json, keep))
@@ -121,3 +117,9 @@ def file_records(files: DataFrame) -> DataFrame:
             "source",
         )
     )
+
+
+def numbered_records(files: DataFrame) -> DataFrame:
+    """:func:`file_records` with a ``batch_id``: the file's place among the CSV and JSON files, from 0, by id."""
+    numbers = with_row_index(files.where(IS_SUPPORTED).select("file_id"), Ordering((), ("file_id",)), "batch_id")
+    return file_records(files).join(numbers, "file_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from typing import Any
@@ -13,6 +14,9 @@ from hostpulse.functions.sql import named
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Data files, markers and partition folders.
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_)|\w+=")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -71,6 +75,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse an output path that holds anything but earlier Spark output, so that a slip cannot destroy files."""
+    foreign = [name for name in child_names(spark, folder) if not _SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not the output of an earlier run")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     file_system, location = _resolve(spark, folder)

@@ -27,7 +27,8 @@ class Ingest:
     """
 
     def __init__(self, messages: DataFrame, folder: str) -> None:
-        self._spark, self._folder = messages.sparkSession, folder
+        self._spark = messages.sparkSession
+        self._folder = folder
         self._parsed = parse_messages(messages).selectExpr(
             *MESSAGE_ID,
             "broker_timestamp",

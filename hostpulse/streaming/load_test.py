@@ -39,13 +39,12 @@ def measure_monitor(
             time.sleep(max(start + run_seconds * len(released) / segments - time.monotonic(), 0))
     monitor.progress.record(queries)
     segment = "row_number() OVER (PARTITION BY query_name ORDER BY micro_batch) - 1"
+    release_time = f"get(cast({array(map(double, released))} AS array<double>), {segment})"
     committed = f"unix_micros(started_at) / {MICROS_PER_SECOND} + duration_seconds"
     return (
         monitor.progress.read()
         .where("input_rows > 0")
-        .selectExpr(
-            "*", f"{committed} - get(cast({array(map(double, released))} AS array<double>), {segment}) AS latency"
-        )
+        .selectExpr("*", f"{committed} - {release_time} AS latency")
         .groupBy("query_name")
         .agg(
             *named(

@@ -15,7 +15,8 @@ from hostpulse.operators.summaries import WINDOW_KEY, rounded, window_summary
 from hostpulse.schemas import METRIC_FIELDS
 from hostpulse.sources.messages import DEFAULT_SOURCE, decode_records, encode_records, parse_messages
 from hostpulse.sources.topics import open_topic
-from hostpulse.streaming.runner import Output, ProgressLog, run_outputs
+from hostpulse.streaming.progress import ProgressLog
+from hostpulse.streaming.runner import Output, run_outputs
 from hostpulse.streaming.sinks import UpsertTable, console_writer
 
 MONITOR, ALERTS, CONSOLE = "monitor", "alerts", "console"
@@ -42,7 +43,9 @@ class Monitor:
     """
 
     def __init__(self, messages: DataFrame, folder: str, config: Config = DEFAULTS) -> None:
-        self.spark, self.folder, self._config = messages.sparkSession, folder, config
+        self.spark = messages.sparkSession
+        self.folder = folder
+        self._config = config
         self._logs = parse_messages(messages)
         self.alert_topic = open_topic(self.spark, config.topics, config.topics.alerts, folder)
         self.progress = ProgressLog(self.spark, f"{folder}/progress")
@@ -69,17 +72,25 @@ class Monitor:
         """The content of the alert topic, decoded."""
         return decode_records(self.alert_topic.read(), ALERT_SCHEMA)
 
+    def health(self) -> DataFrame:
+        """Per output: the rows it took in, the rows of its result, and whether it has failed."""
+        facts = self.progress.read().selectExpr("query_name", "input_rows", "0L AS result_rows", "error")
+        for name, result in {MONITOR: self.windows(), ALERTS: self.alert_topic.read()}.items():
+            size = result.selectExpr(f"'{name}' AS query_name", "0L AS input_rows", "count(*) AS result_rows")
+            facts = facts.unionByName(size, allowMissingColumns=True)
+        report = named(input_rows="sum(input_rows)", result_rows="sum(result_rows)", failed="count(error) > 0")
+        return facts.groupBy("query_name").agg(*report)
+
     def reconcile(self, published: DataFrame) -> DataFrame:
         """Per source, the ``published`` log rows next to what the windows and the alerts made of them."""
-        produced = published.groupBy(*named(source=f"coalesce(source, '{DEFAULT_SOURCE}')")).agg(
-            *named(produced_count="count(*)")
-        )
         in_windows = named(
             window_records="sum(record_count)",
             window_anomalies="sum(anomaly_count)",
-            max_response_time="max(max_response_time)"
+            max_response_time="max(max_response_time)",
         )
         by_type = {column: f"count_if(alert_type = '{alert_type}')" for alert_type, column in _ALERT_COUNTS.items()}
+        sources = published.selectExpr(f"coalesce(source, '{DEFAULT_SOURCE}') AS source")
+        produced = sources.groupBy("source").agg(*named(produced_count="count(*)"))
         windows = self.windows().groupBy("source").agg(*in_windows)
         alerts = self.alerts().groupBy("source").agg(*named(**by_type))
         joined = join_groups(join_groups(produced, windows, ["source"], "left"), alerts, ["source"], "left")
@@ -92,8 +103,7 @@ class Monitor:
 
     @cached_property
     def _window_table(self) -> UpsertTable:
-        schema = self._window_updates.schema.toNullable().toDDL()
-        return UpsertTable(self.spark, f"{self.folder}/windows", schema, WINDOW_KEY)
+        return UpsertTable(self.spark, f"{self.folder}/windows", self._window_updates.schema, WINDOW_KEY)
 
     @cached_property
     def _alert_messages(self) -> DataFrame:
@@ -108,7 +118,9 @@ class WindowArchive:
     """
 
     def __init__(self, messages: DataFrame, folder: str, config: Config = DEFAULTS) -> None:
-        self._spark, self._folder, self._path = messages.sparkSession, folder, f"{folder}/closed_windows"
+        self._spark = messages.sparkSession
+        self._folder = folder
+        self._path = f"{folder}/closed_windows"
         length, lateness = config.monitor.window_seconds, config.monitor.lateness_seconds
         self._closed = rounded(window_summary(parse_messages(messages), length, lateness_seconds=lateness))
 

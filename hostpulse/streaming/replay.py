@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
-from hostpulse.storage import child_names, make_folder, move
+from hostpulse.storage import child_names, exists, make_folder, move
+
+log = logging.getLogger(__name__)
 
 
 class Replay:
@@ -16,11 +19,17 @@ class Replay:
     """
 
     def __init__(self, rows: DataFrame, segment: str, folder: str) -> None:
-        """``segment`` is SQL for the number of a row's segment; ``folder`` must not hold an earlier replay."""
-        self._spark, self._schema = rows.sparkSession, rows.schema
-        self._pending, self._released = f"{folder}/pending", f"{folder}/released"
-        rows.selectExpr("*", f"{segment} AS segment").write.parquet(self._pending, partitionBy="segment")
-        make_folder(self._spark, self._released)
+        """``segment`` is SQL for the number of a row's segment. A replay that ``folder`` holds already is resumed."""
+        self._spark = rows.sparkSession
+        self._schema = rows.schema
+        self._pending = f"{folder}/pending"
+        self._released = f"{folder}/released"
+        if exists(self._spark, self._released):
+            log.info("resuming the replay in %s", folder)
+        else:
+            segmented = rows.selectExpr("*", f"{segment} AS segment")
+            segmented.write.parquet(self._pending, mode="overwrite", partitionBy="segment")
+            make_folder(self._spark, self._released)
 
     @classmethod
     def by_time(cls, rows: DataFrame, timestamp: str, segments: int, folder: str) -> Replay:
@@ -48,5 +57,7 @@ class Replay:
 
     def through(self, run: Callable[[], object]) -> None:
         """Call a job's ``run`` after each release. Every segment is then one micro-batch, after a full restart."""
+        if child_names(self._spark, self._released):
+            run()
         for _ in self.releases():
             run()

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import logging
 import math
 import time
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
-from dataclasses import astuple, dataclass
-from datetime import datetime
+from contextlib import ExitStack, contextmanager, suppress
+from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hostpulse.session import session_defaults, small_frame
-from hostpulse.storage import make_folder
+from hostpulse.session import session_defaults
+from hostpulse.streaming.progress import ProgressLog
 
-log = logging.getLogger(__name__)
+HEALTH_CHECK_SECONDS = 1
+PROGRESS_SECONDS = 10
 
-POLL_SECONDS = 10
+Queries = Mapping[str, StreamingQuery]
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,87 +28,46 @@ class Output:
     writer: DataStreamWriter
     trigger_seconds: float = 0
 
-
-@dataclass(frozen=True)
-class ProgressRecord:
-    """One micro-batch of one output or, if ``error`` is set, the failure that ended the output."""
-
-    query_name: str
-    micro_batch: int | None = None
-    started_at: datetime | None = None
-    duration_seconds: float | None = None
-    input_rows: int = 0
-    rows_per_second: float | None = None
-    error: str | None = None
-
-
-class ProgressLog:
-    """A table of :class:`ProgressRecord` rows that grows as the outputs run."""
-
-    SCHEMA = (
-        "query_name string, micro_batch bigint, started_at timestamp, duration_seconds double, "
-        "input_rows bigint, rows_per_second double, error string"
-    )
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self._path = spark, path
-        self._last_recorded: dict[str, int] = {}
-
-    def record(self, queries: Mapping[str, StreamingQuery]) -> None:
-        """Store and log the micro-batches finished since the last call, and any failure."""
-        records = [record for name, query in queries.items() for record in self._news(name, query)]
-        if records:
-            rows = small_frame(self._spark, map(astuple, records), self.SCHEMA)
-            rows.coalesce(1).write.parquet(self._path, mode="append")
-
-    def read(self) -> DataFrame:
-        """The records of all runs."""
-        make_folder(self._spark, self._path)
-        return self._spark.read.schema(self.SCHEMA).parquet(self._path)
-
-    def _news(self, name: str, query: StreamingQuery) -> Iterator[ProgressRecord]:
-        for progress in query.recentProgress:
-            if "addBatch" in progress.durationMs and progress.batchId > self._last_recorded.get(name, -1):
-                self._last_recorded[name] = progress.batchId
-                rows, rate = progress.numInputRows, progress.processedRowsPerSecond
-                log.info("%s: micro-batch %d took in %d rows at %.0f rows/s", name, progress.batchId, rows, rate)
-                seconds = progress.durationMs["triggerExecution"] / 1000
-                yield ProgressRecord(
-                    name, progress.batchId, datetime.fromisoformat(progress.timestamp), seconds, rows, rate
-                )
-        if failure := query.exception():
-            log.error("%s is no longer active: %s", name, failure)
-            yield ProgressRecord(name, error=str(failure))
+    def start(self, checkpoint: str, live: bool) -> StreamingQuery:
+        """Unless it is ``live``, the query takes what is available now and then ends by itself."""
+        pause = f"{int(self.trigger_seconds * 1000)} milliseconds"
+        writer = self.writer.trigger(processingTime=pause) if live else self.writer.trigger(availableNow=True)
+        return writer.start(checkpointLocation=checkpoint)
 
 
 @contextmanager
-def started(
-    spark: SparkSession, folder: str, outputs: Mapping[str, Output], live: bool
-) -> Iterator[dict[str, StreamingQuery]]:
-    """Run the outputs, each with a checkpoint of its own in ``folder``, and stop them all when the block ends.
-
-    Unless they are ``live``, they take what is available now and then end by themselves.
-    """
-    # A stream's state partitions are fixed at its first start and never adapted, so they follow the cluster's size.
-    # Times are written in the Parquet type that has statistics, which lets later scans skip files.
+def started(spark: SparkSession, folder: str, outputs: Mapping[str, Output], live: bool) -> Iterator[Queries]:
+    """Run the outputs, each with a checkpoint of its own in ``folder``, and stop them all when the block ends."""
     defaults = {
+        # A stream's state partitions are fixed at its first start and never adapted, so they follow the cluster.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Unlike the default type, this one has Parquet statistics, which let later scans skip files by time.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
     with ExitStack() as stops:
         queries = {}
         with session_defaults(spark, defaults):
             for name, output in outputs.items():
-                pace = (
-                    {"processingTime": f"{int(output.trigger_seconds * 1000)} milliseconds"}
-                    if live
-                    else {"availableNow": True}
-                )
-                queries[name] = output.writer.trigger(**pace).start(checkpointLocation=f"{folder}/checkpoints/{name}")
+                queries[name] = output.start(f"{folder}/checkpoints/{name}", live)
                 stops.callback(queries[name].stop)
         yield queries
 
 
+def _first_failure(queries: Queries) -> StreamingQueryException | None:
+    return next(filter(None, (query.exception() for query in queries.values())), None)
+
+
+def _wait(queries: Queries, until: float) -> bool:
+    """Wait up to a time of the monotonic clock. ``False`` as soon as all queries have ended or one has failed."""
+    while (active := [query for query in queries.values() if query.isActive]) and not _first_failure(queries):
+        remaining = until - time.monotonic()
+        if remaining <= 0:
+            return True
+        with suppress(StreamingQueryException):
+            active[0].awaitTermination(max(min(remaining, HEALTH_CHECK_SECONDS), 0.01))
+    return False
+
+
 def run_outputs(
     spark: SparkSession,
     folder: str,
@@ -123,22 +81,12 @@ def run_outputs(
     """
     with started(spark, folder, outputs, live=run_seconds is not None) as queries:
         deadline = time.monotonic() + (math.inf if run_seconds is None else run_seconds)
-        while (remaining := deadline - time.monotonic()) > 0 and not _first_failure(queries):
-            active = [query for query in queries.values() if query.isActive]
-            if not active:
-                break
-            try:
-                has_ended = active[0].awaitTermination(max(min(remaining, POLL_SECONDS), 0.01))
-            except StreamingQueryException:
-                break
-            if progress and not has_ended and not _first_failure(queries):
+        while time.monotonic() < deadline and _wait(queries, min(deadline, time.monotonic() + PROGRESS_SECONDS)):
+            if progress:
                 progress.record(queries)
+        # Stopping interrupts a micro-batch that is under way, which the next run repeats. That is no failure.
         failure = _first_failure(queries)
         if progress:
             progress.record(queries)
     if failure:
         raise failure
-
-
-def _first_failure(queries: Mapping[str, StreamingQuery]) -> StreamingQueryException | None:
-    return next(filter(None, (query.exception() for query in queries.values())), None)

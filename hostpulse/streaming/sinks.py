@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from hostpulse.session import small_frame
 from hostpulse.storage import child_names, exists, make_folder
 from hostpulse.streaming.runner import Output, run_outputs
 
@@ -22,7 +22,9 @@ class AppendTable:
     """The rows of all micro-batches."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark, self._path, self._schema = spark, path, schema
+        self._spark = spark
+        self._path = path
+        self._schema = schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.parquet(f"{self._path}/micro_batch={batch_id}", mode="overwrite")
@@ -43,11 +45,14 @@ class UpsertTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: str,
+        schema: str | StructType,
         keys: Sequence[str],
-        snapshot_interval: int = SNAPSHOT_INTERVAL
+        snapshot_interval: int = SNAPSHOT_INTERVAL,
     ) -> None:
-        self._spark, self._path, self._schema, self._keys = spark, path, schema, keys
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._keys = keys
         self._snapshot_interval = snapshot_interval
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
@@ -63,15 +68,15 @@ class UpsertTable:
         snapshot = self._last_snapshot()
         paths = [self._version("changes", number) for number in self._versions("changes") if number > snapshot]
         paths += [self._version("snapshots", snapshot)] if snapshot >= 0 else []
-        if not paths:
-            return small_frame(self._spark, [], self._schema)
         rows = self._spark.read.schema(self._schema).parquet(*paths)
-        if len(paths) == 1:
+        if len(paths) <= 1:
             return rows
-        version = "substring_index(_metadata.file_path, '/', -2)"
-        age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _version DESC) AS _age"
-        versioned = rows.selectExpr("*", f"bigint(substring_index({version}, '/', 1)) AS _version")
-        return versioned.selectExpr("*", age).where("_age = 1").drop("_version", "_age")
+        return (
+            rows.selectExpr("*", "bigint(split_part(_metadata.file_path, '/', -2)) AS _version")
+            .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _version DESC) AS _age")
+            .where("_age = 1")
+            .drop("_version", "_age")
+        )
 
     def _version(self, kind: str, batch_id: int) -> str:
         return f"{self._path}/{kind}/{batch_id}"
@@ -80,20 +85,19 @@ class UpsertTable:
         return sorted(map(int, child_names(self._spark, f"{self._path}/{kind}")), reverse=True)
 
     def _last_snapshot(self) -> int:
-        finished = (
-            n for n in self._versions("snapshots") if exists(self._spark, f"{self._version('snapshots', n)}/_SUCCESS")
-        )
-        return next(finished, -1)
+        for batch_id in self._versions("snapshots"):
+            if exists(self._spark, f"{self._version('snapshots', batch_id)}/_SUCCESS"):
+                return batch_id
+        return -1
 
 
 class LiveTable:
     """A streaming aggregation that is kept current in an :class:`UpsertTable`."""
 
     def __init__(self, aggregation: DataFrame, keys: Sequence[str], folder: str) -> None:
-        self._aggregation, self._folder = aggregation, folder
-        self._table = UpsertTable(
-            aggregation.sparkSession, f"{folder}/table", aggregation.schema.toNullable().toDDL(), keys
-        )
+        self._aggregation = aggregation
+        self._folder = folder
+        self._table = UpsertTable(aggregation.sparkSession, f"{folder}/table", aggregation.schema, keys)
 
     def run(self, run_seconds: float | None = None) -> None:
         """Resume, and consume the backlog or run for ``run_seconds``."""

@@ -31,12 +31,11 @@ def hourly_confusion(samples: DataFrame, lateness_seconds: int | None = None) ->
     if lateness_seconds is not None:
         usable = usable.withWatermark("log_timestamp", f"{lateness_seconds} seconds")
     counts = confusion_counts("y_true", "y_pred = 1")
+    quality = rates("precision_rate", "recall_rate", "f1_score", "fpr")
     return (
         usable.groupBy("model", F.window("log_timestamp", "1 hour"))
         .agg(*named(**counts))
-        .selectExpr(
-            "model", "window.start AS window_start", *counts, *rates("precision_rate", "recall_rate", "f1_score", "fpr")
-        )
+        .selectExpr("model", "window.start AS window_start", *counts, *quality)
     )
 
 

@@ -22,7 +22,7 @@ def test_the_example_file_states_the_defaults():
         "weights: {sequence: 0.7}",
         "model: {autoencoder: deep}",
         "training: {train_ratio: 0}",
-    ]
+    ],
 )
 def test_mistaken_settings_are_refused(tmp_path, text):
     (tmp_path / "config.yaml").write_text(text)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from hostpulse.evaluation.history import export_history
 from hostpulse.schemas import LOG_SCHEMA
 from hostpulse.sources.files import FORMATS, read_folder, read_logs, summarize_log_files, write_folder
-from hostpulse.sources.uploads import file_records, number_files, rejected_files, supported_files
+from hostpulse.sources.uploads import file_records, numbered_records, rejected_files
 from tests.support import assert_same_rows, at, column, frame, records
 
 AWKWARD_TEXTS = [None, "", " ", '""', '"', "a,b", "a\r\nb\n", "\r", "\\", '\\"', "#a", "null", " узел ", "\0", "\ufeff"]
@@ -67,6 +67,14 @@ def test_other_formats_are_refused(spark, folder):
         export_history(spark.range(1), folder, "parquet")
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_folder(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_an_empty_history_writes_nothing(spark, folder):
     assert not export_history(frame(spark, "eval_history", []), f"{folder}/csv", "csv")
     assert not list(Path(folder).iterdir())
@@ -130,7 +138,5 @@ def test_files_without_records_use_up_a_number_and_other_formats_are_rejected(sp
     files = uploads(
         spark, ("csv", None), ("xml", "<logs/>"), ("csv", "source\n"), (None, "{}"), ("json", ""), ("json", "{}")
     )
-    assert [
-        (row["file_id"], row["batch_id"]) for row in records(file_records(number_files(supported_files(files))))
-    ] == [(50, 3)]
+    assert [(row["file_id"], row["batch_id"]) for row in records(numbered_records(files))] == [(50, 3)]
     assert sorted(column(records(rejected_files(files)), "file_id")) == [10, 30]

@@ -14,10 +14,13 @@ from hostpulse.models.detector import Detector
 from hostpulse.models.store import DetectorStore
 from hostpulse.plans.streams import stream_latency_and_throughput, train_then_stream_detection
 from hostpulse.sources.topics import FolderTopic
+from hostpulse.streaming.buffers import BufferedDetector
 from hostpulse.streaming.ingest import Ingest
 from hostpulse.streaming.monitor import ALERTS, CONSOLE, Monitor, WindowArchive
-from hostpulse.streaming.runner import Output, ProgressLog, run_outputs
-from hostpulse.streaming.scoring import BufferedDetector, SequenceBuilder, StreamScorer
+from hostpulse.streaming.progress import ProgressLog
+from hostpulse.streaming.replay import Replay
+from hostpulse.streaming.runner import Output, run_outputs
+from hostpulse.streaming.scoring import SequenceBuilder, StreamScorer
 from hostpulse.streaming.sinks import UpsertTable
 from tests import naive
 from tests.support import (
@@ -222,8 +225,20 @@ def test_buffers_go_on_filling_after_an_early_finish(spark, topic, folder, tiny_
             ]
     assert sorted(column(records(job.events.read()), "topic_offset")) == sorted(events)
     errors = {source: len(series) - processed[source] + (source is None) for source, series in grouped(rows).items()}
-    counters = {row["source"]: (row["total_processed"], row["processing_errors"]) for row in records(job.statistics())}
+    statistics = job.statistics()
+    counters = {row.source: (row.total_processed, row.processing_errors) for row in statistics.per_source.collect()}
     assert counters == {source: (processed[source], errors[source]) for source in processed}
+    assert (statistics.processed + statistics.errors, statistics.anomalies) == (len(rows) + 1, len(events))
+    assert statistics.records_per_second > 0
+
+
+def test_a_replay_that_broke_off_goes_on_where_it_was(spark, folder):
+    rows = frame(spark, "log_messages", [message(offset, b"x") for offset in range(7)])
+    next(Replay.by_time(rows, "broker_timestamp", 3, folder).releases())
+    replay, sizes = Replay.by_time(rows, "broker_timestamp", 3, folder), []
+    output = Output(replay.stream().writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())))
+    replay.through(lambda: run_outputs(spark, folder, {"sizes": output}))
+    assert sizes == [3, 2, 2]
 
 
 def test_a_detector_trained_on_the_archive_scores_the_topic(spark, folder):
