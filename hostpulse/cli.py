@@ -39,6 +39,12 @@ def _detect(spark: SparkSession, args: argparse.Namespace, config: Config) -> No
         store_table(replay.batches, f"{args.output}/replay").show()
 
 
+def _tune(spark: SparkSession, args: argparse.Namespace, config: Config) -> None:
+    """Give the trained detector the ensemble weights that do best on labelled logs."""
+    logs = workflow.with_row_ids(_logs(spark, args))
+    workflow.tune(logs, workflow.trained_detector(spark, args.output), args.output, config)
+
+
 def _calibrate(spark: SparkSession, args: argparse.Namespace, config: Config) -> None:
     """Give the trained detector the fixed threshold that scoring a live topic needs."""
     logs = workflow.with_row_ids(_logs(spark, args))
@@ -101,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     add("detect", _detect).add_argument("--mode", choices=workflow.MODES, default="both")
+    add("tune", _tune)
     add("calibrate", _calibrate)
     add("summarize", _summarize)
     add("publish", _publish).add_argument("--key-column", help="column that keys the messages; none by default")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from hostpulse.errors import NotEnoughDataError
 from hostpulse.models.scaler import Scaler
 from hostpulse.operators.sequences import Windows
-from hostpulse.operators.vectors import VECTOR_SCHEMA, sum_vectors, vector_row
+from hostpulse.operators.vectors import VECTOR_SCHEMA, collect_sum, vector_row
 from hostpulse.schemas import METRICS
 
 
@@ -75,4 +75,4 @@ def fit_linear_autoencoder(windows: Windows, scaler: Scaler, components: int) ->
         if np.ndim(moments):
             yield vector_row(moments)
 
-    return solve_linear_autoencoder(sum_vectors(windows.summarize(METRICS, add_up, VECTOR_SCHEMA)), components)
+    return solve_linear_autoencoder(collect_sum(windows.summarize(METRICS, add_up, VECTOR_SCHEMA)), components)

@@ -1,7 +1,7 @@
 """The LSTM autoencoder's forward and backward pass over one batch: the part that runs inside tasks.
 
 The encoder reads a window. The decoder starts from the encoder's final state, is fed zeros, and a linear layer
-turns its output at step t into the reconstruction of reading t. Series have the shape (steps, units, batch).
+turns its output at step t into the reconstruction of reading t. Series have the shape (steps, batch, units).
 """
 
 from __future__ import annotations
@@ -38,58 +38,62 @@ class _Unrolled:
 
     def __init__(self, layer: Layer, steps: int, batch: int, for_training: bool) -> None:
         self._layer = layer
-        self._input_size = layer.input_weights.shape[1]
         units, kind = layer.state_weights.shape[1], layer.biases.dtype
-        # One matrix per gate, applied to input, state and 1. The logistic function is (tanh(x / 2) + 1) / 2, so
+        # One matrix per gate, applied to state, input and 1. The logistic function is (tanh(x / 2) + 1) / 2, so
         # with halved weights one tanh serves all four gates.
-        self._weights = np.column_stack(layer).reshape(4, units, -1)
-        self._weights *= np.array([0.5, 0.5, 1, 0.5], kind)[:, None, None]
-        self._operands = _aligned((steps + 1, self._weights.shape[2], batch), kind)
-        self._operands[:, -1] = 1
-        self._hidden = self._operands[:, self._input_size : -1]
-        work = _aligned((steps + 1 if for_training else 1, 6, units, batch), kind)
+        per_gate = np.column_stack([layer.state_weights, layer.input_weights, layer.biases]).reshape(4, units, -1)
+        self._weights = _aligned(per_gate.mT.shape, kind)
+        np.multiply(per_gate.mT, np.array([0.5, 0.5, 1, 0.5], kind)[:, None, None], out=self._weights)
+        self._operands = _aligned((steps + 1, batch, per_gate.shape[2]), kind)
+        self._operands[..., -1] = 1
+        self._hidden = self._operands[..., :units]
+        self._inputs = self._operands[:-1, :, units:-1]
+        work = _aligned((6, steps + 1 if for_training else 1, batch, units), kind)
         if not for_training:
             # Without a backward pass, every step may overwrite the last one's gates and cells.
-            work = np.lib.stride_tricks.as_strided(work, (steps + 1, *work.shape[1:]), (0, *work.strides[1:]))
-        self._gates = work[:-1, :4]
-        self._cells = work[:, 4]
-        self._squashed = work[:, 5]
+            same_for_all_steps = (work.strides[0], 0, *work.strides[2:])
+            work = np.lib.stride_tricks.as_strided(work, (6, steps + 1, batch, units), same_for_all_steps)
+        self._gates = work[:4, :-1]
+        self._cells = work[4]
+        self._squashed = work[5, :-1]
 
     def forward(self, inputs: np.ndarray | float, state: State) -> tuple[np.ndarray, State]:
         """The layer's outputs and its final state."""
-        self._operands[:-1, : self._input_size] = inputs
+        self._inputs[:] = inputs
         self._hidden[0], self._cells[0] = state
-        for step, gates in enumerate(self._gates):
-            np.tanh(np.matmul(self._weights, self._operands[step], out=gates), out=gates)
-            for logistic in (gates[:2], gates[3]):
+        for step, gates in enumerate(self._gates.swapaxes(0, 1)):
+            write, keep, candidate, show = np.matmul(self._operands[step], self._weights, out=gates)
+            np.tanh(candidate, out=candidate)
+            for logistic in (write, keep, show):
+                np.tanh(logistic, out=logistic)
                 logistic *= 0.5
                 logistic += 0.5
-            write, keep, candidate, show = gates
             cell = np.add(keep * self._cells[step], write * candidate, out=self._cells[step + 1])
-            np.multiply(show, np.tanh(cell, out=self._squashed[step]), out=self._hidden[step + 1])
+            self._hidden[step + 1] = show * np.tanh(cell, out=self._squashed[step])
         return self._hidden[1:], (self._hidden[-1], self._cells[-1])
 
     def backward(self, by_outputs: np.ndarray, by_state: State) -> tuple[Layer, np.ndarray, State]:
         """From the loss's derivatives by the outputs and the final state, those by the weights, inputs and start."""
-        (by_hidden, by_cell), size = by_state, self._input_size
-        write, keep, candidate, show = self._gates.swapaxes(0, 1)
-        squashed = self._squashed[:-1]
+        by_hidden, by_cell = by_state
+        write, keep, candidate, show = self._gates
+        steps, batch, units = write.shape
         by_gates = self._gates * (1 - self._gates)
-        by_gates[:, 0] *= candidate
-        by_gates[:, 1] *= self._cells[:-1]
-        by_gates[:, 2] = write * (1 - candidate * candidate)
-        by_gates[:, 3] *= squashed
-        through_output = show * (1 - squashed * squashed)
-        stacked = by_gates.reshape(len(by_gates), len(self._layer.biases), -1)
-        for step in reversed(range(len(by_gates))):
+        by_gates[0] *= candidate
+        by_gates[1] *= self._cells[:-1]
+        by_gates[2] = write * (1 - candidate * candidate)
+        by_gates[3] *= self._squashed
+        through_output = show * (1 - self._squashed * self._squashed)
+        input_weights, state_weights = (weights.reshape(4, units, -1) for weights in self._layer[:2])
+        for step in reversed(range(steps)):
             by_hidden = by_hidden + by_outputs[step]
             by_cell = by_cell + by_hidden * through_output[step]
-            by_gates[step, :3] *= by_cell
-            by_gates[step, 3] *= by_hidden
-            by_hidden, by_cell = self._layer.state_weights.T @ stacked[step], by_cell * keep[step]
-        by_weights = np.tensordot(stacked, self._operands[:-1], axes=([0, 2], [0, 2]))
-        by_layer = Layer(by_weights[:, :size], by_weights[:, size:-1], by_weights[:, -1])
-        return by_layer, self._layer.input_weights.T @ stacked, (by_hidden, by_cell)
+            by_gates[:3, step] *= by_cell
+            by_gates[3, step] *= by_hidden
+            by_hidden, by_cell = (by_gates[:, step] @ state_weights).sum(axis=0), by_cell * keep[step]
+        by_gates = by_gates.reshape(4, steps * batch, units)
+        by_weights = (by_gates.mT @ self._operands[:-1].reshape(steps * batch, -1)).reshape(4 * units, -1)
+        by_layer = Layer(by_weights[:, units:-1], by_weights[:, :units], by_weights[:, -1])
+        return by_layer, (by_gates @ input_weights).sum(axis=0).reshape(steps, batch, -1), (by_hidden, by_cell)
 
 
 @dataclass(frozen=True, eq=False)
@@ -131,31 +135,31 @@ class RecurrentAutoencoder:
             flow, states[number % depth] = layer.forward(0 if number == depth else flow, states[number % depth])
             if masks is not None:
                 flow = flow * masks[number]
-        return output.input_weights @ flow + output.biases[:, None], flow
+        return flow @ output.input_weights.T + output.biases, flow
 
     def errors(self, windows: np.ndarray) -> np.ndarray:
         """The mean squared reconstruction error of each scaled window."""
         # Padding to whole chunks gives every window the same arithmetic, wherever it lies in a batch.
         padded = np.concatenate([windows, np.zeros((-len(windows) % _CHUNK_WINDOWS, *windows.shape[1:]))])
-        chunks = padded.reshape(-1, _CHUNK_WINDOWS, *windows.shape[1:]).transpose(0, 2, 3, 1)
+        chunks = padded.reshape(-1, _CHUNK_WINDOWS, *windows.shape[1:]).swapaxes(1, 2)
         unrolled = self._unroll(windows.shape[1], _CHUNK_WINDOWS, for_training=False)
-        errors = [np.square(self._rebuild(series, unrolled)[0] - series).mean(axis=(0, 1)) for series in chunks]
+        errors = [np.square(self._rebuild(series, unrolled)[0] - series).mean(axis=(0, 2)) for series in chunks]
         return np.ravel(errors)[: len(windows)]
 
     def loss_and_gradient(
         self, windows: np.ndarray, dropout: float, random: np.random.Generator
     ) -> tuple[float, np.ndarray]:
         """The batch's mean squared error under dropout, and its derivative by :meth:`parameters`."""
-        series, output = windows.transpose(1, 2, 0), self.layers[-1]
+        series, output = windows.swapaxes(0, 1), self.layers[-1]
         unrolled = self._unroll(len(series), len(windows), for_training=True)
-        mask_shape = (len(unrolled), len(series), output.input_weights.shape[1], len(windows))
+        mask_shape = (len(unrolled), len(series), len(windows), output.input_weights.shape[1])
         masks = (random.random(mask_shape, np.float32) >= dropout) * series.dtype.type(1 / (1 - dropout))
         rebuilt, top = self._rebuild(series, unrolled, masks)
         by_rebuilt = (rebuilt - series) * (2 / series.size)
-        by_top_weights = np.tensordot(by_rebuilt, top, axes=([0, 2], [0, 2]))
-        by_layers = [Layer(by_top_weights, output.state_weights, by_rebuilt.sum(axis=(0, 2)))]
+        by_top_weights = np.tensordot(by_rebuilt, top, axes=([0, 1], [0, 1]))
+        by_layers = [Layer(by_top_weights, output.state_weights, by_rebuilt.sum(axis=(0, 1)))]
         depth = len(unrolled) // 2
-        by_flow, by_states = output.input_weights.T @ by_rebuilt, [(0, 0)] * depth
+        by_flow, by_states = by_rebuilt @ output.input_weights, [(0, 0)] * depth
         for number in reversed(range(len(unrolled))):
             # Of the encoder's top layer, only the final state is used.
             by_outputs = np.zeros_like(top) if number == depth - 1 else by_flow * masks[number]

@@ -25,7 +25,7 @@ from hostpulse.operators.joins import GroupStats, join_groups, with_group_stats
 from hostpulse.operators.readings import SOURCE_SERIES, TIME_ORDER
 from hostpulse.operators.running import with_row_index
 from hostpulse.operators.slicing import slice_count
-from hostpulse.operators.vectors import VECTOR_SCHEMA, sliding_windows, sum_cells, to_matrix, vector_row
+from hostpulse.operators.vectors import VECTOR_SCHEMA, sliding_windows, sum_vectors, to_lists, to_matrix
 from hostpulse.schemas import METRICS
 from hostpulse.storage import materialize
 
@@ -77,12 +77,23 @@ def _scaler_of(block: pa.Table) -> Scaler:
     return Scaler.from_moments(block["means"][0].as_py(), block["deviations"][0].as_py())
 
 
-def _score_sources_in_blocks(rows: DataFrame, block_rows: int, model: ModelConfig) -> DataFrame:
+def _fitting_material(train: DataFrame, block_rows: int, window_length: int) -> DataFrame:
+    """Per source, the ``moments`` of its training windows and the ``pool`` of readings that its trees draw from."""
+
     def block_moments(block: pa.Table) -> pa.Table:
         readings = _scaler_of(block).apply(to_matrix(block.sort_by("row_index"), METRICS))
-        moments = vector_row(window_moments(sliding_windows(readings, model.window_length)))
-        return pa.table({"source": block["source"][:1], "vector": moments["vector"]})
+        moments = window_moments(sliding_windows(readings, window_length))
+        return pa.table({"source": block["source"][:1], "vector": to_lists(moments[None])})
+
+    blocks = _blocks(train, "row_index", block_rows, window_length).groupBy("source", "block")
+    moments = sum_vectors(blocks.applyInArrow(block_moments, f"source string, {VECTOR_SCHEMA}"), ["source"])
+    pool = f"flatten(sort_array(collect_list(struct(row_index, {array(METRICS)} AS reading))).reading)"
+    test_blocks = f"ceil(max(source_rows - train_count) / {block_rows})"
+    pools = train.where("in_pool").groupBy("source").agg(*named(pool=pool, test_blocks=test_blocks))
+    return join_groups(moments.withColumnRenamed("vector", "moments"), pools, ["source"])
 
+
+def _score_sources_in_blocks(rows: DataFrame, block_rows: int, model: ModelConfig) -> DataFrame:
     def score_block(block: pa.Table, material: pa.Table) -> pa.Table:
         moments, pool = (material[name][0].values.to_numpy() for name in ("moments", "pool"))
         detector = _fit(_scaler_of(block), moments, pool.reshape(-1, len(METRICS)), model)
@@ -91,23 +102,15 @@ def _score_sources_in_blocks(rows: DataFrame, block_rows: int, model: ModelConfi
     is_train = "row_index < train_count"
     numbered = materialize(with_row_index(rows, SOURCE_SERIES).drop("log_timestamp"))
     numbered = with_group_stats(numbered, ["source"], **moment_aggregates(is_train))
-    train, test = numbered.where(is_train), numbered.where(f"NOT {is_train}")
-    partials = _blocks(train, "row_index", block_rows, model.window_length).groupBy("source", "block")
-    moments = (
-        sum_cells(partials.applyInArrow(block_moments, f"source string, {VECTOR_SCHEMA}"), ["source"])
-        .groupBy("source")
-        .agg(*named(moments="sort_array(collect_list(struct(place, total))).total"))
-    )
-    pool = f"flatten(sort_array(collect_list(struct(row_index, {array(METRICS)} AS reading))).reading)"
-    last_block = f"max(source_rows - train_count - 1) div {block_rows}"
-    pools = train.where("in_pool").groupBy("source").agg(*named(pool=pool, last_block=last_block))
-    # The copies for a source's blocks are made by the tasks that hold its test rows, not by a single one.
-    materials = GroupStats.of(join_groups(moments, pools, ["source"]), ["source"], weight="last_block + 1")
-    test_blocks = _blocks(test, "row_index - train_count", block_rows, model.window_length)
-    per_block = materials.join(test_blocks.select("source", "block").distinct()).withColumnsRenamed(
-        {"source": "for_source", "block": "for_block"}
+    material = _fitting_material(numbered.where(is_train), block_rows, model.window_length)
+    blocks = _blocks(numbered.where(f"NOT {is_train}"), "row_index - train_count", block_rows, model.window_length)
+    # Every test block gets one copy of its source's material, and fits the same model from it.
+    copies = (
+        GroupStats.of(material, ["source"], weight="test_blocks")
+        .join(blocks.select("source", "block").distinct())
+        .selectExpr("source AS for_source", "block AS for_block", "moments", "pool")
     )
-    together = test_blocks.groupBy("source", "block").cogroup(per_block.groupBy("for_source", "for_block"))
+    together = blocks.groupBy("source", "block").cogroup(copies.groupBy("for_source", "for_block"))
     return together.applyInArrow(score_block, _SCORE_SCHEMA)
 
 

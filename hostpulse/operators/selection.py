@@ -56,6 +56,11 @@ def _lookup(brackets: Mapping[int, _Bracket], field: str) -> str:
     return f"get({array(values)}, series)"
 
 
+def _one_series(rows: DataFrame, value: str) -> DataFrame:
+    # With a literal series, Spark would warn about the window over the cells, although there are at most MAX_CELLS.
+    return rows.selectExpr("explode(array(0)) AS series", f"{value} AS value")
+
+
 def _inside(values: DataFrame, brackets: Mapping[int, _Bracket]) -> DataFrame:
     return values.where(f"value >= {_lookup(brackets, 'low')} AND value <= {_lookup(brackets, 'high')}")
 
@@ -65,20 +70,19 @@ def _narrow(values: DataFrame, brackets: Mapping[int, _Bracket]) -> dict[int, li
     ample = 32 * max(bracket.count for bracket in brackets.values()) // SORTABLE
     cell_count = max(min(ample, MAX_CELLS // len(brackets)), MIN_CELLS)
     low, high = _lookup(brackets, "low"), _lookup(brackets, "high")
+    # A range wider than a bigint or a double can hold is measured in halves.
     half = " / 2" if any(bracket.high - bracket.low > 2**62 for bracket in brackets.values()) else ""
     share = f"try_divide(value{half} - {low}{half}, {high}{half} - {low}{half})"
-    cells = (
+    rank_in_cell = f"{_lookup(brackets, 'rank')} + size - sum(size) OVER (PARTITION BY series ORDER BY cell)"
+    picked = (
         values.groupBy("series", *named(cell=f"int(least(greatest({share}, 0D), 1D) * {cell_count})"))
-        .agg(*named(low="min(value)", high="max(value)", count="count(*)"))
-        .toArrow()
-        .to_pandas()
-        .sort_values(["series", "cell"])
+        .agg(*named(low="min(value)", high="max(value)", size="count(*)"))
+        .selectExpr("*", f"{rank_in_cell} AS rank")
+        .where("rank BETWEEN -1 AND size - 1")
     )
-    wanted = cells["series"].map({series: bracket.rank for series, bracket in brackets.items()})
-    cells["rank"] = wanted + cells["count"] - cells.groupby("series")["count"].cumsum()
     narrowed = defaultdict(list)
-    for cell in cells[cells["rank"].between(-1, cells["count"] - 1)].to_dict("records"):
-        narrowed[cell["series"]].append(_Bracket(cell["low"], cell["high"], cell["count"], cell["rank"]))
+    for cell in sorted(picked.collect()):
+        narrowed[cell.series].append(_Bracket(cell.low, cell.high, cell.size, cell.rank))
     return narrowed
 
 
@@ -131,7 +135,7 @@ def exact_percentile(rows: DataFrame, value: str, level: float, extent: Extent |
     extent = extent or Extent(*rows.agg(*named(**extent_of(value))).first())
     if not extent.count:
         return None
-    values = rows.selectExpr("0 AS series", f"{value} AS value").where("value IS NOT NULL")
+    values = _one_series(rows, value).where("value IS NOT NULL")
     return exact_percentiles(values, 1, level, extent)[0]
 
 
@@ -175,7 +179,7 @@ def leading_share(rows: DataFrame, order: Sequence[str], share: float) -> Cut:
     for term, (low, high) in zip(order, ranges, strict=True):
         bracket = _Bracket(low, high, candidates, rank)
         while bracket.count > SORTABLE and bracket.low < bracket.high:
-            bracket = _narrow(rows.selectExpr("0 AS series", f"{numbers[term]} AS value"), {0: bracket})[0][0]
+            bracket = _narrow(_one_series(rows, numbers[term]), {0: bracket})[0][0]
             rows = rows.where(f"{compared(term, '>=', bracket.low)} AND {compared(term, '<=', bracket.high)}")
         candidates, rank = bracket.count, bracket.rank
     keys = rows.selectExpr(*(f"{number} AS k{place}" for place, number in enumerate(numbers.values())))

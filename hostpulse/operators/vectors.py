@@ -37,15 +37,20 @@ def vector_row(values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"vector": to_lists(values[None])})
 
 
-def sum_cells(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add up the ``vector`` column per group: one row per ``place``, with its ``total``.
+def sum_vectors(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add up the ``vector`` column per group.
 
-    Grouping by place spreads the sum over the cluster, however many tasks contribute a vector.
+    Summing place by place spreads the work over the cluster, however many tasks contribute a vector.
     """
-    cells = partials.selectExpr(*keys, "posexplode(vector) AS (place, value)")
-    return cells.groupBy(*keys, "place").agg(*named(total="sum(value)"))
+    return (
+        partials.selectExpr(*keys, "posexplode(vector) AS (place, value)")
+        .groupBy(*keys, "place")
+        .agg(*named(total="sum(value)"))
+        .groupBy(*keys)
+        .agg(*named(vector="sort_array(collect_list(struct(place, total))).total"))
+    )
 
 
-def sum_vectors(partials: DataFrame) -> np.ndarray:
+def collect_sum(partials: DataFrame) -> np.ndarray:
     """The sum of the ``vector`` column over all rows. Only that one vector leaves the cluster."""
-    return sum_cells(partials).toArrow().sort_by("place")["total"].to_numpy()
+    return np.array(sum_vectors(partials).first().vector)

@@ -6,16 +6,20 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hostpulse import workflow
 from hostpulse.config import DEFAULTS, Config, Weights
 from hostpulse.evaluation.tuning import Trial, WeightTuner, best_trial
 from hostpulse.functions.confusion import rates
 from hostpulse.functions.numeric import is_finite, ratio
 from hostpulse.functions.sql import double, named
+from hostpulse.models.store import DetectorStore
 from hostpulse.operators.ensemble import HAS_BOTH_SCORES, judge_overall, scale_by_group
 from hostpulse.operators.ranks import RankedPercentile, rank_scores
 from hostpulse.operators.selection import Extent, exact_percentile, extent_of
+from hostpulse.plans.inputs import archive, empty_if_nothing_to_fit
 from hostpulse.session import small_frame, spread
 from hostpulse.sources.tables import read_table
+from hostpulse.storage import job_folder
 
 log = logging.getLogger(__name__)
 
@@ -84,13 +88,28 @@ def ensemble_weight_sweep(spark: SparkSession, data_dir: str, config: Config = D
     )
 
 
+def _search_table(spark: SparkSession, trials: list[Trial]) -> DataFrame:
+    columns = ("place + 1 AS trial_no", "sequence_weight", "threshold", *rates("f1_score", "fpr"), "is_best")
+    return _trial_table(spark, trials).selectExpr(*columns)
+
+
 def ensemble_weight_search(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Search for the best weights in 100 trials, starting at the configured ones, and mark the best."""
     trials = _tuner(spark, data_dir, config).search(start=config.weights)
     if trials:
         log.info("best weights: %s", best_trial(trials).weights)
-    columns = ("place + 1 AS trial_no", "sequence_weight", "threshold", *rates("f1_score", "fpr"), "is_best")
-    return _trial_table(spark, trials).selectExpr(*columns)
+    return _search_table(spark, trials)
+
+
+@empty_if_nothing_to_fit(
+    "trial_no int, sequence_weight double, threshold double, f1_score double, fpr double, is_best boolean"
+)
+def tune_saved_detector(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
+    """Search the stored detector's weights on the archive's labels, and keep a copy of it with the best ones."""
+    detector, folder = DetectorStore(spark, data_dir).load(), job_folder(spark, output_dir)
+    return _search_table(spark, workflow.tune(archive(spark, data_dir), detector, folder, config))
 
 
 def ensemble_false_positive_reduction(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:

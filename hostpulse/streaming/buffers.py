@@ -52,6 +52,8 @@ class BufferedDetector(SeriesConsumer):
 
     def __init__(self, messages: DataFrame, folder: str, detector: Detector, config: Config = DEFAULTS) -> None:
         detector.require_fitted()
+        if config.detection.buffer_size < detector.window_length:
+            raise ValueError("a buffer must hold at least one window")
         super().__init__(messages, folder, detector.window_length, memory=config.detection.buffer_size - 1)
         self._detector = detector
         self._size = config.detection.buffer_size
@@ -61,8 +63,7 @@ class BufferedDetector(SeriesConsumer):
         self.events = AppendTable(self.spark, f"{folder}/events", _EVENT_SCHEMA)
 
     def writes(self, batch: SeriesBatch) -> list[Action]:
-        has_filled_up = f"buffer_no >= length_before div {self._size} AND buffer_no < length_now div {self._size}"
-        return self._judge(batch, is_due=has_filled_up)
+        return self._judge(batch, up_to=f"length_now div {self._size} * {self._size}")
 
     def run(self, run_seconds: float | None = None) -> None:
         start = time.monotonic()
@@ -77,7 +78,7 @@ class BufferedDetector(SeriesConsumer):
         """
         start = time.monotonic()
         if batch := self.remembered():
-            concurrently(self.spark, *self._judge(batch, is_due=f"buffer_no = length_now div {self._size}"))
+            concurrently(self.spark, *self._judge(batch, up_to="length_now"))
         self._seconds += time.monotonic() - start
 
     def statistics(self) -> ProcessingStatistics:
@@ -100,25 +101,27 @@ class BufferedDetector(SeriesConsumer):
         log.info("buffered detection: %s in %.1f s, %.0f records/s", totals, result.seconds, result.records_per_second)
         return result
 
-    def _judge(self, batch: SeriesBatch, is_due: str) -> list[Action]:
-        windows = batch.windows.with_columns(buffer_no=f"(message_no - 1) div {self._size}")
+    def _judge(self, batch: SeriesBatch, up_to: str) -> list[Action]:
+        """Deal with each source's messages after its buffers that were full before, ``up_to`` a message number."""
+        after = f"length_before div {self._size} * {self._size}"
         return [
-            lambda: self.events.write(self._anomalies(windows, is_due), batch.batch_id),
-            lambda: self._counters.write(self._counts(windows.rows().where(is_due), batch.incomplete), batch.batch_id),
+            lambda: self.events.write(self._anomalies(batch.windows, after, up_to), batch.batch_id),
+            lambda: self._counters.write(self._counts(batch.sources(), after, up_to), batch.batch_id),
         ]
 
-    def _anomalies(self, windows: Windows, is_due: str) -> DataFrame:
-        lies_inside_buffer = f"message_no - buffer_no * {self._size} >= {windows.length}"
+    def _anomalies(self, windows: Windows, after: str, up_to: str) -> DataFrame:
+        due = (
+            windows.with_columns(buffer_no=f"(message_no - 1) div {self._size}")
+            .ending_where(f"message_no > {after} AND message_no <= {up_to}")
+            .ending_where(f"message_no - buffer_no * {self._size} >= {windows.length}")
+        )
         identity = (*MESSAGE_ID, *_BUFFER, "broker_timestamp")
-        raw = self._detector.raw_scores(windows.ending_where(f"{is_due} AND {lies_inside_buffer}"), identity)
+        raw = self._detector.raw_scores(due, identity)
         judged = judge_batches(raw, _BUFFER, self._detector.weights, self._percentile)
         return judged.where("prediction = 1").selectExpr(*identity, "ensemble_score", "threshold")
 
-    def _counts(self, buffered: DataFrame, incomplete: DataFrame) -> DataFrame:
-        buffer_length = f"least(length_now - buffer_no * {self._size}, {self._size})"
-        return (
-            buffered.selectExpr("source", f"{buffer_length} >= {self._detector.window_length} AS is_processed")
-            .unionByName(incomplete.selectExpr("source", "false AS is_processed"))
-            .groupBy("source")
-            .agg(*named(processed="count_if(is_processed)", errors="count_if(NOT is_processed)"))
-        )
+    def _counts(self, sources: DataFrame, after: str, up_to: str) -> DataFrame:
+        rest = f"({up_to}) % {self._size}"
+        too_few = f"if({rest} < {self._detector.window_length}, {rest}, 0)"
+        processed = f"{up_to} - {after} - {too_few}"
+        return sources.selectExpr("source", f"{processed} AS processed", f"incomplete + {too_few} AS errors")

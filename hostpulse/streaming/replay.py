@@ -11,6 +11,8 @@ from hostpulse.storage import child_names, exists, make_folder, move
 
 log = logging.getLogger(__name__)
 
+_MIN_FILE_ROWS = 4096
+
 
 class Replay:
     """Holds a table's rows, unchanged, in segments, and releases them in order to a folder that a stream reads.
@@ -18,8 +20,11 @@ class Replay:
     A segment may consist of any number of files. It appears all at once, so no micro-batch sees half of it.
     """
 
-    def __init__(self, rows: DataFrame, segment: str, folder: str) -> None:
-        """``segment`` is SQL for the number of a row's segment. A replay that ``folder`` holds already is resumed."""
+    def __init__(self, rows: DataFrame, segment: str, folder: str, file_rows: int = 0) -> None:
+        """``segment`` is SQL for the number of a row's segment; ``file_rows``, if given, bounds the size of its files.
+
+        A replay that ``folder`` holds already is resumed.
+        """
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._pending = f"{folder}/pending"
@@ -27,17 +32,22 @@ class Replay:
         if exists(self._spark, self._released):
             log.info("resuming the replay in %s", folder)
         else:
-            segmented = rows.selectExpr("*", f"{segment} AS segment")
-            segmented.write.parquet(self._pending, mode="overwrite", partitionBy="segment")
+            writer = rows.selectExpr("*", f"{segment} AS segment").write.option("maxRecordsPerFile", file_rows)
+            writer.parquet(self._pending, mode="overwrite", partitionBy="segment")
             make_folder(self._spark, self._released)
 
     @classmethod
     def by_time(cls, rows: DataFrame, timestamp: str, segments: int, folder: str) -> Replay:
         """Equal spans of a time column. A row exactly on a boundary belongs to the earlier span."""
         micros = f"unix_micros({timestamp})"
-        first, last = rows.selectExpr(f"coalesce(min({micros}), 0)", f"coalesce(max({micros}), 0)").first()
+        count, first, last = rows.selectExpr(
+            "count(*)", f"ifnull(min({micros}), 0)", f"ifnull(max({micros}), 0)"
+        ).first()
         boundaries = [first + (last - first) * number // segments for number in range(1, segments)]
-        return cls(rows, " + ".join(["0", *(f"if({micros} > {boundary}, 1, 0)" for boundary in boundaries)]), folder)
+        segment = " + ".join(["0", *(f"if({micros} > {boundary}, 1, 0)" for boundary in boundaries)])
+        # Enough files for every core to work on every segment.
+        file_rows = count // (segments * rows.sparkSession.sparkContext.defaultParallelism)
+        return cls(rows, segment, folder, max(file_rows, _MIN_FILE_ROWS))
 
     @classmethod
     def shuffled(cls, rows: DataFrame, row_id: str, segments: int, folder: str) -> Replay:

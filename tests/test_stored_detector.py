@@ -4,11 +4,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from hostpulse import workflow
 from hostpulse.config import Weights
 from hostpulse.errors import NotFittedError
 from hostpulse.models.detector import Detector
 from hostpulse.models.store import DetectorStore
-from hostpulse.plans import detection
+from hostpulse.plans import detection, tuning
 from tests import naive
 from tests.support import (
     assert_same_rows, assert_top_share_flagged, fleet_logs, frame, matrix, records, runs, table_folder, usable,
@@ -64,6 +65,21 @@ def test_the_ensemble_of_the_stored_network_and_forest(spark, data, naive_scores
     assert_top_share_flagged(records(result), "ensemble_score")
 
 
+def test_tuning_keeps_a_copy_with_the_best_weights(spark, data, folder):
+    stored, windows = DetectorStore(spark, data).load(), [
+        run for run in runs(usable(LOGS)) if run[-1]["is_anomaly"] is not None
+    ]
+    sequence, isolation = map(naive.min_max, stored.score_array(np.array([matrix(run) for run in windows])))
+    labels = np.array([run[-1]["is_anomaly"] == 1 for run in windows])
+    trials = records(tuning.tune_saved_detector(spark, data, folder))
+    for trial in trials:
+        scores = trial["sequence_weight"] * sequence + (1 - trial["sequence_weight"]) * isolation
+        flags = scores > np.percentile(scores, 95)
+        assert trial["f1_score"] == pytest.approx(2 * (flags & labels).sum() / (flags.sum() + labels.sum()))
+    [best] = [trial for trial in trials if trial["is_best"]]
+    assert len(trials) == 100 and workflow.trained_detector(spark, folder).weights.sequence == best["sequence_weight"]
+
+
 def test_saving_keeps_every_part_and_replaces_the_last_detector(spark, data, folder):
     detector, store = replace(
         DetectorStore(spark, data).load(), training_losses=(0.9, 0.5)
