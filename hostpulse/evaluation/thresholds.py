@@ -85,12 +85,12 @@ def budget_efficiency(
     """The true anomalies among each group's top scores, for every budget that the group can fill."""
     usable = samples.where(f"{HAS_LABEL} AND {HAS_SCORE}").select(*groups, "sample_id", "score", "y_true")
 
-    def top(rows: DataFrame, *within: str) -> DataFrame:
+    def best(rows: DataFrame, *within: str) -> DataFrame:
         place = f"row_number() OVER (PARTITION BY {', '.join(within)} ORDER BY score DESC, sample_id) AS place"
         return rows.selectExpr(*usable.columns, place).where(f"place <= {max(budgets)}")
 
     # Spark applies the limit before each shuffle as well; the lanes bound what a group's last task receives.
-    leaders = top(top(usable, *groups, f"pmod(xxhash64(sample_id), {_TOP_LANES})"), *groups)
+    leaders = best(best(usable, *groups, f"pmod(xxhash64(sample_id), {_TOP_LANES})"), *groups)
     hits = leaders.groupBy(*groups).agg(*named(hit_places="collect_list(if(y_true = 1, place, NULL))"))
     totals = usable.groupBy(*groups).agg(*named(sample_count="count(*)", total_anomalies="count_if(y_true = 1)"))
     return (

@@ -49,6 +49,7 @@ def accumulate(
     if not aggregates:
         return sliced
     groups = slicing.ordering.groups
+    # Without groups, a condition that always holds keeps Spark from warning about this small window.
     across = f"PARTITION BY {', '.join(groups) or f'{SLICE} >= 0'} ORDER BY {SLICE}"
     partial, within, beyond, combined = {}, {}, {}, {}
     for name, aggregate in aggregates.items():

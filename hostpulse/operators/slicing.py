@@ -7,6 +7,7 @@ share a slice, a hot group spans many, and ordinary window functions run inside
 What must cross a cut is small. At most one group straddles each cut, so running totals need one extra
 number per slice, and trailing windows need the few rows just before the cut, which are sent to both sides.
 The cuts are fixed in the plan, so a task that runs again puts every row where it was before.
+Inputs are scanned more than once, so they must be deterministic, and expensive ones should be materialized.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
 """Comparing results, and building small inputs."""
 
+import io
 import json
 import math
 from collections import defaultdict
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -139,6 +140,12 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -13,7 +13,9 @@ from hostpulse.operators.running import Running, Total, with_batches, with_row_i
 from hostpulse.operators.sequences import Windows, with_window_variance
 from hostpulse.operators.slicing import BORROWED, SLICE, SLICE_ROWS_SETTING, Ordering, Slicing
 from hostpulse.schemas import METRICS
-from tests.support import assert_same_rows, column, fleet_logs, frame, grouped, matrix, records, runs, settings, usable
+from tests.support import (
+    assert_same_rows, column, fleet_logs, frame, grouped, matrix, physical_plan, records, runs, settings, usable,
+)
 
 LOGS = fleet_logs({"hot": 260, None: 45, "": 10, "Hot": 9, "hot ": 1, "узел": 31})
 SCHEMA = "id bigint, source string, moment bigint, value bigint"
@@ -114,5 +116,5 @@ def test_group_statistics_with_and_without_room_to_broadcast(spark, budget, shuf
     sizes = Counter(column(rows, "source"))
     with settings(spark, {BROADCAST_BYTES_SETTING: budget}):
         result = with_group_stats(frame(spark, SCHEMA, rows), ["source"], size="count(*)")
-    assert ("SortMergeJoin" in result._jdf.queryExecution().executedPlan().toString()) == shuffles
+    assert ("SortMergeJoin" in physical_plan(result)) == shuffles
     assert_same_rows(result, [row | {"size": sizes[row["source"]]} for row in rows])

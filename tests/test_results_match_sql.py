@@ -1,5 +1,6 @@
 """Every job whose result SQL can state, against that SQL in DuckDB."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -7,7 +8,7 @@ import pytest
 
 from hostpulse.operators.slicing import SLICE_ROWS_SETTING
 from hostpulse.plans.catalog import JOBS
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import assert_same_rows, physical_plan, run_sql, settings
 
 
 def sql_of(name):
@@ -18,7 +19,9 @@ def sql_of(name):
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
 def test_job_matches_its_sql(spark, small_data, name):
     with settings(spark, {SLICE_ROWS_SETTING: 3000}):
-        result = JOBS[name](spark, small_data).toArrow()
+        job = JOBS[name](spark, small_data)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(job))
+    result = job.toArrow()
     expected = run_sql(sql_of(name), small_data)
     assert result.column_names == expected.column_names
     assert result.num_rows > 0

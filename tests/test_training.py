@@ -8,6 +8,7 @@ import pytest
 from hostpulse import workflow
 from hostpulse.config import Config, ModelConfig, TrainingConfig
 from hostpulse.evaluation.history import read_history
+from hostpulse.models import recurrent
 from hostpulse.models.forest import grow_forest
 from hostpulse.models.per_source import score_with_own_detectors
 from hostpulse.models.scaler import Scaler, fit_scaler
@@ -141,7 +142,8 @@ def test_detection_with_the_autoencoder_alone(spark, data):
     assert_top_share_flagged(records(result), "sequence_error")
 
 
-def test_the_network_learns_across_shards_and_is_kept(spark, data, folder):
+def test_the_network_learns_across_tasks_and_shards_and_is_kept(spark, data, folder, monkeypatch):
+    monkeypatch.setattr(recurrent, "MAX_STEPS_PER_SHARD", 12)
     with settings(spark, {"spark.hostpulse.sliceRows": 600}):
         curve = records(training.train_recurrent_autoencoder(spark, data, folder).orderBy("epoch_no"))
     windows, held_out = scaled_windows(TRAIN), scaled_windows(TEST)
