@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hostpulse import workflow
 from hostpulse.config import DEFAULTS, Config, load_config
 from hostpulse.errors import NotEnoughDataError, NotFittedError
+from hostpulse.operators.readings import SOURCE_SERIES
 from hostpulse.plans.catalog import JOBS
 from hostpulse.session import build_session
 from hostpulse.sources.files import FORMATS, read_logs, store_table, summarize_log_files
@@ -57,8 +58,9 @@ def _summarize(spark: SparkSession, args: argparse.Namespace, config: Config) ->
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace, config: Config) -> None:
-    """Send log files to the log topic."""
-    publish_logs(_logs(spark, args), open_topic(spark, config.topics, config.topics.logs, args.output), args.key_column)
+    """Send log files to the log topic, each source's rows in time order."""
+    topic = open_topic(spark, config.topics, config.topics.logs, args.output)
+    publish_logs(_logs(spark, args).orderBy(*SOURCE_SERIES.terms), topic, args.key_column)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace, config: Config) -> None:

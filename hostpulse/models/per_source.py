@@ -30,7 +30,7 @@ from hostpulse.schemas import METRICS
 from hostpulse.storage import materialize
 
 MIN_SOURCE_ROWS = 100
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 25_000
 
 _KEPT = ["row_id", "source", "train_count", "is_anomaly"]
 _SCORE_SCHEMA = f"row_id bigint, source string, train_count bigint, is_anomaly int, {RAW_SCORES}"

@@ -25,7 +25,7 @@ BORROWED = "_borrowed"
 
 SLICE_ROWS_SETTING = "spark.hostpulse.sliceRows"
 DEFAULT_SLICE_ROWS = 2_000_000
-MIN_SLICE_ROWS = 16_384
+MIN_SLICE_ROWS = 2_048
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 256
 MAX_SAMPLES = 32 * MAX_SLICES
