@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostpulse.functions.sql import by_name, named
+from hostpulse.functions.sql import named
 from hostpulse.operators.joins import join_groups
 from hostpulse.operators.slicing import BORROWED, SLICE, Ordering, Slicing
+from hostpulse.storage import materialize_with
 
 # How the value within a slice combines with the value of other slices; either may be null.
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
@@ -36,42 +37,59 @@ class Total:
     value: str
 
 
+Aggregates = Mapping[str, Running | Total]
+
+
+def _over_own_rows(aggregate: Running | Total) -> str:
+    return f"{aggregate.function}(if({BORROWED} = 0, {aggregate.value}, NULL))"
+
+
+def _from_other_slices(rows: DataFrame, slicing: Slicing, aggregates: Aggregates) -> DataFrame:
+    """For each slice's part of a group that a cut divides, what its other parts contribute, as ``_beyond_<name>``.
+
+    That is at most two rows per slice, and ``2 * MAX_SLICES`` in all: few enough for one window and a broadcast.
+    """
+    # Without groups, a condition that always holds keeps Spark from warning about this small window.
+    whole_group = ", ".join(slicing.ordering.groups) or f"{SLICE} >= 0"
+    partial, beyond = {}, {}
+    for name, aggregate in aggregates.items():
+        frame = _EVERYTHING if isinstance(aggregate, Total) else _BEFORE_HERE
+        partial[name] = _over_own_rows(aggregate)
+        beyond[f"_beyond_{name}"] = (
+            f"{aggregate.function}({name}) OVER (PARTITION BY {whole_group} ORDER BY {SLICE} {frame})"
+        )
+    # A part to which none of the rows belongs still has to receive what came before it.
+    return (
+        slicing.straddling(slicing.assign(rows))
+        .unionByName(slicing.openings(rows.sparkSession), allowMissingColumns=True)
+        .groupBy(*slicing.piece)
+        .agg(*named(**partial))
+        .select(*slicing.piece, *named(**beyond))
+    )
+
+
 def accumulate(
-    rows: DataFrame, slicing: Slicing, aggregates: Mapping[str, Running | Total], unmerged: DataFrame | None = None
+    rows: DataFrame, slicing: Slicing, aggregates: Aggregates, contributions: DataFrame | None = None
 ) -> DataFrame:
     """Shuffle ``rows`` into their slices and add one column per aggregate. The slice columns stay.
 
-    What other slices contribute comes from a second scan. If ``rows`` are sums of ``unmerged`` rows, it scans
-    those, which spares it their shuffle.
+    What other slices contribute comes from a second scan: of ``contributions``, if there are rows that give the
+    same aggregates at a lower cost.
     """
-    assigned = slicing.assign(rows)
-    sliced = slicing.shuffle(assigned)
-    if not aggregates:
-        return sliced
-    groups = slicing.ordering.groups
-    # Without groups, a condition that always holds keeps Spark from warning about this small window.
-    across = f"PARTITION BY {', '.join(groups) or f'{SLICE} >= 0'} ORDER BY {SLICE}"
-    partial, within, beyond, combined = {}, {}, {}, {}
+    within, combined = {}, {}
     for name, aggregate in aggregates.items():
-        function, other = aggregate.function, f"_beyond_{name}"
-        is_total = isinstance(aggregate, Total)
-        partial[name] = f"{function}(if({BORROWED} = 0, {aggregate.value}, NULL))"
-        within[name] = f"{partial[name]} {slicing.over(_EVERYTHING if is_total else _UP_TO_HERE)}"
-        beyond[other] = f"{function}({name}) OVER ({across} {_EVERYTHING if is_total else _BEFORE_HERE})"
-        combined[name] = f"coalesce({other}, {name})" if is_total else _COMBINE[function].format(name, other)
-    sliced = sliced.select("*", *named(**within))
-    if slicing.count == 1:
+        if isinstance(aggregate, Total):
+            within[name] = f"{_over_own_rows(aggregate)} {slicing.over(_EVERYTHING)}"
+            combined[name] = f"coalesce(_beyond_{name}, {name})"
+        else:
+            within[name] = f"{_over_own_rows(aggregate)} {slicing.over(_UP_TO_HERE)}"
+            combined[name] = _COMBINE[aggregate.function].format(name, f"_beyond_{name}")
+    sliced = slicing.shuffle(slicing.assign(rows)).select("*", *named(**within))
+    if not aggregates or slicing.count == 1:
         return sliced
-    # At most two rows per slice, hence 2 * MAX_SLICES in all: small enough for one window and a broadcast.
-    carried = (
-        slicing.straddling(assigned if unmerged is None else slicing.assign(unmerged))
-        .where(" OR ".join(f"({aggregate.value}) IS NOT NULL" for aggregate in aggregates.values()))
-        .groupBy(SLICE, *groups)
-        .agg(*named(**partial))
-        .select(SLICE, *groups, *named(**beyond))
-    )
-    joined = join_groups(sliced, F.broadcast(carried), (SLICE, *groups), "left")
-    return joined.withColumns(by_name(**combined)).drop(*beyond)
+    beyond = _from_other_slices(rows if contributions is None else contributions, slicing, aggregates)
+    joined = join_groups(sliced, F.broadcast(beyond), slicing.piece, "left")
+    return joined.selectExpr(*(f"{combined.get(name, name)} AS {name}" for name in sliced.columns))
 
 
 def with_running(rows: DataFrame, order: Ordering | Slicing, **aggregates: Running | Total) -> DataFrame:
@@ -106,10 +124,12 @@ def with_latest_fact(rows: DataFrame, facts: DataFrame, groups: Sequence[str], m
     """
     details = [name for name in facts.columns if name not in (*groups, "moment", "fact_no")]
     fact = f"struct({', '.join(['moment', 'fact_no', *details])}) AS fact"
-    timeline = rows.selectExpr("*", f"{moment} AS _moment", "true AS _is_row", f"{row_id} AS _tie").unionByName(
-        facts.selectExpr(*groups, "moment AS _moment", "false AS _is_row", "fact_no AS _tie", fact),
-        allowMissingColumns=True,
+    marks, measured = materialize_with(
+        facts.selectExpr(*groups, "moment AS _moment", "false AS _is_row", "fact_no AS _tie", fact), count="count(*)"
     )
+    placed = rows.selectExpr("*", f"{moment} AS _moment", "true AS _is_row", f"{row_id} AS _tie")
+    timeline = placed.unionByName(marks, allowMissingColumns=True)
     ordering = Ordering(tuple(groups), ("_moment", "_is_row", "_tie"))
-    merged = with_running(timeline, ordering, _fact=Running("max", "fact"))
+    slicing = Slicing.plan(timeline, ordering, row_count=rows.count() + measured["count"])
+    merged = accumulate(timeline, slicing, {"_fact": Running("max", "fact")}, contributions=marks)
     return merged.where("_is_row").selectExpr(*rows.columns, "_fact AS fact")

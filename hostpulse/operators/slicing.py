@@ -168,6 +168,13 @@ class Slicing:
         before, after = (group.look_up(self.cuts, place) for place in (f"{SLICE} - 1", SLICE))
         return assigned.where(f"{group.sql} <=> {before} OR {group.sql} <=> {after}")
 
+    def openings(self, spark: SparkSession) -> DataFrame:
+        """One row of ``piece`` columns per cut: the slice after it, and the group that this slice opens with."""
+        cuts = spark.range(len(self.cuts), numPartitions=1)
+        group = self.key.prefix(len(self.ordering.groups))
+        values = [f"{group.look_up(self.cuts, 'int(id)')}.{field}" for field in group.fields]
+        return cuts.selectExpr(*values, "int(id + 1)").toDF(*self.piece)
+
     def shuffle(self, assigned: DataFrame) -> DataFrame:
         """Give every slice a partition of its own. An input too small to cut is left to the window functions."""
         return assigned.repartitionById(self.count, SLICE) if self.cuts else assigned

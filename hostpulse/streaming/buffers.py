@@ -12,11 +12,10 @@ from hostpulse.config import DEFAULTS, Config
 from hostpulse.functions.sql import named
 from hostpulse.models.detector import Detector
 from hostpulse.operators.ensemble import judge_batches
-from hostpulse.operators.sequences import Windows
 from hostpulse.schemas import MESSAGE_ID
 from hostpulse.session import concurrently
 from hostpulse.storage import materialize_with
-from hostpulse.streaming.series import Action, SeriesBatch, SeriesConsumer
+from hostpulse.streaming.series import LENGTHS, MESSAGE_NO, SeriesBatch, SeriesConsumer
 from hostpulse.streaming.sinks import AppendTable
 
 log = logging.getLogger(__name__)
@@ -54,7 +53,7 @@ class BufferedDetector(SeriesConsumer):
         detector.require_fitted()
         if config.detection.buffer_size < detector.window_length:
             raise ValueError("a buffer must hold at least one window")
-        super().__init__(messages, folder, detector.window_length, memory=config.detection.buffer_size - 1)
+        super().__init__(messages, folder, memory=config.detection.buffer_size - 1)
         self._detector = detector
         self._size = config.detection.buffer_size
         self._percentile = config.detection.percentile
@@ -62,8 +61,8 @@ class BufferedDetector(SeriesConsumer):
         self._seconds = 0.0
         self.events = AppendTable(self.spark, f"{folder}/events", _EVENT_SCHEMA)
 
-    def writes(self, batch: SeriesBatch) -> list[Action]:
-        return self._judge(batch, up_to=f"length_now div {self._size} * {self._size}")
+    def process(self, batch: SeriesBatch) -> None:
+        self._judge(batch, up_to=f"length_now div {self._size} * {self._size}")
 
     def run(self, run_seconds: float | None = None) -> None:
         start = time.monotonic()
@@ -78,7 +77,7 @@ class BufferedDetector(SeriesConsumer):
         """
         start = time.monotonic()
         if batch := self.remembered():
-            concurrently(self.spark, *self._judge(batch, up_to="length_now"))
+            self._judge(batch, up_to="length_now")
         self._seconds += time.monotonic() - start
 
     def statistics(self) -> ProcessingStatistics:
@@ -101,15 +100,17 @@ class BufferedDetector(SeriesConsumer):
         log.info("buffered detection: %s in %.1f s, %.0f records/s", totals, result.seconds, result.records_per_second)
         return result
 
-    def _judge(self, batch: SeriesBatch, up_to: str) -> list[Action]:
+    def _judge(self, batch: SeriesBatch, up_to: str) -> None:
         """Deal with each source's messages after its buffers that were full before, ``up_to`` a message number."""
         after = f"length_before div {self._size} * {self._size}"
-        return [
-            lambda: self.events.write(self._anomalies(batch.windows, after, up_to), batch.batch_id),
+        concurrently(
+            self.spark,
+            lambda: self.events.write(self._anomalies(batch, after, up_to), batch.batch_id),
             lambda: self._counters.write(self._counts(batch.sources(), after, up_to), batch.batch_id),
-        ]
+        )
 
-    def _anomalies(self, windows: Windows, after: str, up_to: str) -> DataFrame:
+    def _anomalies(self, batch: SeriesBatch, after: str, up_to: str) -> DataFrame:
+        windows = batch.windows(self._detector.window_length, message_no=MESSAGE_NO, **LENGTHS)
         due = (
             windows.with_columns(buffer_no=f"(message_no - 1) div {self._size}")
             .ending_where(f"message_no > {after} AND message_no <= {up_to}")

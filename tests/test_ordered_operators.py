@@ -9,7 +9,7 @@ import pytest
 
 from hostpulse.operators.joins import BROADCAST_BYTES_SETTING, with_group_stats
 from hostpulse.operators.readings import SOURCE_SERIES, usable_readings
-from hostpulse.operators.running import Running, Total, with_batches, with_row_index
+from hostpulse.operators.running import Running, Total, with_batches, with_latest_fact, with_row_index, with_running
 from hostpulse.operators.sequences import Windows, with_window_variance
 from hostpulse.operators.slicing import BORROWED, SLICE, SLICE_ROWS_SETTING, Ordering, Slicing
 from hostpulse.schemas import METRICS
@@ -65,6 +65,31 @@ def test_batches_of_a_whole_table(spark, many_slices, count):
     assert_same_rows(with_batches(frame(spark, SCHEMA, rows), Ordering((), ("moment", "id")), 100), expected)
 
 
+@pytest.mark.parametrize("fact_count", [0, 3, 200])
+def test_the_latest_fact_is_carried_through_slices_that_have_none(spark, many_slices, fact_count):
+    rows, expected = events(), []
+    facts = [
+        {"source": row["source"], "moment": place % 9, "fact_no": place} for place, row in enumerate(rows[:fact_count])
+    ]
+    for row in rows:
+        earlier = [
+            (fact["moment"], fact["fact_no"])
+            for fact in facts
+            if fact["source"] == row["source"] and row["moment"] is not None and fact["moment"] <= row["moment"]
+        ]
+        expected.append({"id": row["id"], "fact_no": max(earlier, default=(None, None))[1]})
+    fact_table = frame(spark, "source string, moment bigint, fact_no bigint", facts)
+    result = with_latest_fact(frame(spark, SCHEMA, rows), fact_table, ["source"], "moment", "id")
+    assert_same_rows(result.select("id", "fact.fact_no"), expected)
+
+
+def test_a_running_aggregate_skips_long_runs_of_nulls(spark, many_slices):
+    rows = spark.range(300).selectExpr("id", "if(id IN (40, 250), id, NULL) AS value")
+    result = with_running(rows, Ordering((), ("id",)), so_far=Running("sum", "value"), whole=Total("sum", "value"))
+    sums = [(row.so_far, row.whole) for row in result.orderBy("id").collect()]
+    assert sums == [(None, 290)] * 40 + [(40, 290)] * 210 + [(290, 290)] * 50
+
+
 def test_a_hot_source_at_one_instant_is_spread_evenly(spark):
     rows = spark.range(120_000).selectExpr("id", "if(id % 3 = 0, 'hot', string(id % 997)) AS source", "0 AS moment")
     with settings(spark, {SLICE_ROWS_SETTING: 4000}):

@@ -164,11 +164,9 @@ def test_upserts_survive_repeats_and_snapshots(spark, folder):
 class CrashingBuilder(SequenceBuilder):
     """Writes its output and state, but fails before the micro-batch is committed."""
 
-    def writes(self, batch):
-        def crash():
-            raise OSError("executor lost")
-
-        return [*super().writes(batch), crash]
+    def process(self, batch):
+        super().process(batch)
+        raise OSError("executor lost")
 
 
 def test_sequences_survive_a_crash_redeliveries_and_idle_sources(topic, folder, many_slices):
