@@ -59,10 +59,6 @@ class Windows:
         sliced = accumulate(rows, slicing, aggregates)
         return cls(sliced.withColumn(_ENDS_WINDOW, F.expr(ends_window)), slicing, length)
 
-    def rows(self) -> DataFrame:
-        """Every input row once, with the added columns."""
-        return self.laid_out.where(f"{BORROWED} = 0").drop(SLICE, BORROWED, _ENDS_WINDOW)
-
     def last_rows(self) -> DataFrame:
         """One row per window: its last one."""
         return self.laid_out.where(_ENDS_WINDOW).drop(SLICE, BORROWED, _ENDS_WINDOW)
