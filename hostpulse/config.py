@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, fields
 
+from hostpulse.schemas import METRICS
+
 WEIGHT_TOLERANCE = 1e-6
 AUTOENCODERS = ("linear", "recurrent")
 
@@ -29,6 +31,7 @@ class Weights:
 class ModelConfig:
     """Shape of the detector. ``components`` sizes the linear autoencoder, the next three the recurrent one."""
 
+    features: tuple[str, ...] = METRICS
     window_length: int = 10
     autoencoder: str = "linear"
     components: int = 8
@@ -41,6 +44,9 @@ class ModelConfig:
     seed: int = 42
 
     def __post_init__(self) -> None:
+        _require(
+            0 < len(self.features) == len(set(self.features) & set(METRICS)), f"features must be some of {METRICS}"
+        )
         _require(self.autoencoder in AUTOENCODERS, f"autoencoder must be one of {AUTOENCODERS}")
         sizes = (self.window_length, self.components, self.hidden_units, self.layers, self.trees, self.rows_per_tree)
         _require(min(sizes) >= 1, "model sizes must be at least 1")
@@ -144,7 +150,8 @@ def load_config(path: str) -> Config:
     sections = {}
     for name, values in document.items():
         _require(name in section_types, f"unknown section {name!r} in {path}")
-        unknown = set(values or {}) - {setting.name for setting in fields(section_types[name])}
+        values = {key: tuple(value) if isinstance(value, list) else value for key, value in (values or {}).items()}
+        unknown = set(values) - {setting.name for setting in fields(section_types[name])}
         _require(not unknown, f"unknown settings {sorted(unknown)} in section {name!r} of {path}")
-        sections[name] = section_types[name](**(values or {}))
+        sections[name] = section_types[name](**values)
     return Config(**sections)

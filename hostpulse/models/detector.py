@@ -83,7 +83,7 @@ class Detector:
     def raw_scores(self, windows: Windows, keep: Sequence[str], keep_unscored: bool = False) -> DataFrame:
         """Per window, the ``keep`` columns of its last row, ``sequence_raw`` and ``isolation_raw``."""
         self.require_fitted()
-        return windows.score(METRICS, self.score_array, RAW_SCORES, keep, keep_unscored)
+        return windows.score(self.scaler.features, self.score_array, RAW_SCORES, keep, keep_unscored)
 
     def detect(self, windows: Windows, keep: Sequence[str], percentile: float) -> ensemble.Verdicts:
         """Score all windows, scale the scores over all of them, and flag those above the ``percentile``."""
@@ -130,7 +130,7 @@ def prepare_training(readings: DataFrame, row_count: int, config: Config = DEFAU
     """What an autoencoder is fitted on: the scaler of usable log rows, and their windows."""
     return concurrently(
         readings.sparkSession,
-        lambda: fit_scaler(readings),
+        lambda: fit_scaler(readings, config.model.features),
         lambda: source_windows(readings, config.model.window_length, row_count),
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,6 @@ from hostpulse.functions.sql import array, double, text
 from hostpulse.models.scaler import Scaler
 from hostpulse.models.trees import LEAF, Forest, Tree, grow_trees
 from hostpulse.operators.vectors import to_matrix
-from hostpulse.schemas import METRICS
 from hostpulse.session import arrow_schema
 
 TREE_SCHEMA = (
@@ -37,7 +36,7 @@ def _draw_candidates(readings: DataFrame, row_count: int, model: ModelConfig) ->
     pool = min(max(model.trees * model.rows_per_tree, wanted), row_count)
     return (
         readings.where(f"{uniform(model.seed, 'pool', 'row_id')} < {double(pool / row_count)}")
-        .selectExpr("row_id", *METRICS, f"explode(sequence(0L, {model.trees - 1})) AS tree_id")
+        .selectExpr("row_id", *model.features, f"explode(sequence(0L, {model.trees - 1})) AS tree_id")
         .selectExpr("*", f"{uniform(model.seed, 'lot', 'row_id', 'tree_id')} AS lot")
         .where(f"lot < {double(wanted / pool)}")
     )
@@ -55,7 +54,7 @@ def grow_forest(readings: DataFrame, row_count: int, scaler: Scaler, model: Mode
     def grow_grove(candidates: pa.Table) -> pa.Table:
         candidates = candidates.sort_by([(name, "ascending") for name in ("tree_id", "lot", "row_id")])
         tree_ids, starts = np.unique(candidates["tree_id"].to_numpy(), return_index=True)
-        samples = scaler.apply(to_matrix(candidates, METRICS))[starts[:, None] + np.arange(sample_size)]
+        samples = scaler.apply(to_matrix(candidates, model.features))[starts[:, None] + np.arange(sample_size)]
         trees = grow_trees(samples, np.random.default_rng([seed, tree_ids[0]]))
         columns = [tree_ids, *map(list, zip(*trees, strict=True)), [tree.depths() for tree in trees]]
         return pa.table(columns, schema=layout)
@@ -77,7 +76,7 @@ def fit_forest(readings: DataFrame, row_count: int, scaler: Scaler, model: Model
     return collect_forest(grow_forest(readings, row_count, scaler, model))
 
 
-def node_table(trees: DataFrame) -> DataFrame:
+def node_table(trees: DataFrame, features: Sequence[str]) -> DataFrame:
     """The result of :func:`grow_forest` with one row per node. Leaves have no feature, split or children."""
 
     def unless_leaf(value: str) -> str:
@@ -88,7 +87,7 @@ def node_table(trees: DataFrame) -> DataFrame:
         "tree_no",
         "node_no",
         "node.node_depths AS depth",
-        f"get({array(map(text, METRICS))}, node.split_features) AS feature",
+        f"get({array(map(text, features))}, node.split_features) AS feature",
         f"{unless_leaf('node.split_values')} AS split_value",
         f"{unless_leaf('node.left_nodes')} AS left_no",
         f"{unless_leaf('node.right_nodes')} AS right_no",
@@ -105,28 +104,29 @@ def with_isolation_score(readings: DataFrame, scaler: Scaler, forest: Forest) ->
         return pa.array(forest.mean_path_lengths(scaler.apply(values)))
 
     score = f"pow(2, -mean_path_length / {double(forest.usual_path_length)})"
-    with_paths = readings.withColumn("mean_path_length", mean_path_length(*METRICS))
+    with_paths = readings.withColumn("mean_path_length", mean_path_length(*scaler.features))
     return with_paths.withColumn("isolation_score", F.expr(score))
 
 
 def feature_shares(readings: DataFrame, scaler: Scaler, forest: Forest) -> DataFrame:
-    """Per metric, its share of the forest's splits and of the splits that ``readings`` pass, and its rank."""
+    """Per feature, its share of the forest's splits and of the splits that ``readings`` pass, and its rank."""
+    features = scaler.features
 
     def count_visits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            visits = forest.visit_counts(scaler.apply(to_matrix(batch, METRICS)))
-            yield pa.record_batch([[count] for count in visits], names=METRICS)
+            visits = forest.visit_counts(scaler.apply(to_matrix(batch, features)))
+            yield pa.record_batch([[count] for count in visits], names=features)
 
-    splits = forest.split_counts()
+    splits = forest.split_counts(len(features))
     ranks = np.argsort(np.argsort(-splits, kind="stable")) + 1
-    per_metric = (
+    per_feature = (
         f"struct('{name}' AS feature, {count}L AS split_count, {ratio(str(count), str(splits.sum()))} AS split_share, "
-        f"{name} AS visit_count, {ratio(name, ' + '.join(METRICS))} AS visit_share, {rank} AS importance_rank)"
-        for name, count, rank in zip(METRICS, splits, ranks, strict=True)
+        f"{name} AS visit_count, {ratio(name, ' + '.join(features))} AS visit_share, {rank} AS importance_rank)"
+        for name, count, rank in zip(features, splits, ranks, strict=True)
     )
     return (
-        readings.select(*METRICS)
-        .mapInArrow(count_visits, ", ".join(f"{name} bigint" for name in METRICS))
-        .selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in METRICS))
-        .selectExpr(f"inline({array(per_metric)})")
+        readings.select(*features)
+        .mapInArrow(count_visits, ", ".join(f"{name} bigint" for name in features))
+        .selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in features))
+        .selectExpr(f"inline({array(per_feature)})")
     )

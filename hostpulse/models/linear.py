@@ -13,7 +13,6 @@ from hostpulse.errors import NotEnoughDataError
 from hostpulse.models.scaler import Scaler
 from hostpulse.operators.sequences import Windows
 from hostpulse.operators.vectors import VECTOR_SCHEMA, collect_sum, vector_row
-from hostpulse.schemas import METRICS
 
 
 def _flatten(windows: np.ndarray) -> np.ndarray:
@@ -75,4 +74,5 @@ def fit_linear_autoencoder(windows: Windows, scaler: Scaler, components: int) ->
         if np.ndim(moments):
             yield vector_row(moments)
 
-    return solve_linear_autoencoder(collect_sum(windows.summarize(METRICS, add_up, VECTOR_SCHEMA)), components)
+    per_task = windows.summarize(scaler.features, add_up, VECTOR_SCHEMA)
+    return solve_linear_autoencoder(collect_sum(per_task), components)

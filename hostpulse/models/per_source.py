@@ -26,7 +26,6 @@ from hostpulse.operators.readings import SOURCE_SERIES, TIME_ORDER
 from hostpulse.operators.running import with_row_index
 from hostpulse.operators.slicing import slice_count
 from hostpulse.operators.vectors import VECTOR_SCHEMA, sliding_windows, sum_vectors, to_lists, to_matrix
-from hostpulse.schemas import METRICS
 from hostpulse.storage import materialize
 
 MIN_SOURCE_ROWS = 100
@@ -49,7 +48,8 @@ def _fit(scaler: Scaler, moments: np.ndarray, pool: np.ndarray, model: ModelConf
 
 
 def _score(detector: Detector, rows: pa.Table) -> pa.Table:
-    scores = detector.score_array(sliding_windows(to_matrix(rows, METRICS), detector.window_length))
+    readings = to_matrix(rows, detector.scaler.features)
+    scores = detector.score_array(sliding_windows(readings, detector.window_length))
     last_rows = rows.select(_KEPT).slice(detector.window_length - 1)
     return pa.table([*last_rows.columns, *scores], names=[*_KEPT, "sequence_raw", "isolation_raw"])
 
@@ -58,8 +58,8 @@ def _score_whole_sources(rows: DataFrame, tasks: int, model: ModelConfig) -> Dat
     def fit_and_score(source: pa.Table) -> pa.Table:
         source = source.sort_by(_IN_TIME_ORDER)
         train_count = source["train_count"][0].as_py()
-        readings = to_matrix(source, METRICS)[:train_count]
-        scaler = Scaler.from_moments(readings.mean(axis=0), (readings - readings[0]).std(axis=0))
+        readings = to_matrix(source, model.features)[:train_count]
+        scaler = Scaler.from_moments(readings.mean(axis=0), (readings - readings[0]).std(axis=0), model.features)
         moments = window_moments(sliding_windows(scaler.apply(readings), model.window_length))
         pool = readings[source["in_pool"].to_numpy()[:train_count]]
         return _score(_fit(scaler, moments, pool, model), source.slice(train_count))
@@ -73,21 +73,21 @@ def _blocks(rows: DataFrame, place: str, block_rows: int, window_length: int) ->
     return rows.selectExpr("*", f"explode(sequence({first}, ({place}) div {block_rows})) AS block")
 
 
-def _scaler_of(block: pa.Table) -> Scaler:
-    return Scaler.from_moments(block["means"][0].as_py(), block["deviations"][0].as_py())
+def _scaler_of(block: pa.Table, model: ModelConfig) -> Scaler:
+    return Scaler.from_moments(block["means"][0].as_py(), block["deviations"][0].as_py(), model.features)
 
 
-def _fitting_material(train: DataFrame, block_rows: int, window_length: int) -> DataFrame:
+def _fitting_material(train: DataFrame, block_rows: int, model: ModelConfig) -> DataFrame:
     """Per source, the ``moments`` of its training windows and the ``pool`` of readings that its trees draw from."""
 
     def block_moments(block: pa.Table) -> pa.Table:
-        readings = _scaler_of(block).apply(to_matrix(block.sort_by("row_index"), METRICS))
-        moments = window_moments(sliding_windows(readings, window_length))
+        readings = _scaler_of(block, model).apply(to_matrix(block.sort_by("row_index"), model.features))
+        moments = window_moments(sliding_windows(readings, model.window_length))
         return pa.table({"source": block["source"][:1], "vector": to_lists(moments[None])})
 
-    blocks = _blocks(train, "row_index", block_rows, window_length).groupBy("source", "block")
+    blocks = _blocks(train, "row_index", block_rows, model.window_length).groupBy("source", "block")
     moments = sum_vectors(blocks.applyInArrow(block_moments, f"source string, {VECTOR_SCHEMA}"), ["source"])
-    pool = f"flatten(sort_array(collect_list(struct(row_index, {array(METRICS)} AS reading))).reading)"
+    pool = f"flatten(sort_array(collect_list(struct(row_index, {array(model.features)} AS reading))).reading)"
     test_blocks = f"ceil(max(source_rows - train_count) / {block_rows})"
     pools = train.where("in_pool").groupBy("source").agg(*named(pool=pool, test_blocks=test_blocks))
     return join_groups(moments.withColumnRenamed("vector", "moments"), pools, ["source"])
@@ -96,13 +96,13 @@ def _fitting_material(train: DataFrame, block_rows: int, window_length: int) ->
 def _score_sources_in_blocks(rows: DataFrame, block_rows: int, model: ModelConfig) -> DataFrame:
     def score_block(block: pa.Table, material: pa.Table) -> pa.Table:
         moments, pool = (material[name][0].values.to_numpy() for name in ("moments", "pool"))
-        detector = _fit(_scaler_of(block), moments, pool.reshape(-1, len(METRICS)), model)
+        detector = _fit(_scaler_of(block, model), moments, pool.reshape(-1, len(model.features)), model)
         return _score(detector, block.sort_by("row_index"))
 
     is_train = "row_index < train_count"
     numbered = materialize(with_row_index(rows, SOURCE_SERIES).drop("log_timestamp"))
-    numbered = with_group_stats(numbered, ["source"], **moment_aggregates(is_train))
-    material = _fitting_material(numbered.where(is_train), block_rows, model.window_length)
+    numbered = with_group_stats(numbered, ["source"], **moment_aggregates(model.features, is_train))
+    material = _fitting_material(numbered.where(is_train), block_rows, model)
     blocks = _blocks(numbered.where(f"NOT {is_train}"), "row_index - train_count", block_rows, model.window_length)
     # Every test block gets one copy of its source's material, and fits the same model from it.
     copies = (
@@ -123,7 +123,7 @@ def score_with_own_detectors(
         raise ValueError("per-source detectors use the linear autoencoder")
     if min(int(min_rows * share), min_rows - int(min_rows * share)) < model.window_length:
         raise ValueError(f"{min_rows} rows do not give a source one training window and one test window")
-    readings = readings.select("row_id", "source", "log_timestamp", *METRICS, "is_anomaly")
+    readings = readings.select("row_id", "source", "log_timestamp", *model.features, "is_anomaly")
     counts = named(source_rows="count(*)", train_count=f"count(*) * {share.numerator}BD div {share.denominator}")
     sizes = GroupStats.of(readings.groupBy("source").agg(*counts), ["source"], weight="source_rows")
     # The trees draw from a pool that is about as large as all their samples together.

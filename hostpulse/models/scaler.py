@@ -1,4 +1,4 @@
-"""Standard scaling of the five metrics."""
+"""Standard scaling of the metrics that a detector reads."""
 
 from __future__ import annotations
 
@@ -10,61 +10,62 @@ from pyspark.sql import DataFrame
 
 from hostpulse.errors import NotEnoughDataError
 from hostpulse.functions.numeric import FLAT
-from hostpulse.functions.sql import array, double
+from hostpulse.functions.sql import array, double, text
 from hostpulse.operators.readings import TimeSplit
 from hostpulse.schemas import METRICS
 
 
 @dataclass(frozen=True, eq=False)
 class Scaler:
-    """Per metric, the mean to subtract and the deviation to divide by."""
+    """The metrics that serve as ``features``, in order, each with its mean and the deviation to divide by."""
 
     means: np.ndarray
     stds: np.ndarray
+    features: tuple[str, ...] = METRICS
 
     @classmethod
-    def from_moments(cls, means: Sequence[float], deviations: Sequence[float]) -> Scaler:
-        """A metric that does not vary is only centred."""
-        return cls(np.array(means), np.where(np.array(deviations) < FLAT, 1.0, deviations))
+    def from_moments(cls, means: Sequence[float], deviations: Sequence[float], features: Sequence[str]) -> Scaler:
+        """A feature that does not vary is only centred."""
+        return cls(np.array(means), np.where(np.array(deviations) < FLAT, 1.0, deviations), tuple(features))
 
     def apply(self, readings: np.ndarray) -> np.ndarray:
-        """Scale an array whose last axis holds the metrics."""
+        """Scale an array whose last axis holds the features."""
         return (readings - self.means) / self.stds
 
     def expressions(self) -> list[str]:
-        """SQL for the five scaled metrics."""
-        parts = zip(METRICS, self.means, self.stds, strict=True)
+        """SQL for the scaled features."""
+        parts = zip(self.features, self.means, self.stds, strict=True)
         return [f"(({name} - {double(mean)}) / {double(std)})" for name, mean, std in parts]
 
 
-def moment_aggregates(condition: str = "true") -> dict[str, str]:
-    """The metrics' ``means`` and population ``deviations`` over the rows that meet ``condition``, as arrays."""
+def moment_aggregates(features: Sequence[str], condition: str = "true") -> dict[str, str]:
+    """The features' ``means`` and population ``deviations`` over the rows that meet ``condition``, as arrays."""
     return {
-        "means": array(f"avg({name}) FILTER (WHERE {condition})" for name in METRICS),
-        "deviations": array(f"stddev_pop({name}) FILTER (WHERE {condition})" for name in METRICS),
+        "means": array(f"avg({name}) FILTER (WHERE {condition})" for name in features),
+        "deviations": array(f"stddev_pop({name}) FILTER (WHERE {condition})" for name in features),
     }
 
 
-def fit_scaler(readings: DataFrame) -> Scaler:
-    """Fit on rows with five finite metrics."""
-    means, deviations = readings.selectExpr(*moment_aggregates().values()).first()
+def fit_scaler(readings: DataFrame, features: Sequence[str] = METRICS) -> Scaler:
+    """Fit on rows whose features are finite."""
+    means, deviations = readings.selectExpr(*moment_aggregates(features).values()).first()
     if means[0] is None:
         raise NotEnoughDataError("there are no training rows")
-    return Scaler.from_moments(means, deviations)
+    return Scaler.from_moments(means, deviations, features)
 
 
-def scaler_drift(split: TimeSplit) -> DataFrame:
-    """Per metric, the scaler of the training period and the mean of the test period on its scale, in one scan."""
-    training = moment_aggregates("is_train")
+def scaler_drift(split: TimeSplit, features: Sequence[str] = METRICS) -> DataFrame:
+    """Per feature, the scaler of the training period and the mean of the test period on its scale, in one scan."""
+    training = moment_aggregates(features, "is_train")
     scale = f"if(deviations[feature_no] < {double(FLAT)}, 1D, deviations[feature_no])"
     return (
         split.rows.selectExpr(
             "count_if(is_train) AS train_count",
             *(f"{aggregate} AS {name}" for name, aggregate in training.items()),
-            f"{moment_aggregates('NOT is_train')['means']} AS test_means",
+            f"{moment_aggregates(features, 'NOT is_train')['means']} AS test_means",
         )
         .where("train_count > 0")
-        .selectExpr("*", f"posexplode({array(map(repr, METRICS))}) AS (feature_no, feature)")
+        .selectExpr("*", f"posexplode({array(map(text, features))}) AS (feature_no, feature)")
         .selectExpr(
             "feature",
             "feature_no",

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import astuple, fields
-from functools import cached_property
+from dataclasses import asdict, fields
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,31 +17,53 @@ from hostpulse.models.scaler import Scaler
 from hostpulse.models.trees import Forest
 from hostpulse.operators.ensemble import ScoreRanges
 from hostpulse.schemas import METRICS
-from hostpulse.session import concurrently, small_frame
+from hostpulse.session import arrow_schema, concurrently, small_frame
+from hostpulse.sources.tables import table_path
 from hostpulse.storage import exists
 
-# The last three settings are optional: without them the autoencoder is the linear one.
+# The last four settings are optional: without them, the autoencoder is the linear one and reads all five metrics.
 _SCHEMAS = {
     "saved_detector": (
         "model_name string, feature_means array<double>, feature_stds array<double>, "
         "window_mean array<double>, basis array<double>, sequence_weight double, isolation_weight double, "
         "sequence_low double, sequence_high double, isolation_low double, isolation_high double, "
-        "alert_threshold double, autoencoder string, window_length int, training_losses array<double>"
+        "alert_threshold double, "
+        "autoencoder string, features array<string>, window_length int, training_losses array<double>"
     ),
     "saved_trees": TREE_SCHEMA,
     "saved_network": "layer_no bigint, input_weights array<double>, state_weights array<double>, biases array<double>",
 }
 
 
+def _settings_of(detector: Detector) -> dict[str, object]:
+    settings = {
+        "model_name": detector.name,
+        "features": detector.scaler.features,
+        "feature_means": detector.scaler.means,
+        "feature_stds": detector.scaler.stds,
+        "sequence_weight": detector.weights.sequence,
+        "isolation_weight": detector.weights.isolation,
+        "autoencoder": "recurrent",
+        "window_length": detector.window_length,
+        "training_losses": detector.training_losses,
+    }
+    if isinstance(linear := detector.autoencoder, LinearAutoencoder):
+        settings |= {"autoencoder": "linear", "window_mean": linear.mean, "basis": linear.basis.ravel()}
+    if calibration := detector.calibration:
+        settings |= {**asdict(calibration.ranges), "alert_threshold": calibration.threshold}
+    return settings
+
+
 class DetectorStore:
     """Saves a detector in ``folder``, and loads it whole or part by part."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._loaded_settings: Row | None = None
 
     def save(self, detector: Detector) -> None:
-        """Replace what the folder holds. The settings go last, so a first save that broke off cannot be loaded."""
+        """Replace the stored detector. The settings go last, so a first save that broke off cannot be loaded."""
         detector.require_fitted()
         self._write("saved_trees", [(number, *tree) for number, tree in enumerate(detector.forest.trees)])
         self._write_all_but_forest(detector)
@@ -58,7 +79,7 @@ class DetectorStore:
 
     def load(self) -> Detector:
         """The stored detector. A missing table is a ``FileNotFoundError``; weights that are off, a ``ValueError``."""
-        settings, forest = concurrently(self._spark, lambda: self._settings, self.forest)
+        settings, forest = concurrently(self._spark, self._settings, self.forest)
         ranges = ScoreRanges(*(settings[field.name] for field in fields(ScoreRanges)))
         return Detector(
             scaler=self.scaler(),
@@ -73,16 +94,19 @@ class DetectorStore:
 
     def scaler(self) -> Scaler:
         """The stored scaler."""
-        return Scaler(np.array(self._settings.feature_means), np.array(self._settings.feature_stds))
+        settings = self._settings()
+        features = tuple(settings.features or METRICS)
+        return Scaler(np.array(settings.feature_means), np.array(settings.feature_stds), features)
 
     def window_length(self) -> int:
         """The number of readings in a window."""
-        return self._settings.window_length or len(self._settings.window_mean) // len(METRICS)
+        settings = self._settings()
+        return settings.window_length or len(settings.window_mean) // len(settings.feature_means)
 
     def linear_autoencoder(self) -> LinearAutoencoder:
         """The stored window mean and basis."""
-        mean = np.array(self._settings.window_mean)
-        return LinearAutoencoder(mean, np.array(self._settings.basis).reshape(-1, len(mean)))
+        mean = np.array(self._settings().window_mean)
+        return LinearAutoencoder(mean, np.array(self._settings().basis).reshape(-1, len(mean)))
 
     def forest(self) -> Forest:
         """The stored isolation forest."""
@@ -95,42 +119,30 @@ class DetectorStore:
             layers.append(Layer(*(np.reshape(flat, (len(biases), -1)) for flat in matrices), np.array(biases)))
         return RecurrentAutoencoder(tuple(layers))
 
-    def _write_all_but_forest(self, detector: Detector) -> None:
-        autoencoder, calibration = detector.autoencoder, detector.calibration
-        is_linear = isinstance(autoencoder, LinearAutoencoder)
-        if not is_linear:
-            layers = [(number, *map(np.ravel, layer)) for number, layer in enumerate(autoencoder.layers)]
-            self._write("saved_network", layers)
-        settings = (
-            detector.name,
-            detector.scaler.means,
-            detector.scaler.stds,
-            *((autoencoder.mean, autoencoder.basis.ravel()) if is_linear else (None, None)),
-            *astuple(detector.weights),
-            *((*astuple(calibration.ranges), calibration.threshold) if calibration else (None,) * 5),
-            "linear" if is_linear else "recurrent",
-            detector.window_length,
-            detector.training_losses,
-        )
-        self._write("saved_detector", [settings])
-        self.__dict__.pop("_settings", None)
-
-    @cached_property
     def _settings(self) -> Row:
-        rows = self._read("saved_detector").take(2)
-        if not rows:
-            raise FileNotFoundError(f"{self._path('saved_detector')} holds no detector")
-        if len(rows) > 1:
-            raise ValueError(f"{self._path('saved_detector')} holds more than one detector")
-        return rows[0]
+        if self._loaded_settings is None:
+            rows = self._read("saved_detector").take(2)
+            if not rows:
+                raise FileNotFoundError(f"no trained detector in {self._folder}: saved_detector is empty")
+            if len(rows) > 1:
+                raise ValueError(f"{self._folder} holds more than one detector")
+            self._loaded_settings = rows[0]
+        return self._loaded_settings
 
-    def _path(self, table: str) -> str:
-        return f"{self._folder}/{table}.parquet"
+    def _write_all_but_forest(self, detector: Detector) -> None:
+        if isinstance(network := detector.autoencoder, RecurrentAutoencoder):
+            layers = [(number, *map(np.ravel, layer)) for number, layer in enumerate(network.layers)]
+            self._write("saved_network", layers)
+        settings = _settings_of(detector)
+        self._write("saved_detector", [[settings.get(name) for name in arrow_schema(_SCHEMAS["saved_detector"]).names]])
+        self._loaded_settings = None
 
     def _read(self, table: str) -> DataFrame:
-        if not exists(self._spark, self._path(table)):
+        path = table_path(self._folder, table)
+        if not exists(self._spark, path):
             raise FileNotFoundError(f"no trained detector in {self._folder}: {table} is missing")
-        return self._spark.read.schema(_SCHEMAS[table]).parquet(self._path(table))
+        return self._spark.read.schema(_SCHEMAS[table]).parquet(path)
 
-    def _write(self, table: str, rows: list[tuple]) -> None:
-        small_frame(self._spark, rows, _SCHEMAS[table]).coalesce(1).write.parquet(self._path(table), mode="overwrite")
+    def _write(self, table: str, rows: Sequence[Sequence[object]]) -> None:
+        one_file = small_frame(self._spark, rows, _SCHEMAS[table]).coalesce(1)
+        one_file.write.parquet(table_path(self._folder, table), mode="overwrite")

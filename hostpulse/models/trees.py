@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterator, Sequence
-from functools import cached_property, reduce
+from functools import reduce
 from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from hostpulse.schemas import METRICS
-
 LEAF = -1
 EULER_GAMMA = 0.5772156649
 
@@ -184,28 +182,30 @@ class _LeafIndex:
 class Forest:
     """Isolation trees that score together. Only the trees travel to a task; it builds its own look-up tables."""
 
-    def __init__(self, trees: Sequence[Tree], feature_count: int = len(METRICS)) -> None:
+    def __init__(self, trees: Sequence[Tree]) -> None:
         self.trees = list(trees)
-        self._feature_count = feature_count
         self.usual_path_length = max(float(expected_depth(self.trees[0].node_sizes[0])), 1.0)
+        self._built_indexes: list[_LeafIndex] = []
 
-    @cached_property
-    def _indexes(self) -> list[_LeafIndex]:
-        return [_LeafIndex(trees, self._feature_count) for trees in batched(self.trees, _TREES_PER_INDEX)]
+    def _indexes(self, readings: np.ndarray) -> list[_LeafIndex]:
+        if not self._built_indexes:
+            groves = batched(self.trees, _TREES_PER_INDEX)
+            self._built_indexes = [_LeafIndex(trees, readings.shape[1]) for trees in groves]
+        return self._built_indexes
 
     def mean_path_lengths(self, readings: np.ndarray) -> np.ndarray:
         """Per scaled reading, the splits passed plus the leaf's expected depth, averaged over the trees."""
-        return sum(index.total_path_lengths(readings) for index in self._indexes) / len(self.trees)
+        return sum(index.total_path_lengths(readings) for index in self._indexes(readings)) / len(self.trees)
 
     def scores(self, readings: np.ndarray) -> np.ndarray:
         """Isolation scores in (0, 1]; the sooner a reading is isolated, the larger."""
         return np.exp2(-self.mean_path_lengths(readings) / self.usual_path_length)
 
-    def split_counts(self) -> np.ndarray:
+    def split_counts(self, feature_count: int) -> np.ndarray:
         """Per feature, the nodes that split on it."""
         features = np.concatenate([tree.split_features for tree in self.trees])
-        return np.bincount(features[features != LEAF], minlength=self._feature_count)
+        return np.bincount(features[features != LEAF], minlength=feature_count)
 
     def visit_counts(self, readings: np.ndarray) -> np.ndarray:
         """Per feature, how often the scaled ``readings`` pass a split on it."""
-        return sum(index.visit_counts(readings) for index in self._indexes)
+        return sum(index.visit_counts(readings) for index in self._indexes(readings))

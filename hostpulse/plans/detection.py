@@ -103,20 +103,21 @@ def saved_sequence_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         return per_metric.mean(axis=1), per_metric.argmax(axis=1)
 
     windows = source_windows(archive(spark, data_dir), store.window_length())
-    errors = windows.score(METRICS, explain, "sequence_error double, worst bigint", keep=("row_id", "source"))
-    return errors.selectExpr(
-        "row_id", "source", "sequence_error", f"{array(map(text, METRICS))}[worst] AS worst_feature"
-    )
+    errors = windows.score(scaler.features, explain, "sequence_error double, worst bigint", keep=("row_id", "source"))
+    worst_feature = f"{array(map(text, scaler.features))}[worst] AS worst_feature"
+    return errors.selectExpr("row_id", "source", "sequence_error", worst_feature)
 
 
 def saved_network_detection(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Rebuild every window with the stored LSTM autoencoder and flag those that it rebuilds worst."""
     store = DetectorStore(spark, data_dir)
     scaler, network = store.scaler(), store.network()
+
+    def rebuild(windows: np.ndarray) -> list[np.ndarray]:
+        return [network.errors(scaler.apply(windows))]
+
     windows = source_windows(archive(spark, data_dir), store.window_length())
-    errors = windows.score(
-        METRICS, lambda batch: [network.errors(scaler.apply(batch))], "network_error double", keep=("row_id", "source")
-    )
+    errors = windows.score(scaler.features, rebuild, "network_error double", keep=("row_id", "source"))
     return flag_top_scores(errors, "network_error", config.detection.percentile)
 
 

@@ -35,14 +35,15 @@ def chronological_split(spark: SparkSession, data_dir: str, config: Config = DEF
 
 def fit_feature_scaler(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """The scaler of the training period, and how far the test period has drifted from it."""
-    return scaler_drift(archive_split(spark, data_dir, config))
+    return scaler_drift(archive_split(spark, data_dir, config), config.model.features)
 
 
 @empty_if_nothing_to_fit("row_id bigint, is_train boolean, features array<double>")
 def scaled_feature_vectors(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """The models' input: each usable row's five metrics, standardised by the training period alone."""
     split = archive_split(spark, data_dir, config)
-    return split.rows.selectExpr("row_id", "is_train", f"{array(fit_scaler(split.train).expressions())} AS features")
+    scaler = fit_scaler(split.train, config.model.features)
+    return split.rows.selectExpr("row_id", "is_train", f"{array(scaler.expressions())} AS features")
 
 
 def build_sequences(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:

@@ -52,6 +52,7 @@ def measure_monitor(
                 input_rows="sum(input_rows)",
                 events_per_second=ratio("sum(input_rows)", "sum(duration_seconds)"),
                 avg_latency_seconds="sum(latency * input_rows) / sum(input_rows)",
+                median_latency_seconds="percentile(latency, 0.5, input_rows)",
                 max_latency_seconds="max(latency)",
             )
         )

@@ -21,6 +21,7 @@ def test_the_example_file_states_the_defaults():
         "model: {tres: 5}",
         "weights: {sequence: 0.7}",
         "model: {autoencoder: deep}",
+        "model: {features: [cpu_usage, is_anomaly]}",
         "training: {train_ratio: 0}",
     ],
 )

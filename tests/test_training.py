@@ -166,6 +166,16 @@ def test_a_recurrent_detector_follows_its_settings(spark, folder):
     assert np.array_equal(loaded.score_array(windows), run.detector.score_array(windows))
 
 
+def test_detectors_can_read_a_choice_of_the_metrics(spark, folder):
+    config = Config(model=ModelConfig(features=("response_time", "cpu_usage"), components=3))
+    run = workflow.train(frame(spark, "metric_logs", LOGS), folder, config)
+    errors = naive.linear_errors(scaled_windows(TRAIN)[..., [4, 0]], scaled_windows(TEST)[..., [4, 0]], components=3)
+    assert_same_rows(run.held_out.select("row_id", "sequence_raw"), by_window(TEST, sequence_raw=errors))
+    assert workflow.trained_detector(spark, folder).scaler.features == config.model.features
+    readings = frame(spark, "metric_logs", usable(LOGS))
+    assert_same_rows(*(score_with_own_detectors(readings, config, block_rows=rows) for rows in (500, 5000)))
+
+
 def test_a_reloaded_detector_scores_exactly_as_before(spark, data):
     rows = records(training.save_and_reload_detector(spark, data))
     assert len(rows) == len(runs(TEST))
