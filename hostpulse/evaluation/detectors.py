@@ -13,7 +13,7 @@ from hostpulse.models.trees import Forest
 from hostpulse.operators.ensemble import scale_by_group, with_ensemble_score
 from hostpulse.operators.faults import IS_POINT_FAULT, apply_point_fault
 from hostpulse.operators.ranks import RankedPercentile, rank_scores
-from hostpulse.operators.selection import Extent, exact_percentile, extent_of, flag_above
+from hostpulse.operators.selection import flag_above, materialize_with_percentile
 from hostpulse.schemas import METRICS
 from hostpulse.session import spread
 from hostpulse.storage import materialize_with
@@ -27,8 +27,7 @@ def fault_recall(
     The cut-off is a percentile of the scores of the unchanged ``readings``.
     """
     scores = with_isolation_score(spread(readings.select(*METRICS)), scaler, forest).select("isolation_score")
-    scores, extent = materialize_with(scores, **extent_of("isolation_score"))
-    cutoff = exact_percentile(scores, "isolation_score", cutoff_percentile, Extent(**extent))
+    _, cutoff = materialize_with_percentile(scores, "isolation_score", cutoff_percentile)
     targets = plan.where(IS_POINT_FAULT).groupBy("row_id", "fault_type").agg(*named(faults="count(*)"))
     before = with_isolation_score(targets.join(readings, "row_id"), scaler, forest)
     faulty = apply_point_fault(before.selectExpr("fault_type", "faults", *METRICS, "isolation_score AS before"))

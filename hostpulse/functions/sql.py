@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def timestamp(value: datetime) -> str:
+    """A timestamp literal of a time that has a zone."""
+    return f"TIMESTAMP_LTZ'{value.isoformat()}'"
+
+
 def array(items: Iterable[str]) -> str:
     """An array of expressions."""
     return f"array({', '.join(items)})"

@@ -145,10 +145,16 @@ def flag_above(rows: DataFrame, score: str, threshold: float | None, name: str =
     return rows.withColumns(by_name(**{name: limit}, prediction=f"if({score} > {limit}, 1, 0)"))
 
 
+def materialize_with_percentile(rows: DataFrame, value: str, level: float) -> tuple[DataFrame, float | None]:
+    """Store rows that are costly to compute, and find the exact percentile of a SQL expression in the stored ones."""
+    stored, extent = materialize_with(rows, **extent_of(value))
+    return stored, exact_percentile(stored, value, level, Extent(**extent))
+
+
 def flag_top_scores(rows: DataFrame, score: str, level: float) -> DataFrame:
     """Flag the rows above the ``level``-th percentile of ``score``. The scores are computed once."""
-    rows, extent = materialize_with(rows, **extent_of(score))
-    return flag_above(rows, score, exact_percentile(rows, score, level, Extent(**extent)))
+    stored, threshold = materialize_with_percentile(rows, score, level)
+    return flag_above(stored, score, threshold)
 
 
 @dataclass(frozen=True)

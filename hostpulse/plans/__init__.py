@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder of tables.
 
 Each takes ``(spark, data_dir)`` and returns its result as a DataFrame. Jobs that also write something take an
-``output_dir``, which defaults to a new folder under ``spark.checkpoint.dir``. Beside each module, a ``*_sql``
-module states the same results in plain DuckDB SQL, as an independent definition that the tests compare with.
+``output_dir``, which defaults to a new folder under ``spark.checkpoint.dir``. Where SQL can state a job's
+result, the ``*_sql`` module beside it does so for DuckDB, as an independent definition that the tests compare with.
 """

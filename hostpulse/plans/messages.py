@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostpulse.config import DEFAULTS, Config
+from hostpulse.functions.sql import timestamp
 from hostpulse.operators.delivery import lateness_by_source, quarantine_messages
 from hostpulse.plans.inputs import archive
 from hostpulse.schemas import MESSAGE_ID, METRICS
@@ -62,21 +63,15 @@ def publish_logs_to_topic(
 
     A row without a time is sent with the time of sending, and is shown here without one.
     """
-    logs = archive(spark, data_dir)
     topic = open_topic(spark, config.topics, config.topics.logs, job_folder(spark, output_dir))
-    publish_logs(spread(logs), topic)
-    untimed = logs.where("log_timestamp IS NULL").selectExpr("row_id AS message_id", "true AS had_no_time")
-    return (
-        parse_messages(topic.read(), batch_id_type="bigint")
-        .join(untimed, "message_id", "left")
-        .selectExpr(
-            "message_id AS row_id",
-            "message_key",
-            "string(message_value) AS message_value",
-            "if(had_no_time, NULL, log_timestamp) AS log_timestamp",
-            *METRICS,
-            "is_anomaly",
-            "source",
-            "batch_id",
-        )
+    report = publish_logs(spread(archive(spark, data_dir)), topic)
+    return parse_messages(topic.read(), batch_id_type="bigint").selectExpr(
+        "message_id AS row_id",
+        "message_key",
+        "string(message_value) AS message_value",
+        f"nullif(log_timestamp, {timestamp(report.sent_at)}) AS log_timestamp",
+        *METRICS,
+        "is_anomaly",
+        "source",
+        "batch_id",
     )

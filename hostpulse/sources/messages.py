@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostpulse.functions.numeric import finite
+from hostpulse.functions.sql import timestamp
 from hostpulse.functions.times import ISO_UTC, ISO_UTC_WITHOUT_ZONE, parse_iso_time
 from hostpulse.schemas import METRIC_FIELDS, METRICS
 from hostpulse.sources.json_objects import json_text, with_json_objects
@@ -46,15 +48,15 @@ def parse_messages(messages: DataFrame, batch_id_type: str = "int") -> DataFrame
     )
 
 
-def encode_logs(logs: DataFrame, key_column: str | None = "source") -> DataFrame:
+def encode_logs(logs: DataFrame, key_column: str | None = "source", sent_at: datetime | None = None) -> DataFrame:
     """One nested message per log row, with the row's id as ``message_id``.
 
-    Missing metrics and labels are sent as 0, and a missing time as the time of sending. Without a
+    Missing metrics and labels are sent as 0, and a missing time as ``sent_at``, by default now. Without a
     ``key_column``, and where that is empty, messages have no key, which spreads them over the partitions.
     """
     metrics = ", ".join(f"coalesce({finite(name)}, 0D) AS {name}" for name in METRICS)
     metadata = f"coalesce(is_anomaly, 0) AS is_anomaly, coalesce(source, '{DEFAULT_SOURCE}') AS source, batch_id"
-    time = "coalesce(log_timestamp, now())"
+    time = f"coalesce(log_timestamp, {timestamp(sent_at) if sent_at else 'now()'})"
     body = f"struct({time} AS timestamp, struct({metrics}) AS metrics, struct({metadata}) AS metadata)"
     return logs.select(
         F.expr("row_id AS message_id"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -168,20 +169,21 @@ def open_topic(
 
 @dataclass(frozen=True)
 class PublishReport:
-    """Messages that were sent, and those that the topic would refuse for their size."""
+    """The messages that were sent, those that the topic would refuse for their size, and the time of sending."""
 
     produced: int
     failed: int
+    sent_at: datetime
 
 
 def publish_logs(logs: DataFrame, topic: Topic, key_column: str | None = "source") -> PublishReport:
     """Send every log row as a message. Spark retries failed sends, and fails the job if they keep failing."""
     size = "octet_length(message_value) + coalesce(octet_length(message_key), 0)"
     fits = f"{size} <= {topic.max_message_bytes}" if topic.max_message_bytes else "true"
-    counts = Observation()
+    counts, sent_at = Observation(), datetime.now(UTC)
     counters = named(produced=f"count_if({fits})", failed=f"count_if(NOT {fits})")
-    topic.publish(encode_logs(logs, key_column).observe(counts, *counters).where(fits))
-    report = PublishReport(**counts.get)
+    topic.publish(encode_logs(logs, key_column, sent_at).observe(counts, *counters).where(fits))
+    report = PublishReport(**counts.get, sent_at=sent_at)
     level = logging.WARNING if report.failed else logging.INFO
     log.log(level, "produced %d messages, %d failed", report.produced, report.failed)
     return report

@@ -11,9 +11,7 @@ from hostpulse.operators.delivery import lateness_by_source, quarantine_messages
 from hostpulse.plans.messages import publish_logs_to_topic
 from hostpulse.sources.consumer import BoundedConsumer
 from hostpulse.sources.messages import LOG_FIELDS, encode_logs, parse_messages
-from hostpulse.sources.topics import (
-    FolderTopic, KafkaTopic, PublishReport, from_kafka, open_topic, publish_logs, to_kafka,
-)
+from hostpulse.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, publish_logs, to_kafka
 from tests.support import at, body, column, frame, grouped, message, metrics, records, table_folder
 
 
@@ -138,9 +136,8 @@ def test_published_rows_decode_to_themselves_or_to_the_defaults(spark, folder):
 def test_publishing_appends_counts_and_can_leave_out_keys(spark, folder):
     logs = frame(spark, "metric_logs", [{"row_id": 1, "source": "a"}, {"row_id": 2, "source": "b" * 999}])
     topic = FolderTopic(spark, folder, max_message_bytes=900)
-    assert publish_logs(logs, topic) == publish_logs(
-        logs, topic, key_column=None
-    ) == PublishReport(produced=1, failed=1)
+    reports = publish_logs(logs, topic), publish_logs(logs, topic, key_column=None)
+    assert [(report.produced, report.failed) for report in reports] == [(1, 1), (1, 1)]
     earlier, later = records(topic.read().orderBy("broker_timestamp"))
     assert (earlier["message_key"], later["message_key"]) == (b"a", None)
     assert earlier["topic_offset"] < later["topic_offset"]
