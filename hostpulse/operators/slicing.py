@@ -46,10 +46,14 @@ class Ordering:
 
 
 def slice_count(spark: SparkSession, row_count: int, min_rows: int = MIN_SLICE_ROWS) -> int:
-    """Enough slices to keep each within ``spark.hostpulse.sliceRows``, and one per core if each gets ``min_rows``."""
+    """Enough slices to keep each within ``spark.hostpulse.sliceRows``.
+
+    More are made, as long as each still gets ``min_rows``, so that the last wave of tasks leaves no core idle.
+    """
     needed = math.ceil(row_count / int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
-    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // min_rows)
-    return min(max(needed, worthwhile, 1), MAX_SLICES)
+    cores = spark.sparkContext.defaultParallelism
+    full_waves = math.ceil(needed / cores) * cores
+    return min(max(needed, min(full_waves, row_count // min_rows), 1), MAX_SLICES)
 
 
 def with_sorted_position(rows: DataFrame, name: str, size: int, passes: Callable[[str, int], str]) -> DataFrame:

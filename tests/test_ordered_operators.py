@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hostpulse.operators.joins import BROADCAST_BYTES_SETTING, with_group_stats
 from hostpulse.operators.readings import SOURCE_SERIES, usable_readings
 from hostpulse.operators.running import Running, Total, with_batches, with_latest_fact, with_row_index, with_running
 from hostpulse.operators.sequences import Windows, with_window_variance
-from hostpulse.operators.slicing import BORROWED, SLICE, SLICE_ROWS_SETTING, Ordering, Slicing
+from hostpulse.operators.slicing import BORROWED, MAX_SLICES, SLICE, SLICE_ROWS_SETTING, Ordering, Slicing, slice_count
 from hostpulse.schemas import METRICS
 from tests.support import (
     assert_same_rows, column, fleet_logs, frame, grouped, matrix, physical_plan, records, runs, settings, usable,
@@ -90,12 +91,20 @@ def test_a_running_aggregate_skips_long_runs_of_nulls(spark, many_slices):
     assert sums == [(None, 290)] * 40 + [(40, 290)] * 210 + [(290, 290)] * 50
 
 
+@pytest.mark.parametrize(
+    ("row_count", "expected"), [(0, 1), (5000, 2), (10**6, 8), (20 * 10**6, 16), (10**12, MAX_SLICES)]
+)
+def test_slices_are_bounded_and_fill_whole_waves_of_tasks(row_count, expected):
+    eight_cores = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(defaultParallelism=8))
+    assert slice_count(eight_cores, row_count) == expected
+
+
 def test_a_hot_source_at_one_instant_is_spread_evenly(spark):
     rows = spark.range(120_000).selectExpr("id", "if(id % 3 = 0, 'hot', string(id % 997)) AS source", "0 AS moment")
     with settings(spark, {SLICE_ROWS_SETTING: 4000}):
         slicing = Slicing.plan(rows, Ordering(("source",), ("moment", "id")), lookback=9)
+        assert slicing.count == slice_count(spark, 120_000)
     sizes = records(slicing.assign(rows).groupBy(SLICE, BORROWED).count())
-    assert slicing.count == 30
     assert max(row["count"] for row in sizes) < 1.4 * 4000
     assert sum(row["count"] for row in sizes if row[BORROWED]) < 0.05 * 120_000
 
