@@ -1,10 +1,9 @@
 """Comparing results, and building small inputs."""
 
-import io
 import json
 import math
 from collections import defaultdict
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -141,9 +140,8 @@ def settings(spark, values):
 
 
 def physical_plan(rows):
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def run_sql(sql, data_dir):

@@ -1,10 +1,12 @@
 """Every job whose result SQL can state, against that SQL in DuckDB."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from hostpulse.operators.slicing import SLICE_ROWS_SETTING
 from hostpulse.plans.catalog import JOBS
@@ -16,12 +18,24 @@ def sql_of(name):
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_data):
+    """The plan and rows of every selected job. On small tables a job mostly waits, so several run at a time."""
+
+    def run(name):
+        result = JOBS[name](spark, small_data)
+        return physical_plan(result), result.toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
+    with settings(spark, {SLICE_ROWS_SETTING: 1000}), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_matches_its_sql(spark, small_data, name):
-    with settings(spark, {SLICE_ROWS_SETTING: 3000}):
-        job = JOBS[name](spark, small_data)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(job))
-    result = job.toArrow()
+def test_job_matches_its_sql(outcomes, small_data, name):
+    plan, result = outcomes[name].result()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     expected = run_sql(sql_of(name), small_data)
     assert result.column_names == expected.column_names
     assert result.num_rows > 0
