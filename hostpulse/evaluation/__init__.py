@@ -1 +1,5 @@
-"""Detectors judged against labels. Samples have a label ``y_true``, a verdict ``y_pred`` and a ``score``."""
+"""Detectors judged against labels.
+
+Samples have a label ``y_true``, a verdict ``y_pred`` and a ``score``. Results are per ``model`` unless other grouping
+columns are given; the samples of a single detector need a constant one.
+"""
