@@ -37,6 +37,15 @@ def job_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/job-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared folder, which is removed again when the application ends."""
+    folder = job_folder(spark)
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where later passes find them even if executors are lost."""
     shared_folder(rows.sparkSession)
@@ -55,6 +64,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute and with its file system's scheme, so that it means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on whichever file system it names."""
     file_system, location = _resolve(spark, path)
