@@ -88,7 +88,8 @@ def _find_splitters(keys: DataFrame, targets: list[_Target]) -> list[tuple[_Boun
                 lower = _Boundary(cell.key, rows[place], sizes[place])
                 upper = _Boundary(cell.key + _BEHIND_ALL, rows[place + 1], sizes[place + 1])
                 nearest = lower if target.size - lower.size <= upper.size - target.size else upper
-                indivisible = cell.one_text and (cell.one_id or cell.size <= target.whole_size)
+                stays_whole = digits <= _TEXT_DIGITS and cell.size <= target.whole_size
+                indivisible = cell.one_text and (cell.one_id or stays_whole)
                 if indivisible or abs(nearest.size - target.size) <= target.tolerance:
                     found.append((nearest, target.starts_shard))
                 else:
