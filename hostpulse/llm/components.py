@@ -49,7 +49,7 @@ def _roots(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
     if tasks <= 1:
         return local
     # A node has at most one row per task here, however many edges it has.
-    linked = store(local.withColumn("parent", F.min("root").over(Window.partitionBy("node"))))
+    linked = store(local.withColumn("parent", F.min("root").over(Window.partitionBy("node"))).distinct())
     between_roots = linked.where("root != parent").selectExpr("parent AS left", "root AS right").distinct()
     above = _roots(between_roots, edges_per_task, level + 1).withColumnRenamed("node", "parent")
     children = linked.where("root = parent").drop("root")
