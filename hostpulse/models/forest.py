@@ -26,19 +26,22 @@ TREE_SCHEMA = (
 TREES_PER_GROVE = 10
 
 
-def _draw_candidates(readings: DataFrame, row_count: int, model: ModelConfig) -> DataFrame:
+def draw_candidates(readings: DataFrame, row_count: int, model: ModelConfig) -> DataFrame:
     """For each tree, a few more rows than it needs, each with the random ``lot`` that ranks it for that tree.
 
-    One hash per row first thins the table to a pool as large as all samples together, so only the pool is
-    hashed once per tree. The surplus makes a shortfall a matter of more than ten standard deviations.
+    Every tree takes every row independently with the same chance. One hash per row gives the first tree that takes
+    it, by the geometric distribution, so only rows that some tree wants are hashed again for the later trees.
+    The surplus makes a shortfall a matter of more than ten standard deviations.
     """
-    wanted = 2 * model.rows_per_tree + 128
-    pool = min(max(model.trees * model.rows_per_tree, wanted), row_count)
+    chance = min((2 * model.rows_per_tree + 128) / row_count, 1)
+    first_tree = f"floor(log1p(-{uniform(model.seed, 'first', 'row_id')}) / log1p(-{double(chance)}))"
+    lot = f"{uniform(model.seed, 'lot', 'row_id', 'tree_id')} * if(tree_id = first_tree, {double(chance)}, 1)"
     return (
-        readings.where(f"{uniform(model.seed, 'pool', 'row_id')} < {double(pool / row_count)}")
-        .selectExpr("row_id", *model.features, f"explode(sequence(0L, {model.trees - 1})) AS tree_id")
-        .selectExpr("*", f"{uniform(model.seed, 'lot', 'row_id', 'tree_id')} AS lot")
-        .where(f"lot < {double(wanted / pool)}")
+        readings.selectExpr("row_id", *model.features, f"{first_tree if chance < 1 else '0L'} AS first_tree")
+        .where(f"first_tree < {model.trees}")
+        .selectExpr("*", f"explode(sequence(first_tree, {model.trees - 1})) AS tree_id")
+        .selectExpr("row_id", *model.features, "tree_id", f"{lot} AS lot")
+        .where(f"lot < {double(chance)}")
     )
 
 
@@ -59,7 +62,7 @@ def grow_forest(readings: DataFrame, row_count: int, scaler: Scaler, model: Mode
         columns = [tree_ids, *map(list, zip(*trees, strict=True)), [tree.depths() for tree in trees]]
         return pa.table(columns, schema=layout)
 
-    candidates = _draw_candidates(readings, row_count, model).selectExpr("*", f"tree_id div {TREES_PER_GROVE} AS grove")
+    candidates = draw_candidates(readings, row_count, model).selectExpr("*", f"tree_id div {TREES_PER_GROVE} AS grove")
     return candidates.groupBy("grove").applyInArrow(grow_grove, schema)
 
 

@@ -2,7 +2,7 @@
 
 An ordinary source is fitted and scored in one task, and its model, which is larger than its data, never moves.
 A source with more than ``block_rows`` rows is cut into blocks of that size: Spark reduces its training blocks
-to what a fit needs (moments and a sample of fixed size), and each test block is scored by a task of its own.
+to what a fit needs (moments and the rows that its trees drew), and each test block is scored by a task of its own.
 Both ways give the same scores.
 """
 
@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hostpulse.config import DEFAULTS, Config, ModelConfig
-from hostpulse.functions.numeric import uniform
-from hostpulse.functions.sql import array, named
+from hostpulse.functions.sql import named
 from hostpulse.models.detector import RAW_SCORES, Detector
 from hostpulse.models.linear import solve_linear_autoencoder, window_moments
 from hostpulse.models.scaler import Scaler, moment_aggregates
@@ -38,11 +37,14 @@ _IN_TIME_ORDER = [(name, "ascending") for name in TIME_ORDER]
 _MIN_ROWS_PER_TASK = 1_000
 
 
-def _fit(scaler: Scaler, moments: np.ndarray, pool: np.ndarray, model: ModelConfig) -> Detector:
-    random = np.random.default_rng(model.seed)
-    size = min(model.rows_per_tree, len(pool))
-    draws = np.array([random.choice(len(pool), size, replace=False) for _ in range(model.trees)])
-    forest = Forest(grow_trees(scaler.apply(pool)[draws], random))
+def _draws(train_count: int, model: ModelConfig) -> np.ndarray:
+    """For each tree, the numbers of the training rows that it draws, independently of the other trees."""
+    random, size = np.random.default_rng([model.seed, 0]), min(model.rows_per_tree, train_count)
+    return np.array([random.choice(train_count, size, replace=False) for _ in range(model.trees)])
+
+
+def _fit(scaler: Scaler, moments: np.ndarray, samples: np.ndarray, model: ModelConfig) -> Detector:
+    forest = Forest(grow_trees(scaler.apply(samples), np.random.default_rng([model.seed, 1])))
     autoencoder = solve_linear_autoencoder(moments, model.components).model
     return Detector(scaler, forest, autoencoder, window_length=model.window_length)
 
@@ -61,8 +63,7 @@ def _score_whole_sources(rows: DataFrame, tasks: int, model: ModelConfig) -> Dat
         readings = to_matrix(source, model.features)[:train_count]
         scaler = Scaler.from_moments(readings.mean(axis=0), (readings - readings[0]).std(axis=0), model.features)
         moments = window_moments(sliding_windows(scaler.apply(readings), model.window_length))
-        pool = readings[source["in_pool"].to_numpy()[:train_count]]
-        return _score(_fit(scaler, moments, pool, model), source.slice(train_count))
+        return _score(_fit(scaler, moments, readings[_draws(train_count, model)], model), source.slice(train_count))
 
     return rows.repartition(tasks, "source").groupBy("source").applyInArrow(fit_and_score, _SCORE_SCHEMA)
 
@@ -78,25 +79,32 @@ def _scaler_of(block: pa.Table, model: ModelConfig) -> Scaler:
 
 
 def _fitting_material(train: DataFrame, block_rows: int, model: ModelConfig) -> DataFrame:
-    """Per source, the ``moments`` of its training windows and the ``pool`` of readings that its trees draw from."""
+    """Per source, the ``moments`` of its training windows and, in order, the readings ``drawn`` by any of its trees."""
 
-    def block_moments(block: pa.Table) -> pa.Table:
-        readings = _scaler_of(block, model).apply(to_matrix(block.sort_by("row_index"), model.features))
-        moments = window_moments(sliding_windows(readings, model.window_length))
-        return pa.table({"source": block["source"][:1], "vector": to_lists(moments[None])})
+    def reduce_block(block: pa.Table) -> pa.Table:
+        readings = to_matrix(block.sort_by("row_index"), model.features)
+        moments = window_moments(sliding_windows(_scaler_of(block, model).apply(readings), model.window_length))
+        block_numbers, places = np.divmod(np.unique(_draws(block["train_count"][0].as_py(), model)), block_rows)
+        drawn = readings[places[block_numbers == block["block"][0].as_py()]]
+        identity = block.select(["source", "block", "source_rows", "train_count"])[:1]
+        return identity.append_column("vector", to_lists(moments[None])).append_column("drawn", to_lists(drawn[None]))
 
+    schema = f"source string, block long, source_rows long, train_count long, {VECTOR_SCHEMA}, drawn array<double>"
     blocks = _blocks(train, "row_index", block_rows, model.window_length).groupBy("source", "block")
-    moments = sum_vectors(blocks.applyInArrow(block_moments, f"source string, {VECTOR_SCHEMA}"), ["source"])
-    pool = f"flatten(sort_array(collect_list(struct(row_index, {array(model.features)} AS reading))).reading)"
-    test_blocks = f"ceil(max(source_rows - train_count) / {block_rows})"
-    pools = train.where("in_pool").groupBy("source").agg(*named(pool=pool, test_blocks=test_blocks))
-    return join_groups(moments.withColumnRenamed("vector", "moments"), pools, ["source"])
+    reduced = materialize(blocks.applyInArrow(reduce_block, schema))
+    summary = named(
+        drawn="flatten(sort_array(collect_list(struct(block, drawn))).drawn)",
+        test_blocks=f"ceil(max(source_rows - train_count) / {block_rows})",
+    )
+    drawn = reduced.where("size(drawn) > 0").groupBy("source").agg(*summary)
+    return join_groups(sum_vectors(reduced, ["source"]).withColumnRenamed("vector", "moments"), drawn, ["source"])
 
 
 def _score_sources_in_blocks(rows: DataFrame, block_rows: int, model: ModelConfig) -> DataFrame:
     def score_block(block: pa.Table, material: pa.Table) -> pa.Table:
-        moments, pool = (material[name][0].values.to_numpy() for name in ("moments", "pool"))
-        detector = _fit(_scaler_of(block, model), moments, pool.reshape(-1, len(model.features)), model)
+        moments, drawn = (material[name][0].values.to_numpy() for name in ("moments", "drawn"))
+        _, places = np.unique(_draws(block["train_count"][0].as_py(), model), return_inverse=True)
+        detector = _fit(_scaler_of(block, model), moments, drawn.reshape(-1, len(model.features))[places], model)
         return _score(detector, block.sort_by("row_index"))
 
     is_train = "row_index < train_count"
@@ -108,7 +116,7 @@ def _score_sources_in_blocks(rows: DataFrame, block_rows: int, model: ModelConfi
     copies = (
         GroupStats.of(material, ["source"], weight="test_blocks")
         .join(blocks.select("source", "block").distinct())
-        .selectExpr("source AS for_source", "block AS for_block", "moments", "pool")
+        .selectExpr("source AS for_source", "block AS for_block", "moments", "drawn")
     )
     together = blocks.groupBy("source", "block").cogroup(copies.groupBy("for_source", "for_block"))
     return together.applyInArrow(score_block, _SCORE_SCHEMA)
@@ -126,13 +134,7 @@ def score_with_own_detectors(
     readings = readings.select("row_id", "source", "log_timestamp", *model.features, "is_anomaly")
     counts = named(source_rows="count(*)", train_count=f"count(*) * {share.numerator}BD div {share.denominator}")
     sizes = GroupStats.of(readings.groupBy("source").agg(*counts), ["source"], weight="source_rows")
-    # The trees draw from a pool that is about as large as all their samples together.
-    pool_size = max(model.trees, 4) * max(model.rows_per_tree, 64)
-    rows = (
-        sizes.join(readings)
-        .where(f"source_rows >= {min_rows}")
-        .selectExpr("*", f"{uniform(model.seed, 'pool', 'row_id')} * train_count < {pool_size} AS in_pool")
-    )
+    rows = sizes.join(readings).where(f"source_rows >= {min_rows}")
     tasks = slice_count(readings.sparkSession, sizes.total_weight, _MIN_ROWS_PER_TASK)
     scores = _score_whole_sources(rows.where(f"source_rows <= {block_rows}"), tasks, model)
     if sizes.largest_weight <= block_rows:
