@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 
 from hostpulse.schemas import METRICS
@@ -63,19 +64,21 @@ class ModelConfig:
 class TrainingConfig:
     """How a detector is trained.
 
-    The recurrent autoencoder stops early once its loss is below ``stop_loss_share`` of the loss of
-    predicting zeros; a share of 0 always runs all ``epochs``.
+    The recurrent autoencoder runs all ``epochs``, unless a ``stop_loss_share`` is given and its loss falls below
+    that share of the loss of predicting zeros. An epoch is divided among ``shards`` copies of the network: fewer if
+    each would get too few windows to learn from, and more if the copies would drift apart.
     """
 
     train_ratio: float = 0.7
     epochs: int = 50
     batch_size: int = 32
     learning_rate: float = 0.001
-    stop_loss_share: float = 0.85
+    stop_loss_share: float = 0
+    shards: int = 8
 
     def __post_init__(self) -> None:
         _require(0 < self.train_ratio <= 1, "train_ratio must lie in (0, 1]")
-        _require(self.epochs >= 1 and self.batch_size >= 1, "epochs and batch_size must be at least 1")
+        _require(min(self.epochs, self.batch_size, self.shards) >= 1, "training sizes must be at least 1")
         _require(self.learning_rate > 0, "learning_rate must be positive")
 
 
@@ -117,11 +120,19 @@ class MonitorConfig:
 
 @dataclass(frozen=True)
 class TopicConfig:
-    """The log and alert topics. Without ``bootstrap_servers``, folders stand in for them."""
+    """The log and alert topics. Without ``bootstrap_servers``, folders stand in for them.
+
+    The options go to the Kafka connector as they are, such as ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
+    Given the log topic's number of ``log_partitions``, a bounded read fetches only what lies behind its stored offsets.
+    """
 
     bootstrap_servers: str | None = None
     logs: str = "log_stream"
     alerts: str = "anomaly_alerts"
+    log_partitions: int | None = None
+    max_message_bytes: int = 1_000_000
+    consumer_options: Mapping[str, str] = field(default_factory=dict)
+    producer_options: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostpulse.config import DEFAULTS, Config
+from hostpulse.config import DEFAULTS, Config, TrainingConfig
 from hostpulse.errors import NotEnoughDataError
 from hostpulse.operators.readings import TimeSplit, split_by_time, usable_readings
 from hostpulse.session import small_frame
@@ -18,6 +19,13 @@ log = logging.getLogger(__name__)
 
 Job = Callable[..., DataFrame]
 
+SHORT_TRAINING = Config(training=TrainingConfig(epochs=5))
+
+
+def with_recurrent_autoencoder(config: Config) -> Config:
+    """The same settings with the LSTM as the detector's autoencoder."""
+    return replace(config, model=replace(config.model, autoencoder="recurrent"))
+
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """All archived log rows."""

@@ -9,7 +9,7 @@ from hostpulse import workflow
 from hostpulse.config import Config, ModelConfig, TrainingConfig
 from hostpulse.evaluation.history import read_history
 from hostpulse.models import recurrent
-from hostpulse.models.forest import grow_forest
+from hostpulse.models.forest import draw_candidates, grow_forest
 from hostpulse.models.per_source import score_with_own_detectors
 from hostpulse.models.scaler import Scaler, fit_scaler
 from hostpulse.models.store import DetectorStore
@@ -153,6 +153,27 @@ def test_the_network_learns_across_tasks_and_shards_and_is_kept(spark, data, fol
     assert DetectorStore(spark, f"{folder}/recurrent").network().errors(held_out).mean() < 0.85 * (held_out**2).mean()
 
 
+def test_training_runs_all_its_epochs_and_ignores_the_number_of_tasks(spark, data):
+    config = Config(ModelConfig(hidden_units=8), training=TrainingConfig(epochs=3, batch_size=4, learning_rate=0.02))
+
+    def losses(slice_rows, partitions):
+        with settings(spark, {"spark.hostpulse.sliceRows": slice_rows, "spark.sql.shuffle.partitions": partitions}):
+            return records(training.train_recurrent_autoencoder(spark, data, config=config).orderBy("epoch_no"))
+
+    few, many = losses(10_000, 1), losses(90, 7)
+    assert len(few) == 3 and few[1]["loss"] < 0.85 * few[1]["baseline_loss"]
+    assert column(few, "loss") == pytest.approx(column(many, "loss"), rel=1e-6)
+
+
+def test_trees_draw_independently_from_all_rows(spark):
+    row_count, model = 140_000, ModelConfig(features=("cpu_usage",))
+    candidates = draw_candidates(spark.range(row_count).selectExpr("id AS row_id", "0D AS cpu_usage"), row_count, model)
+    rank = "row_number() OVER (PARTITION BY tree_id ORDER BY lot) AS rank"
+    drawn = candidates.selectExpr("row_id", rank).where("rank <= 256").toArrow()["row_id"].to_numpy()
+    assert len(drawn) == 25_600 and drawn.mean() == pytest.approx(row_count / 2, rel=0.02)
+    assert len(set(drawn)) == pytest.approx(row_count * (1 - (1 - 256 / row_count) ** 100), rel=0.01)
+
+
 def test_a_recurrent_detector_follows_its_settings(spark, folder):
     model = ModelConfig(window_length=4, autoencoder="recurrent", hidden_units=8, layers=1, trees=13)
     config = Config(
