@@ -1,4 +1,8 @@
-"""Detectors as Parquet tables in a folder: ``saved_detector``, ``saved_trees`` and ``saved_network``."""
+"""Detectors as Parquet tables in a folder: ``saved_detector``, ``saved_trees`` and ``saved_network``.
+
+Every save writes the tables anew under ``versions/``, the settings last, and a version counts once these are whole.
+So a save that breaks off leaves the earlier detector in force. A folder without versions is read as one itself.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +23,7 @@ from hostpulse.operators.ensemble import ScoreRanges
 from hostpulse.schemas import METRICS
 from hostpulse.session import arrow_schema, concurrently, small_frame
 from hostpulse.sources.tables import table_path
-from hostpulse.storage import exists
+from hostpulse.storage import child_names, exists
 
 # The last four settings are optional: without them, the autoencoder is the linear one and reads all five metrics.
 _SCHEMAS = {
@@ -55,18 +59,18 @@ def _settings_of(detector: Detector) -> dict[str, object]:
 
 
 class DetectorStore:
-    """Saves a detector in ``folder``, and loads it whole or part by part."""
+    """Saves a detector in ``folder``, and loads whole or part by part the one that it found there or saved last."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._tables = self._latest_version()
         self._loaded_settings: Row | None = None
 
     def save(self, detector: Detector) -> None:
-        """Replace the stored detector. The settings go last, so a first save that broke off cannot be loaded."""
+        """Replace the stored detector, all at once."""
         detector.require_fitted()
-        self._write("saved_trees", [(number, *tree) for number, tree in enumerate(detector.forest.trees)])
-        self._write_all_but_forest(detector)
+        self._write_version(detector)
 
     def save_autoencoder(
         self, scaler: Scaler, autoencoder: Autoencoder, window_length: int, losses: Sequence[float]
@@ -75,7 +79,7 @@ class DetectorStore:
         parts = Detector(
             scaler, None, autoencoder, window_length=window_length, training_losses=tuple(losses), name="autoencoder"
         )
-        self._write_all_but_forest(parts)
+        self._write_version(parts)
 
     def load(self) -> Detector:
         """The stored detector. A missing table is a ``FileNotFoundError``; weights that are off, a ``ValueError``."""
@@ -129,20 +133,30 @@ class DetectorStore:
             self._loaded_settings = rows[0]
         return self._loaded_settings
 
-    def _write_all_but_forest(self, detector: Detector) -> None:
+    def _version_numbers(self) -> list[int]:
+        return sorted(map(int, child_names(self._spark, f"{self._folder}/versions")), reverse=True)
+
+    def _latest_version(self) -> str:
+        versions = (f"{self._folder}/versions/{number}" for number in self._version_numbers())
+        whole = (path for path in versions if exists(self._spark, f"{table_path(path, 'saved_detector')}/_SUCCESS"))
+        return next(whole, self._folder)
+
+    def _write_version(self, detector: Detector) -> None:
+        version = f"{self._folder}/versions/{max(self._version_numbers(), default=0) + 1}"
+        if detector.forest is not None:
+            self._write(version, "saved_trees", [(number, *tree) for number, tree in enumerate(detector.forest.trees)])
         if isinstance(network := detector.autoencoder, RecurrentAutoencoder):
             layers = [(number, *map(np.ravel, layer)) for number, layer in enumerate(network.layers)]
-            self._write("saved_network", layers)
-        settings = _settings_of(detector)
-        self._write("saved_detector", [[settings.get(name) for name in arrow_schema(_SCHEMAS["saved_detector"]).names]])
-        self._loaded_settings = None
+            self._write(version, "saved_network", layers)
+        settings, names = _settings_of(detector), arrow_schema(_SCHEMAS["saved_detector"]).names
+        self._write(version, "saved_detector", [[settings.get(name) for name in names]])
+        self._tables, self._loaded_settings = version, None
 
     def _read(self, table: str) -> DataFrame:
-        path = table_path(self._folder, table)
+        path = table_path(self._tables, table)
         if not exists(self._spark, path):
             raise FileNotFoundError(f"no trained detector in {self._folder}: {table} is missing")
         return self._spark.read.schema(_SCHEMAS[table]).parquet(path)
 
-    def _write(self, table: str, rows: Sequence[Sequence[object]]) -> None:
-        one_file = small_frame(self._spark, rows, _SCHEMAS[table]).coalesce(1)
-        one_file.write.parquet(table_path(self._folder, table), mode="overwrite")
+    def _write(self, version: str, table: str, rows: Sequence[Sequence[object]]) -> None:
+        small_frame(self._spark, rows, _SCHEMAS[table]).coalesce(1).write.parquet(table_path(version, table))

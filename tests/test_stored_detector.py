@@ -1,5 +1,6 @@
 import shutil
 from dataclasses import replace
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hostpulse.config import Weights
 from hostpulse.errors import NotFittedError
 from hostpulse.models.detector import Detector
 from hostpulse.models.store import DetectorStore
+from hostpulse.models.trees import Forest
 from hostpulse.plans import detection, tuning
 from tests import naive
 from tests.support import (
@@ -120,3 +122,25 @@ def test_stored_weights_must_add_up_to_one(spark, data, folder):
     )
     with pytest.raises(ValueError, match="add up to 1"):
         DetectorStore(spark, folder).load()
+
+
+def test_a_save_that_breaks_off_leaves_the_earlier_detector(spark, data, folder, monkeypatch):
+    earlier = DetectorStore(spark, data).load()
+    later, write = replace(earlier, forest=Forest(earlier.forest.trees[:3]), name="later"), DetectorStore._write
+
+    def fail_at_the_settings(store, version, table, rows):
+        if table == "saved_detector":
+            raise OSError("disk full")
+        write(store, version, table, rows)
+
+    def stored():
+        detector = DetectorStore(spark, folder).load()
+        return detector.name, len(detector.forest.trees)
+
+    DetectorStore(spark, folder).save(earlier)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(DetectorStore, "_write", fail_at_the_settings)
+        DetectorStore(spark, folder).save(later)
+    assert stored() == (earlier.name, 100)
+    DetectorStore(spark, folder).save(later)
+    assert stored() == ("later", 3)
