@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -132,8 +132,12 @@ def overlay_faults(logs: DataFrame, plan: DataFrame) -> DataFrame:
     return with_finite(logs).join(effects, "row_id", "left").withColumns(by_name(**changed, **labels)).drop("effect")
 
 
-def draw_faults(logs: DataFrame, rate: float = 0.05, seed: int = 42) -> DataFrame:
+def draw_faults(
+    logs: DataFrame, rate: float = 0.05, seed: int = 42, fault_types: Sequence[str] = tuple(FAULT_EFFECTS)
+) -> DataFrame:
     """Exactly ``floor(rate * n)`` random rows, each with a ``fault_type``, ``duration_rows`` and ``severity``."""
+    if not fault_types or not set(fault_types) <= set(FAULT_EFFECTS):
+        raise ValueError(f"fault_types must be some of {', '.join(FAULT_EFFECTS)}")
 
     def choice(purpose: str, options: int) -> str:
         return f"int({uniform(seed, purpose, 'row_id')} * {options})"
@@ -146,7 +150,7 @@ def draw_faults(logs: DataFrame, rate: float = 0.05, seed: int = 42) -> DataFram
     picked = leading_share(logs, (f"xxhash64({seed}, 'pick', row_id)", "row_id"), rate)
     return (
         logs.where(picked.condition)
-        .selectExpr("*", f"{array(map(text, FAULT_EFFECTS))}[{choice('type', len(FAULT_EFFECTS))}] AS fault_type")
+        .selectExpr("*", f"{array(map(text, fault_types))}[{choice('type', len(fault_types))}] AS fault_type")
         .selectExpr(
             "*",
             f"if(fault_type = '{LEAK}', {shortest} + {choice('duration', longest - shortest + 1)}, 1) AS duration_rows",

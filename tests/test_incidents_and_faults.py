@@ -125,3 +125,16 @@ def test_picked_rows_keep_their_own_source_and_time(spark, folder):
 def test_removing_the_load_cycle_undoes_adding_it(spark):
     logs = frame(spark, "metric_logs", usable(fleet_logs({"a": 200})))
     assert_same_rows(remove_load_cycle(add_load_cycle(logs, "row_id"), "row_id"), logs)
+
+
+def test_the_load_cycle_at_its_mean_peak_and_trough(spark):
+    logs = frame(spark, "metric_logs", [{"row_id": step, **dict.fromkeys(METRICS, 10.0)} for step in (0, 120, 360)])
+    rows = add_load_cycle(logs, "row_id").orderBy("row_id").select(*METRICS).collect()
+    assert list(map(list, rows)) == [pytest.approx(row) for row in ([10] * 5, [13, 12, 13, 10, 13], [7, 8, 7, 10, 7])]
+
+
+def test_a_plan_holds_only_the_chosen_fault_types(spark):
+    logs, chosen = spark.range(2_000).toDF("row_id"), ["memory_leak", "network_drop"]
+    assert sorted(set(column(records(draw_faults(logs, fault_types=chosen)), "fault_type"))) == chosen
+    with pytest.raises(ValueError, match="fault_types"):
+        draw_faults(logs, fault_types=["flood"])
