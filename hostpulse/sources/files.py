@@ -16,15 +16,14 @@ from hostpulse.storage import require_replaceable
 
 FORMATS = ("csv", "json", "parquet")
 
-# RFC 4180 quoting that keeps blanks and line breaks. A null is an empty field; an empty text is a pair of quotes.
+# RFC 4180 quoting that keeps blanks. A null is an empty field; an empty text is a pair of quotes.
 _CSV = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_OWN_FILES = {"csv": {**_CSV, **ISO_UTC, "lineSep": "\n"}, "json": ISO_UTC, "parquet": {}}
+_OWN_FILES = {"csv": {**_CSV, **ISO_UTC, "multiLine": "true", "lineSep": "\n"}, "json": ISO_UTC, "parquet": {}}
 
 
 def check_format(file_format: str, supported: Sequence[str] = FORMATS) -> str:
@@ -54,9 +53,9 @@ def read_folder(spark: SparkSession, path: str, file_format: str, schema: str |
     return spark.read.options(**_OWN_FILES[name], **_unused_null_marker()).load(path, format=name, schema=schema)
 
 
-def _read_as_found(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _read_as_found(spark: SparkSession, path: str, name: str, multiline: bool) -> DataFrame:
     if name == "csv":
-        return spark.read.options(**_CSV, **_unused_null_marker(), enforceSchema="false").csv(path)
+        return spark.read.options(**_CSV, **_unused_null_marker(), enforceSchema="false").csv(path, multiLine=multiline)
     if name == "json":
         times_as_text = LOG_SCHEMA.replace("log_timestamp timestamp", "log_timestamp string, timestamp string")
         return spark.read.schema(times_as_text).json(path)
@@ -65,13 +64,14 @@ def _read_as_found(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(with_instants).parquet(path)
 
 
-def read_logs(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_logs(spark: SparkSession, path: str, file_format: str = "parquet", multiline: bool = False) -> DataFrame:
     """Read log files of any origin into the log schema.
 
     Columns are matched by name, and ``timestamp`` is accepted for ``log_timestamp``. Absent and invalid values
     are null. CSV files need one common header; a JSON line holds a record or an array of records.
+    Many tasks share a large CSV file, unless ``multiline`` allows line breaks inside its quoted fields.
     """
-    found = _read_as_found(spark, path, check_format(file_format))
+    found = _read_as_found(spark, path, check_format(file_format), multiline)
     found_types = dict(found.dtypes)
 
     def converted(column: str, kind: str) -> str:
@@ -95,7 +95,7 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def summarize_log_files(
-    spark: SparkSession, input_path: str, output_path: str, file_format: str = "parquet"
+    spark: SparkSession, input_path: str, output_path: str, file_format: str = "parquet", multiline: bool = False
 ) -> DataFrame:
     """The historical job: read log files, store their summary per source and return it."""
-    return store_table(source_summary(read_logs(spark, input_path, file_format)), output_path)
+    return store_table(source_summary(read_logs(spark, input_path, file_format, multiline)), output_path)

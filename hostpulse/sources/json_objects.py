@@ -2,30 +2,41 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+# A field name that no input can know, and so cannot imitate.
+_MARK = f"mark_{uuid.uuid4().hex[:16]}"
+_STRICTLY = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'skipped')"
+
 
 def json_text(field: str) -> str:
     """The text in a field that was declared as ``variant``; null if it holds anything else."""
     return f"if(schema_of_variant({field}) = 'STRING', cast({field} AS string), NULL)"
 
 
-def with_json_objects(rows: DataFrame, json_array: str, fields: str) -> DataFrame:
-    """Add ``objects``: the text ``json_array`` parsed as an array of structs with the declared ``fields``.
+def _parsed(wrapped: str, *fields: str) -> str:
+    item = ", ".join([*fields, f"{_MARK} boolean"])
+    return f"from_json({wrapped}, '{_MARK} array<struct<{item}>>, skipped string', {_STRICTLY})"
+
+
+def with_json_objects(rows: DataFrame, listed: str, fields: str) -> DataFrame:
+    """Add ``objects``: the text ``listed``, JSON objects separated by commas, as structs with the declared ``fields``.
 
-    A field of the wrong type is null and leaves the others intact. ``objects`` is null unless the text is one
-    whole array that holds nothing but objects.
+    A field of the wrong type is null and leaves the others intact. ``objects`` is null unless the text is one or more
+    whole objects and nothing else.
 
     ``from_json`` alone cannot tell: it ignores what follows the first value and keeps what precedes an error.
-    So the text is wrapped in an object whose last field is reached only if everything before it was well formed.
-    The few texts in which the parser had to skip something get a second, strict syntax check.
+    So the text is put in an array before a marked object, which stays that array's last item only if the text closed
+    all that it opened, and no more. The few texts in which the parser had to skip something are parsed again without
+    any declared field, so that only broken syntax can make it skip.
     """
-    wrapped = f"""concat('{{"items":', {json_array}, ',"reached_end":true}}')"""
-    schema = f"items array<struct<{fields}>>, reached_end boolean, skipped string"
-    options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'skipped')"
-    strictly = "try_parse_json(regexp_replace(skipped, '[+-]?(NaN|Infinity)', '0'))"
-    item_count = f"size(try_variant_get({strictly}, '$.items', 'array<variant>'))"
-    is_whole = f"reached_end AND size(array_compact(items)) = if(skipped IS NULL, size(items), {item_count})"
+    wrapped = f"""concat('{{"{_MARK}":[', {listed}, ',{{"{_MARK}":true}}]}}')"""
+    is_whole = (
+        f"try_element_at({_MARK}, -1).{_MARK} AND size(array_compact({_MARK})) = size({_MARK}) "
+        f"AND (skipped IS NULL OR {_parsed('skipped')}.skipped IS NULL)"
+    )
     # Behind a generator, the text is parsed once however many filters and columns use the result.
-    parsed = rows.selectExpr("*", f"inline(array(from_json({wrapped}, '{schema}', {options})))")
-    return parsed.selectExpr(*rows.columns, f"if({is_whole}, items, NULL) AS objects")
+    parsed = rows.selectExpr("*", f"inline(array({_parsed(wrapped, fields)}))")
+    return parsed.selectExpr(*rows.columns, f"if({is_whole}, slice({_MARK}, 1, size({_MARK}) - 1), NULL) AS objects")

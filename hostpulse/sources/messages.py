@@ -36,7 +36,7 @@ def parse_messages(messages: DataFrame, batch_id_type: str = "int") -> DataFrame
         "make_valid_utf8(string(message_key)) AS message_key" if name == "message_key" else name
         for name in messages.columns
     ]
-    parsed = with_json_objects(messages, "concat('[', try_validate_utf8(string(message_value)), ']')", MESSAGE_SCHEMA)
+    parsed = with_json_objects(messages, "try_validate_utf8(string(message_value))", MESSAGE_SCHEMA)
     return parsed.selectExpr(*envelope, "explode(array(if(size(objects) = 1, objects[0], NULL))) AS body").selectExpr(
         *messages.columns,
         "body IS NOT NULL AS is_readable",

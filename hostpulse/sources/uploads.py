@@ -26,6 +26,8 @@ _QUOTED = r'"((?:[^"]++|"")*+)'
 # Each field with the comma before it. A quote that a cut-off line leaves open runs to the end of the line.
 _CSV_FIELD = text(rf",((?:{_QUOTED})?[^,]*)")
 _DECIMAL_NUMBER = text(r"^[-+.\deE\s]+$")
+_JSON_ARRAY = text(r"(?s)\A[ \t\r]*\[(.*)\][ \t\r]*\z")
+_EMPTY_JSON_ARRAY = text(r"\A[ \t\r]*\[[ \t\r]*\][ \t\r]*\z")
 
 
 def _has_format(*names: str) -> str:
@@ -79,12 +81,12 @@ def _csv_records(files: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def _json_records(files: DataFrame, keep: list[str]) -> DataFrame:
-    is_array = "line RLIKE " + text(r"^\s*\[")
-    lines = files.selectExpr(*keep, "posexplode(lines) AS (line_no, line)")
+    is_array = f"line RLIKE {_JSON_ARRAY}"
+    lines = files.selectExpr(*keep, "posexplode(lines) AS (line_no, line)").where(f"line NOT RLIKE {_EMPTY_JSON_ARRAY}")
     schema = f"timestamp string, {METRIC_FIELDS}, is_anomaly int, source variant"
     records = f"coalesce(if({is_array} OR size(objects) = 1, objects, NULL), array(NULL))"
     return (
-        with_json_objects(lines, f"if({is_array}, line, concat('[', line, ']'))", schema)
+        with_json_objects(lines, f"if({is_array}, regexp_extract(line, {_JSON_ARRAY}, 1), line)", schema)
         .selectExpr(*keep, "line_no", f"posexplode({records}) AS (item_no, record)")
         .selectExpr(
             *keep,

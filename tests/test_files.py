@@ -12,6 +12,7 @@ from hostpulse.evaluation.history import export_history
 from hostpulse.schemas import LOG_SCHEMA
 from hostpulse.sources.files import FORMATS, read_folder, read_logs, summarize_log_files, write_folder
 from hostpulse.sources.uploads import file_records, numbered_records, rejected_files
+from tests import support
 from tests.support import assert_same_rows, at, column, frame, records
 
 AWKWARD_TEXTS = [None, "", " ", '""', '"', "a,b", "a\r\nb\n", "\r", "\\", '\\"', "#a", "null", " узел ", "\0", "\ufeff"]
@@ -58,6 +59,16 @@ def test_log_files_of_other_origin(spark, tmp_path):
         assert_same_rows(read_logs(spark, str(tmp_path / name), name), expected)
 
 
+def test_one_large_csv_file_is_read_by_several_tasks_unless_it_may_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "large").write_text("row_id,source\n" + "".join(f'{n},"a, ""b"""\n' for n in range(9_000)))
+    (tmp_path / "broken").write_text('row_id,source\n1,"a\nb"\n')
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": 30_000}):
+        rows = records(read_logs(spark, str(tmp_path / "large"), "csv").selectExpr("*", "spark_partition_id() AS task"))
+    assert sorted(column(rows, "row_id")) == list(range(9_000)) and set(column(rows, "source")) == {'a, "b"'}
+    assert len(set(column(rows, "task"))) > 3
+    assert column(records(read_logs(spark, str(tmp_path / "broken"), "csv", multiline=True)), "source") == ["a\nb"]
+
+
 def test_other_formats_are_refused(spark, folder):
     with pytest.raises(ValueError, match="xml"):
         write_folder(spark.range(1), folder, "xml")
@@ -121,6 +132,7 @@ def test_json_uploads(spark):
         " ",
         "[]",
         ' [{"cpu_usage": "n/a", "source": "b"}, {"cpu_usage": 2, "source": 5}]',
+        '[{"source":"c","cpu_usage":"n/a"},{"source":"d","x":1,"x":2}]',
     ]
     unreadable = [
         '[{"source": "a"}, 1]',
@@ -129,8 +141,12 @@ def test_json_uploads(spark):
         '{"source": "a"},{}',
         "12",
         '[{"source": "a"}, {"sou',
+        '[{"source":"b","cpu_usage":2}],"x":1',
+        '[{"source":"b"}],"x":[{}]',
+        '[{"source":"b"},]',
     ]
-    expected = [("a", None, 1), ("b", None, None), (None, 2, None)] + [(None, None, None)] * len(unreadable)
+    expected = [("a", None, 1), ("b", None, None), (None, 2, None), ("c", None, None), ("d", None, None)]
+    expected += [(None, None, None)] * len(unreadable)
     assert contents(spark, "Json", "\n".join(readable + unreadable)) == expected
 
 
