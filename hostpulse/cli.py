@@ -15,6 +15,7 @@ from hostpulse.errors import NotEnoughDataError, NotFittedError
 from hostpulse.operators.readings import SOURCE_SERIES
 from hostpulse.plans.catalog import JOBS
 from hostpulse.session import build_session
+from hostpulse.sources.consumer import BoundedConsumer
 from hostpulse.sources.files import FORMATS, read_logs, store_table, summarize_log_files
 from hostpulse.sources.topics import open_topic, publish_logs
 from hostpulse.streaming.buffers import BufferedDetector
@@ -28,7 +29,7 @@ Command = Callable[[SparkSession, argparse.Namespace, Config], None]
 
 
 def _logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_logs(spark, args.logs, args.format)
+    return read_logs(spark, args.logs, args.format, args.multiline)
 
 
 def _detect(spark: SparkSession, args: argparse.Namespace, config: Config) -> None:
@@ -54,20 +55,26 @@ def _calibrate(spark: SparkSession, args: argparse.Namespace, config: Config) ->
 
 def _summarize(spark: SparkSession, args: argparse.Namespace, config: Config) -> None:
     """Store a summary per source of historical log files."""
-    summarize_log_files(spark, args.logs, f"{args.output}/summary", args.format).show()
+    summarize_log_files(spark, args.logs, f"{args.output}/summary", args.format, args.multiline).show()
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace, config: Config) -> None:
     """Send log files to the log topic, each source's rows in time order."""
     topic = open_topic(spark, config.topics, config.topics.logs, args.output)
-    publish_logs(_logs(spark, args).orderBy(*SOURCE_SERIES.terms), topic, args.key_column)
+    publish_logs(_logs(spark, args).orderBy(*SOURCE_SERIES.terms), topic, args.key_column, args.output)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace, config: Config) -> None:
     """Consume the log topic with one of the streaming jobs, resuming where it last stopped."""
     starting_offsets = "earliest" if args.from_start or args.seconds is None else "latest"
-    messages = open_topic(spark, config.topics, config.topics.logs, args.output, starting_offsets).stream()
-    folder = f"{args.output}/{args.consumer}"
+    topic = open_topic(spark, config.topics, config.topics.logs, args.output, starting_offsets)
+    if args.max_records is None:
+        folder, messages = f"{args.output}/{args.consumer}", topic.stream()
+    else:
+        folder = f"{args.output}/{args.consumer}-bounded"
+        bounded = BoundedConsumer(spark, f"{folder}/input")
+        bounded.poll(topic, args.max_records)
+        messages = bounded.stream()
     match args.consumer:
         case "monitor":
             Monitor(messages, folder, config).run([MONITOR, ALERTS, *([CONSOLE] if args.console else [])], args.seconds)
@@ -106,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
         if reads_logs:
             sub.add_argument("--logs", required=True, help="log file, or folder of log files")
             sub.add_argument("--format", default="parquet", type=str.lower, choices=FORMATS)
+            sub.add_argument("--multiline", action="store_true", help="allow line breaks in CSV fields; slower")
         return sub
 
     add("detect", _detect).add_argument("--mode", choices=workflow.MODES, default="both")
@@ -117,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = add("follow", _follow, reads_logs=False)
     follow.add_argument("consumer", choices=CONSUMERS)
     follow.add_argument("--seconds", type=float, help="stay live this long, or 'inf'; by default, end with the backlog")
+    follow.add_argument("--max-records", type=int, help="take only this many further messages, from the earliest on")
     follow.add_argument("--from-start", action="store_true", help="let a new live consumer read Kafka's backlog too")
     follow.add_argument("--console", action="store_true", help="also print the monitor's changed windows")
 

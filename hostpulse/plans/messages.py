@@ -63,8 +63,9 @@ def publish_logs_to_topic(
 
     A row without a time is sent with the time of sending, and is shown here without one.
     """
-    topic = open_topic(spark, config.topics, config.topics.logs, job_folder(spark, output_dir))
-    report = publish_logs(spread(archive(spark, data_dir)), topic)
+    folder = job_folder(spark, output_dir)
+    topic = open_topic(spark, config.topics, config.topics.logs, folder)
+    report = publish_logs(spread(archive(spark, data_dir)), topic, folder=folder)
     return parse_messages(topic.read(), batch_id_type="bigint").selectExpr(
         "message_id AS row_id",
         "message_key",

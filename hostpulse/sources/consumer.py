@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from hostpulse.functions.sql import named
 from hostpulse.schemas import ARRIVAL, ENVELOPE_SCHEMA
 from hostpulse.session import small_frame
-from hostpulse.storage import child_names, exists
+from hostpulse.sources.topics import Topic
+from hostpulse.storage import child_names, exists, make_folder
 
-_POSITION_SCHEMA = "micros bigint, topic_partition int, topic_offset bigint"
 _POSITION = "struct(unix_micros(broker_timestamp) AS micros, topic_partition, topic_offset)"
+# Per partition: the furthest place and the highest offset consumed, and the offset from which to fetch next time.
+_MARK_SCHEMA = (
+    "topic_partition int, last_place struct<micros: bigint, topic_partition: int, topic_offset: bigint>, "
+    "last_offset bigint, next_offset bigint"
+)
 _MAX_POLL_ROWS = 1_000_000
 
 
@@ -23,12 +30,12 @@ def _after(messages: DataFrame, position: Row | None) -> DataFrame:
     return messages if position is None else messages.where(_compared(">", position))
 
 
-def _advance(messages: DataFrame, position: Row | None, count: int) -> Row | None:
-    """The place of the ``count``-th distinct message after ``position``, or of the last one if there are fewer.
+def _advance(messages: DataFrame, count: int) -> Row | None:
+    """The place of the ``count``-th distinct message, or of the last one if there are fewer.
 
     Polls are top-k scans, which shuffle nothing; a further one is needed only if redeliveries fill most of one.
     """
-    poll_rows = count
+    position, poll_rows = None, count
     while count > 0:
         poll_rows = min(2 * poll_rows, _MAX_POLL_ROWS)
         polled = _after(messages, position).select(*ARRIVAL).orderBy(*ARRIVAL).limit(poll_rows)
@@ -40,27 +47,53 @@ def _advance(messages: DataFrame, position: Row | None, count: int) -> Row | Non
     return position
 
 
+def _moved_marks(marks: DataFrame, taken: DataFrame, left: DataFrame) -> DataFrame:
+    reached = taken.selectExpr("topic_partition", f"{_POSITION} AS last_place", "topic_offset AS last_offset")
+    waiting = left.selectExpr("topic_partition", "topic_offset AS next_offset")
+    furthest = named(
+        last_place="max(last_place)",
+        last_offset="max(last_offset)",
+        next_offset="least(min(next_offset), coalesce(max(last_offset) + 1, 0))",
+    )
+    known = marks.drop("next_offset").unionByName(reached).unionByName(waiting, allowMissingColumns=True)
+    return known.groupBy("topic_partition").agg(*furthest)
+
+
 class BoundedConsumer:
-    """Takes the next messages in arrival order on each run, and keeps them and its position in ``folder``.
+    """Takes the next messages in arrival order on each run, and keeps them and its positions in ``folder``.
 
-    The position is stored after the messages, so a run that breaks off is repeated, not skipped.
+    Every partition has its own position, so what a lagging one delivers later is still consumed. The positions are
+    stored after the messages, so a run that breaks off is repeated, not skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
 
+    def poll(self, topic: Topic, max_records: int = 1000) -> int:
+        """:meth:`run` on a topic, which is asked only for what lies behind the stored offsets."""
+        offsets = dict(self._marks(self._completed_runs()).select("topic_partition", "next_offset").collect())
+        return self.run(topic.read(offsets), max_records)
+
     def run(self, messages: DataFrame, max_records: int = 1000) -> int:
         """Consume up to ``max_records`` distinct messages, from the earliest one at first. Returns the run's number."""
         done = self._completed_runs()
-        start = self._spark.read.schema(_POSITION_SCHEMA).parquet(self._position_path(done)).first() if done else None
-        end = _advance(messages, start, max_records)
-        taken = _after(messages, start).where(_compared("<=", end) if end else "false")
-        taken.distinct().write.parquet(f"{self._folder}/messages/run_no={done + 1}", mode="overwrite")
-        position = small_frame(self._spark, [end] if end else [], _POSITION_SCHEMA)
-        position.write.parquet(self._position_path(done + 1), mode="overwrite")
+        marks, is_consumed = self._marks(done), f"{_POSITION} <= last_place AND topic_offset <= last_offset"
+        compared = messages.join(F.broadcast(marks), "topic_partition", "left")
+        pending = compared.where(f"({is_consumed}) IS NOT TRUE").select(*messages.columns)
+        end = _advance(pending, max_records)
+        is_taken, path = _compared("<=", end) if end else "false", f"{self._folder}/messages/run_no={done + 1}"
+        pending.where(is_taken).distinct().write.parquet(path, mode="overwrite")
+        taken = self._spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+        moved = _moved_marks(marks, taken, pending.where(f"NOT ({is_taken})"))
+        moved.write.parquet(self._position_path(done + 1), mode="overwrite")
         return done + 1
 
+    def stream(self) -> DataFrame:
+        """The consumed messages as a stream, which limits any streaming job to the records taken so far."""
+        make_folder(self._spark, path := f"{self._folder}/messages")
+        return self._spark.readStream.schema(ENVELOPE_SCHEMA).parquet(path, recursiveFileLookup=True)
+
     def consumed(self) -> DataFrame:
         """The messages of all completed runs, with their ``run_no``."""
         schema, done = f"{ENVELOPE_SCHEMA}, run_no int", self._completed_runs()
@@ -68,6 +101,12 @@ class BoundedConsumer:
             return small_frame(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(f"{self._folder}/messages").where(f"run_no <= {done}")
 
+    def _marks(self, run_no: int) -> DataFrame:
+        """One row per topic partition."""
+        if not run_no:
+            return small_frame(self._spark, [], _MARK_SCHEMA)
+        return self._spark.read.schema(_MARK_SCHEMA).parquet(self._position_path(run_no))
+
     def _position_path(self, run_no: int) -> str:
         return f"{self._folder}/positions/{run_no}"
 

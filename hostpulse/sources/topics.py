@@ -5,6 +5,7 @@ Both kinds give messages the same columns: those of ``ENVELOPE_SCHEMA`` and the
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -18,18 +19,21 @@ from hostpulse.config import TopicConfig
 from hostpulse.functions.sql import named
 from hostpulse.schemas import ENVELOPE_SCHEMA
 from hostpulse.sources.messages import encode_logs
-from hostpulse.storage import child_names, make_folder
+from hostpulse.storage import child_names, job_folder, make_folder
 
 log = logging.getLogger(__name__)
 
+# How the Kafka connector spells "the earliest offset of this partition".
+_EARLIEST = -2
+
 
 class Topic(Protocol):
     """What the jobs need from a topic. Messages to send have ``message_key`` and ``message_value``."""
 
     max_message_bytes: int | None
 
-    def read(self) -> DataFrame:
-        """All messages that the topic holds now."""
+    def read(self, offsets: Mapping[int, int] | None = None) -> DataFrame:
+        """What the topic holds now. Messages before their partition's entry in ``offsets`` may be left out."""
 
     def stream(self) -> DataFrame:
         """The messages as a stream."""
@@ -54,7 +58,7 @@ class FolderTopic:
 
     _SCHEMA = f"{ENVELOPE_SCHEMA}, message_id bigint"
 
-    def read(self) -> DataFrame:
+    def read(self, offsets: Mapping[int, int] | None = None) -> DataFrame:
         make_folder(self.spark, self.path)
         return self.spark.read.schema(self._SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
@@ -86,20 +90,20 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic, through Spark's ``spark-sql-kafka`` connector. Delivery to it is at least once.
-
-    ``options`` go to the connector as they are, for example ``maxOffsetsPerTrigger`` or security settings.
-    """
+    """A Kafka topic, through Spark's ``spark-sql-kafka`` connector. Delivery to it is at least once."""
 
     spark: SparkSession
-    bootstrap_servers: str
+    config: TopicConfig
     name: str
     starting_offsets: str = "latest"
-    max_message_bytes: int | None = 1_000_000
-    options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.format("kafka").options(**self.consumer_options("earliest")).load())
+    @property
+    def max_message_bytes(self) -> int:
+        return self.config.max_message_bytes
+
+    def read(self, offsets: Mapping[int, int] | None = None) -> DataFrame:
+        options = self.consumer_options(self.offsets_option(offsets or {}))
+        return from_kafka(self.spark.read.format("kafka").options(**options).load())
 
     def stream(self) -> DataFrame:
         options = self.consumer_options(self.starting_offsets)
@@ -114,26 +118,32 @@ class KafkaTopic:
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return to_kafka(messages).writeStream.format("kafka").options(**self.producer_options())
 
+    def offsets_option(self, offsets: Mapping[int, int]) -> str:
+        """The connector takes offsets only if they name every partition, so it needs their configured number."""
+        if not offsets or not self.config.log_partitions:
+            return "earliest"
+        return json.dumps({self.name: {n: offsets.get(n, _EARLIEST) for n in range(self.config.log_partitions)}})
+
     def consumer_options(self, starting_offsets: str) -> dict[str, str]:
         """A consumer goes on when retention has removed messages that it had not read yet."""
         return {
-            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "kafka.bootstrap.servers": self.config.bootstrap_servers,
             "subscribe": self.name,
             "startingOffsets": starting_offsets,
             "failOnDataLoss": "false",
             "includeHeaders": "true",
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
-            **self.options,
+            **self.config.consumer_options,
         }
 
     def producer_options(self) -> dict[str, str]:
         """A producer waits for all replicas and compresses what it sends."""
         return {
-            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "kafka.bootstrap.servers": self.config.bootstrap_servers,
             "topic": self.name,
             "kafka.acks": "all",
             "kafka.compression.type": "gzip",
-            **self.options,
+            **self.config.producer_options,
         }
 
 
@@ -163,27 +173,37 @@ def open_topic(
 ) -> Topic:
     """The topic ``name`` on the configured brokers or, if there are none, in ``folder``."""
     if topics.bootstrap_servers:
-        return KafkaTopic(spark, topics.bootstrap_servers, name, starting_offsets)
+        return KafkaTopic(spark, topics, name, starting_offsets)
     return FolderTopic(spark, f"{folder}/topics/{name}")
 
 
 @dataclass(frozen=True)
 class PublishReport:
-    """The messages that were sent, those that the topic would refuse for their size, and the time of sending."""
+    """The messages that were sent and when, and those that the topic would refuse for their size and where they are."""
 
     produced: int
     failed: int
     sent_at: datetime
+    failed_path: str | None = None
+
 
+def publish_logs(
+    logs: DataFrame, topic: Topic, key_column: str | None = "source", folder: str | None = None
+) -> PublishReport:
+    """Send every log row as a message. Spark retries failed sends, and fails the job if they keep failing.
 
-def publish_logs(logs: DataFrame, topic: Topic, key_column: str | None = "source") -> PublishReport:
-    """Send every log row as a message. Spark retries failed sends, and fails the job if they keep failing."""
+    Messages that are too large for the topic are added, with their ``row_id``, to ``oversized_messages`` in ``folder``.
+    """
     size = "octet_length(message_value) + coalesce(octet_length(message_key), 0)"
     fits = f"{size} <= {topic.max_message_bytes}" if topic.max_message_bytes else "true"
     counts, sent_at = Observation(), datetime.now(UTC)
     counters = named(produced=f"count_if({fits})", failed=f"count_if(NOT {fits})")
-    topic.publish(encode_logs(logs, key_column, sent_at).observe(counts, *counters).where(fits))
-    report = PublishReport(**counts.get, sent_at=sent_at)
-    level = logging.WARNING if report.failed else logging.INFO
-    log.log(level, "produced %d messages, %d failed", report.produced, report.failed)
-    return report
+    messages = encode_logs(logs, key_column, sent_at)
+    topic.publish(messages.observe(counts, *counters).where(fits))
+    log.info("produced %(produced)d messages, %(failed)d failed", counts.get)
+    if not counts.get["failed"]:
+        return PublishReport(**counts.get, sent_at=sent_at)
+    path = f"{job_folder(logs.sparkSession, folder)}/oversized_messages"
+    messages.where(f"NOT {fits}").withColumnRenamed("message_id", "row_id").write.parquet(path, mode="append")
+    log.warning("the messages that were too large are kept in %s", path)
+    return PublishReport(**counts.get, sent_at=sent_at, failed_path=path)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -25,12 +26,40 @@ def test_anything_but_one_whole_object_is_unreadable(spark):
     values = [None, b"", b" ", b"12", b"null", b'"text"', b"[]", b"[" + whole + b"]", b"<error/>", b"\x1f\x8b\xff"]
     values += [whole[:cut] for cut in range(1, len(whole))]
     values += [whole + rest for rest in (b" x", b"}", b",", b"]", whole, b"," + whole, b",1", b",null", b',"z":1')]
+    values += [whole + b'],"x":[1', whole + b"]}", b'1],"items":[' + whole]
     values += [b"1," + whole, b"{'source': 'a'}", b'{"source": "\xff"}', b'{"source": "a\nb"}', b'{"source": "a\\q"}']
     values += [b'{"source": "a", "metrics": {"cpu_usage": %s}}' % bad for bad in (b"1,", b"xyz", b"01", b"1 2")]
     for value, row in zip(values, parsed(spark, values), strict=True):
         assert not row["is_readable"] and all(row[name] is None for name in LOG_FIELDS), value
 
 
+def test_mutated_messages_are_readable_exactly_if_python_reads_an_object(spark):
+    chance = random.Random(0)
+    originals = [
+        json.dumps(body(0, "a", 99.0)),
+        '{"metrics": {"cpu_usage": 99, "disk_io": "n/a"}, "metadata": [1, {"a": null}], "x": 1, "x": 2, "source": "b"}',
+        '{"source": {"k": 1, "k": [true]}, "timestamp": {"t": 1}, "is_anomaly": "no", "metrics": {"cpu_usage": 99}}',
+    ]
+    pieces = [*'{}[],:"\\ 1-e.', "", "", "null", '],"x":[', '"y":2,', "},{"]
+
+    def mutated(text):
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randrange(len(text) + 1)
+            text = text[:place] + chance.choice(pieces) + text[place + chance.randint(0, 2) :]
+        return text
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    texts = originals + [mutated(text) for text in originals * 2_000]
+    rows = parsed(spark, [text.encode() for text in texts])
+    assert column(rows[:3], "cpu_usage") == [99] * 3
+    assert [text for text, row in zip(texts, rows, strict=True) if row["is_readable"] != is_object(text)] == []
+
+
 def test_a_bad_field_leaves_the_others_intact(spark):
     template = (
         b'{"metrics": {"cpu_usage": %s, "disk_io": 2}, '
@@ -138,6 +167,8 @@ def test_publishing_appends_counts_and_can_leave_out_keys(spark, folder):
     topic = FolderTopic(spark, folder, max_message_bytes=900)
     reports = publish_logs(logs, topic), publish_logs(logs, topic, key_column=None)
     assert [(report.produced, report.failed) for report in reports] == [(1, 1), (1, 1)]
+    [oversized] = spark.read.parquet(reports[0].failed_path).collect()
+    assert (oversized.row_id, json.loads(oversized.message_value)["metadata"]["source"]) == (2, "b" * 999)
     earlier, later = records(topic.read().orderBy("broker_timestamp"))
     assert (earlier["message_key"], later["message_key"]) == (b"a", None)
     assert earlier["topic_offset"] < later["topic_offset"]
@@ -156,6 +187,16 @@ def test_kafka_options_and_columns(spark, folder):
     ] == [3, 9, 7, "a", "a"]
 
 
+def test_configured_options_and_stored_offsets_reach_the_connector(spark, folder):
+    consumer, producer = {"maxOffsetsPerTrigger": "500", "failOnDataLoss": "true"}, {"kafka.security.protocol": "SSL"}
+    config = TopicConfig("broker.invalid:9092", log_partitions=2, consumer_options=consumer, producer_options=producer)
+    topic = open_topic(spark, config, "logs", folder)
+    assert topic.consumer_options("latest").items() >= consumer.items()
+    assert topic.producer_options().items() >= producer.items()
+    assert json.loads(topic.offsets_option({1: 17})) == {"logs": {"0": -2, "1": 17}}
+    assert topic.offsets_option({}) == "earliest"
+
+
 def test_every_distinct_message_is_good_or_quarantined(spark, folder):
     values = [body(0, None), None, b"[1]", body(None, "a", None), body(None, "a")]
     deliveries = [message(offset, value) for offset, value in enumerate(values)]
@@ -187,3 +228,19 @@ def test_a_new_consumer_object_resumes_at_the_stored_position(spark, folder, cop
     assert [BoundedConsumer(spark, folder).run(topic, max_records=3) for _ in range(3)] == [1, 2, 3]
     by_run = grouped(records(BoundedConsumer(spark, folder).consumed()), "run_no")
     assert {run: sorted(column(rows, "topic_partition")) for run, rows in by_run.items()} == {1: [0, 1, 2], 2: [3, 4]}
+
+
+def test_a_lagging_partition_is_still_consumed(spark, folder):
+    class RecordingTopic:
+        deliveries, requests = [message(5, b"x", 0, arrival=100), message(9, b"x", 0, arrival=101)], []
+
+        def read(self, offsets):
+            self.requests.append(offsets)
+            return frame(spark, "log_messages", self.deliveries)
+
+    topic, consumer = RecordingTopic(), BoundedConsumer(spark, folder)
+    consumer.poll(topic, max_records=1)
+    topic.deliveries.append(message(2, b"x", 1, arrival=50))
+    consumer.poll(topic, max_records=5)
+    assert sorted(consumer.consumed().select("run_no", "topic_offset").collect()) == [(1, 5), (2, 2), (2, 9)]
+    assert topic.requests == [{}, {0: 6}]
