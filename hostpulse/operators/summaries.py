@@ -27,6 +27,7 @@ WINDOW_STATISTICS = {
     "anomaly_rate": "100D * sum(is_anomaly) / count(*)",
 }
 
+SOURCE_METRICS = ("cpu_usage", "memory_usage", "response_time")
 SOURCE_STATISTICS = {
     "total_records": "count(*)",
     "avg_cpu": "avg(cpu_usage)",
@@ -81,7 +82,7 @@ def rounded(summary: DataFrame) -> DataFrame:
 
 def source_summary(logs: DataFrame) -> DataFrame:
     """Record count, metric statistics and labelled anomalies per source."""
-    return with_finite(logs).groupBy("source").agg(*named(**SOURCE_STATISTICS))
+    return with_finite(logs, SOURCE_METRICS).groupBy("source").agg(*named(**SOURCE_STATISTICS))
 
 
 def count_labels(logs: DataFrame) -> DataFrame:

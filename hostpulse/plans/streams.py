@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from dataclasses import replace
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
@@ -19,8 +20,8 @@ from hostpulse.models.detector import Detector, fit_detector
 from hostpulse.models.store import DetectorStore
 from hostpulse.operators.joins import join_groups
 from hostpulse.operators.readings import usable_readings
-from hostpulse.operators.summaries import WINDOW_KEY, aggregate_windows, rounded, source_summary
-from hostpulse.plans.inputs import archive, empty_if_nothing_to_fit
+from hostpulse.operators.summaries import SOURCE_METRICS, WINDOW_KEY, aggregate_windows, rounded, source_summary
+from hostpulse.plans.inputs import SHORT_TRAINING, archive, empty_if_nothing_to_fit, with_recurrent_autoencoder
 from hostpulse.schemas import MESSAGE_ID
 from hostpulse.session import concurrently, spread
 from hostpulse.sources.tables import read_table, stream_table
@@ -29,9 +30,10 @@ from hostpulse.storage import job_folder
 from hostpulse.streaming import verdicts
 from hostpulse.streaming.buffers import BufferedDetector
 from hostpulse.streaming.ingest import Ingest
-from hostpulse.streaming.load_test import measure_monitor
+from hostpulse.streaming.load_test import measure
 from hostpulse.streaming.monitor import ALERTS, MONITOR, Monitor, WindowArchive
 from hostpulse.streaming.replay import Replay
+from hostpulse.streaming.runner import Output
 from hostpulse.streaming.scoring import ModelAlerter, SequenceBuilder, StreamScorer
 from hostpulse.streaming.sinks import LiveTable
 
@@ -110,18 +112,39 @@ def publish_then_monitor(
     """Publish the archive, consume it with monitor and alerts, and set the three counts side by side per source."""
     folder, logs = job_folder(spark, output_dir), archive(spark, data_dir)
     topic = open_topic(spark, config.topics, config.topics.logs, folder, starting_offsets="earliest")
-    publish_logs(spread(logs), topic)
+    publish_logs(spread(logs), topic, folder=folder)
     monitor = Monitor(topic.stream(), folder, config)
     monitor.run()
     return monitor.reconcile(logs)
 
 
 def stream_latency_and_throughput(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS, run_seconds: float = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: Config = DEFAULTS,
+    run_seconds: float = 12,
 ) -> DataFrame:
-    """Replay the topic into the live monitor, a segment a second, and compare latency and volume with their targets."""
+    """Replay the topic into the live monitor for a set time, and compare latency and volume with their targets."""
+    folder, unpaced = job_folder(spark, output_dir), replace(config, monitor=replace(config.monitor, trigger_seconds=0))
     messages = read_table(spark, data_dir, "log_messages")
-    return measure_monitor(messages, job_folder(spark, output_dir), run_seconds, max(int(run_seconds), 1), config)
+    return measure(messages, lambda stream: Monitor(stream, folder, unpaced).outputs(), folder, run_seconds)
+
+
+def stream_model_alert_latency(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: Config = DEFAULTS,
+    run_seconds: float = 20,
+) -> DataFrame:
+    """The same timed run for the stored detector: how long a message takes to become a model alert."""
+    folder, detector = job_folder(spark, output_dir), DetectorStore(spark, data_dir).load()
+
+    def outputs_of(stream: DataFrame) -> dict[str, Output]:
+        return {"model_alerts": ModelAlerter(stream, folder, detector, config).output()}
+
+    return measure(read_table(spark, data_dir, "log_messages"), outputs_of, folder, run_seconds)
 
 
 def stream_ingest_log_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -214,6 +237,13 @@ def train_then_stream_detection(
     )
 
 
+def stream_recurrent_ensemble(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = SHORT_TRAINING
+) -> DataFrame:
+    """Train the LSTM, by default for five epochs, and the forest on the archive, then score the topic with both."""
+    return train_then_stream_detection(spark, data_dir, output_dir, with_recurrent_autoencoder(config))
+
+
 def _keep_current(
     rows: DataFrame,
     row_id: str,
@@ -231,18 +261,19 @@ def _keep_current(
 
 def stream_source_summary_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the summary per source current as log files land, without reading earlier files again."""
-    return _keep_current(archive(spark, data_dir), "row_id", source_summary, ["source"], output_dir)
+    logs = archive(spark, data_dir).select("row_id", "source", *SOURCE_METRICS, "is_anomaly")
+    return _keep_current(logs, "row_id", source_summary, ["source"], output_dir)
 
 
 def stream_detection_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each detector's totals of verdicts and flags current."""
-    samples = read_table(spark, data_dir, "eval_samples")
+    samples = read_table(spark, data_dir, "eval_samples").drop("y_true", "score")
     return _keep_current(samples, "sample_id", verdicts.detection_totals, ["model"], output_dir)
 
 
 def stream_confusion_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each detector's hourly precision, recall and false-positive rate current."""
-    samples = read_table(spark, data_dir, "eval_samples")
+    samples = read_table(spark, data_dir, "eval_samples").drop("score")
     return _keep_current(samples, "sample_id", verdicts.hourly_confusion, ["model", "window_start"], output_dir)
 
 
@@ -251,4 +282,5 @@ def stream_running_threshold(
 ) -> DataFrame:
     """Keep an estimate of each detector's alert threshold current."""
     estimate = partial(verdicts.running_threshold, percentile=config.detection.percentile)
-    return _keep_current(read_table(spark, data_dir, "eval_samples"), "sample_id", estimate, ["model"], output_dir)
+    samples = read_table(spark, data_dir, "eval_samples").select("sample_id", "model", "score")
+    return _keep_current(samples, "sample_id", estimate, ["model"], output_dir)

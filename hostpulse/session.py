@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -60,13 +60,21 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any,
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those ``settings`` that the user has not set."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply ``settings``."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Within the block, apply those ``settings`` that the user has not set."""
+    return session_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})

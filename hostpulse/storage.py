@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -59,6 +61,15 @@ def materialize_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dic
     return stored, observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors within the block. For rows that can be computed again, such as a micro-batch's."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,7 +9,7 @@ from hostpulse.functions.times import utc_date
 from hostpulse.schemas import MESSAGE_ID, METRIC_FIELDS
 from hostpulse.session import concurrently
 from hostpulse.sources.messages import LOG_FIELDS, parse_messages
-from hostpulse.storage import child_names, make_folder, materialize_with
+from hostpulse.storage import cached, child_names, make_folder
 from hostpulse.streaming.runner import Output, run_outputs
 
 _ENVELOPE = "topic_partition int, topic_offset bigint, broker_timestamp timestamp"
@@ -56,13 +56,16 @@ class Ingest:
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}")
 
     def _land(self, batch: DataFrame, _batch_id: int) -> None:
-        messages, span = materialize_with(
-            batch.distinct(),
-            first="min(unix_micros(broker_timestamp))",
-            last="max(unix_micros(broker_timestamp))",
-            log_date="collect_set(string(log_date))",
-            arrival_date="collect_set(string(arrival_date))",
-        )
+        with cached(batch.distinct()) as messages:
+            self._add(messages)
+
+    def _add(self, messages: DataFrame) -> None:
+        span = messages.selectExpr(
+            "min(unix_micros(broker_timestamp)) AS first",
+            "max(unix_micros(broker_timestamp)) AS last",
+            "collect_set(string(log_date)) AS log_date",
+            "collect_set(string(arrival_date)) AS arrival_date",
+        ).first()
         # Copies agree in every column, so only files of the batch's dates and arrival times can hold one.
         same_arrival = (
             f"broker_timestamp BETWEEN timestamp_micros({span['first']}) AND timestamp_micros({span['last']})"
@@ -75,7 +78,7 @@ class Ingest:
             new = messages.where(f"{date} IS NOT NULL").select(*StructType.fromDDL(schema).names)
             partitions = {f"{date}={day}" for day in span[date]}.intersection(child_names(self._spark, path))
             if partitions:
-                stored = batch.sparkSession.read.schema(_ENVELOPE).parquet(*(f"{path}/{day}" for day in partitions))
+                stored = self._spark.read.schema(_ENVELOPE).parquet(*(f"{path}/{day}" for day in partitions))
                 new = new.join(stored.where(same_arrival), list(MESSAGE_ID), "anti")
             new.write.parquet(path, mode="append", partitionBy=date)
 

@@ -1,65 +1,94 @@
-"""Latency and throughput of the live monitor, measured while a captured topic is replayed into it."""
+"""Latency and throughput of a live job, measured while a captured topic is replayed into it by the clock."""
 
 from __future__ import annotations
 
+import math
 import time
-from dataclasses import replace
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from hostpulse.config import DEFAULTS, Config
 from hostpulse.functions.numeric import ratio
-from hostpulse.functions.sql import array, double, named
+from hostpulse.functions.sql import double, named
 from hostpulse.functions.times import MICROS_PER_SECOND
-from hostpulse.streaming.monitor import Monitor
+from hostpulse.session import small_frame
+from hostpulse.storage import exists
+from hostpulse.streaming.progress import ProgressLog
 from hostpulse.streaming.replay import Replay
-from hostpulse.streaming.runner import started
+from hostpulse.streaming.runner import Output, started, wait
 
 TARGET_LATENCY_SECONDS = 1.0
 TARGET_EVENTS_PER_HOUR = 50_000_000
 
+RELEASE_SECONDS = 0.25
+# Releases end after this share of the run, so that a job which keeps up can finish.
+_RELEASE_SHARE = 0.75
 
-def measure_monitor(
-    messages: DataFrame, folder: str, run_seconds: float, segments: int, config: Config = DEFAULTS
-) -> DataFrame:
-    """Release all ``messages`` in ``segments`` over ``run_seconds``, or as fast as they are consumed if that is slower.
 
-    One row per output. A segment's latency runs from its release to the commit of its micro-batch, which is when
-    its alerts and windows can be read. Throughput is input rows per second spent on them.
-    """
-    replay = Replay.by_time(messages, "broker_timestamp", segments, f"{folder}/replay")
-    monitor = Monitor(replay.stream(), folder, replace(config, monitor=replace(config.monitor, trigger_seconds=0)))
-    released = []
-    with started(monitor.spark, folder, monitor.outputs(), live=True) as queries:
-        start = time.monotonic()
-        for _ in replay.releases():
-            released.append(time.time())
-            for query in queries.values():
-                query.processAllAvailable()
-            time.sleep(max(start + run_seconds * len(released) / segments - time.monotonic(), 0))
-    monitor.progress.record(queries)
-    segment = "row_number() OVER (PARTITION BY query_name ORDER BY micro_batch) - 1"
-    release_time = f"get(cast({array(map(double, released))} AS array<double>), {segment})"
-    committed = f"unix_micros(started_at) / {MICROS_PER_SECOND} + duration_seconds"
+def _latencies(batches: DataFrame, releases: DataFrame) -> DataFrame:
+    """Each output's consumed segments with their ``latency``: until the first commit that includes them."""
+    commits = batches.selectExpr(
+        "query_name",
+        "sum(input_rows) OVER (PARTITION BY query_name ORDER BY micro_batch) AS rows_so_far",
+        f"unix_micros(started_at) / {MICROS_PER_SECOND} + duration_seconds AS committed_at",
+    )
+    first_commit = "min(committed_at) OVER (PARTITION BY query_name ORDER BY rows_so_far DESC)"
+    timeline = releases.unionByName(commits, allowMissingColumns=True)
+    return timeline.selectExpr("query_name", "rows", f"{first_commit} - released_at AS latency").dropna()
+
+
+def _report(names: DataFrame, batches: DataFrame, latencies: DataFrame, total_rows: int) -> DataFrame:
+    volume = named(
+        micro_batches="count(*)",
+        input_rows="sum(input_rows)",
+        events_per_second=ratio("sum(input_rows)", "sum(duration_seconds)"),
+    )
+    delay = named(
+        avg_latency_seconds="sum(latency * rows) / sum(rows)",
+        median_latency_seconds="percentile(latency, 0.5, rows)",
+        max_latency_seconds="max(latency)",
+    )
     return (
-        monitor.progress.read()
-        .where("input_rows > 0")
-        .selectExpr("*", f"{committed} - {release_time} AS latency")
-        .groupBy("query_name")
-        .agg(
-            *named(
-                micro_batches="count(*)",
-                input_rows="sum(input_rows)",
-                events_per_second=ratio("sum(input_rows)", "sum(duration_seconds)"),
-                avg_latency_seconds="sum(latency * input_rows) / sum(input_rows)",
-                median_latency_seconds="percentile(latency, 0.5, input_rows)",
-                max_latency_seconds="max(latency)",
-            )
-        )
+        names.join(batches.groupBy("query_name").agg(*volume), "query_name", "left")
+        .fillna(0)
+        .join(latencies.groupBy("query_name").agg(*delay), "query_name", "left")
         .selectExpr(
             "*",
+            f"{total_rows} - input_rows AS remaining_rows",
             "events_per_second * 3600 AS events_per_hour",
-            f"max_latency_seconds < {double(TARGET_LATENCY_SECONDS)} AS meets_latency_target",
+            f"input_rows = {total_rows} AND (max_latency_seconds < {double(TARGET_LATENCY_SECONDS)}) IS TRUE "
+            "AS meets_latency_target",
             f"events_per_second * 3600 >= {TARGET_EVENTS_PER_HOUR} AS meets_volume_target",
         )
     )
+
+
+def measure(
+    messages: DataFrame, outputs_of: Callable[[DataFrame], Mapping[str, Output]], folder: str, run_seconds: float
+) -> DataFrame:
+    """Run the outputs of a stream for ``run_seconds``, releasing a segment of ``messages`` every ``RELEASE_SECONDS``.
+
+    One row per output. What it has not committed by the deadline are its ``remaining_rows``. A segment's latency runs
+    from its release to the commit of its micro-batch, which is when its results can be read. Throughput is input rows
+    per second spent on them. A measurement cannot be resumed, so each needs a ``folder`` of its own.
+    """
+    spark, segments = messages.sparkSession, math.ceil(run_seconds * _RELEASE_SHARE / RELEASE_SECONDS)
+    if exists(spark, f"{folder}/replay"):
+        raise FileExistsError(f"{folder} holds an earlier run")
+    replay = Replay.by_time(messages, "broker_timestamp", segments, f"{folder}/replay")
+    sizes, outputs = replay.pending_sizes(), outputs_of(replay.stream())
+    progress, pending = ProgressLog(spark, f"{folder}/progress"), replay.releases()
+    released, rows_so_far = [], 0
+    with started(spark, folder, outputs, live=True, progress=progress) as queries:
+        start = time.monotonic()
+        for number, rows in sorted(sizes.items()):
+            if not wait(queries, start + number * RELEASE_SECONDS) or time.monotonic() > start + run_seconds:
+                break
+            rows_so_far += rows
+            released += [(name, rows, rows_so_far, time.time()) for name in outputs]
+            next(pending)
+        wait(queries, start + run_seconds)
+    releases = small_frame(spark, released, "query_name string, rows bigint, rows_so_far bigint, released_at double")
+    names = small_frame(spark, [[name] for name in outputs], "query_name string")
+    batches = progress.read().where("input_rows > 0")
+    return _report(names, batches, _latencies(batches, releases), sum(sizes.values()))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from hostpulse.config import DEFAULTS, Config
 from hostpulse.functions.sql import named
+from hostpulse.functions.times import utc_date
 from hostpulse.operators.alerts import ALERT_COLUMNS, raise_alerts, with_processing_time
 from hostpulse.operators.joins import join_groups
 from hostpulse.operators.summaries import WINDOW_KEY, rounded, window_summary
@@ -103,7 +104,8 @@ class Monitor:
 
     @cached_property
     def _window_table(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/windows", self._window_updates.schema, WINDOW_KEY)
+        day = f"unix_date({utc_date('window_start')})"
+        return UpsertTable(self.spark, f"{self.folder}/windows", self._window_updates.schema, WINDOW_KEY, part=day)
 
     @cached_property
     def _alert_messages(self) -> DataFrame:

@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 import logging
+import threading
+from collections import deque
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryProgress,
+)
 
 from hostpulse.session import small_frame
 from hostpulse.storage import make_folder
 
 log = logging.getLogger(__name__)
 
+_LAST_EVENT_SECONDS = 60
+
 PROGRESS_SCHEMA = (
     "query_name string, micro_batch bigint, started_at timestamp, duration_seconds double, "
     "input_rows bigint, input_rows_per_second double, processed_rows_per_second double, error string"
@@ -34,17 +45,62 @@ class ProgressRecord(NamedTuple):
     error: str | None = None
 
 
+class _Inbox(StreamingQueryListener):
+    """Receives every progress update of a session's queries. A query itself remembers only its last few."""
+
+    def __init__(self) -> None:
+        self.updates: deque[StreamingQueryProgress] = deque()
+        self._ended: set[str] = set()
+        self._news = threading.Condition()
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        pass
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        self.updates.append(event.progress)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        with self._news:
+            self._ended.add(str(event.runId))
+            self._news.notify_all()
+
+    def await_ends(self, run_ids: set[str]) -> bool:
+        """Events arrive in order, so after a query's end none of its updates is still on the way."""
+        with self._news:
+            return self._news.wait_for(lambda: run_ids <= self._ended, _LAST_EVENT_SECONDS)
+
+
 class ProgressLog:
-    """A table of :class:`ProgressRecord` rows that grows as the outputs run."""
+    """A table of :class:`ProgressRecord` rows that grows as the outputs run, by one for every micro-batch."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._last_recorded: dict[str, int] = {}
+        self._inbox = _Inbox()
+        self._failures: list[ProgressRecord] = []
+
+    @contextmanager
+    def watching(self, queries: Mapping[str, StreamingQuery]) -> Iterator[None]:
+        """Follow the queries that are started, entered in ``queries`` and stopped within the block."""
+        self._spark.streams.addListener(self._inbox)
+        try:
+            yield
+        finally:
+            if not self._inbox.await_ends({str(query.runId) for query in queries.values()}):
+                log.warning("Spark did not report the end of all outputs; the last micro-batches may be missing")
+            self._spark.streams.removeListener(self._inbox)
+            self.flush(queries)
+
+    def note_failures(self, queries: Mapping[str, StreamingQuery]) -> None:
+        """Log the errors of those queries that have failed, and store them with the next :meth:`flush`."""
+        for name, query in queries.items():
+            if failure := query.exception():
+                log.error("%s is no longer active: %s", name, failure)
+                self._failures.append(ProgressRecord(name, error=str(failure)))
 
-    def record(self, queries: Mapping[str, StreamingQuery]) -> None:
-        """Store and log the micro-batches finished since the last call, and any failure."""
-        records = [record for name, query in queries.items() for record in self._news(name, query)]
+    def flush(self, queries: Mapping[str, StreamingQuery]) -> None:
+        """Store and log what has happened since the last call."""
+        records, self._failures = [*self._finished_batches(queries), *self._failures], []
         if records:
             small_frame(self._spark, records, PROGRESS_SCHEMA).coalesce(1).write.parquet(self._path, mode="append")
 
@@ -53,12 +109,13 @@ class ProgressLog:
         make_folder(self._spark, self._path)
         return self._spark.read.schema(PROGRESS_SCHEMA).parquet(self._path)
 
-    def _news(self, name: str, query: StreamingQuery) -> Iterator[ProgressRecord]:
-        for progress in query.recentProgress:
-            was_idle = "addBatch" not in progress.durationMs
-            if was_idle or progress.batchId <= self._last_recorded.get(name, -1):
+    def _finished_batches(self, queries: Mapping[str, StreamingQuery]) -> Iterator[ProgressRecord]:
+        names = {str(query.runId): name for name, query in queries.items()}
+        while self._inbox.updates:
+            progress = self._inbox.updates.popleft()
+            name, was_idle = names.get(str(progress.runId)), "addBatch" not in progress.durationMs
+            if name is None or was_idle:
                 continue
-            self._last_recorded[name] = progress.batchId
             log.info("%s took in %d rows at %.0f rows/s", name, progress.numInputRows, progress.processedRowsPerSecond)
             yield ProgressRecord(
                 query_name=name,
@@ -69,6 +126,3 @@ class ProgressLog:
                 input_rows_per_second=progress.inputRowsPerSecond,
                 processed_rows_per_second=progress.processedRowsPerSecond,
             )
-        if failure := query.exception():
-            log.error("%s is no longer active: %s", name, failure)
-            yield ProgressRecord(name, error=str(failure))

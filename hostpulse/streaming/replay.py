@@ -43,8 +43,7 @@ class Replay:
         count, first, last = rows.selectExpr(
             "count(*)", f"ifnull(min({micros}), 0)", f"ifnull(max({micros}), 0)"
         ).first()
-        boundaries = [first + (last - first) * number // segments for number in range(1, segments)]
-        segment = " + ".join(["0", *(f"if({micros} > {boundary}, 1, 0)" for boundary in boundaries)])
+        segment = f"greatest((({micros} - {first}BD) * {segments} - 1) div {max(last - first, 1)}, 0)"
         # Enough files for every core to work on every segment.
         file_rows = count // (segments * rows.sparkSession.sparkContext.defaultParallelism)
         return cls(rows, segment, folder, max(file_rows, _MIN_FILE_ROWS))
@@ -58,6 +57,10 @@ class Replay:
         """The released rows as a stream."""
         return self._spark.readStream.schema(self._schema).parquet(self._released, recursiveFileLookup=True)
 
+    def pending_sizes(self) -> dict[int, int]:
+        """The number of rows of each segment that is still to be released."""
+        return dict(self._spark.read.schema("segment int").parquet(self._pending).groupBy("segment").count().collect())
+
     def releases(self) -> Iterator[int]:
         """Release the next segment on each step, and give its number."""
         names = (name for name in child_names(self._spark, self._pending) if name.startswith("segment="))

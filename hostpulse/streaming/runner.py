@@ -12,12 +12,25 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hostpulse.session import session_defaults
+from hostpulse.session import session_defaults, session_settings
 from hostpulse.streaming.progress import ProgressLog
 
 HEALTH_CHECK_SECONDS = 1
 PROGRESS_SECONDS = 10
 
+STATE_PARTITIONS_SETTING = "spark.hostpulse.statePartitions"
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STREAM_DEFAULTS = {
+    # State lives on the executors' disks, not their heaps, and a commit uploads only what changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Unlike the default type, this one has Parquet statistics, which let later scans skip files by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 Queries = Mapping[str, StreamingQuery]
 
 
@@ -36,28 +49,39 @@ class Output:
 
 
 @contextmanager
-def started(spark: SparkSession, folder: str, outputs: Mapping[str, Output], live: bool) -> Iterator[Queries]:
-    """Run the outputs, each with a checkpoint of its own in ``folder``, and stop them all when the block ends."""
-    defaults = {
-        # A stream's state partitions are fixed at its first start and never adapted, so they follow the cluster.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # Unlike the default type, this one has Parquet statistics, which let later scans skip files by time.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    }
+def started(
+    spark: SparkSession, folder: str, outputs: Mapping[str, Output], live: bool, progress: ProgressLog | None = None
+) -> Iterator[Queries]:
+    """Run the outputs, each with a checkpoint of its own in ``folder``, and stop them all when the block ends.
+
+    A stream's state partitions are fixed at its first start: ``spark.hostpulse.statePartitions`` of them, or else
+    as many as ``spark.sql.shuffle.partitions`` if that is set, or else one per core. An output's failure is raised
+    at the end. Stopping interrupts a micro-batch that is under way, which the next run repeats; that is no failure.
+    """
+    defaults = {**_STREAM_DEFAULTS, _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, None)
+    chosen = {_SHUFFLE_PARTITIONS: partitions} if partitions else {}
+    queries = {}
     with ExitStack() as stops:
-        queries = {}
-        with session_defaults(spark, defaults):
+        if progress:
+            stops.enter_context(progress.watching(queries))
+        with session_defaults(spark, defaults), session_settings(spark, chosen):
             for name, output in outputs.items():
                 queries[name] = output.start(f"{folder}/checkpoints/{name}", live)
                 stops.callback(queries[name].stop)
         yield queries
+        failure = _first_failure(queries)
+        if progress:
+            progress.note_failures(queries)
+    if failure:
+        raise failure
 
 
 def _first_failure(queries: Queries) -> StreamingQueryException | None:
     return next(filter(None, (query.exception() for query in queries.values())), None)
 
 
-def _wait(queries: Queries, until: float) -> bool:
+def wait(queries: Queries, until: float) -> bool:
     """Wait up to a time of the monotonic clock. ``False`` as soon as all queries have ended or one has failed."""
     while (active := [query for query in queries.values() if query.isActive]) and not _first_failure(queries):
         remaining = until - time.monotonic()
@@ -79,14 +103,8 @@ def run_outputs(
 
     If one output fails, all are stopped, and its error is raised once it has been recorded.
     """
-    with started(spark, folder, outputs, live=run_seconds is not None) as queries:
+    with started(spark, folder, outputs, run_seconds is not None, progress) as queries:
         deadline = time.monotonic() + (math.inf if run_seconds is None else run_seconds)
-        while time.monotonic() < deadline and _wait(queries, min(deadline, time.monotonic() + PROGRESS_SECONDS)):
+        while time.monotonic() < deadline and wait(queries, min(deadline, time.monotonic() + PROGRESS_SECONDS)):
             if progress:
-                progress.record(queries)
-        # Stopping interrupts a micro-batch that is under way, which the next run repeats. That is no failure.
-        failure = _first_failure(queries)
-        if progress:
-            progress.record(queries)
-    if failure:
-        raise failure
+                progress.flush(queries)

@@ -6,7 +6,8 @@ offers the same rows under the same id, so nothing is lost and nothing is added
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -35,10 +36,11 @@ class AppendTable:
 
 
 class UpsertTable:
-    """The latest row per key.
+    """The latest row per key, with one writer at a time.
 
-    A micro-batch writes only the rows that changed, and readers merge. Every ``snapshot_interval`` micro-batches
-    the merged table is stored as well, so a reader never merges more versions of a key than that.
+    A micro-batch writes only the rows that changed, and readers merge. Every ``snapshot_interval`` micro-batches,
+    those parts of the table that changed since are stored merged, so a reader never merges more versions of a key
+    than that. ``part`` is SQL for a whole number that depends on the keys alone, such as their day.
     """
 
     def __init__(
@@ -47,48 +49,79 @@ class UpsertTable:
         path: str,
         schema: str | StructType,
         keys: Sequence[str],
+        part: str = "0",
         snapshot_interval: int = SNAPSHOT_INTERVAL,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._keys = keys
+        self._part = part
         self._snapshot_interval = snapshot_interval
+        self._snapshot_parts: dict[int, list[int]] = {}
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
         """A sink for a streaming aggregation."""
         return updates.writeStream.outputMode("update").foreachBatch(self.write)
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
-        changed.write.parquet(self._version("changes", batch_id), mode="overwrite")
-        if (batch_id + 1) % self._snapshot_interval == 0 and self._last_snapshot() < batch_id:
-            self.read().write.parquet(self._version("snapshots", batch_id), mode="overwrite")
+        changed.write.parquet(self._folder("changes", batch_id), mode="overwrite")
+        if (batch_id + 1) % self._snapshot_interval == 0 and not self._is_whole("snapshots", batch_id):
+            recent = self._scan(self._change_folders(batch_id - self._snapshot_interval, batch_id + 1))
+            parts = [part for [part] in recent.selectExpr(self._part).distinct().collect()]
+            merged = self.latest(self.versions(parts, batch_id + 1)).selectExpr("*", f"{self._part} AS part")
+            by_part = merged.hint("rebalance", "part").write.partitionBy("part")
+            by_part.parquet(self._folder("snapshots", batch_id), mode="overwrite")
 
     def read(self) -> DataFrame:
-        snapshot = self._last_snapshot()
-        paths = [self._version("changes", number) for number in self._versions("changes") if number > snapshot]
-        paths += [self._version("snapshots", snapshot)] if snapshot >= 0 else []
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        if len(paths) <= 1:
-            return rows
-        return (
-            rows.selectExpr("*", "bigint(split_part(_metadata.file_path, '/', -2)) AS _version")
-            .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _version DESC) AS _age")
-            .where("_age = 1")
-            .drop("_version", "_age")
-        )
-
-    def _version(self, kind: str, batch_id: int) -> str:
+        """The whole table."""
+        return self.latest(self.versions())
+
+    def last_batch(self) -> int | None:
+        """The last micro-batch that was written in full."""
+        return next((number for number in self._numbers("changes")[::-1] if self._is_whole("changes", number)), None)
+
+    def versions(self, parts: Collection[int] | None = None, before: float = math.inf) -> DataFrame:
+        """Unmerged rows with their ``_version``: at least those in force in ``parts`` ``before`` a micro-batch."""
+        newest: dict[int, int] = {}
+        for number in self._numbers("snapshots"):
+            if number < before:
+                newest |= dict.fromkeys(self._parts_of_snapshot(number), number)
+        wanted = newest if parts is None else newest.keys() & set(parts)
+        snapshots = [f"{self._folder('snapshots', newest[part])}/part={part}" for part in wanted]
+        return self._scan([*snapshots, *self._change_folders(max(newest.values(), default=-1), before)])
+
+    def latest(self, versions: DataFrame) -> DataFrame:
+        """Of rows from :meth:`versions`, the last one per key."""
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _version DESC)"
+        return versions.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_version", "_age")
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+        # A snapshot's files lie in folders that are not numbers, and are older than all changes read with them.
+        version = "coalesce(try_cast(split_part(_metadata.file_path, '/', -2) AS bigint), -1)"
+        return rows.selectExpr("*", f"{version} AS _version")
+
+    def _folder(self, kind: str, batch_id: int) -> str:
         return f"{self._path}/{kind}/{batch_id}"
 
-    def _versions(self, kind: str) -> list[int]:
-        return sorted(map(int, child_names(self._spark, f"{self._path}/{kind}")), reverse=True)
+    def _change_folders(self, after: int, before: float) -> list[str]:
+        if before == math.inf:
+            return [self._folder("changes", number) for number in self._numbers("changes") if number > after]
+        folders = (self._folder("changes", number) for number in range(after + 1, int(before)))
+        return [folder for folder in folders if exists(self._spark, folder)]
 
-    def _last_snapshot(self) -> int:
-        for batch_id in self._versions("snapshots"):
-            if exists(self._spark, f"{self._version('snapshots', batch_id)}/_SUCCESS"):
-                return batch_id
-        return -1
+    def _numbers(self, kind: str) -> list[int]:
+        return sorted(map(int, child_names(self._spark, f"{self._path}/{kind}")))
+
+    def _is_whole(self, kind: str, batch_id: int) -> bool:
+        return exists(self._spark, f"{self._folder(kind, batch_id)}/_SUCCESS")
+
+    def _parts_of_snapshot(self, batch_id: int) -> list[int]:
+        if batch_id not in self._snapshot_parts and self._is_whole("snapshots", batch_id):
+            names = child_names(self._spark, self._folder("snapshots", batch_id))
+            self._snapshot_parts[batch_id] = [int(name[5:]) for name in names if name.startswith("part=")]
+        return self._snapshot_parts.get(batch_id, [])
 
 
 class LiveTable:

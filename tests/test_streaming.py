@@ -2,24 +2,28 @@
 
 import time
 from datetime import UTC, datetime
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hostpulse import workflow
-from hostpulse.config import Config, DetectionConfig, MonitorConfig
+from hostpulse.config import Config, DetectionConfig, MonitorConfig, TrainingConfig
 from hostpulse.errors import NotFittedError
 from hostpulse.models.detector import Detector
 from hostpulse.models.store import DetectorStore
-from hostpulse.plans.streams import stream_latency_and_throughput, train_then_stream_detection
+from hostpulse.plans import streams
 from hostpulse.sources.topics import FolderTopic
+from hostpulse.storage import child_names, shared_folder
 from hostpulse.streaming.buffers import BufferedDetector
 from hostpulse.streaming.ingest import Ingest
-from hostpulse.streaming.monitor import ALERTS, CONSOLE, Monitor, WindowArchive
+from hostpulse.streaming.load_test import measure
+from hostpulse.streaming.monitor import ALERTS, CONSOLE, MONITOR, Monitor, WindowArchive
 from hostpulse.streaming.progress import ProgressLog
 from hostpulse.streaming.replay import Replay
-from hostpulse.streaming.runner import Output, run_outputs
+from hostpulse.streaming.runner import STATE_PARTITIONS_SETTING, Output, run_outputs, started
 from hostpulse.streaming.scoring import SequenceBuilder, StreamScorer
 from hostpulse.streaming.sinks import UpsertTable
 from tests import naive
@@ -111,6 +115,39 @@ def test_a_timed_run_stops_all_outputs(spark, topic, folder):
     assert time.monotonic() - start >= 1.5 and not spark.streams.active
 
 
+def test_the_console_prints_the_changed_windows(spark, topic, folder):
+    deliver(topic, [message(0, body(10, "a-long-name-that-is-not-cut", 12.345))])
+    printed, console = spark._jvm.java.io.ByteArrayOutputStream(), getattr(spark._jvm.scala, "Console$")
+    printer = getattr(console, "MODULE$")
+    before = printer.out()
+    printer.setOutDirect(spark._jvm.java.io.PrintStream(printed, True))
+    try:
+        Monitor(topic.stream(), folder).run([CONSOLE])
+    finally:
+        printer.setOutDirect(before)
+    assert printed.toString().replace(" ", "").count("|a-long-name-that-is-not-cut|1|12.35|12.345|") == 2
+
+
+def test_window_state_is_on_disk_in_the_chosen_number_of_partitions(spark, topic, folder):
+    deliver(topic, [message(0, body(10, "a"))])
+    outputs = Monitor(topic.stream(), folder).outputs([MONITOR])
+    with settings(spark, {STATE_PARTITIONS_SETTING: 3}), started(spark, folder, outputs, live=False) as queries:
+        queries[MONITOR].awaitTermination()
+        [state] = queries[MONITOR].lastProgress.stateOperators
+    assert state.numShufflePartitions == 3 and "rocksdbPutCount" in state.customMetrics
+    assert list(Path(folder).rglob("*.changelog")) and spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_progress_is_recorded_for_more_batches_than_a_query_remembers(spark, topic, folder):
+    for offset in range(7):
+        deliver(topic, [message(offset, b"x")] * (offset + 1))
+    files = spark.readStream.schema("topic_offset bigint").option("maxFilesPerTrigger", 1).parquet(topic.path)
+    progress = ProgressLog(spark, f"{folder}/progress")
+    with settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": 3}):
+        run_outputs(spark, folder, {"all": Output(files.writeStream.format("noop"))}, progress=progress)
+    assert sorted(column(records(progress.read()), "input_rows")) == [1, 2, 3, 4, 5, 6, 7]
+
+
 def test_a_failing_output_is_recorded_and_stops_the_others(spark, topic, folder):
     deliver(topic, [message(0, b"{}")])
     outputs = {
@@ -161,6 +198,17 @@ def test_upserts_survive_repeats_and_snapshots(spark, folder):
         assert_same_rows(table.read(), [{"key": key, "value": value} for key, value in latest.items()])
 
 
+def test_a_snapshot_rewrites_only_the_parts_that_changed(spark, folder):
+    schema, latest = "key int, value int", {}
+    for batch_id, keys in enumerate([[1, 11], [2, 12], [11], [13], [], [], [12]]):
+        table = UpsertTable(spark, folder, schema, ["key"], part="key div 10", snapshot_interval=2)
+        table.write(frame(spark, schema, [{"key": key, "value": batch_id} for key in keys]), batch_id)
+        latest |= dict.fromkeys(keys, batch_id)
+    assert sorted(table.read().collect()) == sorted(latest.items())
+    snapshots = {f"{part.parent.name}/{part.name}" for part in Path(folder).glob("snapshots/*/part=*")}
+    assert snapshots == {"1/part=0", "1/part=1", "3/part=1"}
+
+
 class CrashingBuilder(SequenceBuilder):
     """Writes its output and state, but fails before the micro-batch is committed."""
 
@@ -201,6 +249,27 @@ def test_a_message_from_a_lagging_partition_is_appended_not_dropped(topic, folde
     assert row["sequence_values"][::5] == [1, 2]
 
 
+def test_files_that_land_in_reverse_order_lose_no_message(topic, folder):
+    messages, job = as_messages(readings({"a": 30})), SequenceBuilder(topic.stream(), folder)
+    for delivery in (messages[15:], messages[:20]):
+        deliver(topic, delivery)
+        job.run()
+    assert sorted(column(records(job.sequences.read()), "sequence_no")) == list(range(len(messages) - 9))
+
+
+def test_a_small_batch_leaves_idle_sources_and_the_shared_folder_alone(spark, topic, folder, monkeypatch):
+    monkeypatch.setattr("hostpulse.streaming.series._TAIL_SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr("hostpulse.streaming.series._SOURCE_BUCKET", "pmod(xxhash64(source), 4)")
+    job, before = SequenceBuilder(topic.stream(), folder, window_length=2), child_names(spark, shared_folder(spark))
+    for cpu, sources in enumerate([range(5_000), range(3), range(2, 5)]):
+        deliver(topic, [message(10_000 * cpu + n, body(0, str(n), cpu)) for n in sources])
+        job.run()
+    pairs = sorted((row.source, *row.sequence_values[::5]) for row in job.sequences.read().collect())
+    assert pairs == [("0", 0, 1), ("1", 0, 1), ("2", 0, 1), ("2", 1, 2), ("3", 0, 2), ("4", 0, 2)]
+    assert pq.read_table(f"{folder}/state/tails/changes/2").num_rows == 3
+    assert child_names(spark, shared_folder(spark)) == before
+
+
 def test_buffers_go_on_filling_after_an_early_finish(spark, topic, folder, tiny_data):
     rows, detector = readings({"a": 50, None: 24}), DetectorStore(spark, tiny_data).load()
     messages = as_messages(rows)
@@ -239,12 +308,14 @@ def test_a_replay_that_broke_off_goes_on_where_it_was(spark, folder):
     assert sizes == [3, 2, 2]
 
 
-def test_a_detector_trained_on_the_archive_scores_the_topic(spark, folder):
+@pytest.mark.parametrize("job", [streams.train_then_stream_detection, streams.stream_recurrent_ensemble])
+def test_a_detector_trained_on_the_archive_scores_the_topic(spark, folder, job):
     archive, live = fleet_logs({"a": 500, None: 300}), readings({"a": 150, "new": 100}, seed=9)
     data = table_folder(
         folder, metric_logs=archive, log_messages=as_messages(live) * 2 + [message(999, None, arrival=3)]
     )
-    rows = {row["topic_offset"]: row for row in records(train_then_stream_detection(spark, data, f"{folder}/job"))}
+    result = job(spark, data, f"{folder}/job", Config(training=TrainingConfig(epochs=3)))
+    rows = {row["topic_offset"]: row for row in records(result)}
     detector = workflow.trained_detector(spark, f"{folder}/job")
     training, streamed = (
         np.array(detector.score_array(np.array([matrix(run) for run in runs(part)])))
@@ -267,14 +338,25 @@ def test_streaming_needs_a_trained_detector(topic, folder):
         StreamScorer(topic.stream(), folder, Detector())
 
 
-def test_the_load_test_accounts_for_every_message(spark, folder):
-    messages = as_messages(readings({"a": 40})) + [message(99, b"\xff", arrival=1)]
+@pytest.mark.parametrize(
+    ("job", "names"),
+    [(streams.stream_latency_and_throughput, ["alerts", "monitor"]), (streams.stream_model_alert_latency, ["model_alerts"])],
+)
+def test_the_load_test_accounts_for_every_message(spark, tiny_data, job, names):
     start = time.monotonic()
-    report = records(stream_latency_and_throughput(spark, table_folder(folder, log_messages=messages), run_seconds=2))
-    assert sorted(column(report, "query_name")) == ["alerts", "monitor"] and not spark.streams.active
+    report = records(job(spark, tiny_data, run_seconds=12))
+    assert sorted(column(report, "query_name")) == names and not spark.streams.active
     for row in report:
-        assert (row["micro_batches"], row["input_rows"]) == (2, len(messages))
+        assert row["input_rows"] + row["remaining_rows"] == pq.read_table(f"{tiny_data}/log_messages.parquet").num_rows
         assert 0 < row["avg_latency_seconds"] <= row["max_latency_seconds"] < time.monotonic() - start
-        assert row["events_per_hour"] == pytest.approx(
-            3600 * row["events_per_second"]
-        ) and not row["meets_volume_target"]
+        assert row["events_per_hour"] == pytest.approx(3600 * row["events_per_second"])
+
+
+def test_the_load_test_stops_at_its_deadline_however_slow_the_job(spark, folder):
+    messages = frame(spark, "log_messages", [message(offset, b"x") for offset in range(60)])
+
+    def outputs_of(stream):
+        return {"yearly": Output(stream.writeStream.format("noop"), trigger_seconds=3600 * 24 * 365)}
+
+    [row] = records(measure(messages, outputs_of, folder, run_seconds=4))
+    assert row["remaining_rows"] == 60 - row["input_rows"] > 0 and not row["meets_latency_target"]
