@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,9 @@ from hostpulse.llm.arrays import byte_strings, byte_view, python_bytes
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
-_MAX_REMEMBERED_WORDS = 600_000
+# Marks that are split off the letter before them, so that a word is not tokenized again for each of them.
+_MARKS = ".,;:!?#$%&*"
+_MAX_REMEMBERED_WORDS = 690_000
 _MAX_REMEMBERED_BYTES = 48
 _WORDS_PER_CALL = 1_024
 
@@ -32,7 +36,7 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 
 
 def _works_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether no token can reach from a visible character into the white space after it."""
+    """Whether no token can reach across any of the :func:`_word_ends`."""
     splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
@@ -40,22 +44,30 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(
-            not token.rstrip and token.content.split() == [token.content]
+            not token.rstrip and not re.search(rf"[\s{_MARKS}]", token.content)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The blanks and line feeds that follow visible ASCII or a character of U+00C0 to U+07FF, none of which is space."""
+    """In UTF-8, the blanks and line feeds that follow a visible character, and the marks after ASCII letters."""
+    # There is no white space from U+00C0 to U+0FFF, nor from U+3001 to U+FFFF.
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return np.flatnonzero(visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))) + 1
+    visible[2:] |= (data[:-2] == 0xE0) | ((data[:-2] >= 0xE3) & (data[:-2] <= 0xEF) & (data[2:] != 0x80))
+    after_visible = np.flatnonzero(visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))) + 1
+    signs = np.flatnonzero((data[1:] > 0x20) & (data[1:] < 0x40)) + 1
+    before = data[signs - 1] | 0x20
+    is_mark = np.isin(data[signs], list(_MARKS.encode())) & (before >= ord("a")) & (before <= ord("z"))
+    return np.concatenate([after_visible, signs[is_mark]])
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[bytes], memory: dict[bytes, bytes]) -> list[bytes]:
     if len(memory) > _MAX_REMEMBERED_WORDS:
-        memory.clear()
+        # The words that were met first are mostly the frequent ones.
+        for word in list(islice(memory, _MAX_REMEMBERED_WORDS * 3 // 4, None)):
+            del memory[word]
     encoded = list(map(memory.get, words))
     unknown = [place for place, ids in enumerate(encoded) if ids is None]
     for first in range(0, len(unknown), _WORDS_PER_CALL):
@@ -72,7 +84,7 @@ def _encode_words(tokenizer: Tokenizer, words: list[bytes], memory: dict[bytes,
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array, memory: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all ``texts`` end to end, just as the tokenizer gives them, and the bounds between the texts.
 
-    ``memory`` carries a bounded number of words from call to call. A tokenizer that looks across words gets whole texts.
+    ``memory`` carries a bounded number of words between calls. A tokenizer that looks across words gets whole texts.
     """
     data, bounds = byte_view(texts)
     is_cut = np.zeros(len(data) + 1, bool)

@@ -13,7 +13,7 @@ from hostpulse.llm.packing import assemble_sequences, pack_documents, plan_packs
 from hostpulse.llm.tokens import encode_texts, load_tokenizer
 from tests.llm.corpus import awkward_rows, documents, prose
 
-FRAGMENTS = [*"a é ß 7 . ' 's 漢 😀 <|endoftext|> word".split(), *" \n\t\r\x1c\x85\xa0 　", "  "]
+FRAGMENTS = [*"a Z é ß 7 . ! - ' 's 漢 😀 <|endoftext|> word".split(), *" \n\t\r\x1c\x85\xa0 　", "  "]
 
 
 @pytest.fixture(scope="module")
