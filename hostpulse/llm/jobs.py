@@ -94,7 +94,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark passages, of how many items, and which and where they are."""
     found = find_contamination(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
-    return found.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "bigint(size(matches)) AS n_items", "matches")
+    items = F.size("matches").cast("long")
+    return found.select("doc_id", (items > 0).alias("contaminated"), items.alias("n_items"), "matches")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

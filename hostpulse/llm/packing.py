@@ -28,7 +28,7 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, ta
 
 
 class Placement(NamedTuple):
-    """``pieces`` pieces of one ``length``, from ``first_rank`` on, go one each to the sequences from ``first_sequence``.
+    """``pieces`` of one ``length``, from ``first_rank`` on, go one each to the sequences from ``first_sequence``.
 
     Of each piece, the ``taken`` ids after the first ``skipped`` are put at ``offset``.
     """

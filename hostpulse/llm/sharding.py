@@ -148,9 +148,9 @@ def shard_documents(
         return F.expr(f"{_constant_array(values, kind)}[slice]")
 
     keyed = docs.select(F.struct("*").alias("row"), *row_key(), size).withColumn("key", F.expr(_KEY)).drop(*ROW_KEY)
-    exchanged = with_sorted_position(keyed, "slice", len(splitters), passes).repartitionById(len(splitters) + 1, "slice")
+    sliced = with_sorted_position(keyed, "slice", len(splitters), passes)
     place_in_slice = F.row_number().over(Window.partitionBy("slice").orderBy("key")) - 1
-    return exchanged.select(
+    return sliced.repartitionById(len(splitters) + 1, "slice").select(
         *(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _ADDED_COLUMNS),
         "size",
         of_slice(shard_of_slice, "int").alias("shard"),

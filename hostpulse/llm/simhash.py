@@ -76,7 +76,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_limit:
     segment_value = f"shiftrightunsigned(fingerprint, segment * {_SEGMENT_BITS}) & {(1 << _SEGMENT_BITS) - 1}"
 
     def probe(rows: DataFrame, *radii: int) -> DataFrame:
-        flips = [(segment, mask) for segment, radius in enumerate(radii) for mask in hamming_ball(_SEGMENT_BITS, radius)]
+        flips = [(n, mask) for n, radius in enumerate(radii) for mask in hamming_ball(_SEGMENT_BITS, radius)]
         listed = ", ".join(f"struct({segment} AS segment, {mask}L AS flip)" for segment, mask in flips)
         flipped = rows.selectExpr("fingerprint", f"inline(array({listed}))")
         return flipped.selectExpr("fingerprint", f"(({segment_value}) ^ flip) * 2 + segment AS bucket")

@@ -17,7 +17,7 @@ from tests.llm.corpus import pages, prose
         ('<title>t</title><script>x="</p>"</script><STYLE>p{}</STYLE><!-- <p>no -->1 < 2', ["1 < 2"]),
         ('<div title="a>b">kept</div><nav><ul><li>x<li>y</nav>after', ["kept", "after"]),
         ('<body class="sidebar"><div class="has-sidebar head">a<div id="topAd">b</div>c</div>', ["a", "c"]),
-        ("<header>site</header><article><header><h1>title</h1></header>text<form>f</form></article>", ["title", "text"]),
+        ("<header>site</header><article><header><h1>title</h1></header>text<form>f</form>", ["title", "text"]),
         ("<form><main><p>text</main>search</form><p hidden>no</p><p><a href=x>only a link</a>", ["text"]),
         ("<div><p>text<h3>2 Comments</h3><p>first!</div></div></p><p>more <script>never closed", ["text", "more"]),
     ],

@@ -30,7 +30,8 @@ def texts(tiny_data):
 
 
 @pytest.mark.parametrize(
-    ("job", "sql"), [(jobs.exact_duplicates, jobs_sql.EXACT_DUPLICATES), (jobs.archived_pages, jobs_sql.ARCHIVED_PAGES)],
+    ("job", "sql"),
+    [(jobs.exact_duplicates, jobs_sql.EXACT_DUPLICATES), (jobs.archived_pages, jobs_sql.ARCHIVED_PAGES)],
     ids=["exact duplicates", "archived pages"],
 )
 def test_job_matches_its_sql(spark, small_data, job, sql):
@@ -42,11 +43,13 @@ def test_checksums_of_packed_pieces(spark, tiny_data, texts):
     ids = {n: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4") for n, text in texts.items()}
     pieces = jobs.packed_pieces(spark, tiny_data).collect()
     assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start : p.start + p.length]) for p in pieces)
-    assert sum(p.length for p in pieces) == sum(map(len, ids.values())) and max(p.offset + p.length for p in pieces) == 1024
+    assert sum(p.length for p in pieces) == sum(map(len, ids.values()))
+    assert max(p.offset + p.length for p in pieces) == 1024
 
 
 def test_held_out_language_accuracy(spark, small_data):
-    labels, rows = table(small_data, "documents", "doc_id", "lang"), jobs.predicted_languages(spark, small_data).collect()
+    labels = table(small_data, "documents", "doc_id", "lang")
+    rows = jobs.predicted_languages(spark, small_data).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(b"%d" % n) % 3 == 1 for n in labels}
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in rows if row.held_out]) > 0.98
 

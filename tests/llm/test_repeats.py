@@ -20,7 +20,7 @@ def assert_sorted(data, depth):
     assert sorted(order) == list(range(len(data))) and prefixes == sorted(prefixes)
 
 
-@given(parts=st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 9, b"a" * 30]), max_size=30), depth=st.integers(1, 99))
+@given(st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 9, b"a" * 30]), max_size=30), st.integers(1, 99))
 @settings(deadline=None)
 def test_suffixes_are_sorted(parts, depth):
     assert_sorted(b"".join(parts), depth)

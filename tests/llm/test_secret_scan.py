@@ -48,7 +48,7 @@ def plain_spans(text):
 
 def test_pattern_spans_match_plain_regular_expressions(spark, model):
     chance = random.Random(0)
-    parts = ["token", "API_KEY", "ſecret", "passwd", "=", ": ", " ", '"', "😀", "\n", "AKIA", "ABCD1234", "0123456789ab", "x"]
+    parts = [*"token API_KEY ſecret passwd = 😀 AKIA ABCD1234 0123456789ab x".split(), ": ", " ", '"', "\n"]
     rows = [(n, "".join(chance.choices(parts, k=60))) for n in range(300)] + awkward_rows()
     rows += [(1, "token=token: abcdefg"), (2, "é token = 'deadbeefdeadbeefdeadbeef' " * 3_000)]
     found = [

@@ -38,7 +38,7 @@ def close_pairs(fingerprints, distance):
 def test_groups_match_brute_force(spark):
     base = prose("base", 900).split()
     edited = [(n, " ".join([*base[: n * 20], "other", *base[n * 20 + 1 :]])) for n in range(40)]
-    short = [(50, "One"), (51, "oNE\x0b"), (52, "one two"), (53, "É"), (54, "é"), (55, "a b c d"), (56, "a\x1cb\xa0c")]
+    short = list(enumerate(["One", "oNE\x0b", "one two", "É", "é", "a b c d", "a\x1cb\xa0c"], 50))
     rows = awkward_rows(4_000) + edited + short + [(n, "a hot copy") for n in range(100, 400)]
     prints = [simhash(text) for _, text in rows]
     expected, leaders = [], []
@@ -47,7 +47,7 @@ def test_groups_match_brute_force(spark):
         leaders.append(min((row for row, _ in members), key=lambda row: (row[0] is None, row[0])))
         expected += [(row[0], value, leaders[-1][0]) for row, value in members]
     docs = documents(spark, rows)
-    found = [(row.doc_id, row.fingerprint & ALL_BITS, row.component_id) for row in near_duplicate_groups(docs).collect()]
+    found = [(r.doc_id, r.fingerprint & ALL_BITS, r.component_id) for r in near_duplicate_groups(docs).collect()]
     assert Counter(found) == Counter(expected) and len(leaders) < len(set(prints))
     assert_rows_kept(drop_near_duplicates(docs), docs, leaders)
 

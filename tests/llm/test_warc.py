@@ -15,8 +15,8 @@ from tests.llm.corpus import pages, prose
 DECOY = format_record({"WARC-Type": "response", "Page-ID": 666}, b"inside a payload", None)
 
 
-def digest(html):
-    return base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
+def digest(payload):
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
 @pytest.mark.parametrize("gzip_level", [None, 1])
@@ -35,12 +35,13 @@ def test_pages_come_back_as_written(spark, folder, gzip_level):
     records = read_warc(spark, f"{folder}/a b%20c", split_bytes=60_000).collect()
     refers_to = {1: 3, None: 3, 4: 5}
     assert sum(file.records for file in written) == len(rows)
+    payloads = [(n, (html or "").encode()) for n, _, html in rows]
     assert Counter((r.page_id, r.refers_to, r.payload_bytes, r.payload_digest, r.payload) for r in records) == Counter(
-        (n, refers_to.get(n), len((html or "").encode()), digest(html), None if n in refers_to else (html or "").encode())
-        for n, _, html in rows
+        (n, refers_to.get(n), len(data), digest(data), None if n in refers_to else data) for n, data in payloads
     )
     responses = {r.fields["warc-record-id"]: r.page_id for r in records if r.record_type == "response"}
-    assert {r.page_id: responses[r.fields["warc-refers-to"]] for r in records if r.record_type == "revisit"} == refers_to
+    revisits = [r for r in records if r.record_type == "revisit"]
+    assert {r.page_id: responses[r.fields["warc-refers-to"]] for r in revisits} == refers_to
     assert not any("injected" in record.fields for record in records)
 
 
@@ -51,7 +52,8 @@ def test_records_inside_payloads_are_not_reached(spark, folder, name, gzip_level
     records = [format_record({"WARC-Type": "resource", "Page-ID": n}, decoys * (n % 3), gzip_level) for n in range(7)]
     Path(folder, name).write_bytes(b"".join(records))
     found = read_warc(spark, folder, split_bytes=450).orderBy("offset").collect()
-    assert [(r.page_id, r.length, r.payload) for r in found] == [(n, len(records[n]), decoys * (n % 3)) for n in range(7)]
+    expected = [(n, len(record), decoys * (n % 3)) for n, record in enumerate(records)]
+    assert [(r.page_id, r.length, r.payload) for r in found] == expected
 
 
 def test_damage_is_reported(spark, folder):
