@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hostpulse.llm.arrays import Batches, python_bytes, runs
 from hostpulse.llm.quotient_filter import MAX_FINGERPRINT_BITS, CountingQuotientFilter
-from hostpulse.llm.tables import ROW_KEY, distinct_rows_except, ids_and_texts, row_key, salted_join, store
+from hostpulse.llm.tables import ROW_KEY, ids_and_texts, keep_leaders, row_key, salted_join, store
 
 _FILTER_ROWS = 1 << 20
 # Beyond the bits that it takes to number the rows; about one unique text in 2^12 is then compared needlessly.
@@ -65,7 +65,7 @@ def _repeated_fingerprints(fingerprints: DataFrame, row_count: int, bits: int) -
 
 
 def _verified_copies(docs: DataFrame, fingerprint_bits: int | None) -> DataFrame:
-    """Per ``ROW_KEY`` whose text occurs more than once: ``doc_id``, and its group's ``keep_id`` and ``group_size``."""
+    """Per row whose text occurs more than once: id, ``ROW_KEY``, and its group's ``keep_id`` and ``group_size``."""
     if fingerprint_bits is not None and not 1 <= fingerprint_bits <= MAX_FINGERPRINT_BITS:
         raise ValueError(f"fingerprint_bits must be between 1 and {MAX_FINGERPRINT_BITS}")
     row_count = docs.count()
@@ -79,7 +79,7 @@ def _verified_copies(docs: DataFrame, fingerprint_bits: int | None) -> DataFrame
     groups = suspects.groupBy(*content).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     # Texts can be far larger than their compressed files suggest, so they are never broadcast.
     copies = salted_join(suspects.hint("merge"), store(groups.where("group_size > 1")), content, "group_size", ROW_KEY)
-    return store(copies.drop(*content).distinct())
+    return copies.drop(*content)
 
 
 def exact_duplicate_groups(docs: DataFrame, fingerprint_bits: int | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ def exact_duplicate_groups(docs: DataFrame, fingerprint_bits: int | None = None)
 
     Rows that repeat both id and text all count in ``group_size`` and share one verdict. A null id is the smallest.
     """
-    copies = _verified_copies(docs, fingerprint_bits).drop("doc_id")
+    copies = store(_verified_copies(docs, fingerprint_bits).drop("doc_id").distinct())
     rows = ids_and_texts(docs).select("doc_id", *row_key(), F.sha2("text", 256).alias("text_sha256"))
     keep_id = F.coalesce("keep_id", "doc_id")
     return rows.join(copies, ROW_KEY, "left").select(
@@ -104,4 +104,5 @@ def exact_duplicate_groups(docs: DataFrame, fingerprint_bits: int | None = None)
 
 def drop_exact_duplicates(docs: DataFrame, fingerprint_bits: int | None = None) -> DataFrame:
     """Exactly one unchanged row of each of the :func:`exact_duplicate_groups`: one with the largest id."""
-    return distinct_rows_except(docs, _verified_copies(docs, fingerprint_bits).where("NOT doc_id <=> keep_id"))
+    copies = _verified_copies(docs, fingerprint_bits)
+    return keep_leaders(docs, copies.selectExpr(*ROW_KEY, "doc_id <=> keep_id AS leads"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hostpulse.llm.arrays import Batches, blocks, bounds_of, byte_view, ranges, split_words
 from hostpulse.llm.components import connected_components
-from hostpulse.llm.tables import ROW_KEY, distinct_rows_except, ids_and_texts, row_key, salted_join, store
+from hostpulse.llm.tables import ROW_KEY, ids_and_texts, keep_leaders, row_key, salted_join, store
 from hostpulse.session import spread
 
 HASH_SEED = 42
@@ -107,7 +107,10 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_limit:
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Every row's id, ``ROW_KEY`` and ``fingerprint``, its own place in the order of ids, and its group's first."""
+    """Every row's id, ``ROW_KEY`` and ``fingerprint``, its ``place`` in the order of ids and its group's ``leader``.
+
+    ``copies`` counts the rows with its fingerprint, and is null if the row is a group by itself.
+    """
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"shingle_words must be positive, and max_distance between 0 and {MAX_DISTANCE}")
     keyed = spread(ids_and_texts(docs)).select("*", *row_key())
@@ -144,5 +147,5 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one unchanged row of each of the :func:`near_duplicate_groups`: one with the smallest id."""
-    followers = _with_leaders(docs, shingle_words, max_distance).where("place != leader")
-    return distinct_rows_except(docs, store(followers.select(*ROW_KEY)))
+    members = _with_leaders(docs, shingle_words, max_distance).where("copies IS NOT NULL")
+    return keep_leaders(docs, members.selectExpr(*ROW_KEY, "place = leader AS leads"))

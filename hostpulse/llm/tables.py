@@ -40,11 +40,6 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), F.struct("*").alias("row"))
 
 
-def distinct_rows_except(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """One row for each id and text of ``docs`` whose ``ROW_KEY`` is not in ``dropped``, in a single shuffle."""
-    return keyed_rows(docs).dropDuplicates(ROW_KEY).join(dropped, ROW_KEY, "anti").select("row.*")
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
@@ -78,3 +73,15 @@ def salted_join(
     dealt = with_lane(rows, F.pmod(F.xxhash64(*salt), lanes))
     copied = with_lane(groups, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+
+
+def keep_leaders(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Of the rows that ``members`` lists, each by its ``ROW_KEY``, keep one per key that ``leads``; and all others.
+
+    Rows are compared with each other only if one is repeated in full, and then before the shuffle as well.
+    """
+    verdicts = store(members.groupBy(*ROW_KEY, "leads").count().where("NOT leads OR count > 1"))
+    rows = keyed_rows(docs)
+    if not verdicts.where("count > 1").isEmpty():
+        rows = rows.dropDuplicates(ROW_KEY)
+    return rows.join(verdicts.where("NOT leads"), ROW_KEY, "anti").select("row.*")
