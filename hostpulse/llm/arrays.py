@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -44,6 +45,17 @@ def byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def text_parts(texts: pa.Array, limit: int) -> Iterator[tuple[slice, pa.Array]]:
+    """Slices of ``texts`` with their content, at most ``limit`` bytes at a time; a longer text comes part by part."""
+    for rows in stretches(pc.binary_length(texts).to_numpy(), limit):
+        data, _ = byte_view(texts[rows])
+        if len(data) <= limit:
+            yield rows, texts[rows]
+            continue
+        for part in codecs.iterdecode((data[at : at + limit].tobytes() for at in range(0, len(data), limit)), "utf-8"):
+            yield rows, pa.array([part])
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words between ASCII white space of all ``texts``, and for each word the index of its text."""
     lists = pc.ascii_split_whitespace(texts)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostpulse.llm.arrays import Batches, blocks, byte_strings, byte_view, gram_hashes, runs, split_words
+from hostpulse.llm.arrays import Batches, byte_strings, byte_view, gram_hashes, runs, split_words, text_parts
 from hostpulse.llm.tables import store, whole_text
 from hostpulse.session import small_frame, spread
 
@@ -94,6 +94,13 @@ class _Grams:
         return margins / len(_GRAM_LENGTHS)
 
 
+def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    margins = np.zeros((len(texts), len(weights)))
+    for rows, part in text_parts(texts, _BLOCK_BYTES):
+        margins[rows] += _Grams(part).margins(weights)
+    return margins
+
+
 def _training_sample(docs: DataFrame, samples_per_language: int) -> DataFrame:
     labelled = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     sizes = labelled.where("lang IS NOT NULL").groupBy("lang").count().take(MAX_LANGUAGES + 1)
@@ -111,9 +118,10 @@ def _training_sample(docs: DataFrame, samples_per_language: int) -> DataFrame:
 
 def _count_grams(batches: Batches) -> Batches:
     totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_NO_GRAM))
-    for block in blocks(batches, "text", _BLOCK_BYTES):
-        for language in block["lang"].unique():
-            totals[language.as_py()] += _Grams(block["text"].filter(pc.equal(block["lang"], language))).counts()
+    for batch in batches:
+        for language in batch["lang"].unique():
+            for _, part in text_parts(batch["text"].filter(pc.equal(batch["lang"], language)), _BLOCK_BYTES):
+                totals[language.as_py()] += _Grams(part).counts()
     for language, counts in totals.items():
         buckets = np.flatnonzero(counts)
         yield pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "n": counts[buckets]})
@@ -135,9 +143,9 @@ def _measure_reliability(sample: DataFrame, model: LanguageModel) -> np.ndarray:
 
     def count_right_bits(batches: Batches) -> Batches:
         right = np.zeros(codewords.shape, np.int64)
-        for block in blocks(batches, "text", _BLOCK_BYTES):
-            labels = pc.index_in(block["lang"], languages).to_numpy()
-            np.add.at(right, labels, _Grams(block["text"]).margins(weights.value) * codewords[labels] > 0)
+        for batch in batches:
+            labels = pc.index_in(batch["lang"], languages).to_numpy()
+            np.add.at(right, labels, _margins(batch["text"], weights.value) * codewords[labels] > 0)
         yield pa.record_batch({"cell": np.arange(right.size), "n": right.ravel()})
 
     learned = sample.where(F.col("lang").isin(*model.languages))
@@ -176,8 +184,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_odds: float =
     names, codewords, reliability = pa.array([*model.languages, UNDETERMINED]), model.codewords, model.reliability
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
-    def decode(texts: pa.Array) -> pa.StructArray:
-        distances = codeword_distances(_Grams(texts).margins(weights.value), codewords, reliability)
+    @F.arrow_udf("struct<lang_pred: string, score: double, ambiguous: boolean>")
+    def predict(texts: pa.Array) -> pa.Array:
+        distances = codeword_distances(_margins(texts, weights.value), codewords, reliability)
         # Codewords differ in about half their bits, so twice a difference of distances estimates the log odds.
         likelihoods = np.exp(2 * (distances.min(axis=1, keepdims=True) - distances))
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
@@ -188,11 +197,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_odds: float =
         }
         return pa.record_batch(verdicts).to_struct_array()
 
-    @F.arrow_udf("struct<lang_pred: string, score: double, ambiguous: boolean>")
-    def predict(texts: pa.Array) -> pa.Array:
-        parts = blocks([pa.record_batch({"text": texts})], "text", _BLOCK_BYTES)
-        return pa.concat_arrays([decode(block["text"]) for block in parts])
-
     unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "ambiguous": F.lit(False)}
     if not model.languages:
         return docs.withColumns(unknown)

@@ -37,7 +37,7 @@ def test_an_unreliable_bit_counts_for_less():
 
 def test_held_out_texts_are_identified(spark, model):
     rows = [(n, prose(f"new {n}", 3 + n, language).upper(), language) for language in SYLLABLES for n in range(50)]
-    rows.append((None, prose(1, 200, "south") + " " + prose(2, 100_000, "east"), "east"))
+    rows.append((None, prose(1, 200, "south") + " " + prose(2, 100_000, "east") * 5, "east"))
     result = identify_languages(documents(spark, rows * 2).selectExpr("*", "'mine' AS score"), model).collect()
     assert model.languages == tuple(sorted(SYLLABLES)) and len(result) == 2 * len(rows)
     assert np.mean([row.lang == row.lang_pred for row in result]) > 0.99
