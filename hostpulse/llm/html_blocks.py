@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 # What the markup declares a block to be, from the least to the most article-like.
 CHROME, FORM, PLAIN, MAIN, ARTICLE = range(5)
+TITLE_RANK = 6
 
 # Elements by their part in the page. All others flow with the text around them.
 _BLOCK_ELEMENTS = frozenset(
@@ -18,16 +19,18 @@ _BLOCK_ELEMENTS = frozenset(
     "tfoot th thead tr ul".split()
 )
 _CHROME_ELEMENTS = frozenset("aside button dialog footer menu nav".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADING_RANKS = {f"h{level}": TITLE_RANK + 1 - level for level in range(1, 7)}
 _ENDED_BY_THEIR_LIKE = frozenset("dd dt li td th tr".split())
 _UNSEEN_ELEMENTS = "iframe|noscript|script|select|style|svg|template|textarea|title"
 
 # Words by which class names, ids and roles mark what surrounds an article, and words that void such a mark.
 _CHROME_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sharing sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright foot footer masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar".split()
 )
+_PAGE_HEADER_WORDS = frozenset("global header main page site top".split())
 _VOIDING_WORDS = frozenset("category has no open tag with without".split())
 
 _MARKUP = re.compile(
@@ -39,38 +42,48 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
-_COMMENTS_HEADING = re.compile(r"(?i)(\d+ |readers?'? )?(comments?|responses|replies)\W*\d*\W*|leave a (comment|reply)")
+_COMMENTS_HEADING = re.compile(r"(?i)(\d+ |readers?'? )?(comments?|responses|replies)[ (\d):]*|leave a (comment|reply)")
+_ARTICLE_START = re.compile(r"(?i)<article[\s>]")
 
 
 class Block(NamedTuple):
-    """A block's text, a checksum of the elements around it, and its zone."""
+    """A block's text and its place in the markup.
+
+    ``path`` is a checksum of the names of the elements around it, and ``style`` of their classes too. ``joint`` is the
+    number of elements that it shares with the block before. ``rank`` is 6 for a top heading and 0 for plain text.
+    """
 
     text: str
     path: int
+    style: int
+    joint: int
+    rank: int
     zone: int
 
 
 class _Element(NamedTuple):
     name: str
     path: int
+    style: int
     zone: int
+    article_no: int
 
 
-def _names_chrome(label: str) -> bool:
+def _names_chrome(label: str, outer: int) -> bool:
     words = {word.lower() for word in _WORD.findall(label)}
-    return bool(words & _CHROME_WORDS) and not words & _VOIDING_WORDS
+    is_page_header = outer < MAIN and "header" in words and words <= _PAGE_HEADER_WORDS
+    return is_page_header or (bool(words & _CHROME_WORDS) and not words & _VOIDING_WORDS)
 
 
-def _zone(name: str, attribute_text: str, outer: int) -> int:
-    attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attribute_text)}
+def _zone(name: str, attributes: dict[str, str], outer: int) -> int:
     if name == "main" or attributes.get("role") == "main":
         return max(outer, MAIN)
-    if outer == CHROME or name in _CHROME_ELEMENTS or (name == "header" and outer != ARTICLE):
+    if outer == CHROME or name in _CHROME_ELEMENTS or (name == "header" and outer < MAIN):
         return CHROME
     if attributes and name != "body":
-        labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role") if name not in _HEADINGS)
+        labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role") if name not in _HEADING_RANKS)
         hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-        if hidden or any(map(_names_chrome, labels.split())):
+        if hidden or any(_names_chrome(label, outer) for label in labels.split()):
             return CHROME
     if name == "article" or attributes.get("itemprop") == "articleBody":
         return ARTICLE
@@ -81,45 +94,73 @@ class _Reader:
     """Follows the open block elements of a page, and gathers the text between their tags."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self._open = [_Element("", 0, PLAIN)]
+        self._blocks: list[tuple[Block, int]] = []
+        self._open = [_Element("", 0, 0, PLAIN, 0)]
         self._open_names: Counter[str] = Counter()
         self._parts: list[str] = []
         self._in_link, self._link_length = False, 0
-
-    def add_text(self, text: str) -> None:
+        self._joint = self._articles = 0
+
+    def read(self, html: str) -> list[Block]:
+        position = 0
+        for match in _MARKUP.finditer(html):
+            if position < match.start():
+                self._add_text(html[position : match.start()])
+            position = match.end()
+            if match["name"]:
+                self._add_tag(match["name"].lower(), match["attributes"], bool(match["closing"]))
+        self._add_text(html[position:])
+        self._end_block()
+        # Beside an article with a top heading, those without one are teasers or comments.
+        titled = {number for block, number in self._blocks if block.zone == ARTICLE and block.rank == TITLE_RANK}
+        return [
+            block._replace(zone=CHROME) if titled and number not in titled else block for block, number in self._blocks
+        ]
+
+    def _add_text(self, text: str) -> None:
         self._parts.append(text := unescape(text))
         if self._in_link:
             self._link_length += len(text.strip())
 
-    def add_tag(self, name: str, attribute_text: str, closing: bool) -> None:
+    def _add_tag(self, name: str, attribute_text: str, closing: bool) -> None:
         if name == "a":
             self._in_link = not closing and "href" in attribute_text.lower()
         elif name == "br":
             self._parts.append(" ")
         elif name in _BLOCK_ELEMENTS:
-            self.end_block()
+            self._end_block()
             if closing:
                 self._close(name)
             elif name != "hr":
                 self._start(name, attribute_text)
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            name, path, zone = self._open[-1]
-            if name in _HEADINGS and name != "h1" and _COMMENTS_HEADING.fullmatch(text):
+            name, path, style, zone, article_no = self._open[-1]
+            rank = _HEADING_RANKS.get(name, 0)
+            if 0 < rank < TITLE_RANK and _COMMENTS_HEADING.fullmatch(text):
                 zone, self._open[-2] = CHROME, self._open[-2]._replace(zone=CHROME)
-            elif zone != ARTICLE and name != "h1" and self._link_length > 0.6 * len(text):
+            elif zone != ARTICLE and rank != TITLE_RANK and self._link_length > 0.6 * len(text):
                 zone = CHROME
-            self.blocks.append(Block(text, path, zone))
+            self._blocks.append((Block(text, path, style, self._joint, rank, zone), article_no))
+            self._joint = len(self._open)
         self._parts, self._link_length = [], 0
 
     def _start(self, name: str, attribute_text: str) -> None:
         innermost = self._open[-1].name
         if innermost == "p" or (innermost == name and name in _ENDED_BY_THEIR_LIKE):
             self._close(innermost)
-        _, path, zone = self._open[-1]
-        self._open.append(_Element(name, zlib.crc32(name.encode(), path), _zone(name, attribute_text, zone)))
+        outer = self._open[-1]
+        attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attribute_text)}
+        self._articles += name == "article"
+        element = _Element(
+            name,
+            path=zlib.crc32(name.encode(), outer.path),
+            style=zlib.crc32(f"{name} {attributes.get('class')}".encode(), outer.style),
+            zone=_zone(name, attributes, outer.zone),
+            article_no=self._articles if name == "article" else outer.article_no,
+        )
+        self._open.append(element)
         self._open_names[name] += 1
 
     def _close(self, name: str) -> None:
@@ -127,20 +168,18 @@ class _Reader:
         remaining = max(self._open_names[name] - 1, 0)
         while self._open_names[name] > remaining:
             self._open_names[self._open.pop().name] -= 1
+        self._joint = min(self._joint, len(self._open))
 
 
 def page_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and each run of white space as one blank.
 
     Scripts, styles and markup comments give no text. An end tag also closes whatever is still open inside it.
+    If a misleading or unclosed wrapper would make the whole page chrome, a titled article is read without it.
     """
-    reader, position = _Reader(), 0
-    for match in _MARKUP.finditer(html):
-        if position < match.start():
-            reader.add_text(html[position : match.start()])
-        position = match.end()
-        if match["name"]:
-            reader.add_tag(match["name"].lower(), match["attributes"], bool(match["closing"]))
-    reader.add_text(html[position:])
-    reader.end_block()
-    return reader.blocks
+    blocks = _Reader().read(html)
+    if all(block.zone < PLAIN for block in blocks) and (article := _ARTICLE_START.search(html)):
+        unwrapped = _Reader().read(html[article.start() :])
+        if any(block.zone == ARTICLE and block.rank == TITLE_RANK for block in unwrapped):
+            return unwrapped
+    return blocks

@@ -13,31 +13,34 @@ pages is on that share in some cohort, so the cohorts nominate runs, and these a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from hostpulse.llm.arrays import Batches, blocks, bounds_of, gram_hashes, python_bytes, runs
-from hostpulse.llm.html_blocks import ARTICLE, PLAIN, page_blocks
+from hostpulse.llm.html_blocks import ARTICLE, PLAIN, TITLE_RANK, Block, page_blocks
 from hostpulse.llm.suffixes import equal_windows
 from hostpulse.llm.tables import whole_text
 from hostpulse.operators.joins import GroupStats
-from hostpulse.session import spread
+from hostpulse.session import arrow_schema, spread
 
 _BLOCK_BYTES = 2 << 20
 _COHORT_BYTES = 4 << 20
 # With fewer pages, a cohort would nominate runs that only one of them has.
 _MIN_COHORT_PAGES = 16
+# Less text than this beside a title is taken for a byline, not for the article.
+_MIN_BODY_BYTES = 150
 _HOST_PATTERN = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _HOST_COLUMNS = ("host", "cohorts", "host_pages")
 _PARSED = (
     "page_id long, url string, host long, cohort long, cohorts long, host_pages long, "
-    "texts array<string>, paths array<long>, zones array<byte>"
+    "text array<string>, path array<long>, style array<long>, joint array<int>, rank array<byte>, zone array<byte>"
 )
 
 
@@ -46,7 +49,8 @@ class TemplateRule:
     """A block is template if runs of ``run_tokens`` tokens that enough pages have cover ``coverage`` of its words.
 
     Enough is ``common_share`` of the host's pages and at least two. Articles are reposted and quote each other, so
-    inside a declared article it takes ``site_wide_share`` of the pages and at least ``site_wide_pages``.
+    inside one it takes ``site_wide_share`` of the pages. An article that the markup declares is left whole unless the
+    host has ``site_wide_pages``.
     """
 
     run_tokens: int = 6
@@ -59,28 +63,37 @@ class TemplateRule:
 DEFAULT_RULE = TemplateRule()
 
 
-def _parse(batches: Batches) -> Batches:
-    for block in blocks(batches, "html", _BLOCK_BYTES):
-        pages = [page_blocks(html) for html in block["html"].to_pylist()]
-        parsed = block.drop_columns("html")
-        for field, (name, kind) in enumerate({"texts": pa.string(), "paths": pa.int64(), "zones": pa.int8()}.items()):
-            parsed = parsed.append_column(name, pa.array([[b[field] for b in page] for page in pages], pa.list_(kind)))
-        yield parsed
+def _parse(batches: Batches, layout: pa.Schema) -> Batches:
+    for rows in blocks(batches, "html", _BLOCK_BYTES):
+        pages = [page_blocks(html) for html in rows["html"].to_pylist()]
+        fields = [[[block[field] for block in page] for page in pages] for field in range(len(Block._fields))]
+        yield pa.record_batch([*rows.drop_columns("html").columns, *fields], schema=layout)
+
+
+def _article_element(sizes: np.ndarray, joints: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The blocks of the smallest element that holds a page's top heading and half of its unique text, or else all."""
+    title = int(np.argmax(ranks * (sizes > 0)))
+    before, after = np.minimum.accumulate(joints[title:0:-1])[::-1], np.minimum.accumulate(joints[title + 1 :])
+    shared_elements = np.concatenate([before, [joints.max() + 1], after])
+    outwards = np.argsort(-shared_elements, kind="stable")
+    enough = np.cumsum(sizes[outwards]) >= max(sizes.sum() / 2, sizes[title] + _MIN_BODY_BYTES)
+    found = ranks[title] and sizes[title] and enough.any()
+    return shared_elements >= (shared_elements[outwards[enough.argmax()]] if found else 0)
 
 
 class _Cohort:
-    """The concatenated token streams of some pages of one host. ``run_hashes[i]`` names the run that starts at ``i``."""
+    """The concatenated token streams of some pages of one host. ``run_hashes[i]`` names the run from token ``i``."""
 
     def __init__(self, pages: pa.Table, rule: TemplateRule) -> None:
         self.pages, self.rule = pages, rule
-        texts = pages["texts"].combine_chunks()
+        texts = pages["text"].combine_chunks()
         self.texts, self.page_of_block = texts.flatten(), pc.list_parent_indices(texts).to_numpy()
         words = pc.ascii_split_whitespace(self.texts)
         self.block_bounds = bounds_of(words.value_lengths().to_numpy() + 2)
         self.page_bounds = self.block_bounds[bounds_of(texts.value_lengths().to_numpy())]
 
         vocabulary = words.flatten().dictionary_encode()
-        paths, path_numbers = np.unique(pc.list_flatten(pages["paths"]).to_numpy(), return_inverse=True)
+        paths, path_numbers = np.unique(self._of_blocks("path"), return_inverse=True)
         self.symbols = np.full(self.block_bounds[-1], -1)
         self.symbols[self.block_bounds[:-1]] = self.symbols[self.block_bounds[1:] - 1] = path_numbers
         self.symbols[self.symbols < 0] = vocabulary.indices.to_numpy() + len(paths)
@@ -103,19 +116,34 @@ class _Cohort:
 
     def extract(self, template: pa.Table) -> pa.Table:
         """Each page's blocks in its most article-like zone, without the template."""
-        zones = pc.list_flatten(self.pages["zones"]).to_numpy()
+        zones, host_pages = self._of_blocks("zone"), self.pages["host_pages"].to_numpy()[self.page_of_block]
         common, site_wide = self._covered(template), self._covered(template.filter(template["site_wide"]))
         best_zones = np.full(len(self.pages), PLAIN)
         np.maximum.at(best_zones, self.page_of_block, zones)
-        eligible = zones == best_zones[self.page_of_block]
-        kept = eligible & ~np.where(zones == ARTICLE, site_wide, common)
+        eligible, declared = zones == best_zones[self.page_of_block], zones == ARTICLE
+        in_article = eligible & (declared | self._inferred_articles(eligible & ~declared & ~common))
+        kept = (in_article & ~site_wide) | (declared & (host_pages < self.rule.site_wide_pages))
         # A page without unique text is a copy of others, and its article is what the whole site does not have.
-        for fallback in (~site_wide, zones == ARTICLE):
+        for fallback in (~site_wide, declared):
             kept |= eligible & fallback & ~np.isin(self.page_of_block, self.page_of_block[kept])
         page_bounds = np.searchsorted(self.page_of_block[kept], np.arange(len(self.pages) + 1))
         texts = pc.binary_join(pa.ListArray.from_arrays(page_bounds, self.texts.filter(kept).cast(pa.string())), "\n\n")
         return self.pages.select(["page_id", "url"]).append_column("text", texts)
 
+    def _inferred_articles(self, unique: np.ndarray) -> np.ndarray:
+        """Blocks styled like the unique ones of their article's element, if they are unique too or lie within it."""
+        styles, joints, ranks = map(self._of_blocks, ("style", "joint", "rank"))
+        sizes, inferred = pc.binary_length(self.texts).to_numpy() * unique, np.zeros(len(unique), bool)
+        for number in np.unique(self.page_of_block[unique]):
+            page = slice(*np.searchsorted(self.page_of_block, [number, number + 1]))
+            inside = _article_element(sizes[page], joints[page], ranks[page])
+            alike = np.isin(styles[page], styles[page][inside & unique[page]])
+            inferred[page] = (alike & (inside | unique[page])) | (inside & (ranks[page] == TITLE_RANK))
+        return inferred
+
+    def _of_blocks(self, field: str) -> np.ndarray:
+        return pc.list_flatten(self.pages[field]).to_numpy()
+
     def _host_rows(self, **columns: np.ndarray | pa.ChunkedArray) -> pa.Table:
         """The columns beside those of the host; no rows for an empty cohort or a host with nothing to compare."""
         size = len(columns["run"]) if len(self.pages) and self.pages["host_pages"][0].as_py() > 1 else 0
@@ -146,7 +174,7 @@ class _Cohort:
 
 
 def _in_cohorts(pages: DataFrame, cohort_pages: int) -> DataFrame:
-    """Parsed pages with their ``host``, their ``cohort`` among its ``cohorts``, and the ``host_pages`` to learn from."""
+    """Parsed pages with their ``host``, their ``cohort`` among its ``cohorts``, and its ``host_pages``."""
     url = F.col("url").cast("string")
     name = F.lower(F.regexp_extract(url, _HOST_PATTERN, 1))
     rows = spread(pages.select(F.col("page_id").cast("long").alias("page_id"), url, whole_text("html").alias("html")))
@@ -162,7 +190,7 @@ def _in_cohorts(pages: DataFrame, cohort_pages: int) -> DataFrame:
     placed = sized.select(
         "page_id", "url", "host", F.pmod(page_hash, "cohorts").alias("cohort"), "cohorts", "host_pages", "html"
     )
-    return placed.mapInArrow(_parse, _PARSED)
+    return placed.mapInArrow(partial(_parse, layout=arrow_schema(_PARSED)), _PARSED)
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = DEFAULT_RULE, cohort_pages: int = 256) -> DataFrame:
@@ -179,17 +207,15 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = DEFAULT_RULE, cohor
         copied = listed.withColumn("cohort", F.explode(F.sequence(F.lit(0), F.col("cohorts") - 1)))
         return parsed.groupBy("host", "cohort").cogroup(copied.groupBy("host", "cohort"))
 
-    def on_enough_pages(share: float, at_least: int) -> Column:
-        return (F.col("pages") / F.col("host_pages") >= share) & (F.col("pages") >= at_least)
-
+    share = F.col("pages") / F.col("host_pages")
     nominated = parsed.groupBy("host", "cohort").applyInArrow(lambda rows: _Cohort(rows, rule).nominate(), host_runs)
     template = (
         with_cohorts(nominated.distinct())
         .applyInArrow(lambda rows, nominees: _Cohort(rows, rule).count(nominees), f"{host_runs}, pages long")
         .groupBy(*_HOST_COLUMNS, "run")
         .agg(F.sum("pages").alias("pages"))
-        .where(on_enough_pages(rule.common_share, 2))
-        .withColumn("site_wide", on_enough_pages(rule.site_wide_share, rule.site_wide_pages))
+        .where((share >= rule.common_share) & (F.col("pages") >= 2))
+        .withColumn("site_wide", share >= rule.site_wide_share)
     )
     return with_cohorts(template).applyInArrow(
         lambda rows, listed: _Cohort(rows, rule).extract(listed), "page_id long, url string, text string"

@@ -20,6 +20,8 @@ from tests.llm.corpus import pages, prose
         ("<header>site</header><article><header><h1>title</h1></header>text<form>f</form>", ["title", "text"]),
         ("<form><main><p>text</main>search</form><p hidden>no</p><p><a href=x>only a link</a>", ["text"]),
         ("<div><p>text<h3>2 Comments</h3><p>first!</div></div></p><p>more <script>never closed", ["text", "more"]),
+        ("<article><h1>title</h1><article>comment</article>text</article><article>teaser", ["title", "text"]),
+        ('<div class="site-header">site</div><nav>unclosed<article><h1>title</h1>text', ["title", "text"]),
     ],
 )
 def test_blocks_outside_the_chrome(html, expected):
@@ -73,5 +75,17 @@ def test_repetition_alone_removes_a_hosts_template(spark, cohort_pages):
     assert Counter(map(tuple, result)) == Counter(expected)
 
 
+def test_an_undeclared_article_is_the_element_around_its_title(spark):
+    quote, rows, expected = prose("quoted by two", 20), [], {}
+    for n in range(4):
+        title, first, second = article(n)
+        last = quote if n < 2 else prose(f"last {n}", 6)
+        story = f'<div class="c2"><h1>{title}</h1><p>{first}<ul><li>{second}</ul><p>{last}<p>{prose("plug", 9)}</div>'
+        around = f'<div class="c1">{prose(f"advert {n}", 8)}</div>', f'<div class="c3"><p>{prose(f"reply {n}", 30)}'
+        rows.append((n, f"http://soup.example/{n}", story.join(around)))
+        expected[n] = "\n\n".join([title, first, second, last])
+    assert {row.page_id: row.text for row in extract_main_text(pages(spark, rows)).collect()} == expected
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
