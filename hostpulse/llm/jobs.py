@@ -119,3 +119,17 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the group of identical texts that it belongs to, and whether it is the one that stays."""
     return exact_duplicate_groups(corpus_table(spark, data_dir))
+
+
+JOBS = (
+    archived_pages,
+    main_texts,
+    predicted_languages,
+    exact_duplicates,
+    near_duplicates,
+    repeats_removed,
+    secret_spans,
+    benchmark_overlap,
+    balanced_shards,
+    packed_pieces,
+)

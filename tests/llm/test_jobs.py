@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from hostpulse.llm import jobs, jobs_sql
+from hostpulse.llm.__main__ import main
 from hostpulse.llm.tokens import load_tokenizer
 from tests.llm.corpus import SYLLABLES, assert_rows_kept, awkward_rows, documents, prose
 from tests.llm.test_decontamination import benchmark_of
@@ -85,8 +86,9 @@ def test_contaminated_documents_are_those_that_quote_an_item(spark, small_data):
     assert found == expected and any(expected.values())
 
 
-def test_the_shard_manifest(spark, tiny_data, texts):
-    rows = jobs.balanced_shards(spark, tiny_data).collect()
+def test_the_shard_manifest_from_the_command_line(spark, tiny_data, texts, folder):
+    main(["balanced_shards", "--data", tiny_data, "--output", folder], spark)
+    rows = spark.read.parquet(folder).collect()
     assert {row.doc_id: row.text_crc32 for row in rows} == {n: zlib.crc32(text.encode()) for n, text in texts.items()}
     assert {(row.law, row.shard, row.grown_shard) for row in rows} == {("bytes", n, None) for n in range(16)}
 
