@@ -61,7 +61,10 @@ def salted_join(
     The rows of a hot key are dealt, by their ``salt`` columns, over lanes that each get a copy of the group's row.
     A key is hot above a ``MAX_HOT_KEYS``-th of all rows, so fewer than that many numbers are broadcast.
     """
-    lane_rows = max((groups.agg(F.sum(size)).first()[0] or 0) // MAX_HOT_KEYS + 1, MIN_LANE_ROWS)
+    total, largest = (count or 0 for count in groups.agg(F.sum(size), F.max(size)).first())
+    lane_rows = max(total // MAX_HOT_KEYS + 1, MIN_LANE_ROWS)
+    if largest <= lane_rows:
+        return rows.join(groups, list(keys), how)
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hot = groups.where(F.col(size) > lane_rows).groupBy(key_hash).agg(F.ceil(F.max(size) / lane_rows).alias("_lanes"))
 
