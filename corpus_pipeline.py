@@ -7,6 +7,8 @@ documentation what becomes of nulls, repeated rows and empty tables.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hostpulse.llm.decontamination import drop_contaminated
@@ -15,6 +17,7 @@ from hostpulse.llm.jobs import corpus_table, with_ids_checksum
 from hostpulse.llm.language import drop_unidentified, fit_language_model
 from hostpulse.llm.packing import pack_documents
 from hostpulse.llm.simhash import drop_near_duplicates
+from hostpulse.session import build_session
 from hostpulse.storage import scratch_folder
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
         stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}")
         docs = spark.read.parquet(f"{work_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("--data", required=True, help="folder that holds the documents and benchmark tables")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
