@@ -78,7 +78,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_limit:
     def probe(rows: DataFrame, *radii: int) -> DataFrame:
         flips = [(n, mask) for n, radius in enumerate(radii) for mask in hamming_ball(_SEGMENT_BITS, radius)]
         listed = ", ".join(f"struct({segment} AS segment, {mask}L AS flip)" for segment, mask in flips)
-        flipped = rows.selectExpr("fingerprint", f"inline(array({listed}))")
+        # A link has to be found from one end only, so a segment looks up just the values that do not exceed it.
+        downward = f"(({segment_value}) ^ flip) <= ({segment_value})"
+        flipped = rows.selectExpr("fingerprint", f"inline(array({listed}))").where(downward)
         return flipped.selectExpr("fingerprint", f"(({segment_value}) ^ flip) * 2 + segment AS bucket")
 
     entries = probe(fingerprints, 0, 0)
