@@ -220,7 +220,7 @@ def _cut_spans(batches: Batches) -> Batches:
         )
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, lane_segments: int = 1_024) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 400, lane_segments: int = 256) -> DataFrame:
     """Remove every byte covered by a string of ``min_length`` UTF-8 bytes that also starts anywhere else.
 
     All occurrences go, overlapping ones and those within one document too; no match crosses documents. Returns for
