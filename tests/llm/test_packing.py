@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 
 from hostpulse.llm.packing import assemble_sequences, pack_documents, plan_packs
 from hostpulse.llm.tokens import encode_texts, load_tokenizer
+from hostpulse.operators.joins import BROADCAST_BYTES_SETTING
+from tests import support
 from tests.llm.corpus import awkward_rows, documents, prose
 
 FRAGMENTS = [*"a Z é ß 7 . ! - ' 's 漢 😀 <|endoftext|> word".split(), *" \n\t\r\x1c\x85\xa0 　", "  "]
@@ -65,9 +67,11 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert len(list(plan_packs(histogram, 1024, 0.002))) < 50_000
 
 
-def test_every_id_lies_in_exactly_one_piece(spark, tokenizer):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 400])
+def test_every_id_lies_in_exactly_one_piece(spark, tokenizer, broadcast_bytes):
     rows = awkward_rows() + [(n, prose(n, 5 + n * 7 % 400)) for n in range(150)] + [(n, "tie") for n in range(150, 220)]
-    packed = pack_documents(documents(spark, rows), capacity=256)
+    with support.settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        packed = pack_documents(documents(spark, rows), capacity=256)
     pieces = packed.collect()
     found, expected, sequences = Counter(), Counter(), defaultdict(list)
     for doc_id, text in rows:
