@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostpulse.functions.sql import named
@@ -16,6 +16,11 @@ BROADCAST_BYTES_SETTING = "spark.hostpulse.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The bytes up to which a table of measured size may be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def union_labelled(parts: Mapping[str | int, DataFrame], column: str) -> DataFrame:
     """Stack tables or streams by column name. A first ``column`` tells the parts apart, by batch number for example."""
     return reduce(
@@ -61,8 +66,7 @@ class GroupStats:
         The table is broadcast if it fits ``spark.hostpulse.broadcastBytes``. If it does not, only as many of
         the heaviest groups as fit are broadcast, and the others, none of which is hot, take a shuffle join.
         """
-        budget = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        fitting = max(budget // self.widest_row_bytes, 1)
+        fitting = max(broadcast_budget(rows.sparkSession) // self.widest_row_bytes, 1)
         if self.group_count <= fitting:
             return join_groups(rows, F.broadcast(self.table.drop("_weight")), self.keys)
         is_hot = f"_weight > {self.total_weight // fitting}"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostpulse.functions.sql import named
-from hostpulse.operators.joins import join_groups
+from hostpulse.operators.joins import broadcast_budget, join_groups
 from hostpulse.operators.slicing import BORROWED, SLICE, Ordering, Slicing
 from hostpulse.storage import materialize_with
 
@@ -121,15 +121,23 @@ def with_latest_fact(rows: DataFrame, facts: DataFrame, groups: Sequence[str], m
 
     ``facts`` has the group columns, ``moment``, a ``fact_no`` that orders facts of one moment, and anything else.
     Both sides are merged into one timeline, so no pairs are formed however many of each a group has.
+    Rows of groups without any fact bypass the sort, if the facts' groups are small enough to broadcast.
     """
     details = [name for name in facts.columns if name not in (*groups, "moment", "fact_no")]
     fact = f"struct({', '.join(['moment', 'fact_no', *details])}) AS fact"
     marks, measured = materialize_with(
-        facts.selectExpr(*groups, "moment AS _moment", "false AS _is_row", "fact_no AS _tie", fact), count="count(*)"
+        facts.selectExpr(*groups, "moment AS _moment", "false AS _is_row", "fact_no AS _tie", fact),
+        count="count(*)",
+        group_bytes=f"coalesce(sum(octet_length(to_json(struct({', '.join(groups)})))), 0)",
     )
-    placed = rows.selectExpr("*", f"{moment} AS _moment", "true AS _is_row", f"{row_id} AS _tie")
+    concerned, unconcerned = rows, rows.limit(0)
+    if groups and measured["group_bytes"] <= broadcast_budget(rows.sparkSession):
+        known = F.broadcast(marks.select(*groups))
+        concerned, unconcerned = (join_groups(rows, known, groups, how) for how in ("semi", "anti"))
+    placed = concerned.selectExpr("*", f"{moment} AS _moment", "true AS _is_row", f"{row_id} AS _tie")
     timeline = placed.unionByName(marks, allowMissingColumns=True)
     ordering = Ordering(tuple(groups), ("_moment", "_is_row", "_tie"))
     slicing = Slicing.plan(timeline, ordering, row_count=rows.count() + measured["count"])
     merged = accumulate(timeline, slicing, {"_fact": Running("max", "fact")}, contributions=marks)
-    return merged.where("_is_row").selectExpr(*rows.columns, "_fact AS fact")
+    with_facts = merged.where("_is_row").selectExpr(*rows.columns, "_fact AS fact")
+    return with_facts.unionByName(unconcerned, allowMissingColumns=True)
