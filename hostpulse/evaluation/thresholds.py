@@ -89,8 +89,12 @@ def budget_efficiency(
         place = f"row_number() OVER (PARTITION BY {', '.join(within)} ORDER BY score DESC, sample_id) AS place"
         return rows.selectExpr(*usable.columns, place).where(f"place <= {max(budgets)}")
 
-    # Spark applies the limit before each shuffle as well; the lanes bound what a group's last task receives.
-    leaders = best(best(usable, *groups, f"pmod(xxhash64(sample_id), {_TOP_LANES})"), *groups)
+    # The lanes bound what a group's last task receives. Spark applies a small limit before each shuffle as well;
+    # under a large one all rows are shuffled, and a group is spread over the whole cluster.
+    conf, lanes = samples.sparkSession.conf, _TOP_LANES
+    if max(budgets) > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        lanes = max(lanes, int(conf.get("spark.sql.shuffle.partitions")))
+    leaders = best(best(usable, *groups, f"pmod(xxhash64(sample_id), {lanes})"), *groups)
     hits = leaders.groupBy(*groups).agg(*named(hit_places="collect_list(if(y_true = 1, place, NULL))"))
     totals = usable.groupBy(*groups).agg(*named(sample_count="count(*)", total_anomalies="count_if(y_true = 1)"))
     return (
