@@ -2,8 +2,14 @@
 
 import random
 
+from hypothesis import HealthCheck, settings
+
 from tests.support import frame
 
+repeatable = settings(
+    max_examples=300, derandomize=True, database=None, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+
 # Columns that a caller might have, named like those that the operators work with.
 CLASHING = ("row", "id_hash", "text_hash", "data", "start", "length", "fingerprint", "key", "slice", "_lane", "a.b c")
 

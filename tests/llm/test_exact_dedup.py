@@ -5,12 +5,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from hostpulse.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
 from hostpulse.llm.quotient_filter import CountingQuotientFilter
-from tests.llm.corpus import assert_rows_kept, awkward_rows, documents, prose
+from tests.llm.corpus import assert_rows_kept, awkward_rows, documents, prose, repeatable
 
 ROWS = [
     *awkward_rows(),
@@ -30,7 +30,7 @@ def groups():
 
 
 @given(data=st.data(), bits=st.sampled_from([0, 3, 9, 20, 56]))
-@settings(deadline=None)
+@repeatable
 def test_filters_of_any_sizes_merge_without_loss(data, bits):
     counts = st.sampled_from([1, 1, 2, 256, 257, 2**40])
     parts = data.draw(st.lists(st.dictionaries(st.integers(0, 2**bits - 1), counts), min_size=1, max_size=4))

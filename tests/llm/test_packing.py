@@ -6,14 +6,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from hostpulse.llm.packing import assemble_sequences, pack_documents, plan_packs
 from hostpulse.llm.tokens import encode_texts, load_tokenizer
 from hostpulse.operators.joins import BROADCAST_BYTES_SETTING
-from tests import support
-from tests.llm.corpus import awkward_rows, documents, prose
+from tests.llm.corpus import awkward_rows, documents, prose, repeatable
+from tests.support import settings
 
 FRAGMENTS = [*"a Z é ß 7 . ! - ' 's 漢 😀 <|endoftext|> word".split(), *" \n\t\r\x1c\x85\xa0 　", "  "]
 
@@ -28,7 +28,7 @@ def ids_of(tokenizer, text):
 
 
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=5))
-@settings(deadline=None, max_examples=300)
+@repeatable
 def test_word_by_word_gives_the_tokenizers_own_ids(tokenizer, texts):
     ids, bounds = encode_texts(tokenizer, pa.array(texts), {})
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [ids_of(tokenizer, text) for text in texts]
@@ -49,7 +49,7 @@ def laid_out(histogram, capacity, max_padding):
 
 
 @given(histogram=st.dictionaries(st.integers(1, 32), st.integers(1, 40)), padding=st.sampled_from([0, 0.02, 0.6]))
-@settings(deadline=None)
+@repeatable
 def test_a_plan_keeps_its_padding_bound(histogram, padding):
     fills = laid_out(histogram, 32, padding)
     assert 32 * len(fills) - sum(fills) <= max(31, padding * 32 * len(fills))
@@ -70,7 +70,7 @@ def test_the_plan_does_not_grow_with_the_corpus():
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 400])
 def test_every_id_lies_in_exactly_one_piece(spark, tokenizer, broadcast_bytes):
     rows = awkward_rows() + [(n, prose(n, 5 + n * 7 % 400)) for n in range(150)] + [(n, "tie") for n in range(150, 220)]
-    with support.settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+    with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
         packed = pack_documents(documents(spark, rows), capacity=256)
     pieces = packed.collect()
     found, expected, sequences = Counter(), Counter(), defaultdict(list)

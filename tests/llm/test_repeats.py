@@ -6,12 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from hostpulse.llm.repeats import remove_repeats
 from hostpulse.llm.suffixes import suffix_order
-from tests.llm.corpus import awkward_rows, documents, prose
+from tests.llm.corpus import awkward_rows, documents, prose, repeatable
 
 
 def assert_sorted(data, depth):
@@ -21,7 +21,7 @@ def assert_sorted(data, depth):
 
 
 @given(st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 9, b"a" * 30]), max_size=30), st.integers(1, 99))
-@settings(deadline=None)
+@repeatable
 def test_suffixes_are_sorted(parts, depth):
     assert_sorted(b"".join(parts), depth)
 
