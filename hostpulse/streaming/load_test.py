@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,7 @@ TARGET_EVENTS_PER_HOUR = 50_000_000
 RELEASE_SECONDS = 0.25
 # Releases end after this share of the run, so that a job which keeps up can finish.
 _RELEASE_SHARE = 0.75
+_RELEASE_SCHEMA = "query_name string, released_at double, rows bigint, rows_so_far bigint"
 
 
 def _latencies(batches: DataFrame, releases: DataFrame) -> DataFrame:
@@ -37,7 +39,15 @@ def _latencies(batches: DataFrame, releases: DataFrame) -> DataFrame:
     return timeline.selectExpr("query_name", "rows", f"{first_commit} - released_at AS latency").dropna()
 
 
-def _report(names: DataFrame, batches: DataFrame, latencies: DataFrame, total_rows: int) -> DataFrame:
+def load_report(
+    progress: DataFrame, outputs: Collection[str], releases: Sequence[tuple[float, int]], total_rows: int
+) -> DataFrame:
+    """One row per output from its ``progress`` records, given the time and the number of rows of each release."""
+    spark, batches = progress.sparkSession, progress.where("input_rows > 0")
+    totals = list(accumulate(rows for _, rows in releases))
+    offered = [(name, *release, total) for name in outputs for release, total in zip(releases, totals, strict=True)]
+    latencies = _latencies(batches, small_frame(spark, offered, _RELEASE_SCHEMA))
+    names = small_frame(spark, [[name] for name in outputs], "query_name string")
     volume = named(
         micro_batches="count(*)",
         input_rows="sum(input_rows)",
@@ -77,18 +87,13 @@ def measure(
         raise FileExistsError(f"{folder} holds an earlier run")
     replay = Replay.by_time(messages, "broker_timestamp", segments, f"{folder}/replay")
     sizes, outputs = replay.pending_sizes(), outputs_of(replay.stream())
-    progress, pending = ProgressLog(spark, f"{folder}/progress"), replay.releases()
-    released, rows_so_far = [], 0
+    progress, pending, releases = ProgressLog(spark, f"{folder}/progress"), replay.releases(), []
     with started(spark, folder, outputs, live=True, progress=progress) as queries:
         start = time.monotonic()
         for number, rows in sorted(sizes.items()):
             if not wait(queries, start + number * RELEASE_SECONDS) or time.monotonic() > start + run_seconds:
                 break
-            rows_so_far += rows
-            released += [(name, rows, rows_so_far, time.time()) for name in outputs]
+            releases.append((time.time(), rows))
             next(pending)
         wait(queries, start + run_seconds)
-    releases = small_frame(spark, released, "query_name string, rows bigint, rows_so_far bigint, released_at double")
-    names = small_frame(spark, [[name] for name in outputs], "query_name string")
-    batches = progress.read().where("input_rows > 0")
-    return _report(names, batches, _latencies(batches, releases), sum(sizes.values()))
+    return load_report(progress.read(), outputs, releases, sum(sizes.values()))

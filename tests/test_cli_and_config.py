@@ -62,6 +62,9 @@ def test_from_csv_files_to_live_scores(spark, tmp_path, capsys):
     main(["follow", "scores", *common], spark)
     assert spark.read.parquet(f"{tmp_path}/out/replay").where("scored_count = 46").count() == 4
     assert spark.read.parquet(f"{tmp_path}/out/scores/scores").count() == len(rows) - 4
+    for scored in (30 - 4, 60 - 4):
+        main(["follow", "scores", "--max-records", "30", *common], spark)
+        assert spark.read.parquet(f"{tmp_path}/out/scores-bounded/scores").count() == scored
 
 
 def test_a_job_by_name(spark, tiny_data, folder):

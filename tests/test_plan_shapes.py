@@ -48,7 +48,9 @@ def test_alert_budgets_are_limited_before_the_shuffle(spark, small_data):
 
 def test_a_message_is_parsed_once_under_any_filter(spark, small_data):
     parsed = parse_messages(read_table(spark, small_data, "log_messages"))
-    assert physical_plan(parsed.where("cpu_usage > 1 AND log_timestamp IS NOT NULL")).count("from_json(") == 1
+    plan = physical_plan(parsed.where("cpu_usage > 1 AND log_timestamp IS NOT NULL"))
+    # The second call is the syntax check, which sees only the texts in which the first skipped something.
+    assert plan.count("from_json(") == 2 and len(re.findall(r"from_json\(.*?\), skipped#\d+, Some", plan)) == 1
 
 
 def test_a_table_of_many_files_streams_as_one_backlog(spark, small_data, folder):

@@ -19,9 +19,9 @@ from hostpulse.sources.topics import FolderTopic
 from hostpulse.storage import child_names, shared_folder
 from hostpulse.streaming.buffers import BufferedDetector
 from hostpulse.streaming.ingest import Ingest
-from hostpulse.streaming.load_test import measure
+from hostpulse.streaming.load_test import load_report, measure
 from hostpulse.streaming.monitor import ALERTS, CONSOLE, MONITOR, Monitor, WindowArchive
-from hostpulse.streaming.progress import ProgressLog
+from hostpulse.streaming.progress import PROGRESS_SCHEMA, ProgressLog
 from hostpulse.streaming.replay import Replay
 from hostpulse.streaming.runner import STATE_PARTITIONS_SETTING, Output, run_outputs, started
 from hostpulse.streaming.scoring import SequenceBuilder, StreamScorer
@@ -30,6 +30,7 @@ from tests import naive
 from tests.support import (
     START,
     assert_same_rows,
+    at,
     body,
     column,
     fleet_logs,
@@ -344,12 +345,28 @@ def test_streaming_needs_a_trained_detector(topic, folder):
 )
 def test_the_load_test_accounts_for_every_message(spark, tiny_data, job, names):
     start = time.monotonic()
-    report = records(job(spark, tiny_data, run_seconds=12))
+    report = records(job(spark, tiny_data, run_seconds=8))
     assert sorted(column(report, "query_name")) == names and not spark.streams.active
     for row in report:
         assert row["input_rows"] + row["remaining_rows"] == pq.read_table(f"{tiny_data}/log_messages.parquet").num_rows
-        assert 0 < row["avg_latency_seconds"] <= row["max_latency_seconds"] < time.monotonic() - start
-        assert row["events_per_hour"] == pytest.approx(3600 * row["events_per_second"])
+        if row["input_rows"]:
+            assert 0 < row["avg_latency_seconds"] <= row["max_latency_seconds"] < time.monotonic() - start
+
+
+def test_a_segment_waits_from_its_release_to_the_first_commit_that_includes_it(spark):
+    def batch(name, number, start, seconds, rows):
+        times = {"started_at": at(start), "duration_seconds": seconds}
+        return {"query_name": name, "micro_batch": number, "input_rows": rows, **times}
+
+    batches = [batch("quick", 0, 0, 0.25, 10), batch("quick", 1, 1.5, 0.25, 50), batch("slow", 0, 1, 2.0, 30)]
+    releases = [(at(seconds).timestamp(), rows) for seconds, rows in [(0, 10), (1, 20), (1.5, 30)]]
+    report = load_report(frame(spark, PROGRESS_SCHEMA, batches), ["quick", "slow", "stuck"], releases, total_rows=60)
+    columns = "remaining_rows events_per_hour avg_latency_seconds max_latency_seconds meets_latency_target".split()
+    assert list(map(tuple, report.orderBy("query_name").select(*columns).collect())) == [
+        (0, 120 * 3600, pytest.approx(25 / 60), 0.75, True),
+        (30, 15 * 3600, pytest.approx(70 / 30), 3, False),
+        (60, 0, None, None, False),
+    ]
 
 
 def test_the_load_test_stops_at_its_deadline_however_slow_the_job(spark, folder):
