@@ -70,8 +70,8 @@ def test_unseen_random_strings_are_found_and_identifiers_are_not(spark, model):
 
 
 def test_a_span_of_a_pattern_is_not_reported_again(spark, model):
-    [row] = scanned(spark, model, [(1, "secret=a.Zk3Qw9Lx7Vb2Nm8Rt5Yp.Hq4Jd6Wz1Xc0Kf9Gv7Bs or Zk3Qw9Lx7Vb2Nm8Rt5Yp")])
-    assert list(map(tuple, row.secrets)) == [("assign", 7, 50), ("random", 54, 74)]
+    [row] = scanned(spark, model, [(1, "secret=a" + ".Hq4Jd6Wz1Xc0Kf9Gv7Bs" * 6 + " or Zk3Qw9Lx7Vb2Nm8Rt5Yp")])
+    assert list(map(tuple, row.secrets)) == [("assign", 7, 134), ("random", 138, 158)]
 
 
 def test_the_models_follow_their_labels(spark):
