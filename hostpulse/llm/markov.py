@@ -7,7 +7,7 @@ import string
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostpulse.llm.tables import ids_and_texts
@@ -42,19 +42,15 @@ class RandomnessModel:
 
     log_ratios: tuple[float, ...]
 
-    def score(self, value: Column) -> Column:
-        """The log-likelihood ratio of a string, in nats. Above zero, it looks more like a random one."""
-        table = F.expr(f"from_json('{list(self.log_ratios)}', 'array<double>')")
+    def score(self, value: str) -> str:
+        """SQL for the log-likelihood ratio of a string, in nats. Above zero, it looks more like a random one."""
+        ratio = f"from_json('{list(self.log_ratios)}', 'array<double>')[walk.state * {_STATES} + state]"
+        step = f"(walk, state) -> struct(state, walk.total + {ratio} AS total)"
+        return f"aggregate({_states(value)}, struct(0 AS state, 0D AS total), {step}).total"
 
-        def step(so_far: Column, state: Column) -> Column:
-            return F.struct(state.alias("state"), (so_far.total + table[so_far.state * _STATES + state]).alias("total"))
 
-        start = F.struct(F.lit(0).alias("state"), F.lit(0.0).alias("total"))
-        return F.aggregate(_states(value), start, step, lambda end: end.total)
-
-
-def _states(value: Column) -> Column:
-    return F.transform(F.split(value, ""), lambda character: F.instr(F.lit(_ALPHABET), character))
+def _states(value: str) -> str:
+    return f"transform(split({value}, ''), symbol -> instr('{_ALPHABET}', symbol))"
 
 
 def _log_probabilities(steps: Counter[tuple[int, int]]) -> list[float]:
@@ -82,7 +78,7 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
 
     Only the counts of the two times 67 by 67 transitions are collected. Without samples, every score is zero.
     """
-    walks = samples.select("is_random", _states(F.col("value")).alias("states"))
+    walks = samples.selectExpr("is_random", f"{_states('value')} AS states")
     steps = walks.selectExpr(
         "is_random", "inline(transform(states, (after, i) -> struct(coalesce(get(states, i - 1), 0) AS before, after)))"
     )

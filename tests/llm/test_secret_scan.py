@@ -78,7 +78,7 @@ def test_the_models_follow_their_labels(spark):
     labelled = [("abab", True), ("aabb", False), (None, True), ("bbbb", None)] * 50
     samples = frame(spark, "value string, is_random boolean", [{"value": v, "is_random": r} for v, r in labelled])
     model = fit_randomness_model(samples)
-    alternating, doubled = spark.range(1).select(model.score(F.lit("ababab")), model.score(F.lit("aaabbb"))).first()
+    alternating, doubled = spark.range(1).selectExpr(model.score("'ababab'"), model.score("'aaabbb'")).first()
     assert alternating > 0 > doubled and not any(fit_randomness_model(samples.limit(0)).log_ratios)
 
 
