@@ -6,6 +6,7 @@ import io
 import re
 import zlib
 from collections.abc import Mapping
+from itertools import islice
 from typing import BinaryIO
 
 RECORD_MAGIC = b"WARC/1."
@@ -14,6 +15,8 @@ SECTION_END = b"\r\n\r\n"
 
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _INFLATE_STEP_BYTES = 1 << 13
+# Far beyond any real header. Without a limit, a crafted payload could make every candidate read all the others.
+_MAX_HEADER_LINES = 256
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _FIELD = re.compile(rb"([!#$%&'*+.^`|~\w-]+):(.*)\r\n")
 
@@ -33,15 +36,17 @@ def _read_header(file: BinaryIO) -> Fields | None:
     if file.read(len(_VERSION_LINES[0])) not in _VERSION_LINES:
         return None
     fields, name = {}, None
-    while (line := file.readline()) != b"\r\n":
+    for line in islice(file, _MAX_HEADER_LINES):
+        if line == b"\r\n":
+            return fields if re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")) else None
         if match := _FIELD.fullmatch(line):
             name = match[1].decode().lower()
             fields[name] = match[2].strip().decode(errors="replace")
         elif name and line.startswith((b" ", b"\t")):
             fields[name] += " " + line.strip().decode(errors="replace")
         else:
-            return None
-    return fields if re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")) else None
+            break
+    return None
 
 
 def _inflate_member(file: BinaryIO) -> bytes:
