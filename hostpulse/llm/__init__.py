@@ -2,6 +2,8 @@
 
 Documents have an integer ``doc_id`` and a ``text``; web pages have an integer ``page_id``, a ``url`` and ``html``.
 Unless an operator says otherwise, a null text counts as empty, ids may be null or repeated, other columns are ignored
-whatever their names, and an empty table gives an empty result. Inputs are scanned more than once, so they must be
-deterministic. Nothing else in the library imports this package.
+whatever their names, and an empty table gives an empty result. Operators that read characters take bytes that are not
+UTF-8 for U+FFFD. Inputs are scanned more than once, so they must be deterministic.
+
+Nothing else in the library imports this package.
 """

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hostpulse.llm.arrays import Batches, blocks, bounds_of
 from hostpulse.llm.qgram_filter import PassageIndex
-from hostpulse.llm.tables import ROW_KEY, ids_and_texts, keyed_rows, row_key, store, whole_text
+from hostpulse.llm.tables import ROW_KEY, decodable_text, ids_and_texts, keyed_rows, row_key, store
 from hostpulse.session import small_frame, spread
 
 _BLOCK_BYTES = 1 << 18
@@ -114,10 +114,10 @@ def _search(texts: DataFrame, passages: pa.Table, rule: MatchRule) -> DataFrame:
 
 
 def _all_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, index_characters: int) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text"))
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), decodable_text())
     passages = store(items.mapInArrow(partial(_cut_passages, rule=rule), "item_id long, passage string").distinct())
     parts = math.ceil(passages.count() * rule.passage_length / index_characters)
-    texts = spread(ids_and_texts(docs)).select(*row_key(), "text")
+    texts = spread(ids_and_texts(docs)).select(*row_key(), decodable_text())
     matches = [small_frame(docs.sparkSession, [], _MATCHES)]
     for part in range(parts):
         chosen = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(parts)) == part).toArrow()

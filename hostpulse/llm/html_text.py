@@ -26,7 +26,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from hostpulse.llm.arrays import Batches, blocks, bounds_of, gram_hashes, python_bytes, runs
 from hostpulse.llm.html_blocks import ARTICLE, PLAIN, TITLE_RANK, Block, page_blocks
 from hostpulse.llm.suffixes import equal_windows
-from hostpulse.llm.tables import whole_text
+from hostpulse.llm.tables import decodable_text
 from hostpulse.operators.joins import GroupStats
 from hostpulse.session import arrow_schema, spread
 
@@ -177,7 +177,7 @@ def _in_cohorts(pages: DataFrame, cohort_pages: int) -> DataFrame:
     """Parsed pages with their ``host``, their ``cohort`` among its ``cohorts``, and its ``host_pages``."""
     url = F.col("url").cast("string")
     name = F.lower(F.regexp_extract(url, _HOST_PATTERN, 1))
-    rows = spread(pages.select(F.col("page_id").cast("long").alias("page_id"), url, whole_text("html").alias("html")))
+    rows = spread(pages.select(F.col("page_id").cast("long").alias("page_id"), url, decodable_text("html")))
     page_hash = F.xxhash64("page_id", "url", "html")
     rows = rows.withColumn("host", F.when(name != "", F.xxhash64(name)).otherwise(page_hash))
     wanted = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / _COHORT_BYTES)

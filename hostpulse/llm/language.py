@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostpulse.llm.arrays import Batches, byte_strings, byte_view, gram_hashes, runs, split_words, text_parts
-from hostpulse.llm.tables import store, whole_text
+from hostpulse.llm.tables import decodable_text, store
 from hostpulse.session import small_frame, spread
 
 UNDETERMINED = "und"
@@ -102,7 +102,7 @@ def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
 
 
 def _training_sample(docs: DataFrame, samples_per_language: int) -> DataFrame:
-    labelled = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
+    labelled = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), decodable_text())
     sizes = labelled.where("lang IS NOT NULL").groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -201,7 +201,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_odds: float =
     if not model.languages:
         return docs.withColumns(unknown)
     # Declared non-deterministic only so that a later filter reuses the verdict instead of computing it again.
-    judged = docs.select(F.struct("*").alias("row"), predict.asNondeterministic()(whole_text()).alias("verdict"))
+    judged = docs.select(F.struct("*").alias("row"), predict.asNondeterministic()(decodable_text()).alias("verdict"))
     others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in unknown]
     return judged.select(*others, "verdict.*")
 
@@ -212,6 +212,6 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_odds: float = 1
     A model that knows no language has no ground to reject a text, except that it is null or has no letter.
     """
     if not model.languages:
-        return docs.where(whole_text().rlike(r"\p{L}"))
+        return docs.where(decodable_text().rlike(r"\p{L}"))
     judged = identify_languages(docs.select(F.struct("*").alias("document"), "text"), model, min_odds)
     return judged.where("score > 0 AND NOT ambiguous").select("document.*")

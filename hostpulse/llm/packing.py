@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostpulse.llm.arrays import Batches, blocks, bounds_of, byte_strings, byte_view, ranges
-from hostpulse.llm.tables import ids_and_texts, store
+from hostpulse.llm.tables import decodable_text, ids_and_texts, store
 from hostpulse.llm.tokens import ID_TYPE, encode_texts, load_tokenizer
 from hostpulse.operators.joins import GroupStats
 from hostpulse.session import small_frame, spread
@@ -105,7 +105,7 @@ def _tokenized_pieces(docs: DataFrame, tokenizer_path: str | None, capacity: int
                 }
             )
 
-    return spread(ids_and_texts(docs)).mapInArrow(cut, _PIECES)
+    return spread(ids_and_texts(docs)).select("doc_id", decodable_text()).mapInArrow(cut, _PIECES)
 
 
 def pack_documents(

@@ -25,6 +25,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def decodable_text(column: str = "text") -> Column:
+    """:func:`whole_text` for operators that read characters: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text(column)).alias(column)
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id``, as a long, and ``text``, never null."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))

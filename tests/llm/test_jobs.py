@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hostpulse.llm import jobs, jobs_sql
@@ -127,6 +128,15 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, folder):
     assert Counter(p.doc_id for p in pieces if p.start == 0) == Counter(doc_id for doc_id, _ in remaining.elements())
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, folder):
+    # Deliberately corrupted text.
+    docs = documents(spark, [(1, "some words", "north")]).withColumn("text", F.expr("text || string(X'FFC3')"))
+    benchmark_of(spark, [(1, prose("item", 40))]).write.parquet(f"{folder}/benchmark.parquet")
+    for stage in (corpus_pipeline.keep_identified_languages, corpus_pipeline.keep_uncontaminated):
+        assert stage(spark, docs, folder).where("endswith(binary(text), X'FFC3')").count() == 1
+    assert corpus_pipeline.pack_sequences(spark, docs, folder).count() == 1
+
+
 def test_the_pipeline_on_empty_tables(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     benchmark_of(spark, []).write.parquet(f"{folder}/benchmark.parquet")
