@@ -115,7 +115,7 @@ def _constant_array(values: list[int] | list[str], kind: str) -> str:
 
 
 def shard_documents(
-    docs: DataFrame, shards: int = 16, tolerance: float = 0.001, slice_bytes: int = 128 << 20
+    docs: DataFrame, shards: int = 16, tolerance: float = 0.001, slice_bytes: int | None = None
 ) -> DataFrame:
     """Add ``size`` (UTF-8 bytes of the text plus 1), ``shard`` and ``slot``, which numbers a shard's rows from 0.
 
@@ -123,11 +123,12 @@ def shard_documents(
     divided only if it is larger than a shard, and rows that repeat both id and text never are. Few rows can leave
     shards empty. A null text has size 1, ties take consecutive slots, and input columns with these names are replaced.
 
-    Each partition of the result holds about ``slice_bytes`` or less of one shard in slot order, ready to be written
-    with ``partitionBy("shard")``. There are at most 65,536 of them.
+    Each partition of the result holds about ``slice_bytes`` (by default ``spark.sql.files.maxPartitionBytes``) or less
+    of one shard in slot order, ready to be written with ``partitionBy("shard")``. There are at most 65,536 of them.
     """
     if not 1 <= shards <= MAX_SLICES or tolerance < 0:
         raise ValueError(f"shards must be between 1 and {MAX_SLICES}, and tolerance not negative")
+    slice_bytes = slice_bytes or docs.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     size = (F.octet_length(whole_text()).cast("long") + 1).alias("size")
     keys = store(docs.select(*row_key(), size))
     total_size = keys.agg(F.sum("size")).first()[0] or 0
