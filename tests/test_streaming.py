@@ -341,7 +341,10 @@ def test_streaming_needs_a_trained_detector(topic, folder):
 
 @pytest.mark.parametrize(
     ("job", "names"),
-    [(streams.stream_latency_and_throughput, ["alerts", "monitor"]), (streams.stream_model_alert_latency, ["model_alerts"])],
+    [
+        (streams.stream_latency_and_throughput, ["alerts", "monitor"]),
+        (streams.stream_model_alert_latency, ["model_alerts"]),
+    ],
 )
 def test_the_load_test_accounts_for_every_message(spark, tiny_data, job, names):
     start = time.monotonic()
