@@ -24,6 +24,7 @@ TARGET_EVENTS_PER_HOUR = 50_000_000
 RELEASE_SECONDS = 0.25
 # Releases end after this share of the run, so that a job which keeps up can finish.
 _RELEASE_SHARE = 0.75
+_COMMITTED_AT = f"unix_micros(started_at) / {MICROS_PER_SECOND} + duration_seconds"
 _RELEASE_SCHEMA = "query_name string, released_at double, rows bigint, rows_so_far bigint"
 
 
@@ -32,7 +33,7 @@ def _latencies(batches: DataFrame, releases: DataFrame) -> DataFrame:
     commits = batches.selectExpr(
         "query_name",
         "sum(input_rows) OVER (PARTITION BY query_name ORDER BY micro_batch) AS rows_so_far",
-        f"unix_micros(started_at) / {MICROS_PER_SECOND} + duration_seconds AS committed_at",
+        f"{_COMMITTED_AT} AS committed_at",
     )
     first_commit = "min(committed_at) OVER (PARTITION BY query_name ORDER BY rows_so_far DESC)"
     timeline = releases.unionByName(commits, allowMissingColumns=True)
@@ -89,11 +90,12 @@ def measure(
     sizes, outputs = replay.pending_sizes(), outputs_of(replay.stream())
     progress, pending, releases = ProgressLog(spark, f"{folder}/progress"), replay.releases(), []
     with started(spark, folder, outputs, live=True, progress=progress) as queries:
-        start = time.monotonic()
+        start, deadline = time.monotonic(), time.time() + run_seconds
         for number, rows in sorted(sizes.items()):
             if not wait(queries, start + number * RELEASE_SECONDS) or time.monotonic() > start + run_seconds:
                 break
             releases.append((time.time(), rows))
             next(pending)
         wait(queries, start + run_seconds)
-    return load_report(progress.read(), outputs, releases, sum(sizes.values()))
+    in_time = progress.read().where(f"{_COMMITTED_AT} <= {double(deadline)}")
+    return load_report(in_time, outputs, releases, sum(sizes.values()))

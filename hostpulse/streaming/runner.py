@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hostpulse.session import session_defaults, session_settings
+from hostpulse.session import concurrently, session_defaults, session_settings
 from hostpulse.streaming.progress import ProgressLog
 
 HEALTH_CHECK_SECONDS = 1
@@ -68,7 +68,7 @@ def started(
         with session_defaults(spark, defaults), session_settings(spark, chosen):
             for name, output in outputs.items():
                 queries[name] = output.start(f"{folder}/checkpoints/{name}", live)
-                stops.callback(queries[name].stop)
+                stops.callback(_stop, spark, queries[name])
         yield queries
         failure = _first_failure(queries)
         if progress:
@@ -77,6 +77,13 @@ def started(
         raise failure
 
 
+def _stop(spark: SparkSession, query: StreamingQuery) -> None:
+    """Stopping cancels only the jobs that run just then, and a Python sink would go on to start its next ones."""
+    if query.isActive:
+        concurrently(spark, query.stop, lambda: spark._jsc.sc().cancelJobGroupAndFutureJobs(str(query.runId)))
+    query.stop()
+
+
 def _first_failure(queries: Queries) -> StreamingQueryException | None:
     return next(filter(None, (query.exception() for query in queries.values())), None)
 

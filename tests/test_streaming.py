@@ -375,8 +375,11 @@ def test_a_segment_waits_from_its_release_to_the_first_commit_that_includes_it(s
 def test_the_load_test_stops_at_its_deadline_however_slow_the_job(spark, folder):
     messages = frame(spark, "log_messages", [message(offset, b"x") for offset in range(60)])
 
-    def outputs_of(stream):
-        return {"yearly": Output(stream.writeStream.format("noop"), trigger_seconds=3600 * 24 * 365)}
+    def keep_counting(batch, _):
+        while time.monotonic() < start + 300:
+            batch.count()
 
-    [row] = records(measure(messages, outputs_of, folder, run_seconds=4))
-    assert row["remaining_rows"] == 60 - row["input_rows"] > 0 and not row["meets_latency_target"]
+    start = time.monotonic()
+    report = measure(messages, lambda rows: {"slow": Output(rows.writeStream.foreachBatch(keep_counting))}, folder, 4)
+    assert report.select("input_rows", "remaining_rows", "meets_latency_target").collect() == [(0, 60, False)]
+    assert time.monotonic() < start + 300
