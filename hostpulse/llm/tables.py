@@ -16,8 +16,12 @@ ROW_KEY = ["id_hash", "text_hash"]
 MAX_HOT_KEYS = 65_536
 MIN_LANE_ROWS = 256
 
-# Once a table is written nothing can need the shuffles behind it, so Spark may free their disk space at once.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once a table is written nothing can need the shuffles behind it, so Spark may free their disk space at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes of text at a time, so larger batches would only occupy memory outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -53,7 +57,7 @@ def store(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark)}/table"
-    with session_defaults(spark, _FREE_SHUFFLES):
+    with session_defaults(spark, _WHILE_STORING):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -18,7 +18,7 @@ DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # Marks that are split off the letter before them, so that a word is not tokenized again for each of them.
 _MARKS = ".,;:!?#$%&*"
-_MAX_REMEMBERED_WORDS = 690_000
+_MAX_REMEMBERED_WORDS = 400_000
 _MAX_REMEMBERED_BYTES = 48
 _WORDS_PER_CALL = 1_024
 
