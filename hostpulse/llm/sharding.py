@@ -46,6 +46,10 @@ class _Target(NamedTuple):
     starts_shard: bool
 
 
+# Each boundary, and whether a shard starts there.
+_Splitters = list[tuple[_Boundary, bool]]
+
+
 def _histogram(keys: DataFrame, prefixes: Collection[str], digits: int) -> dict[str, list[Row]]:
     """Under each of some equally long prefixes, the non-empty cells of keys that agree in ``digits`` digits."""
     known = len(next(iter(prefixes)))
@@ -66,8 +70,8 @@ def _histogram(keys: DataFrame, prefixes: Collection[str], digits: int) -> dict[
     return by_prefix
 
 
-def _find_splitters(keys: DataFrame, targets: list[_Target]) -> list[tuple[_Boundary, bool]]:
-    """A boundary for each target, in order, and whether a shard starts there.
+def _find_splitters(keys: DataFrame, targets: list[_Target], slice_size: float) -> _Splitters | None:
+    """A boundary for each target, in order; None if rows that share their whole key would overfill a slice.
 
     A round collects at most ``_PROBES_PER_ROUND`` cells, or 16 per target if that is more.
     """
@@ -85,6 +89,8 @@ def _find_splitters(keys: DataFrame, targets: list[_Target]) -> list[tuple[_Boun
             for target in waiting:
                 place = bisect_right(sizes, target.size) - 1
                 cell = cells[place]
+                if cell.one_text and cell.one_id and cell.rows > 1 and cell.size > slice_size:
+                    return None
                 lower = _Boundary(cell.key, rows[place], sizes[place])
                 upper = _Boundary(cell.key + _BEHIND_ALL, rows[place + 1], sizes[place + 1])
                 nearest = lower if target.size - lower.size <= upper.size - target.size else upper
@@ -109,6 +115,14 @@ def _targets(total_size: int, shards: int, slices_per_shard: int, tolerance: flo
     ]
 
 
+def _plan_slices(rows: DataFrame, shards: int, tolerance: float, slice_bytes: int) -> _Splitters | None:
+    keys = store(rows.select(*ROW_KEY, "size"))
+    total_size = keys.agg(F.sum("size")).first()[0] or 0
+    slices_per_shard = min(math.ceil(total_size / shards / slice_bytes) or 1, MAX_SLICES // shards)
+    targets = _targets(total_size, shards, slices_per_shard, tolerance)
+    return _find_splitters(keys, targets, slice_size=total_size / (shards * slices_per_shard))
+
+
 def _constant_array(values: list[int] | list[str], kind: str) -> str:
     """SQL that Spark folds into one constant, and that is quick to parse however long it is."""
     return f"CAST(split('{','.join(map(str, values))}', ',') AS array<{kind}>)"
@@ -120,20 +134,22 @@ def shard_documents(
     """Add ``size`` (UTF-8 bytes of the text plus 1), ``shard`` and ``slot``, which numbers a shard's rows from 0.
 
     Shard sizes are within ``tolerance`` of their mean, as far as whole groups of equal texts allow. Such a group is
-    divided only if it is larger than a shard, and rows that repeat both id and text never are. Few rows can leave
-    shards empty. A null text has size 1, ties take consecutive slots, and input columns with these names are replaced.
+    divided only if it is larger than a shard, even if its rows repeat their id too. Few rows can leave shards
+    empty. A null text has size 1, ties take consecutive slots, and input columns with these names are replaced.
 
     Each partition of the result holds about ``slice_bytes`` (by default ``spark.sql.files.maxPartitionBytes``) or less
-    of one shard in slot order, ready to be written with ``partitionBy("shard")``. There are at most 65,536 of them.
+    of one shard in slot order, ready for :func:`write_shards`. There are at most 65,536 of them.
     """
     if not 1 <= shards <= MAX_SLICES or tolerance < 0:
         raise ValueError(f"shards must be between 1 and {MAX_SLICES}, and tolerance not negative")
     slice_bytes = slice_bytes or docs.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     size = (F.octet_length(whole_text()).cast("long") + 1).alias("size")
-    keys = store(docs.select(*row_key(), size))
-    total_size = keys.agg(F.sum("size")).first()[0] or 0
-    slices_per_shard = min(math.ceil(total_size / shards / slice_bytes) or 1, MAX_SLICES // shards)
-    splitters = _find_splitters(keys, _targets(total_size, shards, slices_per_shard, tolerance))
+    rows = docs.select(F.struct("*").alias("row"), *row_key(), size)
+    splitters = _plan_slices(rows, shards, tolerance, slice_bytes)
+    if splitters is None:
+        # Only their places in the input tell repeats apart. Once stored, these are the same in every pass and retry.
+        rows = store(rows.withColumn("id_hash", F.xxhash64(F.monotonically_increasing_id())))
+        splitters = _plan_slices(rows, shards, tolerance, slice_bytes)
 
     shard_of_slice, first_slot_of_slice, shard_start = [0], [0], 0
     for boundary, starts_shard in splitters:
@@ -148,7 +164,7 @@ def shard_documents(
     def of_slice(values: list[int], kind: str) -> Column:
         return F.expr(f"{_constant_array(values, kind)}[slice]")
 
-    keyed = docs.select(F.struct("*").alias("row"), *row_key(), size).withColumn("key", F.expr(_KEY)).drop(*ROW_KEY)
+    keyed = rows.withColumn("key", F.expr(_KEY)).drop(*ROW_KEY)
     sliced = with_sorted_position(keyed, "slice", len(splitters), passes)
     place_in_slice = F.row_number().over(Window.partitionBy("slice").orderBy("key")) - 1
     return sliced.repartitionById(len(splitters) + 1, "slice").select(

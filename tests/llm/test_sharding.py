@@ -39,6 +39,11 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert Counter(row[:-1] for row in again) == Counter(row[:-1] for row in placed)
 
 
+def test_a_repeated_row_that_outweighs_a_shard_is_divided(spark):
+    rows = [(None, "a hot copy") if n % 3 else (n, f"text {n:05}") for n in range(2_400)]
+    assert sizes_by(sharded(spark, rows, tolerance=0), "shard") == [2_400 * 11 // 16] * 16
+
+
 def test_a_text_that_outweighs_a_shard_is_divided(spark):
     rows = [(n, "a hot copy" if n % 3 else f"text {n:05}") for n in range(6_000)]
     sizes = sizes_by(sharded(spark, rows, tolerance=0), "shard")
