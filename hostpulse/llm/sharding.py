@@ -173,3 +173,16 @@ def shard_documents(
         of_slice(shard_of_slice, "int").alias("shard"),
         (of_slice(first_slot_of_slice, "long") + place_in_slice).alias("slot"),
     )
+
+
+def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
+    """Write the result of :func:`shard_documents` into a new ``folder``, as Parquet in one subfolder per shard.
+
+    Each file holds consecutive slots in order, and no row is exchanged again. Returns the manifest by which a trainer
+    finds a slot: per file its ``shard``, ``path``, ``first_slot``, ``rows`` and ``size``. An empty shard has no file.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+    written = sharded.sparkSession.read.schema("size long, slot long, shard int").parquet(folder)
+    return written.groupBy("shard", F.col("_metadata.file_path").alias("path")).agg(
+        F.min("slot").alias("first_slot"), F.count("*").alias("rows"), F.sum("size").alias("size")
+    )

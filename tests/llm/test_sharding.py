@@ -3,10 +3,11 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hostpulse.llm.sharding import shard_documents
+from hostpulse.llm.sharding import shard_documents, write_shards
 from tests.llm.corpus import CLASHING, awkward_rows, documents, prose
 from tests.support import grouped, physical_plan
 
@@ -53,3 +54,16 @@ def test_a_text_that_outweighs_a_shard_is_divided(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "same")] * 40, awkward_rows()], ids=len)
 def test_fewer_texts_than_shards(spark, rows):
     assert all(0 <= row.shard < 16 for row in sharded(spark, rows))
+
+
+@pytest.mark.parametrize("rows", [[], [(n, prose(n, 10)) for n in range(300)] + awkward_rows(20)], ids=len)
+def test_the_manifest_leads_to_every_slot(spark, folder, rows):
+    manifest = write_shards(shard_documents(documents(spark, rows), shards=2, slice_bytes=5_000), f"{folder}/shards")
+    found, next_slot = [], Counter()
+    for file in sorted(manifest.collect(), key=lambda file: file.first_slot):
+        content = pq.read_table(file.path.removeprefix("file:")).to_pydict()
+        assert file.first_slot == next_slot[file.shard] and file.size == sum(content["size"])
+        next_slot[file.shard] += file.rows
+        assert content["slot"] == list(range(file.first_slot, next_slot[file.shard]))
+        found += zip(content["doc_id"], content["text"], strict=True)
+    assert Counter(found) == Counter(rows)
