@@ -67,7 +67,8 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to a stored table with one row per key, whose column ``size`` tells how many rows have that key.
 
-    The rows of a hot key are dealt, by their ``salt`` columns, over lanes that each get a copy of the group's row.
+    The rows of a hot key are dealt over lanes that each get a copy of the group's row. They are dealt by their
+    ``salt`` columns and their partition, which divides identical rows too and stays the same when a task is repeated.
     A key is hot above a ``MAX_HOT_KEYS``-th of all rows, so fewer than that many numbers are broadcast.
     """
     total, largest = (count or 0 for count in groups.agg(F.sum(size), F.max(size)).first())
@@ -82,7 +83,7 @@ def salted_join(
         return marked.withColumn("_lane", lane).drop("_key_hash", "_lanes")
 
     lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = with_lane(rows, F.pmod(F.xxhash64(*salt), lanes))
+    dealt = with_lane(rows, F.pmod(F.xxhash64(*salt, F.spark_partition_id()), lanes))
     copied = with_lane(groups, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 

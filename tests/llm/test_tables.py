@@ -27,3 +27,11 @@ def test_a_hot_key_is_joined_in_full_and_by_many_tasks(spark, how):
         result = joined.collect()
     assert sorted(row[:-1] for row in result) == sorted(rows.join(groups, "word", how).collect())
     assert max(Counter(row.task for row in result if row.word == -1).values()) < 3_500
+
+
+def test_identical_rows_are_joined_by_many_tasks(spark):
+    rows = spark.range(0, 30_000, numPartitions=30).selectExpr("7L AS id", "-1L AS word")
+    groups = store(rows.groupBy("word").count())
+    with settings(spark, NO_SHORTCUTS):
+        tasks = Counter(salted_join(rows, groups, ["word"], "count", ["id"]).select(F.spark_partition_id()).collect())
+    assert tasks.total() == 30_000 and max(tasks.values()) <= 10_000
