@@ -12,6 +12,7 @@ pages is on that share in some cohort, so the cohorts nominate runs, and these a
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
@@ -39,7 +41,7 @@ _MIN_BODY_BYTES = 150
 _HOST_PATTERN = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _HOST_COLUMNS = ("host", "cohorts", "host_pages")
 _PARSED = (
-    "page_id long, url string, host long, cohort long, cohorts long, host_pages long, "
+    "page_id long, url string, host long, cohorts long, host_pages long, lot long, "
     "text array<string>, path array<long>, style array<long>, joint array<int>, rank array<byte>, zone array<byte>"
 )
 
@@ -64,10 +66,18 @@ DEFAULT_RULE = TemplateRule()
 
 
 def _parse(batches: Batches, layout: pa.Schema) -> Batches:
+    """Each page's blocks, and a ``lot`` that differs between repeats of a row. The rows' order changes no lot."""
+    task, repeats = TaskContext.get().partitionId(), Counter()
+
+    def draw_lot(page_hash: int) -> int:
+        repeats[page_hash] += 1
+        return xxhash.xxh3_64_intdigest(b"%d %d %d" % (page_hash, task, repeats[page_hash])) >> 1
+
     for rows in blocks(batches, "html", _BLOCK_BYTES):
+        lots = list(map(draw_lot, rows["page_hash"].to_pylist()))
         pages = [page_blocks(html) for html in rows["html"].to_pylist()]
         fields = [[[block[field] for block in page] for page in pages] for field in range(len(Block._fields))]
-        yield pa.record_batch([*rows.drop_columns("html").columns, *fields], schema=layout)
+        yield pa.record_batch([*rows.drop_columns(["page_hash", "html"]).columns, lots, *fields], schema=layout)
 
 
 def _article_element(sizes: np.ndarray, joints: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -187,10 +197,9 @@ def _in_cohorts(pages: DataFrame, cohort_pages: int) -> DataFrame:
         F.when(all_alike, 1).otherwise(F.count("*")).alias("host_pages"),
     )
     sized = GroupStats.of(hosts, ["host"], weight="cohorts").join(rows)
-    placed = sized.select(
-        "page_id", "url", "host", F.pmod(page_hash, "cohorts").alias("cohort"), "cohorts", "host_pages", "html"
-    )
-    return placed.mapInArrow(partial(_parse, layout=arrow_schema(_PARSED)), _PARSED)
+    hashed = sized.select("page_id", "url", *_HOST_COLUMNS, page_hash.alias("page_hash"), "html")
+    parsed = hashed.mapInArrow(partial(_parse, layout=arrow_schema(_PARSED)), _PARSED)
+    return parsed.withColumn("cohort", F.pmod("lot", "cohorts")).drop("lot")
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = DEFAULT_RULE, cohort_pages: int = 256) -> DataFrame:

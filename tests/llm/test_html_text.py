@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from hostpulse.llm.html_blocks import PLAIN, page_blocks
-from hostpulse.llm.html_text import extract_main_text
+from hostpulse.llm.html_text import _in_cohorts, extract_main_text
 from tests.llm.corpus import pages, prose
 
 
@@ -87,5 +87,11 @@ def test_an_undeclared_article_is_the_element_around_its_title(spark):
     assert {row.page_id: row.text for row in extract_main_text(pages(spark, rows)).collect()} == expected
 
 
+def test_repeats_of_one_row_are_divided_among_cohorts(spark):
+    rows = [(1, "http://hot.example/", "<p>again")] * 600 + [(None, None, None)] * 600
+    sizes = [row["count"] for row in _in_cohorts(pages(spark, rows), 20).groupBy("host", "cohort").count().collect()]
+    assert sum(sizes) == 1_200 and max(sizes) <= 40
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
