@@ -98,13 +98,17 @@ def _shared_segments(pieces: DataFrame, min_length: int, level: int, lane_segmen
     segments = listed.select(*_PIECE_KEY, F.inline("segments"))
     buckets = segments.groupBy("anchor").agg(F.count("*").alias("members"), F.max("recurs").alias("recurs"))
     open_buckets = store(buckets.where("members > 1 OR recurs").drop("recurs"))
-    wanted = (
+    distinct_segments = F.collect_set(F.struct("anchor", "offset", "windows", "members"))
+    wanted = store(
         salted_join(segments, open_buckets, ["anchor"], "members", salt=[*_PIECE_KEY, "offset"])
         .groupBy(*_PIECE_KEY)
-        .agg(F.collect_set(F.struct("anchor", "offset", "windows", "members")).alias("segments"))
+        .agg(distinct_segments.alias("segments"), (F.count("*") / F.size(distinct_segments)).alias("repeats"))
     )
+    if not wanted.where(F.col("repeats") > lane_segments).isEmpty():
+        # Repeats of one row share their lanes and would overfill them. Two of them give the same matches as all.
+        pieces, wanted = pieces.distinct(), wanted.union(wanted.where("repeats > 1"))
     return (
-        pieces.join(store(wanted), _PIECE_KEY)
+        pieces.join(wanted, _PIECE_KEY)
         .select(*_PIECE_KEY, "data", F.inline("segments"))
         .selectExpr(
             "anchor",

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from hostpulse.llm.repeats import remove_repeats
+from hostpulse.llm.repeats import _shared_segments, remove_repeats
 from hostpulse.llm.suffixes import suffix_order
 from tests.llm.corpus import awkward_rows, documents, prose, repeatable
 
@@ -72,7 +72,15 @@ def test_crowded_buckets_lose_no_match(spark, length):
     chance, common = random.Random(length), [prose(n, 3 + 3 * n) for n in range(5)]
     rare = [prose(f"rare {n}", 3, "south") for n in range(150)]
     rows = [(n, "".join(chance.choice(rare) + chance.choice(common) for _ in range(3))) for n in range(120)]
-    assert_matches_brute_force(spark, rows + [(7, common[4])] * 60, length, lane_segments=12 if length > 2 else 200)
+    rows += [(7, common[4])] * 60 + [(8, prose("a pair", 20, "east"))] * 2
+    assert_matches_brute_force(spark, rows, length, lane_segments=12 if length > 2 else 200)
+
+
+def test_only_two_repeats_of_a_hot_row_are_sorted(spark):
+    data = f"binary('{prose('hot', 30)}') AS data"
+    pieces = spark.range(500).selectExpr("0L AS id_hash", "0L AS text_hash", "0L AS start", data)
+    arrivals = _shared_segments(pieces, 48, level=0, lane_segments=12).groupBy("start").count().collect()
+    assert {row["count"] for row in arrivals} == {2}
 
 
 def test_no_documents(spark):
