@@ -17,6 +17,7 @@ from hostpulse.operators.slicing import Ordering
 from hostpulse.schemas import METRICS
 
 IS_COMPLETE = is_finite(*METRICS)
+IS_USABLE = f"log_timestamp IS NOT NULL AND {IS_COMPLETE}"
 
 TIME_ORDER = ("log_timestamp", "row_id")
 TIME_ORDER_NULLS_LAST = ("log_timestamp IS NULL", *TIME_ORDER)
@@ -30,7 +31,7 @@ def with_finite(rows: DataFrame, columns: Sequence[str] = METRICS) -> DataFrame:
 
 def usable_readings(logs: DataFrame) -> DataFrame:
     """The rows that have a time and five finite metrics."""
-    return logs.where(f"log_timestamp IS NOT NULL AND {IS_COMPLETE}")
+    return logs.where(IS_USABLE)
 
 
 def source_windows(logs: DataFrame, length: int, row_count: int | None = None, **aggregates: Running) -> Windows:
@@ -46,6 +47,7 @@ class TimeSplit:
     rows: DataFrame
     train_count: int
     test_count: int
+    tallies: tuple[int, ...] = ()
 
     @property
     def train(self) -> DataFrame:
@@ -56,7 +58,11 @@ class TimeSplit:
         return self.rows.where("NOT is_train").drop("is_train")
 
 
-def split_by_time(readings: DataFrame, train_ratio: float) -> TimeSplit:
-    """Mark the earliest ``floor(train_ratio * n)`` readings, across sources, for training; ties go by ``row_id``."""
-    cut = leading_share(readings, TIME_ORDER, train_ratio)
-    return TimeSplit(readings.withColumn("is_train", F.expr(cut.condition)), cut.count, cut.total - cut.count)
+def split_by_time(logs: DataFrame, train_ratio: float, tallies: Sequence[str] = ()) -> TimeSplit:
+    """Of the n usable readings of all sources, mark the earliest ``floor(train_ratio * n)`` for training.
+
+    Ties go by ``row_id``. The log rows that meet each of the ``tallies``, usable or not, are counted on the way.
+    """
+    cut = leading_share(logs, TIME_ORDER, train_ratio, IS_USABLE, tallies)
+    marked = usable_readings(logs).withColumn("is_train", F.expr(cut.condition))
+    return TimeSplit(marked, cut.count, cut.total - cut.count, cut.tallies)

@@ -164,12 +164,16 @@ class Cut:
     condition: str
     count: int
     total: int
+    tallies: tuple[int, ...] = ()
 
 
-def leading_share(rows: DataFrame, order: Sequence[str], share: float) -> Cut:
+def leading_share(
+    rows: DataFrame, order: Sequence[str], share: float, among: str = "true", tallies: Sequence[str] = ()
+) -> Cut:
     """Find the first ``floor(share * n)`` of n rows in an order of times and whole numbers, without nulls or ties.
 
     Conditions compare the terms themselves with constants, so scans can skip the files on the other side.
+    Only rows that meet ``among`` take part. The first scan also counts all rows that meet each of the ``tallies``.
     """
     times = {term for term, (_, kind) in zip(order, rows.selectExpr(*order).dtypes, strict=True) if kind == "timestamp"}
     numbers = {term: f"unix_micros({term})" if term in times else term for term in order}
@@ -177,10 +181,13 @@ def leading_share(rows: DataFrame, order: Sequence[str], share: float) -> Cut:
     def compared(term: str, operator: str, value: int) -> str:
         return f"{term} {operator} {f'timestamp_micros({value})' if term in times else _literal(value)}"
 
-    total, *ranges = rows.selectExpr("count(*)", *(f"array(min({n}), max({n}))" for n in numbers.values())).first()
+    counts = ", ".join(f"count_if({condition})" for condition in (among, *tallies))
+    extents = [f"array(min({n}) FILTER (WHERE {among}), max({n}) FILTER (WHERE {among}))" for n in numbers.values()]
+    (total, *tallied), *ranges = rows.selectExpr(f"array({counts})", *extents).first()
+    rows = rows.where(among)
     count = math.floor(total * Fraction(str(share)))
     if not 0 < count < total:
-        return Cut("true" if count > 0 else "false", max(min(count, total), 0), total)
+        return Cut("true" if count > 0 else "false", max(min(count, total), 0), total, tuple(tallied))
     candidates, rank = total, count - 1
     for term, (low, high) in zip(order, ranges, strict=True):
         bracket = _Bracket(low, high, candidates, rank)
@@ -192,4 +199,4 @@ def leading_share(rows: DataFrame, order: Sequence[str], share: float) -> Cut:
     condition = "true"
     for term, value in reversed(list(zip(order, keys.orderBy(*keys.columns).offset(rank).first(), strict=True))):
         condition = f"({compared(term, '<', value)} OR {compared(term, '=', value)} AND {condition})"
-    return Cut(condition, count, total)
+    return Cut(condition, count, total, tuple(tallied))

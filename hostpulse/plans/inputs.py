@@ -39,7 +39,7 @@ def archived_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_split(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> TimeSplit:
     """Those rows, divided into a training and a test period."""
-    return split_by_time(archived_readings(spark, data_dir), config.training.train_ratio)
+    return split_by_time(archive(spark, data_dir), config.training.train_ratio)
 
 
 def empty_if_nothing_to_fit(schema: str) -> Callable[[Job], Job]:

@@ -74,3 +74,10 @@ def test_leading_share_cuts_inside_a_large_tie(spark, several_passes, share, cou
     cut = leading_share(table, ("moment", "id"), share)
     assert (cut.count, cut.total) == (count, 170)
     assert_same_rows(table.where(cut.condition), sorted(rows, key=lambda row: (row["moment"], row["id"]))[:count])
+
+
+def test_leading_share_cuts_among_some_rows_and_tallies_all(spark):
+    table = spark.range(100)
+    cut = leading_share(table, ("id",), 0.5, among="id >= 60", tallies=("true", "id < 7"))
+    assert (cut.count, cut.total, cut.tallies) == (20, 40, (100, 7))
+    assert [row.id for row in table.where("id >= 60").where(cut.condition).collect()] == list(range(60, 80))
