@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from hostpulse.functions.sql import array, by_name
 from hostpulse.operators.running import Running, Total, accumulate
-from hostpulse.operators.slicing import BORROWED, SLICE, Ordering, Slicing
+from hostpulse.operators.slicing import BORROWED, MIN_SLICE_ROWS, SLICE, Ordering, Slicing
 from hostpulse.operators.vectors import sliding_windows, to_matrix
 
 _ENDS_WINDOW = "_ends_window"
@@ -51,10 +51,11 @@ class Windows:
         ordering: Ordering,
         length: int,
         row_count: int | None = None,
+        min_rows: int = MIN_SLICE_ROWS,
         **aggregates: Running | Total,
     ) -> Windows:
         """Lay out ``rows``, whose ``ordering`` has no ties. Any ``aggregates`` are added in the same pass."""
-        slicing = Slicing.plan(rows, ordering, length - 1, row_count)
+        slicing = Slicing.plan(rows, ordering, length - 1, row_count, min_rows)
         ends_window = f"{BORROWED} = 0 AND row_number() {slicing.over()} >= {length}"
         sliced = accumulate(rows, slicing, aggregates)
         return cls(sliced.withColumn(_ENDS_WINDOW, F.expr(ends_window)), slicing, length)

@@ -118,7 +118,14 @@ class Slicing:
     leads: Sequence[Key] = ()
 
     @classmethod
-    def plan(cls, rows: DataFrame, ordering: Ordering, lookback: int = 0, row_count: int | None = None) -> Slicing:
+    def plan(
+        cls,
+        rows: DataFrame,
+        ordering: Ordering,
+        lookback: int = 0,
+        row_count: int | None = None,
+        min_rows: int = MIN_SLICE_ROWS,
+    ) -> Slicing:
         """Choose cuts from a sample of at most about ``MAX_SAMPLES`` sort keys. Only the cuts are collected.
 
         With a ``lookback``, for which the ordering must be free of ties, a cut's lead is the sampled key that many
@@ -126,7 +133,7 @@ class Slicing:
         A ``row_count`` saves a scan. An upper bound will do, such as the count in a Parquet table's footers.
         """
         row_count = rows.count() if row_count is None else row_count
-        wanted = slice_count(rows.sparkSession, row_count)
+        wanted = slice_count(rows.sparkSession, row_count, min_rows)
         if wanted == 1:
             return cls(ordering)
         key = _SortKey.of(rows, ordering.terms)

@@ -241,6 +241,18 @@ def test_sequences_survive_a_crash_redeliveries_and_idle_sources(topic, folder,
     assert_same_rows(job.sequences.read().select(*expected[0]), expected)
 
 
+@pytest.mark.parametrize(("task_messages", "tasks"), [(1_000, 1), (50, 2)])
+def test_a_batch_is_divided_only_if_each_task_gets_enough(spark, topic, folder, monkeypatch, task_messages, tasks):
+    monkeypatch.setattr("hostpulse.streaming.scoring.CHEAP_TASK_MESSAGES", task_messages)
+    rows, job = readings({"hot": 130}), SequenceBuilder(topic.stream(), folder)
+    deliver(topic, as_messages(rows))
+    job.run()
+    sequences = job.sequences.read()
+    assert len(sequences.inputFiles()) == min(tasks, spark.sparkContext.defaultParallelism)
+    values = [row.sequence_values for row in sequences.orderBy("sequence_no").collect()]
+    assert values == [matrix(run).ravel().tolist() for run in runs(rows)]
+
+
 def test_a_message_from_a_lagging_partition_is_appended_not_dropped(topic, folder):
     job = SequenceBuilder(topic.stream(), folder, window_length=2)
     for partition, arrival, cpu in [(0, 100, 1.0), (1, 50, 2.0)]:
