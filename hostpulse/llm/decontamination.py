@@ -1,8 +1,7 @@
 """Finding passages of evaluation benchmarks in training documents, even when they were lightly edited.
 
-Both sides are case-folded, and whatever is no letter or digit becomes one blank. Benchmark items are cut into
-overlapping passages, so that part of a long item is found too. Every task searches its documents for the passages
-(:mod:`hostpulse.llm.qgram_filter`), and only the matches are shuffled.
+Both sides are case-folded, and whatever is no letter or digit becomes one blank. Every task searches its documents
+for quotes from any part of an item (:mod:`hostpulse.llm.qgram_filter`), and only the matches are shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from hostpulse.llm.tables import ROW_KEY, decodable_text, ids_and_texts, keyed_r
 from hostpulse.session import small_frame, spread
 
 _BLOCK_BYTES = 1 << 18
+_PASSAGE_STRIDE = 1 << 12
 _MATCHES = "id_hash long, text_hash long, item_id long, start long, end long, edits long"
 # Stands between documents. Case folding leaves no capital A, so it matches nothing.
 _BARRIER = "A"
@@ -31,20 +31,21 @@ _BARRIER = "A"
 
 @dataclass(frozen=True)
 class MatchRule:
-    """A passage matches if it occurs with edits to at most ``error_rate`` of its normalised characters.
+    """A quote matches if it occurs with edits to at most ``error_rate`` of its normalised characters.
 
-    Items longer than ``passage_length`` give passages of that length that overlap by half. An item shorter than
-    ``min_length``, such as a bare answer, occurs everywhere by chance and is not searched for.
+    A quote is any stretch of an item that has ``quote_length`` characters (about 13 words) or more, or the whole of
+    a shorter item. An item shorter than ``min_length``, such as a bare answer, occurs everywhere by chance and is
+    not searched for.
     """
 
-    passage_length: int = 128
+    quote_length: int = 80
     min_length: int = 20
     error_rate: float = 0.1
     gram: int = 8
 
     def __post_init__(self) -> None:
-        if not 2 <= self.gram <= self.min_length <= self.passage_length or not 0 <= self.error_rate < 1 / self.gram:
-            raise ValueError("need 2 <= gram <= min_length <= passage_length, and 0 <= error_rate < 1 / gram")
+        if not 2 <= self.gram <= self.min_length <= self.quote_length or not 0 <= self.error_rate < 1 / self.gram:
+            raise ValueError("need 2 <= gram <= min_length <= quote_length, and 0 <= error_rate < 1 / gram")
 
 
 DEFAULT_RULE = MatchRule()
@@ -64,15 +65,16 @@ class _Normaliser:
 
 
 def _cut_passages(batches: Batches, rule: MatchRule) -> Batches:
+    """Normalised items. A very long one is divided, with enough overlap to leave the core of every quote whole."""
+    overlap = 2 * rule.quote_length
     normalise = _Normaliser()
     for block in blocks(batches, "text", _BLOCK_BYTES):
         owners, passages = [], []
         for owner, text in enumerate(block["text"].to_pylist()):
             item = normalise(text.casefold())[0].tobytes().decode("utf-32-le").rstrip(" ")
-            last = max(len(item) - rule.passage_length, 0)
-            for start in [*range(0, last, rule.passage_length // 2), last] if len(item) >= rule.min_length else []:
+            for start in range(0, max(len(item) - overlap, 1), _PASSAGE_STRIDE) if len(item) >= rule.min_length else []:
                 owners.append(owner)
-                passages.append(item[start : start + rule.passage_length])
+                passages.append(item[start : start + _PASSAGE_STRIDE + overlap])
         if passages:
             yield pa.record_batch({"item_id": block["item_id"].take(owners), "passage": passages})
 
@@ -100,7 +102,7 @@ def _search_block(
 
 
 def _search(texts: DataFrame, passages: pa.Table, rule: MatchRule) -> DataFrame:
-    index = PassageIndex.of(passages["passage"].to_pylist(), rule.gram, rule.error_rate)
+    index = PassageIndex.of(passages["passage"].to_pylist(), rule.gram, rule.error_rate, rule.quote_length)
     shared = texts.sparkSession.sparkContext.broadcast((tuple(index), passages["item_id"].combine_chunks()))
 
     def search_partition(batches: Batches) -> Batches:
@@ -116,7 +118,8 @@ def _search(texts: DataFrame, passages: pa.Table, rule: MatchRule) -> DataFrame:
 def _all_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, index_characters: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), decodable_text())
     passages = store(items.mapInArrow(partial(_cut_passages, rule=rule), "item_id long, passage string").distinct())
-    parts = math.ceil(passages.count() * rule.passage_length / index_characters)
+    [characters] = passages.agg(F.sum(F.length("passage"))).first()
+    parts = math.ceil((characters or 0) / index_characters)
     texts = spread(ids_and_texts(docs)).select(*row_key(), decodable_text())
     matches = [small_frame(docs.sparkSession, [], _MATCHES)]
     for part in range(parts):
@@ -132,7 +135,7 @@ def find_contamination(
     """For each row ``doc_id`` and its ``matches`` with the ``benchmark`` (``item_id``, ``text``); none if it is clean.
 
     There is one match per item, in the order of the ids: ``start`` and ``end`` (code points, exclusive) enclose all
-    its passages in the document, and ``edits`` is the fewest that any needed. The benchmark is broadcast in parts of
+    its quotes in the document, and ``edits`` is the fewest that any needed. The benchmark is broadcast in parts of
     about ``index_characters``, and each part costs one scan of the documents.
 
     Null and empty texts match nothing on either side, long ones are searched in full, and no match crosses

@@ -1,8 +1,10 @@
-"""Approximate search for passages in a block of text, by the q-gram filter of Rasmussen, Stoye and Myers (2006).
+"""Approximate search for stretches of passages in a text, by the q-gram filter of Rasmussen, Stoye and Myers (2006).
 
-By the q-gram lemma, a passage of ``m`` characters that occurs with at most ``k`` edits shares at least
-``m - q + 1 - k * q`` q-grams with the text there, all on ``k + 1`` neighbouring diagonals. Shared q-grams are counted
-in overlapping bands of diagonals, and only bands that reach the bound are aligned. No occurrence is lost.
+By the q-gram lemma, a stretch of ``m`` characters that occurs with at most ``k`` edits shares at least
+``m - q + 1 - k * q`` q-grams with the text there, all on ``k + 1`` neighbouring diagonals. A stretch within the error
+rate has a *core* within that rate which is less than twice the minimum length. So shared q-grams are counted in a
+window of that size, which slides along overlapping bands of diagonals. Where they reach the bound, a banded alignment
+grows both ways from the window's first q-gram, its *seed*. No occurrence is lost, wherever in a passage it begins.
 """
 
 from __future__ import annotations
@@ -15,36 +17,50 @@ import numpy as np
 from hostpulse.llm.arrays import bounds_of, gram_hashes, ranges, runs
 
 _SCAN_CHARACTERS = 1 << 18
-_MAX_HITS = 1 << 20
-_BANDS_PER_STEP = 1 << 12
+_MAX_HITS = 1 << 19
+_SEEDS_PER_STEP = 1 << 12
 
 
 class PassageIndex(NamedTuple):
-    """Passages as padded rows of code points, and a hash table from q-grams to where in them these occur."""
+    """Passages as code points laid end to end, and a hash table from q-grams to their offsets among these.
+
+    Per passage, ``shortest`` is the least length of a match, ``budgets`` the most edits in a core, and ``needed``
+    the fewest q-grams that a core shares with the text. ``window`` is the length of the longest core.
+    """
 
     gram: int
-    patterns: np.ndarray
-    lengths: np.ndarray
+    error_rate: float
+    window: int
+    codes: np.ndarray
+    bounds: np.ndarray
+    shortest: np.ndarray
     budgets: np.ndarray
+    needed: np.ndarray
     slot_bits: int
     slot_used: np.ndarray
     slot_bounds: np.ndarray
-    entry_passages: np.ndarray
     entry_offsets: np.ndarray
 
     @classmethod
-    def of(cls, passages: list[str], gram: int, error_rate: float) -> PassageIndex:
-        """Index passages of at least ``gram`` characters. A budget is lowered where the lemma would promise nothing."""
-        patterns = np.array(passages).view(np.uint32).reshape(len(passages), -1)
+    def of(cls, passages: list[str], gram: int, error_rate: float, stretch: int | None = None) -> PassageIndex:
+        """Index passages of at least ``gram`` characters, to find any ``stretch`` or more consecutive ones of them.
+
+        A shorter passage is sought whole, as all are without a ``stretch``.
+        """
+        codes = np.frombuffer("".join(passages).encode("utf-32-le"), "<u4")
         lengths = np.array([len(passage) for passage in passages])
-        budgets = np.minimum((lengths * error_rate).astype(int), lengths // gram - 1)
-        owners = np.repeat(np.arange(len(passages), dtype=np.int32), lengths - gram + 1)
-        offsets = ranges(0, lengths - gram + 1).astype(np.int32)
-        slot_bits = len(owners).bit_length() + 3
-        slots = _slots(patterns.ravel(), gram, slot_bits)[owners * patterns.shape[1] + offsets]
-        sizes, order = np.bincount(slots, minlength=1 << slot_bits), np.argsort(slots)
-        bounds = bounds_of(sizes).astype(np.int32)
-        return cls(gram, patterns, lengths, budgets, slot_bits, sizes > 0, bounds, owners[order], offsets[order])
+        shortest = np.minimum(lengths, stretch or lengths)
+        longest = np.minimum(lengths, 2 * shortest - 1)
+        cores, firsts = ranges(shortest, longest - shortest + 1), bounds_of(longest - shortest + 1)[:-1]
+        needed = np.minimum.reduceat(cores - gram + 1 - _budgets(cores, gram, error_rate) * gram, firsts)
+        bounds = bounds_of(lengths)
+        offsets = ranges(bounds[:-1], lengths - gram + 1).astype(np.int32)
+        slot_bits = len(offsets).bit_length() + 3
+        slots = _slots(codes, gram, slot_bits)[offsets]
+        sizes = np.bincount(slots, minlength=1 << slot_bits)
+        table = slot_bits, sizes > 0, bounds_of(sizes).astype(np.int32), offsets[np.argsort(slots)]
+        budgets = _budgets(longest, gram, error_rate)
+        return cls(gram, error_rate, int(longest.max()), codes, bounds, shortest, budgets, needed, *table)
 
     @property
     def bin_width(self) -> int:
@@ -52,58 +68,107 @@ class PassageIndex(NamedTuple):
         return int(self.budgets.max()) + 1
 
     def search(self, text: np.ndarray) -> np.ndarray:
-        """Rows of passage number, start, end and edits: the best alignment within budget of every promising band."""
-        overlap = self.patterns.shape[1] + self.bin_width
+        """Rows of passage number, start, end and edits, one for every seed that lies in a matching stretch.
+
+        Start and end are those of the best such stretch, and the edits are the fewest that any needs.
+        """
+        overlap = self.window + self.bin_width
         found = [np.empty((0, 4), np.int64)]
         for start in range(0, len(text), _SCAN_CHARACTERS):
-            for passages, diagonals in self._promising_bands(text, start, start + _SCAN_CHARACTERS + overlap):
-                for first in range(0, len(passages), _BANDS_PER_STEP):
-                    step = slice(first, first + _BANDS_PER_STEP)
-                    found.extend(self._align(text, passages[step], diagonals[step]))
+            for offsets, places in self._seeds(text, start, start + _SCAN_CHARACTERS + overlap):
+                for first in range(0, len(offsets), _SEEDS_PER_STEP):
+                    step = slice(first, first + _SEEDS_PER_STEP)
+                    found.append(self._align(text, offsets[step], places[step]))
         return np.concatenate(found)
 
-    def _promising_bands(self, text: np.ndarray, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and lowest diagonals of three bins around each band that meets the lemma's bound."""
-        longest, width = self.patterns.shape[1], self.bin_width
+    def _passages_at(self, offsets: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, offsets, "right") - 1
+
+    def _seeds(self, text: np.ndarray, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The offsets of seeds and their places in the text. Of an unbroken run of them, the first stands for all."""
+        overlap = self.window + self.bin_width
         slots = _slots(text[start:end], self.gram, self.slot_bits)
         places = np.flatnonzero(self.slot_used.take(slots))
         slots = slots.take(places)
         firsts = self.slot_bounds.take(slots)
         counts = self.slot_bounds.take(slots + 1) - firsts
-        if counts.sum() > _MAX_HITS and end - start > 4 * (longest + width):
+        if counts.sum() > _MAX_HITS and end - start > 4 * overlap:
             middle = (start + end) // 2
-            yield from self._promising_bands(text, start, middle + longest + width)
-            yield from self._promising_bands(text, middle, end)
+            yield from self._seeds(text, start, middle + overlap)
+            yield from self._seeds(text, middle, end)
             return
-        entries = ranges(firsts, counts)
-        bins = (np.repeat(places + longest, counts) - self.entry_offsets.take(entries)) // width
-        hits = np.sort(self.entry_passages.take(entries).astype(np.int64) << 32 | bins)
-        heads, in_band = runs(hits)
-        cells = hits.take(heads)
-        in_band[:-1] += in_band[1:] * (np.diff(cells) == 1)
-        needed = self.lengths - self.gram + 1 - self.budgets * self.gram
-        passages, bins = np.divmod(cells[in_band >= needed.take(cells >> 32)], 1 << 32)
-        yield passages, start - longest + (bins - 1) * width
-
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> Iterator[np.ndarray]:
-        """Edit distances within many bands at once. A cell holds its edits times ``edit``, plus its starting lane."""
-        edit = 3 * self.bin_width
-        lanes = np.arange(edit, dtype=np.int32)
-        cells = np.tile(lanes, (len(passages), 1))
-        for row in range(self.patterns.shape[1]):
-            differs = text.take(diagonals[:, None] + (lanes + row), mode="clip") != self.patterns[passages, row, None]
-            reached = cells + differs * np.int32(edit)
-            np.minimum(reached[:, :-1], cells[:, 1:] + edit, out=reached[:, :-1])
-            cells = np.minimum.accumulate(reached - lanes * edit, axis=1) + lanes * edit
-            edits, first_lanes = np.divmod(cells.min(axis=1), edit)
-            alive, complete = edits <= self.budgets[passages], self.lengths[passages] == row + 1
-            if complete.any():
-                ends = diagonals + cells.argmin(axis=1) + row + 1
-                yield np.column_stack([passages, diagonals + first_lanes, ends, edits])[alive & complete]
-            if not (going := alive & ~complete).all():
-                passages, diagonals, cells = passages[going], diagonals[going], cells[going]
-                if not len(passages):
-                    return
+        offsets = self.entry_offsets.take(ranges(firsts, counts))
+        offsets, diagonals = self._window_openers(offsets, np.repeat(places + len(self.codes), counts) - offsets)
+        places = offsets + diagonals + start - len(self.codes)
+        # Unequal q-grams can share a slot.
+        equal = np.all([text.take(places + at) == self.codes.take(offsets + at) for at in range(self.gram)], axis=0)
+        offsets, places = offsets[equal], places[equal]
+        heads, _ = runs(places - offsets, offsets - np.arange(len(offsets)))
+        yield offsets[heads], places[heads]
+
+    def _window_openers(self, offsets: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hits from which a window along either of their bands meets the lemma's bound, by diagonal and offset."""
+        width = self.bin_width
+        bins, lanes = np.divmod(diagonals, width)
+        hits = (bins << 32 | offsets) * (2 * width) + lanes
+        hits = np.sort(np.concatenate([hits, hits - (2 * width << 32) + width]))
+        least, most = self.needed.min(), self.needed.max()
+        cells = np.concatenate([hits // (2 * width), np.full(most, 1 << 62)])
+        dense = np.flatnonzero(cells[least - 1 :][: len(hits)] - cells[: len(hits)] <= self.window - self.gram)
+        bands, offsets = np.divmod(cells[dense], 1 << 32)
+        enough = cells[dense + self.needed[self._passages_at(offsets)] - 1] - cells[dense] <= self.window - self.gram
+        openers = np.sort(((bands * width + hits[dense] % (2 * width)) << 32 | offsets)[enough])
+        diagonals, offsets = np.divmod(openers[runs(openers)[0]], 1 << 32)
+        return offsets, diagonals
+
+    def _align(self, text: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Try every division of the edits between the two sides of each seed."""
+        passages = self._passages_at(offsets)
+        left, before = self._extend(text, offsets - 1, places - 1, offsets - self.bounds[passages], -1)
+        right, after = self._extend(text, offsets, places, self.bounds[passages + 1] - offsets, 1)
+        seeds = np.flatnonzero(left.max(axis=1) + right.max(axis=1) >= self.shortest[passages])
+        passages = passages[seeds]
+        left_edits, right_edits = np.divmod(np.arange(self.bin_width**2), self.bin_width)
+        lengths, edits = left[seeds][:, left_edits] + right[seeds][:, right_edits], left_edits + right_edits
+        allowed = np.minimum(_budgets(lengths, self.gram, self.error_rate), self.budgets[passages, None])
+        matching = (lengths >= self.shortest[passages, None]) & (edits <= allowed)
+        # An edit has to gain half a q-gram, or spare edits would carry a match on into unrelated text.
+        best = np.where(matching, 2 * lengths - edits * self.gram, -1).argmax(axis=1)
+        starts, ends = places[seeds] - before[seeds, left_edits[best]], places[seeds] + after[seeds, right_edits[best]]
+        fewest = np.where(matching, edits, self.bin_width).min(axis=1)
+        return np.column_stack([passages, starts, ends, fewest])[matching.any(axis=1)]
+
+    def _extend(
+        self, text: np.ndarray, offsets: np.ndarray, places: np.ndarray, room: np.ndarray, direction: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per seed and number of edits, how far an alignment gets in the passage, up to ``room``, and in the text."""
+        width = self.bin_width
+        in_passage, in_text = np.zeros((2, len(offsets), width), np.int32)
+        lanes = np.arange(1 - width, width, dtype=np.min_scalar_type(-8 * width**2))[:, None]
+        seeds, row = np.flatnonzero(room), 0
+        cells = np.tile(np.where(lanes < 0, width, lanes), len(seeds))
+        facing = text.take(places[seeds] + direction * lanes, mode="clip")
+        while len(seeds):
+            reached = cells + (facing != self.codes.take(offsets[seeds] + direction * row, mode="clip"))
+            np.minimum(reached[:-1], cells[1:] + 1, out=reached[:-1])
+            for inserted in (1 << power for power in range((width - 1).bit_length())):
+                np.minimum(reached[inserted:], reached[:-inserted] + inserted, out=reached[inserted:])
+            # Ended alignments are carried along for a while, and must not overflow meanwhile.
+            cells, row = np.minimum(reached, width), row + 1
+            facing[:-1] = facing[1:]
+            facing[-1] = text.take(places[seeds] + direction * (row + width - 1), mode="clip")
+            edits, best_lanes = np.divmod((cells * len(lanes) + (lanes + width - 1)).min(axis=0), len(lanes))
+            alive = (edits < width) & (row <= room[seeds])
+            in_passage[seeds[alive], edits[alive]] = row
+            in_text[seeds[alive], edits[alive]] = best_lanes[alive].astype(np.int32) + (row + 1 - width)
+            if np.count_nonzero(alive) < 0.75 * len(seeds):
+                seeds, cells, facing = seeds[alive], cells.compress(alive, axis=1), facing.compress(alive, axis=1)
+        return in_passage, in_text
+
+
+def _budgets(lengths: np.ndarray, gram: int, error_rate: float) -> np.ndarray:
+    """The edits allowed in stretches of these lengths, lowered where the lemma would promise nothing."""
+    return np.minimum((lengths * error_rate).astype(int), lengths // gram - 1)
 
 
 def _slots(text: np.ndarray, gram: int, slot_bits: int) -> np.ndarray:

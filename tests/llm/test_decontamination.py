@@ -80,6 +80,51 @@ def test_planted_items_are_found_and_clean_documents_left_alone(spark):
     assert_rows_kept(drop_contaminated(docs, benchmark), docs, [*clean, (4, "a reused id")])
 
 
+def fewest_edits_of_a_quote(passage, text, shortest, error_rate):
+    """Over all stretches of the passage that are long enough and within the rate; None if there is none."""
+    codes, places, found = code_points(text), np.arange(len(text) + 1), []
+    for start in range(len(passage) - shortest + 1):
+        row = np.zeros(len(places), int)
+        for length, wanted in enumerate(passage[start:], 1):
+            row = np.append(length, np.minimum(row[:-1] + (codes != ord(wanted)), row[1:] + 1))
+            row = np.minimum.accumulate(row - places) + places
+            if length >= shortest and row.min() <= length * error_rate:
+                found.append(row.min())
+    return min(found, default=None)
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_the_filter_finds_exactly_the_stretches_within_the_rate(seed):
+    chance = random.Random(seed)
+    passages = ["".join(chance.choices("abcd", k=chance.randint(30, 90))) for _ in range(10)]
+    # Excerpts and their damage are made up for the test.
+    excerpts = [passage[chance.randrange(len(passage) - 25) :][: chance.randint(22, 70)] for passage in passages]
+    text = "#" * 12 + "".join(edited(chance, excerpt, chance.randint(0, 10)) for excerpt in excerpts) + "#" * 12
+    found = PassageIndex.of(passages, gram=4, error_rate=0.16, stretch=28).search(code_points(text))
+    for number, passage in enumerate(passages):
+        assert min(found[found[:, 0] == number, 3], default=None) == fewest_edits_of_a_quote(passage, text, 28, 0.16)
+
+
+def test_a_quote_is_found_at_every_offset(spark):
+    items = [prose("short item", 60), prose("long item", 800)]
+    quotes = [
+        (number, item[start : start + length])
+        for number, item in enumerate(items)
+        for length in (80, 128)
+        for start in range(len(item) - length + 1)
+    ]
+    around = prose("around", 8, "west")
+    texts = dict(enumerate(f"{around} {quote} {around}" for _, quote in quotes))
+    clean = [(-1, f"{around} {items[0][100:140]} {around}"), (-2, prose("unrelated", 2_000))]
+    docs, benchmark = documents(spark, [*texts.items(), *clean]), benchmark_of(spark, enumerate(items))
+    found = {
+        row.doc_id: [(match.item_id, texts[row.doc_id][match.start : match.end].strip()) for match in row.matches]
+        for row in find_contamination(docs, benchmark).where("doc_id >= 0").collect()
+    }
+    assert [n for n, (number, quote) in enumerate(quotes) if found[n] != [(number, quote.strip())]] == []
+    assert_rows_kept(drop_contaminated(docs, benchmark), docs, clean)
+
+
 def test_empty_tables(spark):
     item = [(1, prose(1, 30))]
     assert find_contamination(documents(spark, []), benchmark_of(spark, item)).collect() == []
