@@ -21,7 +21,7 @@ from hostpulse.models.store import DetectorStore
 from hostpulse.operators.joins import join_groups
 from hostpulse.operators.readings import usable_readings
 from hostpulse.operators.summaries import SOURCE_METRICS, WINDOW_KEY, aggregate_windows, rounded, source_summary
-from hostpulse.plans.inputs import SHORT_TRAINING, archive, empty_if_nothing_to_fit, with_recurrent_autoencoder
+from hostpulse.plans.inputs import archive, empty_if_nothing_to_fit, with_recurrent_autoencoder
 from hostpulse.schemas import MESSAGE_ID
 from hostpulse.session import concurrently, spread
 from hostpulse.sources.tables import read_table, stream_table
@@ -238,9 +238,9 @@ def train_then_stream_detection(
 
 
 def stream_recurrent_ensemble(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = SHORT_TRAINING
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
-    """Train the LSTM, by default for five epochs, and the forest on the archive, then score the topic with both."""
+    """Train the LSTM and the forest on the archive, then score the topic with both."""
     return train_then_stream_detection(spark, data_dir, output_dir, with_recurrent_autoencoder(config))
 
 
