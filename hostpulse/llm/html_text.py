@@ -5,9 +5,11 @@ host are concatenated and suffix-sorted, which brings together the long runs of
 Blocks that such runs cover are the host's template and go, and the unique runs stay. Markup hints
 (:mod:`hostpulse.llm.html_blocks`) deal with what repetition cannot show, such as changing adverts and reader comments.
 
-A large host is divided into *cohorts*, each with its own suffix array. A run that is on a given share of the host's
-pages is on that share in some cohort, so the cohorts nominate runs, and these are then counted in all cohorts
-(Savasere et al., 1995). The result is the one that a single suffix array of the host would give.
+Runs are counted over each host, and over the distinct pages of each of its *sections*, which are directories of its
+URLs. A section is divided into *cohorts*, each with its own suffix array. Cohorts nominate the runs that have half the
+required share in them (after Savasere et al., 1995). A run that has the whole share of a host or section owes at least
+half of it to such cohorts, so only runs for which that holds are then counted in all cohorts. The result is the one
+that a single suffix array of the host would give.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from hostpulse.llm.arrays import Batches, blocks, bounds_of, gram_hashes, python_bytes, runs
 from hostpulse.llm.html_blocks import ARTICLE, PLAIN, TITLE_RANK, Block, page_blocks
 from hostpulse.llm.suffixes import equal_windows
-from hostpulse.llm.tables import decodable_text
+from hostpulse.llm.tables import decodable_text, store
 from hostpulse.operators.joins import GroupStats
 from hostpulse.session import arrow_schema, spread
 
@@ -39,9 +41,12 @@ _MIN_COHORT_PAGES = 16
 # Less text than this beside a title is taken for a byline, not for the article.
 _MIN_BODY_BYTES = 150
 _HOST_PATTERN = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-_HOST_COLUMNS = ("host", "cohorts", "host_pages")
+_DIRECTORY_PATTERN = r"^[^/?#]*//[^/?#]*(/[^?#]*)/[^/?#]"
+_SECTION_COLUMNS = ("host", "host_pages", "section", "section_pages", "cohorts")
+# A scope is a host or a section. A section's pages are named by ``html_hash``, so that copies count once.
+_COUNTS = "scope long, scope_pages long, run long, pages long, html_hash long"
 _PARSED = (
-    "page_id long, url string, host long, cohorts long, host_pages long, lot long, "
+    f"page_id long, url string, {' long, '.join(_SECTION_COLUMNS)} long, html_hash long, lot long, "
     "text array<string>, path array<long>, style array<long>, joint array<int>, rank array<byte>, zone array<byte>"
 )
 
@@ -53,6 +58,9 @@ class TemplateRule:
     Enough is ``common_share`` of the host's pages and at least two. Articles are reposted and quote each other, so
     inside one it takes ``site_wide_share`` of the pages. An article that the markup declares is left whole unless the
     host has ``site_wide_pages``.
+
+    The same shares of a section's distinct pages make a run template in that section. A directory with fewer than
+    ``section_pages`` distinct pages is pooled with the other small ones under its top directory, or else of its host.
     """
 
     run_tokens: int = 6
@@ -60,6 +68,7 @@ class TemplateRule:
     common_share: float = 0.3
     site_wide_share: float = 0.9
     site_wide_pages: int = 5
+    section_pages: int = 8
 
 
 DEFAULT_RULE = TemplateRule()
@@ -112,17 +121,25 @@ class _Cohort:
         self.run_hashes = gram_hashes(token_hashes, rule.run_tokens).view(np.int64)
 
     def nominate(self) -> pa.Table:
-        """The runs that the suffix array shows on the common share of these pages."""
+        """The runs that the suffix array shows on half the common share, and on how many of these pages each is."""
+        host_pages, section_pages, cohorts = map(self._shared, ("host_pages", "section_pages", "cohorts"))
         starts, classes = equal_windows(self.symbols, self.page_bounds, self.rule.run_tokens)
         firsts, sizes = runs(classes)
-        frequent = np.repeat(sizes / len(self.pages) >= self.rule.common_share, sizes)
+        fair_part = min(len(self.pages), section_pages / cohorts)
+        least = max(fair_part * self.rule.common_share / 2, 2 if len(self.pages) >= host_pages else 1)
+        frequent = np.repeat(sizes >= least, sizes)
         page_counts = self._page_counts(starts[frequent], classes[frequent], len(firsts))
-        nominees = self.run_hashes[starts[firsts[page_counts / len(self.pages) >= self.rule.common_share]]]
-        return self._host_rows(run=nominees)
+        chosen = page_counts >= least
+        nominees = self.run_hashes[starts[firsts[chosen]]]
+        return pa.concat_tables(self._counts(scope, nominees, page_counts[chosen]) for scope in ("host", "section"))
 
     def count(self, nominees: pa.Table) -> pa.Table:
-        """On how many of these pages each nominated run is."""
-        return self._host_rows(run=nominees["run"], pages=self._page_counts(*self._find(nominees), len(nominees)))
+        """On how many of these pages each run nominated for the host is, and on which each one for the section."""
+        of_host, of_section = (nominees.filter(pc.field("of_host") == wanted) for wanted in (True, False))
+        counted = self._counts("host", of_host["run"].to_numpy(), self._page_counts(*self._find(of_host), len(of_host)))
+        numbers, pages = self._sightings(*self._find(of_section))
+        seen, html_hashes = of_section["run"].to_numpy()[numbers], self.pages["html_hash"].to_numpy()[pages]
+        return pa.concat_tables([counted, self._counts("section", seen, html_hashes=html_hashes)])
 
     def extract(self, template: pa.Table) -> pa.Table:
         """Each page's blocks in its most article-like zone, without the template."""
@@ -134,7 +151,8 @@ class _Cohort:
         in_article = eligible & (declared | self._inferred_articles(eligible & ~declared & ~common))
         kept = (in_article & ~site_wide) | (declared & (host_pages < self.rule.site_wide_pages))
         # A page without unique text is a copy of others, and its article is what the whole site does not have.
-        for fallback in (~site_wide, declared):
+        host_wide = self._covered(template.filter(pc.field("site_wide") & pc.field("of_host")))
+        for fallback in (~site_wide, ~host_wide, declared):
             kept |= eligible & fallback & ~np.isin(self.page_of_block, self.page_of_block[kept])
         page_bounds = np.searchsorted(self.page_of_block[kept], np.arange(len(self.pages) + 1))
         texts = pc.binary_join(pa.ListArray.from_arrays(page_bounds, self.texts.filter(kept).cast(pa.string())), "\n\n")
@@ -154,18 +172,29 @@ class _Cohort:
     def _of_blocks(self, field: str) -> np.ndarray:
         return pc.list_flatten(self.pages[field]).to_numpy()
 
-    def _host_rows(self, **columns: np.ndarray | pa.ChunkedArray) -> pa.Table:
-        """The columns beside those of the host; no rows for an empty cohort or a host with nothing to compare."""
-        size = len(columns["run"]) if len(self.pages) and self.pages["host_pages"][0].as_py() > 1 else 0
-        host = {name: self.pages[name].take(np.zeros(size, int)) for name in _HOST_COLUMNS}
-        return pa.table(host | {name: values[:size] for name, values in columns.items()})
+    def _shared(self, column: str) -> int:
+        return self.pages[column][0].as_py() if len(self.pages) else 0
+
+    def _counts(
+        self, scope: str, listed: np.ndarray, pages: np.ndarray | None = None, html_hashes: np.ndarray | None = None
+    ) -> pa.Table:
+        """Rows of ``_COUNTS``; none for an empty cohort or a scope with too few pages to compare."""
+        scope_pages = self._shared(f"{scope}_pages")
+        size = len(listed) if scope_pages >= (2 if scope == "host" else self.rule.section_pages) else 0
+        columns = [np.full(size, self._shared(scope)), np.full(size, scope_pages), listed, pages, html_hashes]
+        filled = [pa.nulls(size, pa.int64()) if values is None else values[:size] for values in columns]
+        return pa.table(filled, ["scope", "scope_pages", "run", "pages", "html_hash"])
 
     def _page_of(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.page_bounds, places, "right") - 1
 
-    def _page_counts(self, starts: np.ndarray, run_numbers: np.ndarray, run_count: int) -> np.ndarray:
+    def _sightings(self, starts: np.ndarray, run_numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of run number and page."""
         sightings = np.sort(run_numbers * len(self.pages) + self._page_of(starts))
-        return np.bincount(sightings[runs(sightings)[0]] // len(self.pages), minlength=run_count)
+        return np.divmod(sightings[runs(sightings)[0]], len(self.pages))
+
+    def _page_counts(self, starts: np.ndarray, run_numbers: np.ndarray, run_count: int) -> np.ndarray:
+        return np.bincount(self._sightings(starts, run_numbers)[0], minlength=run_count)
 
     def _find(self, listed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Where the listed runs start within pages, and which of them each is."""
@@ -183,21 +212,49 @@ class _Cohort:
         return np.add.reduceat(covered, self.block_bounds[:-1]) >= self.rule.coverage * word_counts
 
 
-def _in_cohorts(pages: DataFrame, cohort_pages: int) -> DataFrame:
-    """Parsed pages with their ``host``, their ``cohort`` among its ``cohorts``, and its ``host_pages``."""
+def _located(pages: DataFrame) -> DataFrame:
+    """Pages with their ``host``, and their ``directory`` in its ``top`` one. Dates and ids name no directory."""
     url = F.col("url").cast("string")
     name = F.lower(F.regexp_extract(url, _HOST_PATTERN, 1))
+    directory = F.regexp_replace(F.regexp_extract(url, _DIRECTORY_PATTERN, 1), r"(?<=.)/[\d-]+(?=/|$)", "")
     rows = spread(pages.select(F.col("page_id").cast("long").alias("page_id"), url, decodable_text("html")))
     page_hash = F.xxhash64("page_id", "url", "html")
-    rows = rows.withColumn("host", F.when(name != "", F.xxhash64(name)).otherwise(page_hash))
-    wanted = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / _COHORT_BYTES)
-    all_alike = F.min(F.xxhash64("html")) == F.max(F.xxhash64("html"))
-    hosts = rows.groupBy("host").agg(
-        F.ceil(F.least(wanted, F.count("*") / _MIN_COHORT_PAGES)).alias("cohorts"),
-        F.when(all_alike, 1).otherwise(F.count("*")).alias("host_pages"),
+    return rows.withColumns(
+        {
+            "host": F.when(name != "", F.xxhash64(name)).otherwise(page_hash),
+            "top": F.xxhash64(F.substring_index(directory, "/", 2)),
+            "directory": F.xxhash64(directory),
+            "page_hash": page_hash,
+            "html_hash": F.xxhash64("html"),
+        }
+    )
+
+
+def _directories(pages: DataFrame, cohort_pages: int, rule: TemplateRule) -> DataFrame:
+    """The ``_SECTION_COLUMNS`` of every ``directory``."""
+    sizes = F.count("*").alias("copies"), F.sum(F.octet_length("html")).alias("bytes")
+    distinct = store(_located(pages).groupBy("host", "top", "directory", "html_hash").agg(*sizes))
+    placed = distinct.withColumn("section", F.xxhash64("host"))
+    for level in ("top", "directory"):
+        large = distinct.groupBy("host", level).agg((F.count_distinct("html_hash") >= rule.section_pages).alias("own"))
+        section = F.when(F.col("own"), F.xxhash64("host", level)).otherwise(F.col("section"))
+        placed = placed.join(large, ["host", level]).withColumn("section", section).drop("own")
+    wanted = F.greatest(F.sum("copies") / cohort_pages, F.sum("bytes") / _COHORT_BYTES)
+    sections = placed.groupBy("section").agg(
+        F.ceil(F.least(wanted, F.sum("copies") / _MIN_COHORT_PAGES)).alias("cohorts"),
+        F.count_distinct("html_hash").alias("section_pages"),
     )
-    sized = GroupStats.of(hosts, ["host"], weight="cohorts").join(rows)
-    hashed = sized.select("page_id", "url", *_HOST_COLUMNS, page_hash.alias("page_hash"), "html")
+    all_alike = F.min("html_hash") == F.max("html_hash")
+    hosts = distinct.groupBy("host").agg(F.when(all_alike, 1).otherwise(F.sum("copies")).alias("host_pages"))
+    return store(placed.select("host", "directory", "section").distinct().join(sections, "section").join(hosts, "host"))
+
+
+def _in_cohorts(pages: DataFrame, cohort_pages: int, directories: DataFrame | None = None) -> DataFrame:
+    """Parsed pages with the ``_SECTION_COLUMNS``, and their ``cohort`` among their section's ``cohorts``."""
+    if directories is None:
+        directories = _directories(pages, cohort_pages, DEFAULT_RULE)
+    sized = GroupStats.of(directories, ["host", "directory"], weight="cohorts").join(_located(pages))
+    hashed = sized.select("page_id", "url", *_SECTION_COLUMNS, "html_hash", "page_hash", "html")
     parsed = hashed.mapInArrow(partial(_parse, layout=arrow_schema(_PARSED)), _PARSED)
     return parsed.withColumn("cohort", F.pmod("lot", "cohorts")).drop("lot")
 
@@ -209,20 +266,28 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = DEFAULT_RULE, cohor
     alone on its host, is judged by its markup only. Repeated rows each get the same text, and a host whose pages are
     all identical has no template. ``cohort_pages`` bounds what is sorted together and never changes the result.
     """
-    parsed = _in_cohorts(pages, cohort_pages)
-    host_runs = ", ".join(f"{name} long" for name in (*_HOST_COLUMNS, "run"))
+    directories = _directories(pages, cohort_pages, rule)
+    cohorts = _in_cohorts(pages, cohort_pages, directories).groupBy("section", "cohort")
+    members = directories.selectExpr("explode(array(host, section)) AS scope", "section AS member", "cohorts AS parts")
 
     def with_cohorts(listed: DataFrame) -> PandasCogroupedOps:
-        copied = listed.withColumn("cohort", F.explode(F.sequence(F.lit(0), F.col("cohorts") - 1)))
-        return parsed.groupBy("host", "cohort").cogroup(copied.groupBy("host", "cohort"))
-
-    share = F.col("pages") / F.col("host_pages")
-    nominated = parsed.groupBy("host", "cohort").applyInArrow(lambda rows: _Cohort(rows, rule).nominate(), host_runs)
-    template = (
-        with_cohorts(nominated.distinct())
-        .applyInArrow(lambda rows, nominees: _Cohort(rows, rule).count(nominees), f"{host_runs}, pages long")
-        .groupBy(*_HOST_COLUMNS, "run")
+        copied = listed.join(members.distinct(), "scope").selectExpr(
+            "*", "scope != member AS of_host", "explode(sequence(0, parts - 1)) AS part"
+        )
+        return cohorts.cogroup(copied.groupBy("member", "part"))
+
+    share, scoped_run = F.col("pages") / F.col("scope_pages"), ("scope", "scope_pages", "run")
+    nominated = (
+        cohorts.applyInArrow(lambda rows: _Cohort(rows, rule).nominate(), _COUNTS)
+        .groupBy(*scoped_run)
         .agg(F.sum("pages").alias("pages"))
+        .where(share >= rule.common_share / 2)
+    )
+    template = (
+        with_cohorts(nominated)
+        .applyInArrow(lambda rows, nominees: _Cohort(rows, rule).count(nominees), _COUNTS)
+        .groupBy(*scoped_run)
+        .agg(F.coalesce(F.sum("pages"), F.count_distinct("html_hash")).alias("pages"))
         .where((share >= rule.common_share) & (F.col("pages") >= 2))
         .withColumn("site_wide", share >= rule.site_wide_share)
     )

@@ -75,6 +75,26 @@ def test_repetition_alone_removes_a_hosts_template(spark, cohort_pages):
     assert Counter(map(tuple, result)) == Counter(expected)
 
 
+@pytest.mark.parametrize("cohort_pages", [1_000, 16])
+def test_a_sections_template_is_removed_however_large_its_host(spark, cohort_pages):
+    rows, expected = [], {}
+
+    def add(path, blocks, notice=""):
+        expected[len(rows)] = "\n\n".join(blocks)
+        rows.append((len(rows), f"https://hot.example/{path}", unmarked_page("hot", [*blocks, notice])))
+
+    sections = {"en/news/{}": 40, "en/sport/2020/{}/story": 10, "de/story-{}/index.html": 12, "fr/{}/?to=/a/b": 20}
+    for path, size in sections.items():
+        for n in range(size):
+            add(path.format(n), article(len(rows)), prose(path, 14))
+    for n in range(150):
+        add(f"en/blog/{n}", article(len(rows)) + [prose("en/news/{}", 14)] * (n == 0))
+    for n in range(100):
+        add(f"en/news/copy-{n}", article("reposted"), prose("en/news/{}", 14))
+    result = extract_main_text(pages(spark, rows), cohort_pages=cohort_pages).collect()
+    assert len(result) == len(rows) and sum(row.text != expected[row.page_id] for row in result) == 0
+
+
 def test_an_undeclared_article_is_the_element_around_its_title(spark):
     quote, rows, expected = prose("quoted by two", 20), [], {}
     for n in range(4):
