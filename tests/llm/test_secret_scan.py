@@ -38,7 +38,7 @@ def scanned(spark, model, rows):
 
 def plain_spans(text):
     spans = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, shortest) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -71,7 +71,12 @@ def test_unseen_random_strings_are_found_and_identifiers_are_not(spark, model):
 
 def test_a_span_of_a_pattern_is_not_reported_again(spark, model):
     [row] = scanned(spark, model, [(1, "secret=a" + ".Hq4Jd6Wz1Xc0Kf9Gv7Bs" * 6 + " or Zk3Qw9Lx7Vb2Nm8Rt5Yp")])
-    assert list(map(tuple, row.secrets)) == [("assign", 7, 134), ("random", 138, 158)]
+    assert list(map(tuple, row.secrets)) == [("assign", 0, 134), ("random", 138, 158)]
+
+
+def test_an_assignment_is_reported_with_its_name_and_judged_by_its_value(spark, model):
+    [row] = scanned(spark, model, [(1, "😀 Api_Key = '" + "0a" * 12 + "' password=short TOKEN:enough")])
+    assert list(map(tuple, row.secrets)) == [("assign", 2, 37), ("hex", 13, 37), ("assign", 54, 66)]
 
 
 def test_the_models_follow_their_labels(spark):
