@@ -48,8 +48,13 @@ def _detector_and_replay(spark: SparkSession, data_dir: str, folder: str, segmen
     )
 
 
+def _backlog(spark: SparkSession, data_dir: str) -> int:
+    return read_table(spark, data_dir, "log_messages").count()
+
+
 def _monitor_of_backlog(spark: SparkSession, data_dir: str, output_dir: str | None, config: Config) -> Monitor:
-    return Monitor(stream_table(spark, data_dir, "log_messages"), job_folder(spark, output_dir), config)
+    messages = stream_table(spark, data_dir, "log_messages")
+    return Monitor(messages, job_folder(spark, output_dir), config, _backlog(spark, data_dir))
 
 
 def stream_monitor_and_alerts(
@@ -91,7 +96,7 @@ def stream_restart_late_data(
     """Restart the monitor halfway through the topic: open windows go on, and messages for closed ones are dropped."""
     folder = job_folder(spark, output_dir)
     replay = _replay_topic(spark, data_dir, folder, segments=2)
-    monitor = Monitor(replay.stream(), folder, config)
+    monitor = Monitor(replay.stream(), folder, config, _backlog(spark, data_dir))
     replay.through(partial(monitor.run, [MONITOR]))
     statistics = ("record_count", "max_cpu_usage", "avg_response_time", "anomaly_count")
     return monitor.windows().selectExpr("window_start", "window_end", "source", *statistics)
@@ -101,7 +106,8 @@ def stream_closed_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
     """Append each source's one-minute summaries to a table as they become final, and return that table."""
-    job = WindowArchive(stream_table(spark, data_dir, "log_messages"), job_folder(spark, output_dir), config)
+    messages = stream_table(spark, data_dir, "log_messages")
+    job = WindowArchive(messages, job_folder(spark, output_dir), config, _backlog(spark, data_dir))
     job.run()
     return job.read()
 
@@ -112,8 +118,8 @@ def publish_then_monitor(
     """Publish the archive, consume it with monitor and alerts, and set the three counts side by side per source."""
     folder, logs = job_folder(spark, output_dir), archive(spark, data_dir)
     topic = open_topic(spark, config.topics, config.topics.logs, folder, starting_offsets="earliest")
-    publish_logs(spread(logs), topic, folder=folder)
-    monitor = Monitor(topic.stream(), folder, config)
+    published = publish_logs(spread(logs), topic, folder=folder)
+    monitor = Monitor(topic.stream(), folder, config, published.produced)
     monitor.run()
     return monitor.reconcile(logs)
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hostpulse.storage import child_names, exists, make_folder
-from hostpulse.streaming.runner import Output, run_outputs
+from hostpulse.streaming.runner import Output, partitions_for, run_outputs
 
 SNAPSHOT_INTERVAL = 64
 
@@ -73,9 +73,12 @@ class UpsertTable:
             by_part = merged.hint("rebalance", "part").write.partitionBy("part")
             by_part.parquet(self._folder("snapshots", batch_id), mode="overwrite")
 
-    def read(self) -> DataFrame:
-        """The whole table."""
-        return self.latest(self.versions())
+    def read(self, expected_keys: int = 0) -> DataFrame:
+        """The whole table, merged by more tasks than usual if the ``expected_keys`` need them."""
+        versions, tasks = self.versions(), partitions_for(expected_keys)
+        if tasks > int(self._spark.conf.get("spark.sql.shuffle.partitions")):
+            versions = versions.repartition(tasks, *self._keys)
+        return self.latest(versions)
 
     def last_batch(self) -> int | None:
         """The last micro-batch that was written in full."""
