@@ -13,7 +13,7 @@ from hostpulse.evaluation.detectors import fault_recall
 from hostpulse.functions.rules import any_rule, limit_rules
 from hostpulse.functions.sql import array, named, text
 from hostpulse.functions.times import utc_date
-from hostpulse.models.detector import Detector
+from hostpulse.models.detector import RECURRENT_TASK_ROWS, Detector
 from hostpulse.models.forest import feature_shares, with_isolation_score
 from hostpulse.models.store import DetectorStore
 from hostpulse.operators.readings import IS_COMPLETE, source_windows
@@ -116,7 +116,7 @@ def saved_network_detection(spark: SparkSession, data_dir: str, config: Config =
     def rebuild(windows: np.ndarray) -> list[np.ndarray]:
         return [network.errors(scaler.apply(windows))]
 
-    windows = source_windows(archive(spark, data_dir), store.window_length())
+    windows = source_windows(archive(spark, data_dir), store.window_length(), max_rows=RECURRENT_TASK_ROWS)
     errors = windows.score(scaler.features, rebuild, "network_error double", keep=("row_id", "source"))
     return flag_top_scores(errors, "network_error", config.detection.percentile)
 

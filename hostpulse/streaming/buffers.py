@@ -110,7 +110,9 @@ class BufferedDetector(SeriesConsumer):
         )
 
     def _anomalies(self, batch: SeriesBatch, after: str, up_to: str) -> DataFrame:
-        windows = batch.windows(self._detector.window_length, message_no=MESSAGE_NO, **LENGTHS)
+        windows = batch.windows(
+            self._detector.window_length, self._detector.task_rows, message_no=MESSAGE_NO, **LENGTHS
+        )
         due = (
             windows.with_columns(buffer_no=f"(message_no - 1) div {self._size}")
             .ending_where(f"message_no > {after} AND message_no <= {up_to}")
