@@ -26,3 +26,21 @@ def test_a_task_scores_a_bounded_number_of_rows_however_few_cores_there_are(spar
         assert max(size for _, size in windows.laid_out.groupBy(SLICE).count().collect()) <= 100_000
         assert windows.last_rows().count() == 250_000 - 9
     assert Detector().windows(logs).slicing.count == 1
+
+
+def test_scoring_multiplies_neither_by_the_zero_start_nor_by_the_zero_inputs(network, monkeypatch):
+    matmul, operands_used = np.matmul, []
+
+    def watched(weights, operands, out):
+        operands_used.append(weights.all() and operands.all())
+        return matmul(weights, operands, out=out)
+
+    monkeypatch.setattr(np, "matmul", watched)
+    network.errors(np.random.default_rng(1).normal(size=(256, 10, 5)))
+    assert operands_used and all(operands_used)
+
+
+def test_scoring_agrees_with_the_training_loss_without_dropout(network):
+    random = np.random.default_rng(1)
+    windows = random.normal(size=(150, 10, 5))
+    assert network.errors(windows).mean() == pytest.approx(network.loss_and_gradient(windows, 0, random)[0], rel=1e-12)
