@@ -64,10 +64,13 @@ def historical_source_summary(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
-def export_log_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the archive as CSV, JSON and Parquet, and return what each of the three folders reads back as."""
+def export_log_table(spark: SparkSession, data_dir: str, output_dir: str | None = None, gzip: bool = True) -> DataFrame:
+    """Export the archive as CSV, JSON and Parquet, and return what each of the three folders reads back as.
+
+    Plain CSV and JSON take many times the archive's space, so their files are compressed unless ``gzip`` is off.
+    """
     folder, logs = job_folder(spark, output_dir), archive(spark, data_dir)
-    concurrently(spark, *(partial(files.write_folder, logs, f"{folder}/{name}", name) for name in files.FORMATS))
+    concurrently(spark, *(partial(files.write_folder, logs, f"{folder}/{name}", name, gzip) for name in files.FORMATS))
     copies = {name: files.read_folder(spark, f"{folder}/{name}", name, LOG_SCHEMA) for name in files.FORMATS}
     return union_labelled(copies, "file_format")
 

@@ -24,6 +24,7 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _OWN_FILES = {"csv": {**_CSV, **ISO_UTC, "multiLine": "true", "lineSep": "\n"}, "json": ISO_UTC, "parquet": {}}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def check_format(file_format: str, supported: Sequence[str] = FORMATS) -> str:
@@ -39,12 +40,16 @@ def _unused_null_marker() -> dict[str, str]:
     return {"nullValue": uuid.uuid4().hex}
 
 
-def write_folder(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Export ``rows``, replacing an earlier export. NaN and infinite numbers are written as missing."""
+def write_folder(rows: DataFrame, path: str, file_format: str = "parquet", gzip: bool = False) -> None:
+    """Export ``rows``, replacing an earlier export. NaN and infinite numbers are written as missing.
+
+    With ``gzip``, CSV and JSON files are compressed, as Parquet files are anyway.
+    """
     name = check_format(file_format)
     require_replaceable(rows.sparkSession, path)
     cleaned = with_finite(rows, [column for column, kind in rows.dtypes if kind == "double"])
-    cleaned.write.options(**_OWN_FILES[name]).save(path, format=name, mode="overwrite")
+    packing = _GZIP if gzip and name != "parquet" else {}
+    cleaned.write.options(**_OWN_FILES[name], **packing).save(path, format=name, mode="overwrite")
 
 
 def read_folder(spark: SparkSession, path: str, file_format: str, schema: str | StructType) -> DataFrame:

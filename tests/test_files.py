@@ -1,5 +1,6 @@
 """Exports, log files of other origin and uploads. All damaged file contents here are made up for the tests."""
 
+import gzip
 import json
 import math
 from pathlib import Path
@@ -9,6 +10,7 @@ from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from hostpulse.evaluation.history import export_history
+from hostpulse.plans.archive import export_log_table
 from hostpulse.schemas import LOG_SCHEMA
 from hostpulse.sources.files import FORMATS, read_folder, read_logs, summarize_log_files, write_folder
 from hostpulse.sources.uploads import file_records, numbered_records, rejected_files
@@ -31,6 +33,18 @@ def test_exports_read_back_without_loss(spark, tmp_path_factory, cells):
         assert records(read_folder(spark, f"{folder}/{name}", name, LOG_SCHEMA).orderBy("row_id")) == records(logs)
 
 
+def test_the_archive_is_exported_compressed_and_replaces_a_plain_export(spark, tmp_path):
+    rows = [{"row_id": n, "source": text, "log_timestamp": at(n / 7)} for n, text in enumerate(AWKWARD_TEXTS)]
+    data, exported = support.table_folder(tmp_path, metric_logs=rows), tmp_path / "exported"
+    export_log_table(spark, data, str(exported), gzip=False)
+    plain = {name: [file.read_bytes() for file in sorted(exported.rglob(f"*.{name}"))] for name in ("csv", "json")}
+    result = export_log_table(spark, data, str(exported)).select("file_format", *rows[0])
+    assert_same_rows(result, [{"file_format": name, **row} for name in FORMATS for row in rows])
+    for name, contents in plain.items():
+        packed = sorted(exported.rglob(f"*.{name}.gz"))
+        assert contents and [gzip.decompress(file.read_bytes()) for file in packed] == contents
+
+
 @pytest.mark.parametrize("name", FORMATS)
 def test_the_historical_job_reads_exports_and_replaces_its_output(spark, folder, name):
     rows = [
