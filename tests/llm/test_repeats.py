@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from hostpulse.llm import repeats
 from hostpulse.llm.repeats import _shared_segments, remove_repeats
 from hostpulse.llm.suffixes import suffix_order
 from tests.llm.corpus import awkward_rows, documents, prose, repeatable
@@ -83,5 +84,22 @@ def test_only_two_repeats_of_a_hot_row_are_sorted(spark):
     assert {row["count"] for row in arrivals} == {2}
 
 
+def test_a_task_is_handed_about_a_megabyte_of_text_at_a_time(spark, monkeypatch):
+    list_segments = repeats._list_segments
+    small, large = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counting(batches, **options):
+        for batch in batches:
+            (small if batch.nbytes < 1_200_000 else large).add(len(batch))
+            yield from list_segments([batch], **options)
+
+    monkeypatch.setattr(repeats, "_list_segments", counting)
+    text = "array_join(transform(sequence(1, 64), n -> sha2(concat(id, ' ', n), 256)), ' ') AS text"
+    before = spark.conf.getAll
+    remove_repeats(spark.range(1_000, numPartitions=1).selectExpr("id AS doc_id", text))
+    assert (small.value, large.value) == (1_000, 0)
+    assert spark.conf.getAll == before
+
+
 def test_no_documents(spark):
     assert_matches_brute_force(spark, [], 400)
