@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from hostpulse.models.lstm import RecurrentAutoencoder
+from hostpulse.models.lstm import RecurrentAutoencoder, TrainingPass
 from hostpulse.models.recurrent import Adam, _train_shard
 
 
@@ -49,6 +49,38 @@ def test_reused_arrays_carry_nothing_over_from_batch_to_batch(network):
     assert np.array_equal(_train_shard(shard, network, 0.2, 0.001, np.random.default_rng(2)), expected)
 
 
+def test_an_optimiser_step_allocates_no_copy_of_the_weights(network):
+    parameters, peaks = network.parameters().astype(np.float32), []
+    optimiser = Adam(parameters, 0.001)
+    for gradient in watched([parameters * 10, parameters / 1_000], peaks):
+        optimiser.step(gradient)
+    assert max(peaks) < parameters.nbytes / 20
+
+
+def test_the_optimiser_equals_its_formula_over_whole_vectors(network):
+    parameters, random = network.parameters().astype(np.float32), np.random.default_rng(3)
+    optimiser, expected, mean, square = Adam(parameters, 0.001), parameters.copy(), 0, 0
+    for step, size in enumerate([1, 1e-4, 0, 30, 1e-3], 1):
+        gradient = size * random.standard_normal(len(parameters), np.float32)
+        optimiser.step(gradient)
+        clipped = gradient * min(1.0, 1 / (float(np.linalg.norm(gradient)) + 1e-6))
+        mean += 0.1 * (clipped - mean)
+        square += 0.001 * (clipped * clipped - square)
+        expected -= 0.001 * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-8)
+        assert np.array_equal(parameters, expected)
+
+
+@pytest.mark.parametrize("dropout", [0, 0.2, 0.9])
+@pytest.mark.parametrize("shape", [(10, 32, 64), (3, 1, 5)])
+def test_dropout_keeps_the_outputs_whose_uniform_lot_reaches_its_rate(shape, dropout):
+    steps, batch, units = shape
+    training = TrainingPass(RecurrentAutoencoder.random(5, units, 2, np.random.default_rng(0)), batch, steps)
+    random = np.random.default_rng(4)
+    for lots in np.random.default_rng(4).random((3, 4, *shape), np.float32):
+        training._draw_kept(dropout, random)
+        assert np.array_equal(training._kept, lots >= dropout)
+
+
 @pytest.mark.parametrize("depth", [1, 2, 3])
 def test_the_gradient_of_a_full_size_network_matches_finite_differences(depth):
     random = np.random.default_rng(depth)
