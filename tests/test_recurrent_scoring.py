@@ -8,6 +8,7 @@ from hostpulse.models.detector import Detector, held_out_windows
 from hostpulse.models.lstm import RecurrentAutoencoder
 from hostpulse.operators.slicing import SLICE
 from hostpulse.schemas import METRICS
+from tests import naive
 
 
 @pytest.fixture
@@ -44,3 +45,28 @@ def test_scoring_agrees_with_the_training_loss_without_dropout(network):
     random = np.random.default_rng(1)
     windows = random.normal(size=(150, 10, 5))
     assert network.errors(windows).mean() == pytest.approx(network.loss_and_gradient(windows, 0, random)[0], rel=1e-12)
+
+
+def test_scoring_takes_a_tanh_only_of_candidates_and_cells(network, monkeypatch):
+    tanh, sizes = np.tanh, []
+
+    def watched(values, out):
+        sizes.append(values.size)
+        return tanh(values, out=out)
+
+    monkeypatch.setattr(np, "tanh", watched)
+    windows, steps, layers, units = 256, 10, 4, 6
+    network.errors(np.random.default_rng(1).normal(size=(windows, steps, 5)))
+    assert sum(sizes) == 2 * windows * steps * layers * units
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("units", [6, 40, 64])
+@pytest.mark.parametrize("scale", [0, 1, 1e4, 1e150])
+def test_any_width_scores_flat_and_extreme_readings_without_a_warning(units, scale):
+    random = np.random.default_rng(2)
+    network, windows = RecurrentAutoencoder.random(5, units, 2, random), scale * random.normal(size=(20, 10, 5))
+    with np.errstate(over="ignore"):
+        expected = [naive.network_error(network.layers, window) for window in windows]
+    assert network.errors(windows) == pytest.approx(expected, rel=1e-14, abs=0)
+    assert network.errors(windows[:0]).shape == (0,)

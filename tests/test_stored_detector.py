@@ -57,6 +57,16 @@ def test_detection_with_the_stored_network(spark, data, naive_scores, many_slice
     assert_top_share_flagged(records(result), "network_error")
 
 
+@pytest.mark.parametrize("logs", [LOGS + LOGS[::3], []], ids=["repeated", "empty"])
+def test_the_stored_network_scores_repeated_rows_and_an_empty_archive(spark, data, folder, logs):
+    shutil.copytree(data, folder, dirs_exist_ok=True)
+    store = DetectorStore(spark, table_folder(folder, metric_logs=logs))
+    layers, scaler = store.network().layers, store.scaler()
+    errors = [(run[-1], naive.network_error(layers, scaler.apply(matrix(run)))) for run in runs(usable(logs))]
+    expected = [{"row_id": row["row_id"], "source": row["source"], "network_error": error} for row, error in errors]
+    assert_same_rows(detection.saved_network_detection(spark, folder).drop("threshold", "prediction"), expected)
+
+
 def test_the_ensemble_of_the_stored_network_and_forest(spark, data, naive_scores):
     result = detection.detect_with_recurrent_ensemble(spark, data)
     sequence, isolation = map(naive.min_max, zip(*naive_scores.values(), strict=True))
