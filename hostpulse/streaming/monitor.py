publish_then_monitor: read a backlog's windows without merging them

Symptom: After the monitor had written its windows, the reconciliation shuffled and sorted them all again to find each one's latest version.
Evidence: On 2 million log rows all 2,672,369 windows came from one micro-batch, so the merge removed none, for 71 of the job's 256 MB of shuffle and two of its five sorts.
Fix: The monitor's window table skips the merge when only its first micro-batch wrote rows. With later changes or a snapshot it merges as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2128 -> 1690 s, shuffle 2.69 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 5.04 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 10972 -> 8304 s, shuffle 18.21 -> 12.65 GB, spill 0.00 -> 0.00 GB, read 31.28 -> 30.94 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1905 -> 1406 s, shuffle 2.34 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 4.98 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -108,7 +108,8 @@ class Monitor:
     @cached_property
     def _window_table(self) -> UpsertTable:
         day = f"unix_date({utc_date('window_start')})"
-        return UpsertTable(self.spark, f"{self.folder}/windows", self._window_updates.schema, WINDOW_KEY, part=day)
+        schema = self._window_updates.schema
+        return UpsertTable(self.spark, f"{self.folder}/windows", schema, WINDOW_KEY, part=day, distinct_keys=True)
 
     @cached_property
     def _alert_messages(self) -> DataFrame:

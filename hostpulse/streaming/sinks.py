@@ -41,6 +41,9 @@ class UpsertTable:
     A micro-batch writes only the rows that changed, and readers merge. Every ``snapshot_interval`` micro-batches,
     those parts of the table that changed since are stored merged, so a reader never merges more versions of a key
     than that. ``part`` is SQL for a whole number that depends on the keys alone, such as their day.
+
+    ``distinct_keys`` promises that no micro-batch writes a key twice, as holds for an aggregation. The rows of a
+    single micro-batch are then read without a merge.
     """
 
     def __init__(
@@ -51,6 +54,7 @@ class UpsertTable:
         keys: Sequence[str],
         part: str = "0",
         snapshot_interval: int = SNAPSHOT_INTERVAL,
+        distinct_keys: bool = False,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -58,6 +62,7 @@ class UpsertTable:
         self._keys = keys
         self._part = part
         self._snapshot_interval = snapshot_interval
+        self._distinct_keys = distinct_keys
         self._snapshot_parts: dict[int, list[int]] = {}
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
@@ -74,8 +79,10 @@ class UpsertTable:
             by_part.parquet(self._folder("snapshots", batch_id), mode="overwrite")
 
     def read(self, expected_keys: int = 0) -> DataFrame:
-        """The whole table, merged by more tasks than usual if the ``expected_keys`` need them."""
+        """The whole table. If it must be merged, more tasks than usual do so where the ``expected_keys`` need them."""
         versions, tasks = self.versions(), partitions_for(expected_keys)
+        if self._distinct_keys and self._holds_one_batch():
+            return versions.drop("_version")
         if tasks > int(self._spark.conf.get("spark.sql.shuffle.partitions")):
             versions = versions.repartition(tasks, *self._keys)
         return self.latest(versions)
@@ -99,6 +106,11 @@ class UpsertTable:
         age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _version DESC)"
         return versions.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_version", "_age")
 
+    def _holds_one_batch(self) -> bool:
+        """Whether only the first micro-batch wrote rows. After a backlog, Spark runs an empty one to close windows."""
+        later = self._change_folders(-1, math.inf)[1:]
+        return not self._numbers("snapshots") and (not later or self._scan(later).isEmpty())
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         rows = self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
         # A snapshot's files lie in folders that are not numbers, and are older than all changes read with them.
