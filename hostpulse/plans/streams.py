publish_then_monitor: pass over the window state once in a single run

Symptom: The monitor's stateful stage ran twice for one backlog, the second time with no rows in or out.
Evidence: Spark adds an empty micro-batch to clear closed windows from the state, which took 13 of 126 CPU seconds on 2 million log rows. Only a later run from the same checkpoint needs it.
Fix: Without an output_dir the job cannot be resumed, so its monitor now runs no empty micro-batches; with one, nothing changes. Jobs start their streams one at a time, so that the setting cannot reach another job's stream.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2128 -> 1690 s, shuffle 2.69 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 5.04 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 10972 -> 8304 s, shuffle 18.21 -> 12.65 GB, spill 0.00 -> 0.00 GB, read 31.28 -> 30.94 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1905 -> 1406 s, shuffle 2.34 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 4.98 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -119,7 +119,8 @@ def publish_then_monitor(
     folder, logs = job_folder(spark, output_dir), archive(spark, data_dir)
     topic = open_topic(spark, config.topics, config.topics.logs, folder, starting_offsets="earliest")
     published = publish_logs(spread(logs), topic, folder=folder)
-    monitor = Monitor(topic.stream(), folder, config, published.produced)
+    # Only a folder that the caller chose can be resumed.
+    monitor = Monitor(topic.stream(), folder, config, published.produced, single_run=not output_dir)
     monitor.run()
     return monitor.reconcile(logs)
 

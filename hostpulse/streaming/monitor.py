@@ -35,6 +35,8 @@ _ALERT_COUNTS = {
     "ML_DETECTED_ANOMALY": "ml_detected_alerts",
 }
 
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 class Monitor:
     """Feeds one parsed stream of log messages to outputs that keep their progress separately.
@@ -43,13 +45,19 @@ class Monitor:
     prints the changed windows. Windows are aggregated within each task before the shuffle, so a busy source
     costs its state partition one row per task and window. ``backlog`` is the number of messages that wait already;
     given that, the windows are spread over enough partitions to bound each task's memory.
+
+    After the last messages, an empty micro-batch clears the closed windows from the state, so that the next run drops
+    messages for them. It changes no window, and a ``single_run``, which nothing will resume, goes without it.
     """
 
-    def __init__(self, messages: DataFrame, folder: str, config: Config = DEFAULTS, backlog: int = 0) -> None:
+    def __init__(
+        self, messages: DataFrame, folder: str, config: Config = DEFAULTS, backlog: int = 0, single_run: bool = False
+    ) -> None:
         self.spark = messages.sparkSession
         self.folder = folder
         self._config = config
         self._most_windows = backlog * math.ceil(config.monitor.window_seconds / config.monitor.slide_seconds)
+        self._window_defaults = _NO_EMPTY_BATCHES if single_run else {}
         self._logs = parse_messages(messages)
         self.alert_topic = open_topic(self.spark, config.topics, config.topics.alerts, folder)
         self.progress = ProgressLog(self.spark, f"{folder}/progress")
@@ -60,10 +68,10 @@ class Monitor:
 
     def outputs(self, names: Sequence[str] = (MONITOR, ALERTS)) -> dict[str, Output]:
         """The named outputs, ready to start. Alerts go out as fast as they come; windows, at the configured pace."""
-        pace = self._config.monitor.trigger_seconds
+        pace, keys, defaults = self._config.monitor.trigger_seconds, self._most_windows, self._window_defaults
         builders = {
-            MONITOR: lambda: Output(self._window_table.writer(self._window_updates), pace, self._most_windows),
-            CONSOLE: lambda: Output(console_writer(rounded(self._window_updates)), pace, self._most_windows),
+            MONITOR: lambda: Output(self._window_table.writer(self._window_updates), pace, keys, defaults),
+            CONSOLE: lambda: Output(console_writer(rounded(self._window_updates)), pace, keys, defaults),
             ALERTS: lambda: Output(self.alert_topic.writer(self._alert_messages)),
         }
         return {name: builders[name]() for name in names}

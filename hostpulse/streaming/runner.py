@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+import threading
 import time
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager, suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
@@ -34,17 +35,23 @@ _STREAM_DEFAULTS = {
 }
 # Every state partition keeps a write buffer on its executor, also while no task works on it.
 _MANY_PARTITIONS_DEFAULTS = {"spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16"}
+# A query copies the session's settings when it starts, so no job may start one while another's are applied.
+_STARTING = threading.Lock()
 
 Queries = Mapping[str, StreamingQuery]
 
 
 @dataclass(frozen=True, eq=False)
 class Output:
-    """A sink, the pause between its live micro-batches, and at most how many keys its backlog puts into its state."""
+    """A sink, the pause between its live micro-batches, and at most how many keys its backlog puts into its state.
+
+    ``defaults`` are Spark settings for this output alone, where the user has not set them.
+    """
 
     writer: DataStreamWriter
     trigger_seconds: float = 0
     state_keys: int = 0
+    defaults: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, checkpoint: str, live: bool) -> StreamingQuery:
         """Unless it is ``live``, the query takes what is available now and then ends by itself."""
@@ -83,9 +90,9 @@ def started(
     with ExitStack() as stops:
         if progress:
             stops.enter_context(progress.watching(queries))
-        with session_defaults(spark, defaults):
+        with _STARTING, session_defaults(spark, defaults):
             for name, output in outputs.items():
-                with _state_partitions(spark, output.state_keys):
+                with _state_partitions(spark, output.state_keys), session_defaults(spark, output.defaults):
                     queries[name] = output.start(f"{folder}/checkpoints/{name}", live)
                 stops.callback(_stop, spark, queries[name])
         yield queries

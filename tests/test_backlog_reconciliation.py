@@ -2,6 +2,7 @@
 
 import math
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -41,6 +42,15 @@ def test_a_backlog_is_reconciled_without_merging_its_windows(spark, folder, logs
     assert "row_number" not in physical_plan(result)
 
 
+@pytest.mark.parametrize(("is_chosen", "micro_batches"), [(False, 1), (True, 2)])
+def test_state_is_cleared_only_in_a_folder_that_can_be_resumed(spark, folder, monkeypatch, is_chosen, micro_batches):
+    output = f"{folder}/output"
+    monkeypatch.setattr(streams, "job_folder", lambda spark, chosen: output)
+    streams.publish_then_monitor(spark, table_folder(folder, metric_logs=ODD_LOGS), output if is_chosen else None)
+    assert len(list(Path(output).glob("checkpoints/monitor/commits/[0-9]*"))) == micro_batches
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == "true"
+
+
 @pytest.mark.parametrize(
     ("batches", "is_merged"),
     [([[None, "a"]], False), ([[None, "a"], []], False), ([[None, "a"], [], [None], []], True)],
